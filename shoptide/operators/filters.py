@@ -1,0 +1,8 @@
+"""Row filters."""
+
+from pyspark.sql import DataFrame
+
+
+def complete(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in ``columns``. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
+    return rows.where(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in columns)]))
