@@ -1,4 +1,4 @@
-"""The command line: run a job, run a query on stored feeds, or look after a table.
+"""The command line: run a job, run a query on stored feeds, or look at a table.
 
 A job's arguments are those of its function, so the two can't drift apart.
 """
@@ -11,9 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide import plans
 from shoptide.plans.ads import jobs as ads
+from shoptide.plans.alerts import jobs as alerts
 from shoptide.plans.ingest import jobs as ingest
 from shoptide.plans.items import jobs as items
 from shoptide.plans.journeys import jobs as journeys
@@ -27,8 +29,9 @@ from shoptide.plans.sales import jobs as sales
 from shoptide.plans.sales import replicas
 from shoptide.plans.traffic import jobs as traffic
 from shoptide.plans.traffic import warehouse
-from shoptide.session import build_session
+from shoptide.session import build_session, scratch_folder
 from shoptide.sinks.tables import Table
+from shoptide.streaming.job import trigger
 
 JOBS = (
     ingest.ingest_job,
@@ -65,6 +68,9 @@ JOBS = (
     replicas.trade_table_job,
     replicas.net_sales_job,
     journeys.cart_timeout_job,
+    alerts.order_alerts_job,
+    alerts.login_alerts_job,
+    alerts.payment_alerts_job,
 )
 
 
@@ -93,15 +99,21 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return Table.open(spark, table).read()
 
 
-def compact(spark: SparkSession, table: str) -> None:
-    """Fold a table's batches into one, and list the folders that are no longer read."""
-    print("\n".join(Table.open(spark, table).compact()))
+def follow(spark: SparkSession, table: str, *, every: str | None = None) -> None:
+    """Print what a job has written to a table, labelled with the table's name; with ``every``, keep printing."""
+    source = Table.open(spark, table)
+    printer = source.stream().select(F.lit(source.layout.name).alias("label"), "*").writeStream.format("console")
+    printer.trigger(**trigger(every)).start(truncate=False, checkpointLocation=scratch_folder(spark)).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoptide", description="Web shop analytics on Spark. Times are in seconds.")
+    parser = argparse.ArgumentParser(
+        prog="shoptide",
+        description="Web shop analytics on Spark. Lengths of time are in seconds. @FILE reads arguments, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, query, show, compact):
+    for function in (*JOBS, query, show, follow):
         description = inspect.getdoc(function)
         command = commands.add_parser(
             function.__name__.removesuffix("_job").replace("_", "-"),

@@ -27,18 +27,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
-
     def draft(self) -> "Location":
         """A new name in this folder that Spark's readers skip, for something still being written."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished draft its final name in one step. An existing target is never replaced."""
+        self._system.mkdirs(target._handle.getParent())
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not publish {target.path}; is another run writing to it?")
 

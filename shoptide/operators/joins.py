@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import floor_to
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.skew import salted_join
 from shoptide.operators.timeline import Timeline, following, latest, previous
 

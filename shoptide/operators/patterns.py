@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MICROS, epoch_micros
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.timeline import Timeline, following
 from shoptide.session import cut_lineage
 

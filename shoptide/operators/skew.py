@@ -34,7 +34,7 @@ class Salting:
     """How to split the hot keys of one side of a join, whose rows must be distinct. Other keys are left whole."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt"):
-        self.column = column
+        self.keys, self.column = list(keys), column
         sample = sample_rows(rows.select(key_hash(keys).alias("key"), F.xxhash64(*rows.columns).alias("row")))
         hits = Counter(key for key, _ in sample)
         hot = [f"{key}L, {-(-count // SAMPLES_PER_SHARE)}" for key, count in hits.items() if count > SAMPLES_PER_SHARE]
@@ -50,11 +50,14 @@ class Salting:
         """Copy each row of the other side to every salt of its key."""
         return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._parts - 1)))
 
+    def join(self, rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+        """Join the skewed ``rows`` to ``facts``, which has one row per key."""
+        return self.scatter(rows).join(self.replicate(facts), [*self.keys, self.column], how).drop(self.column)
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join distinct ``rows``, in which a key may be hot, to ``facts``, which has one row per key."""
-    salting = Salting(rows, keys)
-    return salting.scatter(rows).join(salting.replicate(facts), [*keys, salting.column], "left").drop(salting.column)
+    return Salting(rows, keys).join(rows, facts, "left")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -101,8 +101,12 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add a column per scan. A further call can use these columns, and doesn't shuffle the rows again."""
-        partition = self._keys if self._is_hot is None else [*self._keys, "_slice"]
-        rows = self._rows.withColumns(
+        rows, partition = self._rows, self._keys
+        if self._is_hot is not None:
+            partition = [*self._keys, "_slice"]
+            # Left to itself, the window would accept input that is partitioned by the key alone.
+            rows = rows if self._scans else rows.repartition(*partition)
+        rows = rows.withColumns(
             {
                 name: scan.fold(scan.value).over(scan.frame(partition, self._order, scan.inclusive))
                 for name, scan in scans.items()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, calendar_day, window_end
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.joins import as_of
 from shoptide.operators.ranking import most_counted, top_n
 from shoptide.session import cut_lineage

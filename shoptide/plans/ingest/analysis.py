@@ -1,11 +1,11 @@
 """How orderly the feeds arrive."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.frames import complete, union_all
 from shoptide.operators.timeline import Timeline, highest_before
 
 
@@ -14,9 +14,8 @@ def disorder_profile(feeds: Mapping[str, DataFrame], limits: Sequence[int] = (0,
 
     These are the rows that a job would lose if it waited only that many seconds for stragglers.
     """
-    parts = [rows.select(F.lit(name).alias("feed"), "seq", "ts") for name, rows in feeds.items()]
-    events = reduce(DataFrame.union, parts).where(F.isnotnull("ts"))
-    stamped = Timeline(events, ["feed"], ["seq"]).scan(high_water=highest_before(F.col("ts"))).rows
+    events = union_all(rows.select(F.lit(name).alias("feed"), "seq", "ts") for name, rows in feeds.items())
+    stamped = Timeline(complete(events, "ts"), ["feed"], ["seq"]).scan(high_water=highest_before(F.col("ts"))).rows
     lag = F.greatest("high_water", "ts") - F.col("ts")
     return stamped.groupBy("feed").agg(
         F.count("*").alias("n_rows"),

@@ -2,18 +2,18 @@
 
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.operators.frames import union_all
 from shoptide.session import cut_lineage
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sinks.topics import open_topic
 from shoptide.sources.feeds import BEHAVIOR, feed_named
 from shoptide.sources.readers import Source, read_texts
 from shoptide.streaming.job import QUARANTINE, Input, Job
-from shoptide.streaming.windows import first_sightings
+from shoptide.streaming.windows import first_sightings, with_event_time
 
 ACCEPTED = Layout("accepted", "seq bigint, feed string, line string")
 FAILURES = Layout("failures", "feed string, seq bigint, reason string, text string", key=("feed",))
@@ -99,12 +99,10 @@ def deduplicate_job(
     with Job(spark, "deduplicate", output, checkpoint, every) as job:
         table = job.table(DISTINCT_EVENTS)
         (events,) = job.streams(Input(BEHAVIOR, source, ["ts"]))
-        events = events.withColumn("event_time", F.timestamp_seconds("ts"))
-        if max_lateness is not None:
-            events = events.withWatermark("event_time", f"{max_lateness} seconds")
-        job.each_update(first_sightings(events, [*table.columns, "event_time"]), table.write)
+        distinct = first_sightings(with_event_time(events, max_lateness), [*table.columns, "event_time"])
+        job.each_update(distinct, table.write)
     return table.read()
 
 
 def _by_feed(parts: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("feed"), "*") for name, rows in parts.items()])
+    return union_all(rows.select(F.lit(name).alias("feed"), "*") for name, rows in parts.items())

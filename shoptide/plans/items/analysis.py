@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, MILLIS, MINUTE, window_end
@@ -19,14 +19,14 @@ TOP = 5
 # An entry of the ranking report: the rank, "item id" and "heat".
 REPORT_LINE = "NO.%s:\t商品ID = %s\t热度 = %s\n"
 
-RANKING_VIEW = "item_views"
-RANKING_SQL = f"""
+# The ranking as one statement over a named view, each of whose rows stands for `views` of `item_id` at `ts`.
+RANKING_SQL = """
     SELECT item_id, window_end, cnt, row_num
     FROM (
         SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
         FROM (
             SELECT item_id, end_second * 1000 AS window_end, sum(views) AS cnt
-            FROM {RANKING_VIEW}
+            FROM IDENTIFIER(:view)
             LATERAL VIEW explode(sequence(ts - pmod(ts, :slide) + :slide, ts + :size, :slide)) AS end_second
             GROUP BY item_id, end_second
         )
@@ -45,10 +45,9 @@ def hot_items(behavior: DataFrame, windows: Sliding = LAST_HOUR, top: int = TOP)
     return most_counted(view_counts(behavior, windows), "item_id", top)
 
 
-def hot_items_by_sql(item_views: DataFrame, windows: Sliding = LAST_HOUR, top: int = TOP) -> DataFrame:
-    """The same ranking by ``RANKING_SQL``. Each row of ``item_views`` stands for ``views`` of ``item_id`` at ``ts``."""
-    item_views.createOrReplaceTempView(RANKING_VIEW)
-    return item_views.sparkSession.sql(RANKING_SQL, args={"size": windows.size, "slide": windows.slide, "top": top})
+def hot_items_by_sql(spark: SparkSession, view: str, windows: Sliding = LAST_HOUR, top: int = TOP) -> DataFrame:
+    """The same ranking by ``RANKING_SQL``, over the view or table of that name."""
+    return spark.sql(RANKING_SQL, args={"view": view, "size": windows.size, "slide": windows.slide, "top": top})
 
 
 def reports(rankings: DataFrame) -> DataFrame:

@@ -72,18 +72,22 @@ def hot_items_sql_job(
     windows = Sliding(size, slide)
     with Job(spark, "hot_items_sql", output, checkpoint, every, size=size, slide=slide, top=top) as job:
         tallies, rankings = job.state(VIEWS_PER_SLIDE), job.table(ranking_layout("item_id bigint"))
+        view = f"item_views_of_{job.id}"
 
         def rank(behavior: DataFrame, batch_id: int) -> None:
             slides = views(behavior).groupBy("item_id", floor_to("ts", slide).alias("ts"))
             tallies.write(slides.agg(F.count("*").alias("views")), batch_id)
-            item_views = tallies.batch(batch_id)
-            touched = Periods.of(item_views).widened(size)
+            fresh = tallies.batch(batch_id)
+            touched = Periods.of(fresh).widened(size)
             standing = rankings.read(batch_id, touched)
-            contenders = item_views.select("item_id").union(standing.select("item_id"))
-            item_views = item_views.unionByName(tallies.read(batch_id, touched.widened(size), contenders))
+            contenders = fresh.select("item_id").union(standing.select("item_id")).distinct()
+            earlier = tallies.read(batch_id, touched.widened(size)).join(contenders, "item_id", "left_semi")
             # An item has one row per slide and batch, so it is cheaper to shuffle these than their windows.
-            ranked = analysis.hot_items_by_sql(item_views.repartition(shuffle_partitions(spark), "item_id"), windows, top)
+            item_views = fresh.unionByName(earlier).repartition(shuffle_partitions(spark), "item_id")
+            item_views.createOrReplaceTempView(view)
+            ranked = analysis.hot_items_by_sql(spark, view, windows, top)
             rankings.replace(ranked.where(touched.cover("window_end", MILLIS)), batch_id, standing)
+            spark.catalog.dropTempView(view)
 
         job.each_batch(rank, Input(BEHAVIOR, source, ["item_id", "behavior", "ts"]))
     return rankings.read().select("item_id", "window_end", "cnt", "row_num")

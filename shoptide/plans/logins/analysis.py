@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.times import MINUTE
 from shoptide.operators.episodes import timed_episodes
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.patterns import MATCHED, Step, match_sequence
 from shoptide.operators.timeline import Timeline, latest, previous
 

@@ -1,12 +1,10 @@
 """Attacks that show only across accounts or across feeds."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MINUTE
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete, union_all
 from shoptide.operators.graphs import component_roots
 from shoptide.operators.skew import lookup
 from shoptide.operators.sliding import Sliding
@@ -54,8 +52,7 @@ def risky_users(clicks: DataFrame, logins: DataFrame, trades: DataFrame, limit:
         rapid_fails(logins).select("user_id", F.lit(1).alias("login_warning")),
         inserts(trades).select("user_id", "total_price"),
     ]
-    users = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), signs).groupBy("user_id")
-    totals = users.agg(
+    totals = union_all(signs).groupBy("user_id").agg(
         F.count("ad_warning").alias("ad_warnings"),
         F.count("login_warning").alias("login_warnings"),
         F.count("total_price").alias("trades"),

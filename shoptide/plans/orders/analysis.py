@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, MILLIS, MINUTE, window_end
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.patterns import MATCHED, match_stages
 from shoptide.operators.sliding import Sliding
 
@@ -26,12 +26,13 @@ def creates_and_pays(events: DataFrame) -> DataFrame:
     return complete(events, *REQUIRED).where(F.col("event_type").isin("create", "pay"))
 
 
-def milestones(events: DataFrame, *more: Column) -> DataFrame:
-    """Each order's earliest ``create_ts`` and ``pay_ts``, null if it has none, and any ``more`` aggregates."""
+def earliest(kind: str) -> Column:
+    """The aggregate ``create_ts`` or ``pay_ts``: the first time of that kind of event, null if there is none."""
+    return F.min(F.when(F.col("event_type") == kind, F.col("ts"))).alias(f"{kind}_ts")
 
-    def earliest(kind: str) -> Column:
-        return F.min(F.when(F.col("event_type") == kind, F.col("ts"))).alias(f"{kind}_ts")
 
+def milestones(events: DataFrame, *more: Column) -> DataFrame:
+    """Each order's ``create_ts`` and ``pay_ts``, and any ``more`` aggregates."""
     return creates_and_pays(events).groupBy("order_id").agg(earliest("create"), earliest("pay"), *more)
 
 
@@ -40,16 +41,21 @@ def paid_in_time(limit: int = PAY_LIMIT) -> Column:
     return F.coalesce(F.col("pay_ts") < F.col("create_ts") + limit, F.lit(False))
 
 
-def verdicts(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
-    """One ``tag`` and ``result_msg`` per order, for a table or a stream."""
-    message = (
+def verdict(limit: int = PAY_LIMIT) -> Column:
+    """The ``result_msg`` for an order's milestones."""
+    return (
         F.when(paid_in_time(limit), PAID)
         .when(F.isnull("pay_ts"), NEVER_PAID)
         .when(F.isnull("create_ts"), NEVER_CREATED)
         .otherwise(PAID_LATE)
+        .alias("result_msg")
     )
+
+
+def verdicts(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
+    """One ``tag`` and ``result_msg`` per order, for a table or a stream."""
     tag = F.when(paid_in_time(limit), PAID_TAG).otherwise(TIMEOUT_TAG)
-    return milestones(events).select("order_id", tag.alias("tag"), message.alias("result_msg"))
+    return milestones(events).select("order_id", tag.alias("tag"), verdict(limit))
 
 
 def create_outcomes(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import DAY, HOUR, SHOP_UTC_OFFSET
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.plans.orders.analysis import PAY_LIMIT, milestones, paid_in_time
 from shoptide.plans.sales.analysis import inserts
 from shoptide.session import cut_lineage

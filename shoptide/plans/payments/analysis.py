@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import calendar_day
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.joins import as_of, first_within, interval_join, pair_off, without_partner
 from shoptide.operators.skew import lookup
 from shoptide.plans.orders.analysis import PAY_LIMIT, milestones, paid_in_time

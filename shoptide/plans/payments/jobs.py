@@ -42,8 +42,7 @@ def reconcile_job(
     names = {MATCHED: "matches", UNMATCHED_PAY: "unmatched_pays", UNMATCHED_RECEIPT: "unmatched_receipts"}
     with Job(spark, "reconcile", output, checkpoint, every, before=before, after=after) as job:
         revision = _pair_up(job, orders, receipts, analysis.reconcile, Tolerance(before, after), names, chained=True)
-    rows = revision.results().drop("first_ts")
-    return rows.select("tag", *rows.drop("tag").columns)
+    return revision.results().drop("first_ts")
 
 
 def interval_join_job(

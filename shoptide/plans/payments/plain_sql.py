@@ -2,11 +2,11 @@
 
 from shoptide.plans.orders.plain_sql import ORDER_TIMES
 
-_PAYS = """(
+PAYS = """(
     SELECT seq, order_id, tx_id, ts FROM order_log
     WHERE event_type = 'pay' AND order_id IS NOT NULL AND tx_id IS NOT NULL AND ts IS NOT NULL
 )"""
-_RECEIPTS = """(
+RECEIPTS = """(
     SELECT seq, tx_id, pay_channel, ts FROM receipt_log
     WHERE tx_id IS NOT NULL AND pay_channel IS NOT NULL AND ts IS NOT NULL
 )"""
@@ -14,7 +14,7 @@ _IN_TIME = "r.tx_id = p.tx_id AND r.ts - p.ts BETWEEN -3 AND 5"
 
 PAYMENT_RECONCILE_JOB = f"""
     WITH merged AS (
-        SELECT *, false AS is_receipt FROM {_PAYS} UNION ALL BY NAME SELECT *, true AS is_receipt FROM {_RECEIPTS}
+        SELECT *, false AS is_receipt FROM {PAYS} UNION ALL BY NAME SELECT *, true AS is_receipt FROM {RECEIPTS}
     ), linked AS (
         SELECT *, row_number() OVER tx AS place,
                lag(is_receipt) OVER tx <> is_receipt AND ts - lag(ts) OVER tx <= if(is_receipt, 5, 3) AS fits
@@ -32,20 +32,20 @@ PAYMENT_RECONCILE_JOB = f"""
 
 PAYMENT_INTERVAL_JOIN_JOB = f"""
     SELECT p.tx_id, p.seq AS pay_seq, order_id, p.ts AS pay_ts, r.seq AS receipt_seq, pay_channel, r.ts AS receipt_ts
-    FROM {_PAYS} p JOIN {_RECEIPTS} r ON r.tx_id = p.tx_id AND r.ts - p.ts BETWEEN -1 AND 5
+    FROM {PAYS} p JOIN {RECEIPTS} r ON r.tx_id = p.tx_id AND r.ts - p.ts BETWEEN -1 AND 5
 """
 
 LATE_RECEIPT_LEDGER = f"""
     SELECT tx_id, coalesce(pays, 0) AS pays, coalesce(receipts, 0) AS receipts, pay_ts, receipt_ts,
            CASE WHEN receipt_ts IS NULL THEN 'awaiting_receipt' WHEN pay_ts IS NULL THEN 'awaiting_pay'
                 WHEN receipt_ts - pay_ts BETWEEN -3 AND 5 THEN 'closed' ELSE 'closed_off_time' END AS state
-    FROM (SELECT tx_id, count(*) AS pays, min(ts) AS pay_ts FROM {_PAYS} GROUP BY ALL)
-    FULL JOIN (SELECT tx_id, count(*) AS receipts, min(ts) AS receipt_ts FROM {_RECEIPTS} GROUP BY ALL) USING (tx_id)
+    FROM (SELECT tx_id, count(*) AS pays, min(ts) AS pay_ts FROM {PAYS} GROUP BY ALL)
+    FULL JOIN (SELECT tx_id, count(*) AS receipts, min(ts) AS receipt_ts FROM {RECEIPTS} GROUP BY ALL) USING (tx_id)
 """
 
-UNMATCHED_PAYS = f"SELECT * FROM {_PAYS} p WHERE NOT EXISTS (FROM {_RECEIPTS} r WHERE {_IN_TIME})"
+UNMATCHED_PAYS = f"SELECT * FROM {PAYS} p WHERE NOT EXISTS (FROM {RECEIPTS} r WHERE {_IN_TIME})"
 
-UNMATCHED_RECEIPTS = f"SELECT * FROM {_RECEIPTS} r WHERE NOT EXISTS (FROM {_PAYS} p WHERE {_IN_TIME})"
+UNMATCHED_RECEIPTS = f"SELECT * FROM {RECEIPTS} r WHERE NOT EXISTS (FROM {PAYS} p WHERE {_IN_TIME})"
 
 RECONCILIATION_BY_CHANNEL = f"""
     SELECT pay_channel, day, count(*) AS receipts, count(*) FILTER (close) AS in_time,
@@ -53,8 +53,8 @@ RECONCILIATION_BY_CHANNEL = f"""
            in_time / receipts AS match_rate
     FROM (
         SELECT pay_channel, DATE '1970-01-01' + ((ts + 28800) // 86400)::INT AS day,
-               EXISTS (FROM {_PAYS} p WHERE {_IN_TIME}) AS close, tx_id IN (SELECT tx_id FROM {_PAYS}) AS known
-        FROM {_RECEIPTS} r
+               EXISTS (FROM {PAYS} p WHERE {_IN_TIME}) AS close, tx_id IN (SELECT tx_id FROM {PAYS}) AS known
+        FROM {RECEIPTS} r
     ) GROUP BY pay_channel, day
 """
 
@@ -71,6 +71,6 @@ ORDER_SETTLEMENT = f"""
 DOUBLE_PAID_ORDERS = f"""
     SELECT order_id, count(DISTINCT tx_id) AS n_tx, count(DISTINCT tx_id) FILTER (received) AS n_received,
            min(ts) AS first_pay_ts, max(ts) AS last_pay_ts
-    FROM (SELECT *, tx_id IN (SELECT tx_id FROM receipt_log) AS received FROM {_PAYS} WHERE tx_id <> '')
+    FROM (SELECT *, tx_id IN (SELECT tx_id FROM receipt_log) AS received FROM {PAYS} WHERE tx_id <> '')
     GROUP BY order_id HAVING n_tx >= 2
 """

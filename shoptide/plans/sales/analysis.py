@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, MILLIS, calendar_day, window_end
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.ranking import first_per, top_n
 from shoptide.operators.timeline import Timeline, running_total, with_high_water
 from shoptide.plans.orders.analysis import PAY_LIMIT, verdicts

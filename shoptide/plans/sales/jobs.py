@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.metrics import metric_text
 from shoptide.functions.times import window_end
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.timeline import Timeline, running_total
 from shoptide.plans.sales.analysis import LIVE_WINDOW, inserts, missed_window
 from shoptide.sinks.tables import Layout

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import BITMAP_BITS, bitmap_position
 from shoptide.functions.times import HOUR, MILLIS, MINUTE, calendar_day, window_end
-from shoptide.operators.filters import complete
+from shoptide.operators.frames import complete
 from shoptide.operators.sliding import Sliding
 from shoptide.operators.timeline import Timeline, running_total
 

@@ -1,9 +1,10 @@
 """Batch loads of the stored traffic tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, MILLIS, window_end
+from shoptide.operators.periods import Periods
 from shoptide.plans.traffic.analysis import daily_visitors, hourly_summaries
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout, Table
@@ -25,6 +26,16 @@ SUMMARIES = Layout(
     "summaries", "category_id int, window_end bigint, pv bigint, visitors binary", key=("category_id", "window_end")
 )
 
+_PERSON = ["window_end", "behavior", "user_id"]
+# Each figure of the traffic table, with the behaviour that it is about and the column of the tallies that it sums.
+_FIGURES = {
+    "pv": ("pv", "events"),
+    "carts": ("cart", "events"),
+    "buys": ("buy", "events"),
+    "uv": ("pv", "is_new"),
+    "buyers": ("buy", "is_new"),
+}
+
 
 def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     """Merge behaviour rows into the hourly ``traffic`` table in ``output``, and return the table.
@@ -33,37 +44,22 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     it, so a repeated or overlapping delivery is harmless. Only the hours that a delivery touches are
     written. ``known_users`` keeps who has been counted in each hour.
     """
-    traffic, known = Table(delivery.sparkSession, output, TRAFFIC), Table(delivery.sparkSession, output, KNOWN_USERS)
+    spark = delivery.sparkSession
+    traffic, known = Table(spark, output, TRAFFIC), Table(spark, output, KNOWN_USERS)
     batch_id = traffic.next_batch()
-    loaded = F.lit(traffic.log().agg(F.max("last_seq")).first()[0] if batch_id else None).cast("bigint")
+    loaded = F.lit(traffic.log(batch_id).agg(F.max("last_seq")).first()[0] if batch_id else None).cast("bigint")
     rows = delivery.where(F.isnotnull("ts") & (loaded.isNull() | (F.col("seq") > loaded)))
 
-    person = ["window_end", "behavior", "user_id"]
-    behavior = F.when(F.col("behavior").isin("pv", "cart", "buy"), F.col("behavior")).alias("behavior")
-    user = F.when(F.col("behavior").isin("pv", "buy"), F.col("user_id")).alias("user_id")
-    tallies = rows.groupBy(window_end("ts", HOUR), behavior, user).agg(
-        F.count("*").alias("events"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
-    )
     # Users that an interrupted load noted but never counted lie beyond `loaded`, and are counted now.
-    counted = known.around(rows.select(window_end("ts", HOUR)), known.next_batch()).where(F.col("first_seq") <= loaded)
-    tallies = tallies.join(counted.select(*person, F.lit(True).alias("counted")).distinct(), person, "left")
+    counted = known.read(during=Periods.of(rows, F.col("ts") + HOUR)).where(F.col("first_seq") <= loaded)
+    counted = counted.select(*_PERSON, F.lit(True).alias("counted")).distinct()
     is_new = F.isnotnull("user_id") & F.isnull("counted")
-
-    def of(kind: str, amount: Column) -> Column:
-        return F.when(F.col("behavior") == kind, amount.cast("bigint")).otherwise(0)
-
-    amounts = {
-        "pv": of("pv", F.col("events")),
-        "carts": of("cart", F.col("events")),
-        "buys": of("buy", F.col("events")),
-        "uv": of("pv", is_new),
-        "buyers": of("buy", is_new),
-    }
-    with cached(tallies):
-        known.write(tallies.where(is_new), known.next_batch())
-        gains = tallies.withColumns(amounts).select(*traffic.columns)
+    with cached(_tallies(rows).join(counted, _PERSON, "left").withColumn("is_new", is_new)) as tallies:
+        known.write(tallies.where("is_new"), known.next_batch())
+        gains = _gains(tallies)
         hours = gains.unionByName(traffic.around(gains, batch_id, ["window_end"])).groupBy("window_end")
-        traffic.upsert(hours.agg(*[F.sum(name).alias(name) for name in amounts], F.max("last_seq").alias("last_seq")), batch_id)
+        sums = [F.sum(name).alias(name) for name in _FIGURES]
+        traffic.upsert(hours.agg(*sums, F.max("last_seq").alias("last_seq")), batch_id)
     return traffic.read().drop("last_seq")
 
 
@@ -86,3 +82,20 @@ def visitor_summary_job(spark: SparkSession, source: Source | str, output: str)
     summaries = Table(spark, output, SUMMARIES)
     summaries.replace(hourly_summaries(accepted(read_feed(spark, BEHAVIOR, Source.of(source)))))
     return daily_visitors(summaries.read())
+
+
+def _tallies(rows: DataFrame) -> DataFrame:
+    """The rows counted per hour, behaviour and user, as far as the traffic table tells these apart."""
+    behavior = F.when(F.col("behavior").isin("pv", "cart", "buy"), F.col("behavior")).alias("behavior")
+    user = F.when(F.col("behavior").isin("pv", "buy"), F.col("user_id")).alias("user_id")
+    return rows.groupBy(window_end("ts", HOUR), behavior, user).agg(
+        F.count("*").alias("events"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+
+
+def _gains(tallies: DataFrame) -> DataFrame:
+    figures = [
+        F.when(F.col("behavior") == behavior, F.col(amount).cast("bigint")).otherwise(0).alias(name)
+        for name, (behavior, amount) in _FIGURES.items()
+    ]
+    return tallies.select("window_end", *figures, "last_seq")

@@ -8,41 +8,67 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-DEFAULT_SETTINGS = {
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Per-key streaming state can outgrow the heap, so it lives in RocksDB and only its changes are uploaded.
+    # Noting the Python line of every column costs a dozen calls into the JVM, in every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these, all batches and queries share their generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk the default way of committing a checkpoint file starts several processes.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_STREAMING_DEFAULTS = {
+    # Per-key state can outgrow the heap, so it lives in RocksDB and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A small batch is written as a few files even if it was cached on the way.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(name: str = "shoptide", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and those given to ``spark-submit`` win over the library's defaults."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """Start a session, with ``settings`` on top of the library's own. The jobs also run on any other session."""
+    return SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine alone, tuned for small inputs on a local disk."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session(settings=local | dict(settings or {}))
+    """Start a session on this machine alone."""
+    size = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, _PARTITIONS: str(cores)}
+    return build_session(settings=_LOCAL_SETTINGS | size | dict(settings or {}))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share a shuffle: the session's setting, or one per core in a local session that has none."""
+    if _is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open while a streaming query starts and takes its copy of them."""
+    defaults = _STREAMING_DEFAULTS | {_PARTITIONS: str(shuffle_partitions(spark))}
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shoptide-"))
     return context.getCheckpointDir()
@@ -85,3 +111,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

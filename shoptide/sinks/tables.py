@@ -6,6 +6,7 @@ overwritten. A table with a key stores a changelog, and reading it keeps each ke
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from pyspark.sql.types import StructType
 from shoptide.files import Location
 from shoptide.functions.times import DAY
 from shoptide.operators.changes import ADD, added, as_changes, changes_between
+from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import first_per
 from shoptide.session import cached
 
+# So that a long-running job opens few files, every so many batches are also stored together.
+BATCHES_PER_FOLDER = (1024, 32, 1)
+
 _LAYOUT_NOTE = "_layout.json"
-_COMPACTED = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,14 @@ class Layout:
 
 
 class Table:
-    """The table with the given layout in ``folder``. It has one writer at a time."""
+    """The table with the given layout in ``folder``. It has one writer, who numbers the batches from 0."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
         self.spark, self.layout = spark, layout
         self.location = Location(spark, f"{folder}/{layout.name}")
         self._stored_schema = layout.schema + (", op string" if layout.key else "")
         self._stored_fields = StructType.fromDDL(self._stored_schema).fields
+        self._folder_sizes = BATCHES_PER_FOLDER if layout.key or layout.time else (1,)
         self.columns = [field.name for field in self._stored_fields if field.name != "op"]
 
     @classmethod
@@ -61,12 +66,27 @@ class Table:
         return cls(spark, folder or ".", Layout(**note | {"name": name, "key": tuple(note["key"])}))
 
     def next_batch(self) -> int:
-        """The number after that of the last batch written."""
-        return max(_batches(self.location) + _batches(self.location / _COMPACTED), default=-1) + 1
+        """The number of batches written."""
+        count = 0
+        for size in self._folder_sizes:
+            while self._folder(size, last=count + size - 1).exists():
+                count += size
+        return count
 
     def write(self, rows: DataFrame, batch_id: int) -> Location | None:
         """Add a batch of rows, or of changes if the table has a key. Gives its new folder, or None if it was there."""
-        return self._write(rows, self.location, batch_id)
+        if batch_id == 0 and not (self.location / _LAYOUT_NOTE).exists():
+            self.location.write_note(_LAYOUT_NOTE, asdict(self.layout))
+        for size, part in reversed(list(zip(self._folder_sizes, self._folder_sizes[1:]))):
+            if batch_id and batch_id % size == 0 and not self._folder(size, batch_id - 1).exists():
+                log = self._load(part, batch_id - size, batch_id)
+                merged = self.last_changes(log) if self.layout.key else log.repartitionByRange(self.layout.time)
+                self._store(merged, self._folder(size, batch_id - 1))
+        folder = self._folder(1, batch_id)
+        if folder.exists():
+            return None
+        self._store(rows, folder)
+        return folder
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows that take the place of any with the same key."""
@@ -81,41 +101,13 @@ class Table:
             old = self.read(before=batch_id) if old is None else old
             self.write(changes_between(old, rows.select(*self.columns)), batch_id)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """What one batch wrote."""
-        return self._load(self.location, [batch_id]).drop("batch", "epoch_day")
-
-    def log(self, before: int | None = None, during: Periods | None = None) -> DataFrame:
-        """Everything written since the last compaction, with its ``batch`` and, in a table with a key, its ``op``."""
-
-        def wanted(folder: Location) -> list[int]:
-            return [number for number in _batches(folder) if before is None or number < before]
-
-        base = max(wanted(self.location / _COMPACTED), default=-1)
-        rows = self._load(self.location, [number for number in wanted(self.location) if number > base])
-        if base >= 0:
-            rows = rows.unionByName(self._load(self.location / _COMPACTED, [base]))
-        if during is not None:
-            rows = rows.where(during.overlap("epoch_day", DAY) & during.cover(self.layout.time, self.layout.per_second))
-        return rows.drop("epoch_day")
-
-    def read(
-        self, before: int | None = None, during: Periods | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The table's rows, or those that it held ``before`` a batch.
-
-        ``during`` keeps those of some periods, and ``matching`` those that agree with one of its rows.
-        """
-        rows = self.log(before, during)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if self.layout.key:
-            single_batch = (self.next_batch() if before is None else before) <= 1
-            rows = added(rows if single_batch else self.last_changes(rows))
-        return rows.select(*self.columns)
+    def read(self, before: int | None = None, during: Periods | None = None) -> DataFrame:
+        """The table's rows, or those that it held ``before`` a batch; if asked, only ``during`` some periods."""
+        before = self.next_batch() if before is None else before
+        return self.rows_of(self.log(before, during), before)
 
-    def around(self, rows: DataFrame, before: int, keys: Sequence[str] = (), reach: int = 0) -> DataFrame:
-        """What the table held ``before`` a batch for the ``keys`` of ``rows``.
+    def around(self, rows: DataFrame, before: int, keys: Sequence[str], reach: int = 0) -> DataFrame:
+        """What the table held ``before`` a batch for the ``keys`` of ``rows``, of which it has few rows each.
 
         If it has a time column, only the hours of ``rows`` and ``reach`` seconds either side are read.
         """
@@ -124,55 +116,66 @@ class Table:
         during = None
         if self.layout.time:
             during = Periods.of(rows, F.col(self.layout.time) / self.layout.per_second).widened(reach)
-        return self.read(before, during, rows.select(*keys) if keys else None)
+        return self.rows_of(self.log(before, during).join(rows.select(*keys).distinct(), [*keys], "left_semi"), before)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """What one batch wrote."""
+        return self._load(1, batch_id, batch_id + 1).drop("batch", "epoch_day")
+
+    def stream(self) -> DataFrame:
+        """What the batches write, as a stream."""
+        return self.spark.readStream.schema(self._stored_schema).parquet(self.location.path, recursiveFileLookup=True)
+
+    def log(self, before: int, during: Periods | None = None) -> DataFrame:
+        """The stored rows of the batches ``before`` one, with their ``batch`` and, given a key, their ``op``."""
+        parts, start = [], 0
+        for size in self._folder_sizes:
+            # The newest batch is never part of a merged folder yet.
+            stop = before if size == 1 else max(before - 1, 0) // size * size
+            if start < stop or size == 1:
+                parts.append(self._load(size, start, stop))
+            start = stop
+        rows = union_all(parts)
+        if during is not None:
+            rows = rows.where(during.overlap("epoch_day", DAY) & during.cover(self.layout.time, self.layout.per_second))
+        return rows.drop("epoch_day")
+
+    def rows_of(self, log: DataFrame, before: int) -> DataFrame:
+        """The rows that stand once the changes in ``log(before)``, or in a part of it, are applied."""
+        if self.layout.key:
+            log = added(log if before <= 1 else self.last_changes(log))
+        return log.select(*self.columns)
 
     def last_changes(self, log: DataFrame) -> DataFrame:
         """Each key's deciding change among rows of ``log``. Within a batch an addition follows a retraction."""
         newest_first = [F.desc(name) for name in (self.layout.version, "batch") if name]
         return first_per(log, self.layout.key, [*newest_first, F.col("op") != ADD])
 
-    def compact(self) -> list[str]:
-        """Fold all batches into one, so that reads open fewer files. Gives the folders that reads no longer need.
+    def _parent(self, size: int) -> Location:
+        return self.location if size == 1 else self.location / f"_merged_{size}"
 
-        The newest batch is left out, since a job that restarts may ask for the table as it was before it.
-        """
-        last, folder = self.next_batch() - 2, self.location / _COMPACTED
-        if last < 0:
-            return []
-        log = self.log(before=last + 1)
-        self._write((self.last_changes(log) if self.layout.key else log).hint("rebalance"), folder, last)
-        batches = [f"{self.location.path}/batch={number}" for number in _batches(self.location) if number <= last]
-        return batches + [f"{folder.path}/batch={number}" for number in _batches(folder) if number < last]
-
-    def _write(self, rows: DataFrame, folder: Location, batch_id: int) -> Location | None:
-        target = folder / f"batch={batch_id}"
-        if target.exists():
-            return None
-        if not (self.location / _LAYOUT_NOTE).exists():
-            self.location.write_note(_LAYOUT_NOTE, asdict(self.layout))
+    def _folder(self, size: int, last: int) -> Location:
+        return self._parent(size) / f"batch={last}"
+
+    def _store(self, rows: DataFrame, folder: Location) -> None:
         rows = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._stored_fields])
         writer = rows.write
         if self.layout.time:
             rows = rows.withColumn("epoch_day", F.floor(F.col(self.layout.time) / (DAY * self.layout.per_second)))
             writer = rows.sortWithinPartitions("epoch_day", self.layout.time).write.partitionBy("epoch_day")
-        draft = folder.draft()
+        draft = self.location.draft()
         writer.parquet(draft.path)
-        draft.publish_as(target)
-        return target
+        draft.publish_as(folder)
 
-    def _load(self, folder: Location, batches: list[int]) -> DataFrame:
+    def _load(self, size: int, start: int, stop: int) -> DataFrame:
+        parent = self._parent(size).path
+        folders = [f"{parent}/batch={last}" for last in range(start + size - 1, stop, size)]
         reader = self.spark.read.schema(f"{self._stored_schema}, batch bigint, epoch_day bigint")
-        if not batches:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", folder.path).parquet(*[f"{folder.path}/batch={number}" for number in batches])
+        return reader.option("basePath", parent).parquet(*folders) if folders else reader.parquet().limit(0)
 
 
 def write_by_tag(changes: DataFrame, tables: Mapping[str, Table], batch_id: int) -> None:
     """Write each row to the table that its ``tag`` names, computing the rows once."""
-    with cached(changes):
+    with cached(changes) if len(tables) > 1 else nullcontext():
         for tag, table in tables.items():
             table.write(changes.where(F.col("tag") == tag), batch_id)
-
-
-def _batches(folder: Location) -> list[int]:
-    return sorted(int(name.removeprefix("batch=")) for name in folder.names() if name.startswith("batch="))

@@ -73,7 +73,8 @@ def accepted(rows: DataFrame) -> DataFrame:
 def read_texts(spark: SparkSession, feed: Feed, source: Source, streaming: bool = False) -> DataFrame:
     """A feed's raw records as ``seq`` and ``text``."""
     if source.kind == "lines":
-        return _files(spark, source, "parquet", f"seq bigint, {feed.text_column} string", streaming).toDF("seq", "text")
+        lines = _files(spark, source, "parquet", f"seq bigint, {feed.text_column} string", streaming)
+        return lines.select("seq", F.col(feed.text_column).alias("text"))
     if source.kind == "mixed":
         lines = _files(spark, source, "parquet", "seq bigint, feed string, line string", streaming)
         return lines.where(F.col("feed") == feed.name).select("seq", F.col("line").alias("text"))
@@ -127,5 +128,5 @@ def _files(spark: SparkSession, source: Source, file_format: str, schema: str, s
     if streaming and Location(spark, location).is_file():
         # A file stream wants a folder or a pattern, so a single file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    options = {"recursiveFileLookup": "true", **source.options}
+    options = {"recursiveFileLookup": source.kind in ("text", "topic"), **source.options}
     return reader.format(file_format).schema(schema).options(**options).load(location)

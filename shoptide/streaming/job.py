@@ -3,14 +3,14 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.files import Location
-from shoptide.session import cached
+from shoptide.operators.frames import union_all
+from shoptide.session import cached, streaming_defaults
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import Feed
 from shoptide.sources.readers import Source, number_lines, read_feed, read_file_lines
@@ -78,12 +78,12 @@ class Job:
                 quarantine.write(_rejected(rows), batch_id)
                 handle(*[_records(rows, each.feed) for each in inputs], batch_id)
 
-        self._start("main", self._read(inputs), split)
+        self._start("main", union_all(map(self._tagged, inputs)), split)
 
     def streams(self, *inputs: Input) -> list[DataFrame]:
         """Each input's good records as a stream for stateful operators. A query of its own quarantines the others."""
         rows = [self._tagged(each) for each in inputs]
-        self._start("quarantine", _rejected(_union(rows)), self.table(QUARANTINE).write)
+        self._start("quarantine", _rejected(union_all(rows)), self.table(QUARANTINE).write)
         return [_records(stream, each.feed) for stream, each in zip(rows, inputs)]
 
     def each_update(self, results: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
@@ -98,15 +98,12 @@ class Job:
         self._start("main", results, consume, mode)
 
     def _start(self, name: str, stream: DataFrame, handle: Callable, mode: str = "append") -> StreamingQuery:
-        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        writer = stream.writeStream.queryName(f"{self.id}-{name}").outputMode(mode).trigger(**trigger)
-        query = writer.foreachBatch(handle).start(checkpointLocation=f"{self.checkpoint}/{name}")
+        writer = stream.writeStream.queryName(f"{self.id}_{name}").outputMode(mode).trigger(**trigger(self._every))
+        with streaming_defaults(self.spark):
+            query = writer.foreachBatch(handle).start(checkpointLocation=f"{self.checkpoint}/{name}")
         self._queries.append(query)
         return query
 
-    def _read(self, inputs: Sequence[Input]) -> DataFrame:
-        return _union([self._tagged(each) for each in inputs])
-
     def _tagged(self, given: Input) -> DataFrame:
         feed, source = given.feed, Source.of(given.source, given.kind)
         if source.kind == "text":
@@ -126,7 +123,7 @@ class Job:
         query = self._start(f"land_{feed.name}", read_file_lines(self.spark, source, streaming=True), number)
         if not self._every:
             query.awaitTermination()
-        return Source("lines", landed.location.path)
+        return Source("lines", landed.location.path, {"recursiveFileLookup": "true"})
 
     def _claim_folders(self, identity: dict) -> str:
         """Tie the output to the checkpoint, since batch numbers only mean something between those two."""
@@ -135,7 +132,7 @@ class Job:
         if owner is not None and owner != note:
             raise ValueError(f"{self.output} was written with another checkpoint than {self.checkpoint}")
         if note is None:
-            note = identity | {"id": f"{self.name}-{uuid.uuid4().hex}"}
+            note = identity | {"id": f"{self.name}_{uuid.uuid4().hex}"}
             checkpoint.write_note(_JOB_NOTE, note)
         elif note | identity != note:
             raise ValueError(f"{self.checkpoint} belongs to {note['job']} with the parameters {note['parameters']}")
@@ -146,8 +143,9 @@ class Job:
         return note["id"]
 
 
-def _union(streams: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+def trigger(every: str | None) -> dict:
+    """The trigger of a query that runs at an interval, or else until its input is used up."""
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 def _rejected(rows: DataFrame) -> DataFrame:

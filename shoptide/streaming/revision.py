@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.changes import as_changes, changes_between
+from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
+from shoptide.operators.skew import Salting
 from shoptide.session import cached
 from shoptide.sinks.tables import Table, write_by_tag
 
@@ -53,18 +54,25 @@ class Revision:
                     return
             margin = margin * _MARGIN_GROWTH + 1
 
-    def results(self, **selection) -> DataFrame:
-        """The rows of all outputs with their ``tag``. Takes the arguments of ``Table.read``."""
-        parts = [table.read(**selection).withColumn("tag", F.lit(tag)) for tag, table in self.outputs.items()]
-        return reduce(DataFrame.unionByName, parts)
+    def results(self) -> DataFrame:
+        """The current rows of all outputs, after their ``tag``."""
+        return self._tagged(Table.read)
 
     @property
     def _time(self) -> str:
         return next(iter(self.outputs.values())).layout.time
 
+    def _tagged(self, read: Callable[[Table], DataFrame]) -> DataFrame:
+        return union_all(read(table).select(F.lit(tag).alias("tag"), "*") for tag, table in self.outputs.items())
+
     def _changes(self, events: DataFrame, period: Periods, batch_id: int) -> DataFrame:
-        keys = events.select(*self.keys)
-        stored = self.results(before=batch_id, during=period, matching=keys)
-        earlier = self.history.read(batch_id, period.widened(self.reach), matching=keys)
-        revised = self.rule(events.unionByName(earlier)).where(period.cover(self._time))
+        earlier = self.history.read(batch_id, period.widened(self.reach))
+        salting = Salting(earlier, self.keys)
+        keys = events.select(*self.keys).distinct()
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return salting.join(rows, keys, "left_semi")
+
+        stored = self._tagged(lambda table: table.rows_of(touched(table.log(batch_id, period)), batch_id))
+        revised = self.rule(events.unionByName(touched(earlier))).where(period.cover(self._time))
         return changes_between(stored, revised.select(*stored.columns))

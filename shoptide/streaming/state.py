@@ -43,16 +43,18 @@ class ArrivalClock:
     """
 
     def __init__(self, job: Job):
-        self._readings = Handover(job, Layout("clock", "high_water bigint"))
+        self._readings = Location(job.spark, f"{job.checkpoint}/clock")
 
     def reading(self, batch_id: int) -> Column:
         """The largest event time in the batches before this one, or null."""
-        return F.lit(self._readings.take(batch_id).first()[0] if batch_id else None).cast("bigint")
+        return F.lit(self._readings.read_note(f"{batch_id - 1}.json")["high_water"] if batch_id else None).cast("bigint")
 
     def stamp(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Add ``high_water`` to a batch's events, and move the clock past them."""
         start = self.reading(batch_id)
-        self._readings.leave(events.agg(F.greatest(F.max("ts"), start).alias("high_water")), batch_id)
+        if not (self._readings / f"{batch_id}.json").exists():
+            end = events.agg(F.greatest(F.max("ts"), start).alias("high_water")).first()
+            self._readings.write_note(f"{batch_id}.json", end.asDict())
         return with_high_water(events).withColumn("high_water", F.greatest("high_water", start))
 
 

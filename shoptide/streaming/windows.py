@@ -10,16 +10,20 @@ from shoptide.sinks.tables import Layout
 from shoptide.streaming.job import Job
 
 
-def in_windows(events: DataFrame, size: int, slide: int | None = None, max_lateness: int | None = None) -> DataFrame:
-    """Add the ``window`` of ``ts`` to group by, once for each window that a row lies in.
+def with_event_time(events: DataFrame, max_lateness: int | None) -> DataFrame:
+    """Add ``event_time``, the instant of ``ts``, with a watermark that trails it by ``max_lateness`` seconds.
 
-    Without ``max_lateness`` a window stays in Spark's state for good, and every late row counts. With
-    it, a window is dropped once event time is that many seconds past its end.
+    Spark drops the state, and ignores the rows, that lie behind the watermark. Without ``max_lateness``
+    there is none: state is kept for good, and every late row counts.
     """
     events = events.withColumn("event_time", F.timestamp_seconds("ts"))
-    if max_lateness is not None:
-        events = events.withWatermark("event_time", f"{max_lateness} seconds")
-    return events.withColumn("window", F.window("event_time", f"{size} seconds", f"{slide or size} seconds"))
+    return events if max_lateness is None else events.withWatermark("event_time", f"{max_lateness} seconds")
+
+
+def in_windows(events: DataFrame, size: int, slide: int | None = None, max_lateness: int | None = None) -> DataFrame:
+    """Add the ``window`` of ``ts`` to group by, once for each window that a row lies in."""
+    window = F.window("event_time", f"{size} seconds", f"{slide or size} seconds")
+    return with_event_time(events, max_lateness).withColumn("window", window)
 
 
 def with_window_end(groups: DataFrame) -> DataFrame:
