@@ -77,7 +77,8 @@ def payment_alerts_job(
 ) -> DataFrame:
     """Raise an alert when a pay's wait for its receipt runs out, or a receipt's wait for its pay.
 
-    Time moves with the slower of the two feeds, so a feed that stalls causes no false alerts.
+    Time moves with the slower of the two feeds, so a feed that stalls causes no false alerts. Spark saves
+    only their common watermark, so after a restart it moves again once both have delivered a row.
     """
     with Job(spark, "payment_alerts", output, checkpoint, every, before=before, after=after) as job:
         alerts = job.table(PAYMENT_ALERTS)

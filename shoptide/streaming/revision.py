@@ -11,7 +11,7 @@ from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.skew import Salting
 from shoptide.session import cached
-from shoptide.sinks.tables import Table, write_by_tag
+from shoptide.sinks.tables import Table
 
 _MARGIN_GROWTH = 16
 
@@ -43,16 +43,21 @@ class Revision:
         events = events.select(*self.history.columns)
         self.history.write(events, batch_id)
         if batch_id == 0:
-            write_by_tag(as_changes(self.rule(events)), self.outputs, batch_id)
+            with cached(as_changes(self.rule(events))) as changes:
+                self._write(changes, batch_id)
             return
-        touched, margin, edge = Periods.of(events), self.reach, self.reach + 1
+        keys, hours = events.select(*self.keys).distinct(), Periods.of(events)
+        margin = edge = self.reach + 1
         while True:
-            core = touched.widened(margin)
-            with cached(self._changes(events, core.widened(edge), batch_id)) as changes:
-                if not self.chained or changes.where(~core.cover(self._time)).isEmpty():
-                    write_by_tag(changes, self.outputs, batch_id)
-                    return
-            margin = margin * _MARGIN_GROWTH + 1
+            margin *= _MARGIN_GROWTH if self.chained else 1
+            period = hours.widened(margin + edge)
+            earlier, stored = self._known(keys, period, batch_id)
+            with cached(events.unionByName(earlier)) as context:
+                revised = self.rule(context).where(period.cover(self._time)).select(*stored.columns)
+                with cached(changes_between(stored, revised)) as changes:
+                    if not self.chained or changes.where(~hours.widened(margin).cover(self._time)).isEmpty():
+                        self._write(changes, batch_id)
+                        return
 
     def results(self) -> DataFrame:
         """The current rows of all outputs, after their ``tag``."""
@@ -65,14 +70,17 @@ class Revision:
     def _tagged(self, read: Callable[[Table], DataFrame]) -> DataFrame:
         return union_all(read(table).select(F.lit(tag).alias("tag"), "*") for tag, table in self.outputs.items())
 
-    def _changes(self, events: DataFrame, period: Periods, batch_id: int) -> DataFrame:
+    def _known(self, keys: DataFrame, period: Periods, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The earlier events of ``keys`` that bear on a period, and their stored results in it."""
         earlier = self.history.read(batch_id, period.widened(self.reach))
         salting = Salting(earlier, self.keys)
-        keys = events.select(*self.keys).distinct()
 
         def touched(rows: DataFrame) -> DataFrame:
             return salting.join(rows, keys, "left_semi")
 
         stored = self._tagged(lambda table: table.rows_of(touched(table.log(batch_id, period)), batch_id))
-        revised = self.rule(events.unionByName(touched(earlier))).where(period.cover(self._time))
-        return changes_between(stored, revised.select(*stored.columns))
+        return touched(earlier), stored
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        for tag, table in self.outputs.items():
+            table.write(changes.where(F.col("tag") == tag), batch_id)

@@ -9,12 +9,28 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any result that leans on the session's time zone.
-    session = local_session(4, "4g", {"spark.sql.session.timeZone": "America/New_York"})
+    settings = {
+        # A zone with daylight saving shows up any result that leans on the session's time zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "2",
+        # No test runs long enough to repay the optimising compiler, or reads the plan texts in Spark's logs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+    }
+    session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def fine_shares(spark):
+    """Let a key count as hot from a few percent of the rows, so that small inputs are cut into many slices."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
