@@ -24,6 +24,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._handle).getLen()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -113,5 +115,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def side_by_side(spark: SparkSession, first: Callable[[], object], *others: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, so that a batch doesn't wait for each of its writes in turn."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        first()
+        for action in started:
+            action.result()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

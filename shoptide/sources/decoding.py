@@ -108,18 +108,22 @@ def _change_records(messages: DataFrame, keys: Sequence[str], all_records: bool)
 
     # Of repeated keys the last counts, but from_json keeps an earlier list if the last isn't one.
     last_data = F.concat(F.lit('{"data":'), F.from_json(json, "data string")["data"], F.lit("}"))
-    repeats_data = envelope.isNotNull() & F.col("text").like('%"data"%"data"%')
+    repeats_data = envelope.isNotNull() & (F.substring_index("text", '"data"', 2) != F.col("text"))
     data = F.when(repeats_data, F.from_json(last_data, schema)["data"]).otherwise(envelope["data"])
     opened = parsed.select("seq", "text", _computed_once({"change_type": envelope["type"], "data": data}))
 
-    readable = (F.size("data") > 0) & (F.size(F.array_compact("data")) == F.size("data"))
-    records = F.when(readable, F.col("data") if all_records else F.slice("data", 1, 1))
-    reason = F.when(F.isnull("text"), "no text").when(F.isnull("record"), "unreadable message")
-    rows = opened.select("seq", "text", "change_type", F.posexplode_outer(records).alias("place", "record"))
-    return rows.withColumn("reason", reason)
+    records = F.when(F.size(F.array_compact("data")) == F.size("data"), F.col("data"))
+    if all_records:
+        rows = opened.select("*", F.posexplode_outer(records).alias("place", "record"))
+    else:
+        rows = opened.withColumns({"place": F.lit(0), "record": F.get(records, 0)})
+    return rows.withColumn("reason", F.when(F.isnull("text"), "no text").when(F.isnull("record"), "unreadable message"))
 
 
 def _with_numbers_quoted(json: Column, keys: Sequence[str]) -> Column:
     """Quote the numbers under ``keys`` that from_json would respell, such as ``12.50`` or ``25000000.5``."""
+    key = '"(?:' + "|".join(keys) + ')"'
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
-    return F.regexp_replace(json, rf'("(?:{"|".join(keys)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+    quoted = F.regexp_replace(json, rf"({key}\s*:\s*)({number})(?=\s*[,}}])", '$1"$2"')
+    has_bare_number = json.rlike(r"[0-9]\s*[,}]")
+    return F.when(has_bare_number, quoted).otherwise(json)

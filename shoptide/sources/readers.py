@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.files import Location
+from shoptide.session import shuffle_partitions
 from shoptide.sources.feeds import Feed
 
 KINDS = ("table", "lines", "mixed", "text", "topic", "kafka")
 
 _MOST_KAFKA_PARTITIONS = 2**16
+_SMALL_FILE_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 200_000
 # By default a file stream overlooks files that are a week older than the newest one it has read.
 _ANY_FILE_AGE = "36500d"
 
@@ -60,7 +63,7 @@ def read_feed(
         rows = _files(spark, source, "parquet", feed.schema, streaming)
         rows = rows.withColumns({"reason": F.lit(None).cast("string"), "text": as_json})
     else:
-        rows = feed.decode(read_texts(spark, feed, source, streaming))
+        rows = feed.decode(_spread(read_texts(spark, feed, source, streaming), source))
     reason = F.coalesce("reason", *[F.when(F.isnull(name), f"null {name}") for name in required])
     return rows.select(*feed.columns, reason.alias("reason"), F.when(reason.isNotNull(), F.col("text")).alias("text"))
 
@@ -122,6 +125,15 @@ def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
     return lines.join(blocks, "block").select((F.col("start") + F.col("place")).alias("seq"), "text")
 
 
+def _spread(texts: DataFrame, source: Source) -> DataFrame:
+    """Share out the rows of a single small file, which one task would otherwise decode alone."""
+    spark = texts.sparkSession
+    if source.kind != "lines" or not (file := Location(spark, source.location)).is_file():
+        return texts
+    tasks = min(file.size() // _BYTES_WORTH_A_TASK, shuffle_partitions(spark))
+    return texts.repartition(tasks, "seq") if tasks > 1 and file.size() < _SMALL_FILE_BYTES else texts
+
+
 def _files(spark: SparkSession, source: Source, file_format: str, schema: str, streaming: bool) -> DataFrame:
     location = source.location
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if streaming else spark.read

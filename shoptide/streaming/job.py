@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.files import Location
 from shoptide.operators.frames import union_all
-from shoptide.session import cached, streaming_defaults
+from shoptide.session import cached, side_by_side, streaming_defaults
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import Feed
 from shoptide.sources.readers import Source, number_lines, read_feed, read_file_lines
@@ -30,6 +30,10 @@ class Input:
     required: Sequence[str] = ()
     kind: str = "table"
 
+    @property
+    def origin(self) -> Source:
+        return Source.of(self.source, self.kind)
+
 
 class Job:
     """A block in which streaming queries are started, and at whose end they are waited for.
@@ -74,10 +78,20 @@ class Job:
         quarantine = self.table(QUARANTINE)
 
         def split(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows):
+            def set_aside() -> None:
                 quarantine.write(_rejected(rows), batch_id)
+
+            def go_on() -> None:
                 handle(*[_records(rows, each.feed) for each in inputs], batch_id)
 
+            # Typed Parquet is as quick to read again as a cache. Raw text is decoded once, by the first write.
+            if all(each.origin.kind == "table" for each in inputs):
+                side_by_side(self.spark, go_on, set_aside)
+            else:
+                with cached(rows):
+                    set_aside()
+                    go_on()
+
         self._start("main", union_all(map(self._tagged, inputs)), split)
 
     def streams(self, *inputs: Input) -> list[DataFrame]:
@@ -105,7 +119,7 @@ class Job:
         return query
 
     def _tagged(self, given: Input) -> DataFrame:
-        feed, source = given.feed, Source.of(given.source, given.kind)
+        feed, source = given.feed, given.origin
         if source.kind == "text":
             source = self._land(feed, source)
         rows = read_feed(self.spark, feed, source, given.required, streaming=True)

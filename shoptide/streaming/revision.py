@@ -1,7 +1,9 @@
 """Keeping the results of an order-dependent rule exact while events arrive in any order."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from shoptide.operators.changes import as_changes, changes_between
 from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.skew import Salting
-from shoptide.session import cached
+from shoptide.session import cached, side_by_side
 from shoptide.sinks.tables import Table
 
 _MARGIN_GROWTH = 16
@@ -41,11 +43,23 @@ class Revision:
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch of events."""
         events = events.select(*self.history.columns)
-        self.history.write(events, batch_id)
-        if batch_id == 0:
-            with cached(as_changes(self.rule(events))) as changes:
-                self._write(changes, batch_id)
-            return
+        steps = (self._revise if batch_id else self._begin, self.history.write)
+        side_by_side(events.sparkSession, *[partial(step, events, batch_id) for step in steps])
+
+    def results(self) -> DataFrame:
+        """The current rows of all outputs, after their ``tag``."""
+        return self._tagged(Table.read)
+
+    @property
+    def _time(self) -> str:
+        return next(iter(self.outputs.values())).layout.time
+
+    def _begin(self, events: DataFrame, batch_id: int) -> None:
+        changes = as_changes(self.rule(events))
+        with cached(changes) if len(self.outputs) > 1 else nullcontext():
+            self._write(changes, batch_id)
+
+    def _revise(self, events: DataFrame, batch_id: int) -> None:
         keys, hours = events.select(*self.keys).distinct(), Periods.of(events)
         margin = edge = self.reach + 1
         while True:
@@ -59,14 +73,6 @@ class Revision:
                         self._write(changes, batch_id)
                         return
 
-    def results(self) -> DataFrame:
-        """The current rows of all outputs, after their ``tag``."""
-        return self._tagged(Table.read)
-
-    @property
-    def _time(self) -> str:
-        return next(iter(self.outputs.values())).layout.time
-
     def _tagged(self, read: Callable[[Table], DataFrame]) -> DataFrame:
         return union_all(read(table).select(F.lit(tag).alias("tag"), "*") for tag, table in self.outputs.items())
 
@@ -82,5 +88,7 @@ class Revision:
         return touched(earlier), stored
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
-        for tag, table in self.outputs.items():
-            table.write(changes.where(F.col("tag") == tag), batch_id)
+        def write(tag: str) -> None:
+            self.outputs[tag].write(changes.where(F.col("tag") == tag), batch_id)
+
+        side_by_side(changes.sparkSession, *[partial(write, tag) for tag in self.outputs])
