@@ -46,8 +46,9 @@ def ad_clicks_job(
 
         def count(clicks: DataFrame, batch_id: int) -> None:
             changes = limiter.apply(clicks, batch_id).where(F.isnotnull("province"))
-            totals = counter.add(changes.withColumn("weight", F.when(F.col("op") == ADD, 1).otherwise(-1)), batch_id)
-            counts.write(as_changes(totals.withColumn("window_end", utc_text("window_end")), F.col("cnt") > 0), batch_id)
+            totals = counter.add(changes, batch_id, weight=F.when(F.col("op") == ADD, 1).otherwise(-1))
+            totals = totals.withColumn("window_end", utc_text("window_end"))
+            counts.write(as_changes(totals, present=F.col("cnt") > 0), batch_id)
 
         job.each_batch(count, Input(AD_CLICK, source, REQUIRED))
     return counts.read()
@@ -69,7 +70,9 @@ def ad_blacklist_job(
     return limiter.blacklist.read()
 
 
-def billable_clicks_job(spark: SparkSession, source: Source | str, output: str, *, limit: int = DAILY_LIMIT) -> DataFrame:
+def billable_clicks_job(
+    spark: SparkSession, source: Source | str, output: str, *, limit: int = DAILY_LIMIT
+) -> DataFrame:
     """Make ``billable_clicks`` hold the source's clicks within the daily limit. A rerun writes only what differs."""
     table = Table(spark, output, BILLABLE_CLICKS)
     table.replace(passed_clicks(accepted(read_feed(spark, AD_CLICK, Source.of(source))), limit))

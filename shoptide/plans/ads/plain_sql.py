@@ -10,7 +10,8 @@ AD_CLICKS_PASSED = f"SELECT seq, user_id, ad_id, province, city, ts, day FROM {N
 
 AD_CLICKS_JOB = f"""
     WITH panes AS (
-        SELECT province, ts // 5 AS pane, count(*) AS clicks FROM ({AD_CLICKS_PASSED}) WHERE province IS NOT NULL GROUP BY ALL
+        SELECT province, ts // 5 AS pane, count(*) AS clicks
+        FROM ({AD_CLICKS_PASSED}) WHERE province IS NOT NULL GROUP BY ALL
     ), grid AS (
         SELECT DISTINCT province, unnest(range(hour * 720, hour * 720 + 1440)) AS pane
         FROM (SELECT DISTINCT province, pane // 720 AS hour FROM panes)
@@ -26,8 +27,9 @@ AD_BLACKLIST_WARNINGS = f"""
 """
 
 AD_FRAUD_IMPACT = f"""
-    SELECT ad_id, day, count(*) AS n_clicks, count(*) FILTER (nth <= 100) AS passed, count(*) FILTER (nth > 100) AS dropped,
-           count(DISTINCT user_id) AS n_users, count(*) FILTER (nth = 101) AS blacklisted_users
+    SELECT ad_id, day, count(*) AS n_clicks, count(*) FILTER (nth <= 100) AS passed,
+           count(*) FILTER (nth > 100) AS dropped, count(DISTINCT user_id) AS n_users,
+           count(*) FILTER (nth = 101) AS blacklisted_users
     FROM {NUMBERED_CLICKS} GROUP BY ALL
 """
 

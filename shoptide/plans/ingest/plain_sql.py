@@ -12,8 +12,10 @@ def _clock_time(text: str, layout: str) -> str:
 
 
 def _csv(lines: str, **fields: str) -> str:
-    parts = {name: f"parts[{place + 1}]" for place, name in enumerate(fields)}
-    typed = [f"{part if fields[name] == 'TEXT' else _integer(part, fields[name])} AS {name}" for name, part in parts.items()]
+    typed = []
+    for place, (name, data_type) in enumerate(fields.items(), 1):
+        part = f"parts[{place}]"
+        typed.append(f"{part if data_type == 'TEXT' else _integer(part, data_type)} AS {name}")
     filled = " AND ".join(f"{name} IS NOT NULL" for name in fields)
     return f"""(
         SELECT *, {filled} AND ts BETWEEN 0 AND 4294967295 AS ok
@@ -27,7 +29,8 @@ def _change_records(table: str) -> str:
         SELECT seq, change_type, generate_subscripts(records, 1) - 1 AS place, unnest(records) AS record
         FROM (
             SELECT seq, doc ->> '$.type' AS change_type,
-                   CASE WHEN json_type(doc, '$.data') = 'ARRAY' AND list_distinct(json_type(doc, '$.data[*]')) = ['OBJECT']
+                   CASE WHEN json_type(doc, '$.data') = 'ARRAY'
+                             AND list_distinct(json_type(doc, '$.data[*]')) = ['OBJECT']
                         THEN json_extract(doc, '$.data[*]') ELSE [NULL] END AS records
             FROM (SELECT seq, CASE WHEN json_valid(message) THEN message END AS doc FROM {table})
         )
@@ -37,10 +40,13 @@ def _change_records(table: str) -> str:
 def _shown(decoded: str, *columns: str) -> str:
     """The rows of a decoded feed, with empty fields unless they are ok. A column may be ``expression AS name``."""
     pairs = [(column.split(" AS ")[0], column.split(" AS ")[-1]) for column in columns]
-    return f"SELECT seq, ok, {', '.join(f'CASE WHEN ok THEN {value} END AS {name}' for value, name in pairs)} FROM {decoded}"
+    fields = ", ".join(f"CASE WHEN ok THEN {value} END AS {name}" for value, name in pairs)
+    return f"SELECT seq, ok, {fields} FROM {decoded}"
 
 
-BEHAVIOR_LINES = _csv("behavior_messages", user_id="BIGINT", item_id="BIGINT", category_id="INT", behavior="TEXT", ts="BIGINT")
+BEHAVIOR_LINES = _csv(
+    "behavior_messages", user_id="BIGINT", item_id="BIGINT", category_id="INT", behavior="TEXT", ts="BIGINT"
+)
 AD_CLICK_LINES = _csv(
     "csv_lines WHERE feed = 'ad_click'", user_id="BIGINT", ad_id="BIGINT", province="TEXT", city="TEXT", ts="BIGINT"
 )
@@ -136,7 +142,10 @@ FEED_DISORDER_PROFILE = """
 """
 
 BEHAVIOR_PUBLISH_JOB = """
-    SELECT 'hotitems' AS topic, line AS value, strlen(line)::INT AS n_bytes FROM behavior_messages WHERE line IS NOT NULL
+    SELECT 'hotitems' AS topic, line AS value, strlen(line)::INT AS n_bytes
+    FROM behavior_messages WHERE line IS NOT NULL
 """
 
-BEHAVIOR_DEDUP_STREAM = "SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM behavior_log WHERE ts IS NOT NULL"
+BEHAVIOR_DEDUP_STREAM = """
+    SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM behavior_log WHERE ts IS NOT NULL
+"""

@@ -89,8 +89,8 @@ def trending_items(behavior: DataFrame, windows: Sliding = LAST_HOUR, top: int =
 def streaks(rankings: DataFrame, windows: Sliding = LAST_HOUR) -> DataFrame:
     """The unbroken runs of windows in which each item was ranked."""
     appearance = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end")).cast("bigint")
-    runs = rankings.withColumn("run", F.col("window_end") - appearance * windows.slide * MILLIS).groupBy("item_id", "run")
-    return runs.agg(
+    runs = rankings.withColumn("run", F.col("window_end") - appearance * windows.slide * MILLIS)
+    return runs.groupBy("item_id", "run").agg(
         F.min("window_end").alias("first_window_end"),
         F.max("window_end").alias("last_window_end"),
         F.count("*").alias("n_windows"),
@@ -104,7 +104,8 @@ def ranking_changelog(behavior: DataFrame, windows: Sliding = LAST_HOUR, top: in
     stamped = with_high_water(views(behavior, "item_id").select("seq", "item_id", "ts"))
     stepped = stamped.withColumn("step", F.floor(F.greatest("high_water", "ts") / step))
     # Spans are few per item, so one shuffle by item before they are expanded serves all that follows.
-    spans = windows.spans(stepped, ["item_id", "step"]).repartition(shuffle_partitions(behavior.sparkSession), "item_id")
+    tasks = shuffle_partitions(behavior.sparkSession)
+    spans = windows.spans(stepped, ["item_id", "step"]).repartition(tasks, "item_id")
     gains = windows.windows(spans).groupBy("item_id", "window_end", "step").agg(F.sum("cnt").alias("cnt"))
     changes = F.create_map(
         F.lit(RETRACT), F.array_except("before", "after"), F.lit(ADD), F.array_except("after", "before")
@@ -121,6 +122,7 @@ def frequent_items(behavior: DataFrame, share: float = 0.01, size: int = HOUR) -
     """
     sketch = F.call_function("approx_top_k", "item_id", F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share)))
     hours = views(behavior, "item_id").groupBy(window_end("ts", size))
-    found = hours.agg(F.count("*").alias("hour_views"), sketch.alias("found")).select("*", F.inline("found"))
-    frequent = found.where(F.col("count") >= 0.75 * share * F.col("hour_views"))
-    return frequent.select("window_end", F.col("item").alias("item_id"), "hour_views", F.col("count").alias("cnt_estimate"))
+    sketches = hours.agg(F.count("*").alias("hour_views"), sketch.alias("found"))
+    found = sketches.select("*", F.inline("found").alias("item_id", "cnt_estimate"))
+    frequent = found.where(F.col("cnt_estimate") >= 0.75 * share * F.col("hour_views"))
+    return frequent.select("window_end", "item_id", "hour_views", "cnt_estimate")

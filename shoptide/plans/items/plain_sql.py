@@ -79,7 +79,8 @@ HOT_ITEM_STREAKS = f"""
 
 TRENDING_ITEMS = f"""
     WITH counts AS ({ITEM_VIEW_COUNTS})
-    SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt - prev_cnt DESC, item_id)::INT AS row_num,
+    SELECT window_end,
+           row_number() OVER (PARTITION BY window_end ORDER BY cnt - prev_cnt DESC, item_id)::INT AS row_num,
            item_id, cnt, prev_cnt
     FROM (
         SELECT a.*, coalesce(b.cnt, 0) AS prev_cnt

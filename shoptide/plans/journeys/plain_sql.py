@@ -36,6 +36,7 @@ EVENT_SEQUENCE_MATCH = """
     )
     SELECT a.event_id, a.user_id,
            CASE WHEN view_place IS NULL THEN 1 WHEN n.event_type = 'click' THEN 3 ELSE 2 END AS steps_matched,
-           CASE WHEN n.event_type = 'click' THEN 'matched' WHEN n.place IS NULL THEN 'timeout' ELSE 'broken' END AS outcome
+           CASE WHEN n.event_type = 'click' THEN 'matched' WHEN n.place IS NULL THEN 'timeout'
+                ELSE 'broken' END AS outcome
     FROM attempts a LEFT JOIN ordered n ON n.user_id = a.user_id AND n.place = view_place + 1 AND n.micros < deadline
 """

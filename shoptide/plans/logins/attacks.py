@@ -37,7 +37,7 @@ def rings(logins: DataFrame, within: int = RAPID) -> DataFrame:
 
     # An address is stood in for by its smallest user, which leaves a graph of users with no more edges than links.
     links = cut_lineage(lookup(links, links.groupBy("ip").agg(F.min("user_id").alias("anchor")), ["ip"]))
-    roots = component_roots(links.select("user_id", "anchor").toDF("node", "other")).withColumnRenamed("node", "user_id")
+    roots = component_roots(links.select("user_id", "anchor").toDF("node", "other")).toDF("user_id", "root")
 
     users = links.groupBy("user_id").agg(F.count_if(F.col("user_id") == F.col("anchor")).alias("own_ips"))
     members = cut_lineage(users.join(roots, "user_id", "left").withColumn("ring_id", F.coalesce("root", "user_id")))

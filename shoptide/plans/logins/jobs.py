@@ -24,7 +24,9 @@ DISORDER = 3
 _WARNING_COLUMNS = "user_id bigint, first_fail_time bigint, last_fail_time bigint, warning_msg string"
 ATTEMPTS = Layout("attempts", LOGIN.schema, time="ts")
 WARNINGS = Layout("warnings", f"seq bigint, {_WARNING_COLUMNS}", key=("seq",), time="last_fail_time")
-EPISODE_WARNINGS = Layout("warnings", f"first_seq bigint, {_WARNING_COLUMNS}", key=("first_seq",), time="first_fail_time")
+EPISODE_WARNINGS = Layout(
+    "warnings", f"first_seq bigint, {_WARNING_COLUMNS}", key=("first_seq",), time="first_fail_time"
+)
 QUIET_EPISODES = replace(EPISODE_WARNINGS, name="quiet_episodes")
 
 

@@ -27,7 +27,8 @@ def _warnings(attempts: str, message: str) -> str:
 
 LOGIN_FAIL_TIMER_JOB = f"""
     WITH RECURSIVE attempts AS MATERIALIZED (
-        SELECT *, coalesce(lag(failed) OVER (PARTITION BY user_id ORDER BY place) AND ts - ts_before <= 2, false) AS close
+        SELECT *,
+               coalesce(lag(failed) OVER (PARTITION BY user_id ORDER BY place) AND ts - ts_before <= 2, false) AS close
         FROM {_in_order()}
     ), walk AS (
         SELECT user_id, place, ts, failed, seq AS opener, ts AS opened FROM attempts WHERE failed AND NOT close
@@ -92,5 +93,6 @@ RISKY_USERS = f"""
            coalesce(trades, 0) AS trades, coalesce(gmv, 0)::DOUBLE AS gmv
     FROM (SELECT user_id, count(*) AS ad_warnings FROM {NUMBERED_CLICKS} WHERE nth = 101 GROUP BY ALL)
     FULL JOIN (SELECT user_id, count(*) AS login_warnings FROM {_in_order()} WHERE rapid GROUP BY ALL) USING (user_id)
-    LEFT JOIN (SELECT user_id, count(*) AS trades, sum(total_price) AS gmv FROM {NEW_TRADES} GROUP BY ALL) USING (user_id)
+    LEFT JOIN (SELECT user_id, count(*) AS trades, sum(total_price) AS gmv FROM {NEW_TRADES} GROUP BY ALL)
+        USING (user_id)
 """

@@ -85,7 +85,7 @@ def backlog(events: DataFrame, limit: int = PAY_LIMIT, step: int = MINUTE) -> Da
 
 
 def pay_delays(events: DataFrame, size: int = HOUR, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Per window of the create, percentiles of the seconds until the pay, from a sketch that is right to 0.01% of rank."""
+    """Per window of the create, percentiles of the seconds until the pay, each within 0.01% of its true rank."""
     sketch = F.percentile_approx(F.col("pay_ts") - F.col("create_ts"), [p / 100 for p in percentiles], 10_000)
     hours = complete(milestones(events), "create_ts", "pay_ts").groupBy(window_end("create_ts", size))
     delays = [F.get("delays", place).alias(f"p{p}") for place, p in enumerate(percentiles)]

@@ -17,15 +17,12 @@ from shoptide.streaming.job import Input, Job
 from shoptide.streaming.revision import Revision
 
 _OUTPUTS = {PAID_TAG: "paid", TIMEOUT_TAG: "timeouts"}
+_OUTCOME_SCHEMA = "seq bigint, order_id bigint, create_ts bigint, result_msg string"
+_VERDICT_SCHEMA = "order_id bigint, tag string, result_msg string"
 
 ORDER_EVENTS = Layout("events", "seq bigint, order_id bigint, event_type string, ts bigint", time="ts")
-CREATE_OUTCOMES = {
-    tag: Layout(name, "seq bigint, order_id bigint, create_ts bigint, result_msg string", key=("seq",), time="create_ts")
-    for tag, name in _OUTPUTS.items()
-}
-VERDICTS = {
-    tag: Layout(name, "order_id bigint, tag string, result_msg string", key=("order_id",)) for tag, name in _OUTPUTS.items()
-}
+CREATE_OUTCOMES = {tag: Layout(name, _OUTCOME_SCHEMA, key=("seq",), time="create_ts") for tag, name in _OUTPUTS.items()}
+VERDICTS = {tag: Layout(name, _VERDICT_SCHEMA, key=("order_id",)) for tag, name in _OUTPUTS.items()}
 
 
 def order_timeout_job(

@@ -27,7 +27,8 @@ ORDER_STATUS_JOB = f"""
 """
 
 OPEN_ORDERS_BACKLOG = f"""
-    SELECT minute_ts, count(*) AS open_orders, count(*) FILTER (pay_ts IS NULL OR pay_ts >= create_ts + 900) AS timing_out
+    SELECT minute_ts, count(*) AS open_orders,
+           count(*) FILTER (pay_ts IS NULL OR pay_ts >= create_ts + 900) AS timing_out
     FROM (SELECT *, (create_ts // 60 + unnest(range(17))) * 60 AS minute_ts FROM {ORDER_TIMES})
     WHERE minute_ts >= create_ts AND minute_ts < create_ts + 900 AND (pay_ts IS NULL OR pay_ts > minute_ts) GROUP BY ALL
 """

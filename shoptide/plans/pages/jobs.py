@@ -18,7 +18,9 @@ from shoptide.streaming.rankings import RankingTables
 from shoptide.streaming.state import ArrivalClock, Handover
 
 OPEN_TALLIES = Layout("open_tallies", "url string, watermark bigint, since bigint, until bigint, cnt bigint")
-LATE_REQUESTS = Layout("late_requests", "seq bigint, ip string, user_id string, url string, ts bigint, watermark bigint")
+LATE_REQUESTS = Layout(
+    "late_requests", "seq bigint, ip string, user_id string, url string, ts bigint, watermark bigint
+)
 PUSHES = Layout(
     "pushes",
     "window_end bigint, revision int, row_num int, url string, cnt bigint",
@@ -111,17 +113,13 @@ def live_pages_job(
     display = open_topic(spark, sink, destination or output, topic)
     with Job(spark, "live_pages", output, checkpoint, every, lateness=repr(lateness), top=top) as job:
         state, pushes = _OpenWindows(job, lateness), job.table(PUSHES)
-        push = ["window_end", "revision"]
 
         def refresh(lines: DataFrame, batch_id: int) -> None:
             with cached(state.requests(lines, batch_id)) as requests:
                 revisions = lateness.revisions(state.tallies(requests, batch_id), top)
                 with cached(revisions.where(F.col("window_end") <= state.watermark(batch_id + 1) * MILLIS)) as due:
                     pushes.replace(due, batch_id, state.open_rows(pushes, batch_id))
-                    news = ranking_reports(due.join(pushes.batch(batch_id), push, "left_semi"), "url", REPORT_LINE, push)
-                    seq = F.floor(F.col("window_end") / MILLIS) * (grace + 1) + F.col("revision")
-                    messages = news.select(seq.alias("seq"), seq.alias("message_id"), F.col("report").alias("text"))
-                    display.publish(messages, job.id, batch_id)
+                    display.publish(_display_messages(due, pushes.batch(batch_id), grace), job.id, batch_id)
 
         job.each_batch(refresh, _lines(source))
     return pushes.read()
@@ -153,5 +151,14 @@ class _OpenWindows:
         return table.read(batch_id).where(F.col("window_end") >= first_open * MILLIS)
 
 
+def _display_messages(revisions: DataFrame, changes: DataFrame, grace: int) -> DataFrame:
+    """The whole report of each revision that has a changed entry, numbered by window and then revision."""
+    push = ["window_end", "revision"]
+    news = ranking_reports(revisions.join(changes, push, "left_semi"), "url", REPORT_LINE, push)
+    seq = F.floor(F.col("window_end") / MILLIS) * (grace + 1) + F.col("revision")
+    message_id = F.concat_ws("/", seq, F.xxhash64("report"))
+    return news.select(seq.alias("seq"), message_id.alias("message_id"), F.col("report").alias("text"))
+
+
 def _lines(source: Source | str) -> Input:
     return Input(ACCESS, source, ["ts"], kind="lines")

@@ -57,7 +57,7 @@ class Lateness:
         """The counts that grew during the grace: ``first_cnt`` at the window's end, and ``final_cnt``."""
         counts = self.windows.totals(self._split(tallies), ["url"], ["on_time", "cnt"])
         corrected = counts.where(F.col("cnt") > F.col("on_time"))
-        return corrected.select("url", "window_end", F.col("on_time").alias("first_cnt"), F.col("cnt").alias("final_cnt"))
+        return corrected.selectExpr("url", "window_end", "on_time AS first_cnt", "cnt AS final_cnt")
 
     def revisions(self, tallies: DataFrame, top: int) -> DataFrame:
         """Each window's ranking at its end (``revision`` 0), and after each second of grace that changed it."""

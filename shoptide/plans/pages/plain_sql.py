@@ -42,7 +42,9 @@ HOT_PAGES_LIVE_REFRESH = f"""
     FROM (FROM rankings QUALIFY entries IS DISTINCT FROM lag(entries) OVER (PARTITION BY window_end ORDER BY revision))
 """
 
-LATE_PAGE_REQUESTS = f"SELECT seq, ip, user_id, url, ts, watermark FROM {_REQUESTS} WHERE ts // 5 * 5 + 360 <= watermark"
+LATE_PAGE_REQUESTS = f"""
+    SELECT seq, ip, user_id, url, ts, watermark FROM {_REQUESTS} WHERE ts // 5 * 5 + 360 <= watermark
+"""
 
 PAGE_VIEW_COUNTS = f"SELECT url, window_end, count(*) AS cnt FROM {_WINDOWED} GROUP BY ALL"
 

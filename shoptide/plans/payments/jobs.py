@@ -19,7 +19,9 @@ PAIR_SCHEMA = (
 )
 PAYMENT_EVENTS = Layout("events", "seq bigint, tx_id string, order_id bigint, pay_channel string, ts bigint", time="ts")
 LEDGER = Layout(
-    "ledger", "tx_id string, pays bigint, receipts bigint, pay_ts bigint, receipt_ts bigint, state string", key=("tx_id",)
+    "ledger",
+    "tx_id string, pays bigint, receipts bigint, pay_ts bigint, receipt_ts bigint, state string",
+    key=("tx_id",),
 )
 
 
@@ -56,7 +58,7 @@ def interval_join_job(
     after: int = CLOSE.after,
     every: str | None = None,
 ) -> DataFrame:
-    """Write to ``pairs`` each pay with every receipt of its transaction from ``before`` to ``after`` seconds from it."""
+    """Write to ``pairs`` each pay with every receipt of its transaction from one second before to five after."""
 
     def tagged_pairs(pays: DataFrame, received: DataFrame, tolerance: Tolerance) -> DataFrame:
         return analysis.close_pairs(pays, received, tolerance).withColumn("tag", F.lit(MATCHED))
@@ -81,7 +83,8 @@ def ledger_job(
     with Job(spark, "ledger", output, checkpoint, every, before=before, after=after) as job:
         ledger = job.table(LEDGER)
         events, received = job.streams(*payment_inputs(orders, receipts))
-        job.each_update(analysis.ledger(analysis.usable_pays(events), received, Tolerance(before, after)), ledger.upsert)
+        items = analysis.ledger(analysis.usable_pays(events), received, Tolerance(before, after))
+        job.each_update(items, ledger.upsert)
     return ledger.read()
 
 

@@ -63,8 +63,9 @@ ORDER_SETTLEMENT = f"""
                    WHEN pay_ts >= create_ts + 900 THEN 'paid_late' WHEN receipt_ts IS NULL THEN 'unconfirmed'
                    ELSE 'settled' END AS state
     FROM (
-        SELECT *, (SELECT min(ts) FROM receipt_log r WHERE r.tx_id = o.tx_id AND ts - pay_ts BETWEEN -3 AND 5) AS receipt_ts
-        FROM {ORDER_TIMES} o
+        SELECT *, (
+            SELECT min(ts) FROM receipt_log r WHERE r.tx_id = o.tx_id AND ts - pay_ts BETWEEN -3 AND 5
+        ) AS receipt_ts FROM {ORDER_TIMES} o
     )
 """
 

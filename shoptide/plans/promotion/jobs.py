@@ -38,10 +38,9 @@ def market_channel_job(
         counts = job.table(CHANNEL_COUNTS)
 
         def count(events: DataFrame, batch_id: int) -> None:
-            kept = events.where(F.col("behavior") != "uninstall")
-            totals = counter.add(kept.withColumns({"ts": F.floor(F.col("ts_ms") / MILLIS), "weight": F.lit(1)}), batch_id)
-            bounds = {"window_start": utc_text(F.col("window_end") - size * MILLIS), "window_end": utc_text("window_end")}
-            counts.upsert(totals.withColumns(bounds), batch_id)
+            kept = events.where(F.col("behavior") != "uninstall").withColumn("ts", F.floor(F.col("ts_ms") / MILLIS))
+            start, end = utc_text(F.col("window_end") - size * MILLIS), utc_text("window_end")
+            counts.upsert(counter.add(kept, batch_id).withColumns({"window_start": start, "window_end": end}), batch_id)
 
         job.each_batch(count, Input(MARKET, source, ["behavior", "channel", "ts_ms"]))
     return counts.read()

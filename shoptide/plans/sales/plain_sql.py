@@ -4,7 +4,8 @@ from shoptide.plans.ingest.plain_sql import TRADE_RECORDS, USER_RECORDS
 from shoptide.plans.orders.plain_sql import ORDER_STATUS_JOB
 
 _TRADES = f"""(
-    SELECT *, DATE '1970-01-01' + ((ts + 28800) // 86400)::INT AS day, (floor(ts / 3600)::BIGINT + 1) * 3600000 AS hour_end,
+    SELECT *, DATE '1970-01-01' + ((ts + 28800) // 86400)::INT AS day,
+           (floor(ts / 3600)::BIGINT + 1) * 3600000 AS hour_end,
            (floor(ts / 10)::BIGINT + 1) * 10000 AS ten_seconds_end
     FROM {TRADE_RECORDS} WHERE ok
 )"""
@@ -23,7 +24,8 @@ def _survivors(records: str) -> str:
 
 
 BUSINESS_METRICS_JOB = f"""
-    SELECT 'MAccRegisterUserCntPerCity' AS metric, city AS metric_key, 0::BIGINT AS window_end, count(*)::DOUBLE AS value
+    SELECT 'MAccRegisterUserCntPerCity' AS metric, city AS metric_key, 0::BIGINT AS window_end,
+           count(*)::DOUBLE AS value
     FROM {_NEW_USERS} WHERE city IS NOT NULL GROUP BY city
     UNION ALL SELECT 'MAccTradePrice', '全站成交额', 0, sum(total_price)::DOUBLE FROM {NEW_TRADES} HAVING count(*) > 0
     UNION ALL SELECT 'lastTenSec_GMV', '过去10s', ten_seconds_end, sum(total_price)::DOUBLE
@@ -39,8 +41,8 @@ REGISTRATIONS_RUNNING_BY_CITY = f"""
 USER_TABLE_UPSERT = f"SELECT id, user_name, city, seq AS last_seq FROM {_survivors(USER_RECORDS)}"
 
 TRADE_TABLE_UPSERT = f"""
-    SELECT id, order_id, buy_count, p_id, total_price::DOUBLE AS total_price, make_timestamp(ts * 1000000) AS create_time,
-           user_id, order_status, seq AS last_seq
+    SELECT id, order_id, buy_count, p_id, total_price::DOUBLE AS total_price,
+           make_timestamp(ts * 1000000) AS create_time, user_id, order_status, seq AS last_seq
     FROM {_survivors(_TRADES)}
 """
 

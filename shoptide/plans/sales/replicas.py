@@ -32,7 +32,9 @@ BOOKINGS = Layout(
     version="last_seq",
 )
 NET_SALES = Layout(
-    "totals", "window_end bigint, order_status string, trades bigint, gmv decimal(28, 2)", key=("window_end", "order_status")
+    "totals",
+    "window_end bigint, order_status string, trades bigint, gmv decimal(28, 2)",
+    key=("window_end", "order_status"),
 )
 
 
@@ -72,7 +74,13 @@ def trade_table_job(
 
 
 def net_sales_job(
-    spark: SparkSession, source: Source | str, output: str, checkpoint: str, *, size: int = HOUR, every: str | None = None
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    *,
+    size: int = HOUR,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep hourly sales by order status right in ``totals`` while trades are resent, repriced and deleted.
 

@@ -34,7 +34,7 @@ def running_visitors(behavior: DataFrame, size: int = HOUR, bits: int = BITMAP_B
     hits = views(behavior, "user_id").select("seq", window_end("ts", size), "user_id")
     arrivals = hits.groupBy("window_end", "user_id").agg(F.min("seq").alias("seq"))
     first_hits = arrivals.groupBy("window_end", bitmap_position(F.col("user_id"), bits)).agg(F.min("seq").alias("seq"))
-    # Each bit's first hit is merged in just ahead of its view, which a robot's many views can't skew as they would a join.
+    # Each bit's first hit is merged in just ahead of its view. A join would be skewed by a robot's many views.
     merged = hits.withColumn("is_view", F.lit(1)).drop("user_id").unionByName(
         first_hits.select("seq", "window_end", F.lit(0).alias("is_view"))
     )

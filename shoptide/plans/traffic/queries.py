@@ -44,7 +44,8 @@ def bitmap_undercount_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_hourly_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly traffic table after the behaviour feed is merged into it in three deliveries."""
-    return warehouse.traffic_merge_job(spark, stored.source(folder, "behavior_log"), scratch_folder(spark), deliveries=3)
+    behavior = stored.source(folder, "behavior_log")
+    return warehouse.traffic_merge_job(spark, behavior, scratch_folder(spark), deliveries=3)
 
 
 def visitor_summary_rollup(spark: SparkSession, folder: str) -> DataFrame:

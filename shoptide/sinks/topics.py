@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.files import Location
 from shoptide.sinks.tables import Layout, Table
 
-_MESSAGE_SCHEMA = "seq bigint, topic string, key binary, value binary, headers array<struct<key: string, value: binary>>"
+_MESSAGE_SCHEMA = "seq bigint, topic string, key binary, value binary, headers array<struct<key:string, value:binary>>"
 
 
 class Topic(Protocol):
@@ -21,7 +21,8 @@ class Topic(Protocol):
 
 def broker_records(messages: DataFrame, topic: str) -> DataFrame:
     """Messages in the columns that Kafka takes, with the text in UTF-8 and ``message_id`` as a header."""
-    header = F.struct(F.lit("message_id").alias("key"), F.col("message_id").cast("string").cast("binary").alias("value"))
+    message_id = F.col("message_id").cast("string").cast("binary")
+    header = F.struct(F.lit("message_id").alias("key"), message_id.alias("value"))
     return messages.select(
         "seq",
         F.lit(topic).alias("topic"),

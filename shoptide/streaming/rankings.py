@@ -26,7 +26,7 @@ class RankingTables:
         self._render = render
 
     def replace(self, ranked: DataFrame, standing: DataFrame, batch_id: int) -> None:
-        """Put ``ranked`` in the place of the ``standing`` entries, and renew the reports of the windows that changed."""
+        """Put ``ranked`` in the place of the ``standing`` entries, and renew the reports that this changes."""
         with cached(ranked):
             self.rankings.replace(ranked, batch_id, standing)
             changed = ranked.join(self.rankings.batch(batch_id), "window_end", "left_semi")

@@ -47,7 +47,8 @@ class ArrivalClock:
 
     def reading(self, batch_id: int) -> Column:
         """The largest event time in the batches before this one, or null."""
-        return F.lit(self._readings.read_note(f"{batch_id - 1}.json")["high_water"] if batch_id else None).cast("bigint")
+        high_water = self._readings.read_note(f"{batch_id - 1}.json")["high_water"] if batch_id else None
+        return F.lit(high_water).cast("bigint")
 
     def stamp(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Add ``high_water`` to a batch's events, and move the clock past them."""

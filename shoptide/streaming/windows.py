@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.sliding import Sliding
@@ -53,10 +53,10 @@ class SlidingCounter:
         self._spans = job.state(Layout("spans", f"{key_schema}, since bigint, until bigint, cnt bigint", time="since"))
         self._keys = self._spans.columns[:-3]
 
-    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, events: DataFrame, batch_id: int, weight: Column | int = 1) -> DataFrame:
         """Count each event ``weight`` times, and give the new ``cnt``, even 0, of each key and window that changed."""
         sliding, keys = self._sliding, self._keys
-        self._spans.write(sliding.spans(events, keys, cnt=F.sum("weight")), batch_id)
+        self._spans.write(sliding.spans(events, keys, cnt=F.sum(F.lit(weight))), batch_id)
         fresh = self._spans.batch(batch_id)
         earlier = self._spans.around(fresh, batch_id, keys, reach=sliding.size)
         spans = fresh.withColumn("change", F.col("cnt")).unionByName(earlier.withColumn("change", F.lit(0)))

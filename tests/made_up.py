@@ -94,8 +94,9 @@ def crowded_tables(seed: int = 1) -> dict[str, pa.Table]:
     rush = sorted(dice.times(350, 200) + dice.times(250, 5400, 300))
     orders = [(key(150), pick(["create", "pay", "pay", "modify"]), transaction(), ts) for ts in rush]
     receipts = [(transaction() + pick([""] * 9 + ["?"]), pick(texts), ts + dice.randint(-5, 7)) for ts in rush[::2]]
+    app_steps = ["view", "download", "install", "uninstall"]
     market = [
-        (f"device{key(25)}", pick(["view", "download", "install", "uninstall"]), pick(texts[:2]), 1000 * ts + pick([0, 1]))
+        (f"device{key(25)}", pick(app_steps), pick(texts[:2]), 1000 * ts + pick([0, 1]))
         for ts in dice.times(250, 30 * 3600, 3600)
     ]
     urls = ["/a.css", "/", "/a.CSS", "/b.js?v=1", "/c.ico", *texts]

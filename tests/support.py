@@ -74,4 +74,4 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     found, wanted = rows_of(result), rows_of(expected)
     if len(found) != len(wanted) or not all(a == b or all(map(close, a, b)) for a, b in zip(found, wanted)):
         extra, missing = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
-        raise AssertionError(f"{extra.total()} extra: {list(extra)[:5]}\n{missing.total()} missing: {list(missing)[:5]}")
+        raise AssertionError(f"{len(extra)} extra: {list(extra)[:5]}\n{len(missing)} missing: {list(missing)[:5]}")

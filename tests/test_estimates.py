@@ -15,6 +15,7 @@ from shoptide.sources import feeds
 from tests.made_up import MIDNIGHT, write_folder
 from tests.support import arrow_table, deliver, rows_of, run_sql
 
+HOUR_END = "(ts // 3600 + 1) * 3600000"
 VIEWS = "FROM behavior_log WHERE behavior = 'pv' AND ts IS NOT NULL"
 
 
@@ -47,7 +48,7 @@ def assert_visitors_close(result, exact):
 def test_streamed_visitor_estimates_survive_a_restart(spark, behavior, folder, tmp_path):
     for part in (behavior[:150_000], behavior[150_000:]):
         result = estimated_visitors_job(spark, deliver(tmp_path / "in", part), tmp_path / "out", tmp_path / "state")
-    sql = f"SELECT (ts // 3600 + 1) * 3600000, count(*), count(DISTINCT user_id) {VIEWS} AND user_id NOT NULL GROUP BY 1"
+    sql = f"SELECT {HOUR_END}, count(*), count(DISTINCT user_id) {VIEWS} AND user_id IS NOT NULL GROUP BY 1"
     assert_visitors_close(result, run_sql(folder, sql))
 
 
@@ -64,7 +65,7 @@ def test_daily_visitors_from_small_hourly_summaries(spark, folder, tmp_path):
 
 
 def test_frequent_items(spark, folder):
-    sql = f"SELECT (ts // 3600 + 1) * 3600000, item_id, count(*) {VIEWS} AND item_id IS NOT NULL GROUP BY 1, 2"
+    sql = f"SELECT {HOUR_END}, item_id, count(*) {VIEWS} AND item_id IS NOT NULL GROUP BY 1, 2"
     counts, totals = {}, Counter()
     for hour, item, count in rows_of(run_sql(folder, sql)):
         counts[hour, item] = count

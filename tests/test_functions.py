@@ -41,5 +41,6 @@ def test_boundaries_are_written_in_utc(spark):
 
 
 def test_metric_values_have_plain_digits(spark):
-    texts = evaluate(spark, "string", ["0", "20000000", "-12.50", "0.07"], metric_text(F.lit("m"), F.lit(""), F.col("x")))
+    values = ["0", "20000000", "-12.50", "0.07"]
+    texts = evaluate(spark, "string", values, metric_text(F.lit("m"), F.lit(""), F.col("x")))
     assert texts == ["(m,,0.0)", "(m,,20000000.0)", "(m,,-12.5)", "(m,,0.07)"]

@@ -115,7 +115,8 @@ def test_a_late_click_pushes_one_that_had_passed_over_the_limit(stage):
     parameters = {"limit": 1, "size": 5, "slide": 5}
     counts = stage.run(ad_clicks_job, (AD_CLICK.schema, [(1, 7, 8, "north", "", 20)]), **parameters)
     assert counts == [("1970-01-01 00:00:25.0", "north", 1)]
-    counts = stage.run(ad_clicks_job, (AD_CLICK.schema, [(2, 7, 8, "south", "", 10), (3, None, 8, "", "", 1)]), **parameters)
+    late = [(2, 7, 8, "south", "", 10), (3, None, 8, "", "", 1)]
+    counts = stage.run(ad_clicks_job, (AD_CLICK.schema, late), **parameters)
     assert counts == [("1970-01-01 00:00:15.0", "south", 1)]
     assert [row[3:] for row in rows_of(stage.table("blacklist").read())] == [(20, "Click ad over 1 times today.")]
     assert [row[:3] for row in rows_of(stage.table("quarantine").read())] == [("ad_click", 3, "null user_id")]
@@ -133,7 +134,8 @@ def test_page_windows_are_released_after_their_grace(spark, tmp_path):
     rankings = hot_pages_job(spark, f"{source}?maxFilesPerTrigger=1", tmp_path / "out", tmp_path / "state", size=5)
 
     assert rows_of(rankings) == [(105_000, 1, "/old", 1), (1_005_000, 1, "/new", 1)]
-    assert [row[3:] for row in rows_of(Table.open(spark, tmp_path / "out/late_requests").read())] == [("/old", 101, 999)]
+    late = Table.open(spark, tmp_path / "out/late_requests").read()
+    assert rows_of(late.select("url", "ts", "watermark")) == [("/old", 101, 999)]
     tallies = spark.read.parquet(str(tmp_path / "state/tables/open_tallies"))
     assert rows_of(tallies.select("batch", "url")) == [(1, "/new"), (2, "/new")]
 

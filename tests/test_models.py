@@ -66,7 +66,7 @@ def test_timeout_risk_is_low_after_a_history_without_timeouts(spark):
 
 
 def test_click_robots_under_the_limit_stand_out(spark):
-    # The people and robots are made up: one robot bursts, one is patient, one spreads over ads, one goes over the limit.
+    # All clicks are made up. One robot bursts, one is patient, one spreads over ads, one goes over the limit.
     dice = random.Random(0)
     people = [
         (user, dice.randrange(30), dice.randrange(80_000))
@@ -79,7 +79,8 @@ def test_click_robots_under_the_limit_stand_out(spark):
         *[(-3, n % 90, n * 100) for n in range(700)],
         *[(-4, 7, n) for n in range(101)],
     ]
-    rows = [(seq, user, ad, None, None, MIDNIGHT + ts) for seq, (user, ad, ts) in enumerate([*people, *robots, (None, 1, 1)])]
+    clicks = [*people, *robots, (None, 1, 1)]
+    rows = [(seq, user, ad, None, None, MIDNIGHT + ts) for seq, (user, ad, ts) in enumerate(clicks)]
     scores = {row.user_id: row for row in fraud_scores(frame(spark, feeds.AD_CLICK.schema, rows)).collect()}
 
     assert scores.keys() == set(range(-3, 300))

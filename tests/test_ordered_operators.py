@@ -21,8 +21,9 @@ def skewed_events(seed, kinds="abc", count=1200, span=900):
     """Half of the events have one key, and a fifth of them one key and one second."""
     dice = random.Random(seed)
     places = [("hot", span // 2)] * (count // 5)
-    places += [(dice.choice(["hot", f"k{dice.randrange(12)}"]), dice.randrange(span)) for _ in range(count - len(places))]
-    return [(*place, seq, dice.choice(kinds)) for place, seq in zip(places, dice.sample(range(-count, 9 * count), count))]
+    places += [(dice.choice(["hot", f"k{dice.randrange(12)}"]), dice.randrange(span)) for _ in range(4 * count // 5)]
+    seqs = dice.sample(range(-count, 9 * count), count)
+    return [(*place, seq, dice.choice(kinds)) for place, seq in zip(places, seqs)]
 
 
 def by_key(events, order=lambda event: event[1:3]):
@@ -71,7 +72,7 @@ def test_episodes(spark, kinds, span, length):
             elif current:
                 current["cancelled"] = True
             elif kind == "a":
-                current = {"key": key, "first_seq": seq, "first_ts": ts, "last_ts": ts, "members": 1, "cancelled": False}
+                current = dict(key=key, first_seq=seq, first_ts=ts, last_ts=ts, members=1, cancelled=False)
                 episodes.append(current)
 
     found = timed_episodes(frame(spark, SCHEMA, events), ["key"], F.col("kind") == "a", length)
@@ -141,7 +142,8 @@ def test_interval_joins(spark, lower, upper):
 
 
 def test_a_hot_key_is_spread_over_tasks_even_if_it_comes_in_one(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS ts", "id AS seq").repartition(16, "key")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS ts", "id AS seq")
+    rows = rows.repartition(16, "key")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         scanned = Timeline(rows, ["key"], ["ts", "seq"]).scan(n=running_total(F.lit(1))).rows

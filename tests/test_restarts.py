@@ -40,7 +40,8 @@ def crash_before_the_commit(patch: pytest.MonkeyPatch) -> None:
 def test_three_deliveries_and_a_crash(spark, crowded, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tables, "BATCHES_PER_FOLDER", (2, 1))
     case = CASES[name]
-    parts = {table: in_three(pq.read_table(crowded / f"{table}.parquet"), case.needs_seq_order) for table in case.tables}
+    inputs = {table: pq.read_table(crowded / f"{table}.parquet") for table in case.tables}
+    parts = {table: in_three(rows, case.needs_seq_order) for table, rows in inputs.items()}
 
     def run_after_delivery(number: int):
         sources = [deliver(tmp_path / table, deliveries[number]) for table, deliveries in parts.items()]

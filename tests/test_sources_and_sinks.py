@@ -29,8 +29,8 @@ def test_sources_can_be_spelled_out(text, source):
 
 
 def test_kafka_is_read_from_the_earliest_message(spark):
-    options = kafka_options(Source.of("kafka://one:9092,two:9092/hotitems"))
-    assert options == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "hotitems", "startingOffsets": "earliest"}
+    options = kafka_options(Source.of("kafka://a:9092,b:9092/hotitems"))
+    assert options == {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "hotitems", "startingOffsets": "earliest"}
     with pytest.raises(ValueError):
         kafka_options(Source("kafka", "hotitems"))
 
@@ -46,7 +46,8 @@ def test_messages_have_no_key_and_carry_their_id(spark):
 
 
 def test_the_console_sink_labels_its_messages(spark, capsys):
-    open_topic(spark, "console", "", "metrics").publish(frame(spark, "seq bigint, text string", [(1, "(a,b,1.0)")]), "p", 0)
+    messages = frame(spark, "seq bigint, text string", [(1, "(a,b,1.0)")])
+    open_topic(spark, "console", "", "metrics").publish(messages, "producer", 0)
     assert {"metrics", "(a,b,1.0)"} <= set(capsys.readouterr().out.replace("|", " ").split())
 
 
@@ -71,8 +72,9 @@ def test_lines_are_numbered_through_blocks_and_files(spark, tmp_path):
 def test_csv_files_are_ingested_once_and_feed_the_next_job(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "logins"
     landing.mkdir()
-    for name, text in [("a.csv", "1,ip,fail,100\nuser,ip,type,ts\n"), ("b.csv", "1,,fail,101"), ("b.csv", "1,,fail,101")]:
-        (landing / name).write_text(text)
+    files = {"a.csv": "1,ip,fail,100\nuser,ip,type,ts\n", "b.csv": "1,,fail,101"}
+    for name in ("a.csv", "b.csv", "b.csv"):
+        (landing / name).write_text(files[name])
         loaded = ingest_job(spark, "login", f"text:{landing}", output, tmp_path / "ingest_state")
 
     assert [row[1:] for row in rows_of(loaded)] == [
@@ -100,8 +102,8 @@ def test_strict_validation_goes_on_once_the_record_is_mended(spark, tmp_path):
     def validate(second_line):
         source = deliver(tmp_path / second_line, arrow_table(LINES, [(3, "c,x,3"), (1, "a,x,1"), (2, second_line)]))
         summary = strict_validation_job(spark, {"receipt": source}, str(tmp_path / "out"))
-        accepted, failures = (rows_of(Table.open(spark, tmp_path / "out" / name).read()) for name in ("accepted", "failures"))
-        return rows_of(summary), [seq for seq, *_ in accepted], failures
+        accepted, failures = (Table.open(spark, tmp_path / "out" / name).read() for name in ("accepted", "failures"))
+        return rows_of(summary), [seq for seq, *_ in rows_of(accepted)], rows_of(failures)
 
     assert validate("b,x") == ([("receipt", 3, 1, 2, 1)], [1], [("receipt", 2, "too few fields", "b,x")])
     assert validate("b,x,2") == ([("receipt", 3, 0, None, 3)], [1, 2, 3], [])

@@ -41,7 +41,9 @@ def test_a_ranking_longer_than_spark_prunes_by_itself(spark):
 
 def test_ranking_history_equals_ranking_afresh_at_each_step(spark):
     dice = random.Random(5)
-    gains = [(0, step, item, dice.randint(1, 3)) for step in range(40) for item in dice.sample("abcdefghij", 1 + step % 6)]
+    gains = [
+        (0, step, item, dice.randint(1, 3)) for step in range(40) for item in dice.sample("abcdefghij", 1 + step % 6)
+    ]
     counts, before, expected = Counter(), [], {}
     for step in range(40):
         counts.update({item: gain for _, at, item, gain in gains if at == step})
@@ -54,7 +56,8 @@ def test_ranking_history_equals_ranking_afresh_at_each_step(spark):
 
 
 def test_report_text(spark):
-    counts = frame(spark, "window_end bigint, item_id bigint, cnt bigint", [(300_000, 9, 2), (300_000, 5_000_000_001, 1234)])
+    rows = [(300_000, 9, 2), (300_000, 5_000_000_001, 1234)]
+    counts = frame(spark, "window_end bigint, item_id bigint, cnt bigint", rows)
     assert reports(most_counted(counts, "item_id", 5)).first().report == (
         "窗口结束时间：1970-01-01 00:05:00.0\n"
         "NO.1:\t商品ID = 5000000001\t热度 = 1234\n"
