@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptide.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_rows
-from shoptide.session import cut_lineage
+from shoptide.session import cut_lineage, shuffle_partitions
 
 # Each scan over sliced keys reads its input twice, so longer chains store what they carry between slices.
 _LAZY_SCANS = 2
@@ -91,8 +91,9 @@ class Timeline:
             as_json = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts], default=str)
             cut_array = F.from_json(F.lit(as_json), ArrayType(positions.schema))
             self._is_hot = key_hash(keys).isin(sorted({cut[0] for cut in cuts}))
-            slice_number = _count_at_or_below(cut_array, len(cuts), F.struct(*position))
-            self._rows = rows.withColumn("_slice", F.when(self._is_hot, slice_number))
+            sliced = _with_cuts_passed(rows, F.when(self._is_hot, F.struct(*position)), cut_array, len(cuts))
+            # The slice number also picks the task: hot slices take turns, and other keys go by their hash.
+            self._rows = sliced.withColumn("_slice", F.coalesce("_slice", F.hash(key_hash(keys))))
 
     @property
     def rows(self) -> DataFrame:
@@ -105,7 +106,7 @@ class Timeline:
         if self._is_hot is not None:
             partition = [*self._keys, "_slice"]
             # Left to itself, the window would accept input that is partitioned by the key alone.
-            rows = rows if self._scans else rows.repartition(*partition)
+            rows = rows if self._scans else rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         rows = rows.withColumns(
             {
                 name: scan.fold(scan.value).over(scan.frame(partition, self._order, scan.inclusive))
@@ -146,10 +147,14 @@ def _cut_points(sample: list[tuple]) -> list[tuple]:
     return [cut for _, positions in by_key for cut in list(positions)[SAMPLES_PER_SHARE::SAMPLES_PER_SHARE]]
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a constant array."""
+def _with_cuts_passed(rows: DataFrame, position: Column, cuts: Column, count: int) -> DataFrame:
+    """Add ``_slice``, the number of the ascending ``cuts`` at or below ``position``, or null if that is null.
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), advance)
+    It is a binary search with one projection per step, which unlike a fold stays in generated code.
+    """
+    rows = rows.withColumns({"_position": position, "_slice": F.when(position.isNotNull(), 0)})
+    for power in reversed(range(count.bit_length())):
+        further = F.col("_slice") + 2**power
+        reached = F.try_element_at(cuts, further) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return rows.drop("_position")

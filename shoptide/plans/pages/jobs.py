@@ -19,7 +19,7 @@ from shoptide.streaming.state import ArrivalClock, Handover
 
 OPEN_TALLIES = Layout("open_tallies", "url string, watermark bigint, since bigint, until bigint, cnt bigint")
 LATE_REQUESTS = Layout(
-    "late_requests", "seq bigint, ip string, user_id string, url string, ts bigint, watermark bigint
+    "late_requests", "seq bigint, ip string, user_id string, url string, ts bigint, watermark bigint"
 )
 PUSHES = Layout(
     "pushes",

@@ -18,7 +18,6 @@ from shoptide.operators.changes import ADD, added, as_changes, changes_between
 from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import first_per
-from shoptide.session import cached
 
 # So that a long-running job opens few files, every so many batches are also stored together.
 BATCHES_PER_FOLDER = (1024, 32, 1)

@@ -30,7 +30,11 @@ def test_sources_can_be_spelled_out(text, source):
 
 def test_kafka_is_read_from_the_earliest_message(spark):
     options = kafka_options(Source.of("kafka://a:9092,b:9092/hotitems"))
-    assert options == {"kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "hotitems", "startingOffsets": "earliest"}
+    assert options == {
+        "kafka.bootstrap.servers": "a:9092,b:9092",
+        "subscribe": "hotitems",
+        "startingOffsets": "earliest",
+    }
     with pytest.raises(ValueError):
         kafka_options(Source("kafka", "hotitems"))
 
