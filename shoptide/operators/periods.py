@@ -29,9 +29,10 @@ class Periods:
 
     @classmethod
     def of(cls, rows: DataFrame, seconds: Column | str = "ts") -> "Periods":
-        """The hours in which ``rows`` lie. One number per hour is collected, however many rows there are."""
-        hours = rows.select(floor_to(seconds, HOUR).cast("bigint")).distinct().collect()
-        return cls((hour, hour + HOUR) for (hour,) in hours)
+        """From the first to the last of ``rows`` in each hour. Only one row per hour is collected."""
+        times = rows.select(seconds).toDF("time").withColumn("time", F.floor("time"))
+        hours = times.groupBy(floor_to("time", HOUR)).agg(F.min("time"), F.max("time")).collect()
+        return cls((first, last + 1) for _, first, last in hours)
 
     def widened(self, seconds: int) -> "Periods":
         """The ranges, each longer at both ends."""

@@ -50,8 +50,9 @@ def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     loaded = F.lit(traffic.log(batch_id).agg(F.max("last_seq")).first()[0] if batch_id else None).cast("bigint")
     rows = delivery.where(F.isnotnull("ts") & (loaded.isNull() | (F.col("seq") > loaded)))
 
+    touched = Periods.of(rows, window_end("ts", HOUR) / MILLIS) if batch_id else Periods([])
     # Users that an interrupted load noted but never counted lie beyond `loaded`, and are counted now.
-    counted = known.read(during=Periods.of(rows, F.col("ts") + HOUR)).where(F.col("first_seq") <= loaded)
+    counted = known.read(during=touched).where(F.col("first_seq") <= loaded)
     counted = counted.select(*_PERSON, F.lit(True).alias("counted")).distinct()
     is_new = F.isnotnull("user_id") & F.isnull("counted")
     with cached(_tallies(rows).join(counted, _PERSON, "left").withColumn("is_new", is_new)) as tallies:

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which intermediate results outlive an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column costs a dozen calls into the JVM, in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With these, all batches and queries share their generated code instead of compiling it again.
@@ -25,6 +27,7 @@ _SESSION_SETTINGS = {
 
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     # On a local disk the default way of committing a checkpoint file starts several processes.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -42,6 +45,8 @@ _STREAMING_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 def build_session(name: str = "shoptide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, with ``settings`` on top of the library's own. The jobs also run on any other session."""
@@ -64,30 +69,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open while a streaming query starts and takes its copy of them."""
-    defaults = _STREAMING_DEFAULTS | {_PARTITIONS: str(shuffle_partitions(spark))}
-    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        defaults = _STREAMING_DEFAULTS | {_PARTITIONS: str(shuffle_partitions(spark))}
+        left_open = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in left_open:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
 
     Only a local session may leave the setting out: on a cluster, no other folder is known to be
     visible to every executor.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not _is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shoptide-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="shoptide-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -107,7 +107,7 @@ class Table:
     def around(self, rows: DataFrame, before: int, keys: Sequence[str], reach: int = 0) -> DataFrame:
         """What the table held ``before`` a batch for the ``keys`` of ``rows``, of which it has few rows each.
 
-        If it has a time column, only the hours of ``rows`` and ``reach`` seconds either side are read.
+        If it has a time column, only the periods of ``rows`` and ``reach`` seconds either side are read.
         """
         if before == 0:
             return self.read(before)

@@ -20,7 +20,7 @@ _MARGIN_GROWTH = 16
 
 @dataclass(frozen=True)
 class Revision:
-    """Runs a batch ``rule`` again on the keys and hours that new events touch, and writes what changed.
+    """Runs a batch ``rule`` again on the keys and periods that new events touch, and writes what changed.
 
     A late event can void a result as well as cause one, so the events are kept in ``history`` and the
     outputs take retractions. The rule gives rows with a ``tag``, which picks one of ``outputs``; these
@@ -60,16 +60,16 @@ class Revision:
             self._write(changes, batch_id)
 
     def _revise(self, events: DataFrame, batch_id: int) -> None:
-        keys, hours = events.select(*self.keys).distinct(), Periods.of(events)
+        keys, touched = events.select(*self.keys).distinct(), Periods.of(events)
         margin = edge = self.reach + 1
         while True:
             margin *= _MARGIN_GROWTH if self.chained else 1
-            period = hours.widened(margin + edge)
+            period = touched.widened(margin + edge)
             earlier, stored = self._known(keys, period, batch_id)
             with cached(events.unionByName(earlier)) as context:
                 revised = self.rule(context).where(period.cover(self._time)).select(*stored.columns)
                 with cached(changes_between(stored, revised)) as changes:
-                    if not self.chained or changes.where(~hours.widened(margin).cover(self._time)).isEmpty():
+                    if not self.chained or changes.where(~touched.widened(margin).cover(self._time)).isEmpty():
                         self._write(changes, batch_id)
                         return
 
@@ -81,11 +81,11 @@ class Revision:
         earlier = self.history.read(batch_id, period.widened(self.reach))
         salting = Salting(earlier, self.keys)
 
-        def touched(rows: DataFrame) -> DataFrame:
+        def of_keys(rows: DataFrame) -> DataFrame:
             return salting.join(rows, keys, "left_semi")
 
-        stored = self._tagged(lambda table: table.rows_of(touched(table.log(batch_id, period)), batch_id))
-        return touched(earlier), stored
+        stored = self._tagged(lambda table: table.rows_of(of_keys(table.log(batch_id, period)), batch_id))
+        return of_keys(earlier), stored
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
         def write(tag: str) -> None:
