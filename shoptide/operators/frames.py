@@ -1,9 +1,14 @@
-"""Small conveniences for filtering and stacking DataFrames."""
+"""Small conveniences for making, filtering and stacking DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from shoptide.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_rows
 from shoptide.session import cut_lineage, shuffle_partitions
@@ -88,10 +88,8 @@ class Timeline:
         positions = rows.select(*position)
         cuts = _cut_points(sample_rows(positions))
         if cuts:
-            as_json = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts], default=str)
-            cut_array = F.from_json(F.lit(as_json), ArrayType(positions.schema))
             self._is_hot = key_hash(keys).isin(sorted({cut[0] for cut in cuts}))
-            sliced = _with_cuts_passed(rows, F.when(self._is_hot, F.struct(*position)), cut_array, len(cuts))
+            sliced = _with_cuts_passed(rows, F.when(self._is_hot, F.struct(*position)), cuts, positions.schema)
             # The slice number also picks the task: hot slices take turns, and other keys go by their hash.
             self._rows = sliced.withColumn("_slice", F.coalesce("_slice", F.hash(key_hash(keys))))
 
@@ -147,14 +145,14 @@ def _cut_points(sample: list[tuple]) -> list[tuple]:
     return [cut for _, positions in by_key for cut in list(positions)[SAMPLES_PER_SHARE::SAMPLES_PER_SHARE]]
 
 
-def _with_cuts_passed(rows: DataFrame, position: Column, cuts: Column, count: int) -> DataFrame:
+def _with_cuts_passed(rows: DataFrame, position: Column, cuts: list[tuple], schema: StructType) -> DataFrame:
     """Add ``_slice``, the number of the ascending ``cuts`` at or below ``position``, or null if that is null.
 
-    It is a binary search with one projection per step, which unlike a fold stays in generated code.
+    It is a binary search that finds one bit per projection, which unlike a fold stays in generated code.
     """
     rows = rows.withColumns({"_position": position, "_slice": F.when(position.isNotNull(), 0)})
-    for power in reversed(range(count.bit_length())):
-        further = F.col("_slice") + 2**power
-        reached = F.try_element_at(cuts, further) <= F.col("_position")
-        rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = [dict(zip(schema.names, cut)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+        pivot = F.get(F.from_json(F.lit(json.dumps(pivots, default=str)), ArrayType(schema)), F.col("_slice"))
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(pivot <= F.col("_position"), 1).otherwise(0))
     return rows.drop("_position")

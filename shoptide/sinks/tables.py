@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from shoptide.files import Location
 from shoptide.functions.times import DAY
 from shoptide.operators.changes import ADD, added, as_changes, changes_between
-from shoptide.operators.frames import union_all
+from shoptide.operators.frames import no_rows, union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import first_per
 
@@ -168,5 +168,7 @@ class Table:
     def _load(self, size: int, start: int, stop: int) -> DataFrame:
         parent = self._parent(size).path
         folders = [f"{parent}/batch={last}" for last in range(start + size - 1, stop, size)]
-        reader = self.spark.read.schema(f"{self._stored_schema}, batch bigint, epoch_day bigint")
-        return reader.option("basePath", parent).parquet(*folders) if folders else reader.parquet().limit(0)
+        schema = f"{self._stored_schema}, batch bigint, epoch_day bigint"
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", parent).parquet(*folders)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.files import Location
+from shoptide.operators.frames import no_rows
 from shoptide.sinks.tables import Layout, Table
 
 _MESSAGE_SCHEMA = "seq bigint, topic string, key binary, value binary, headers array<struct<key:string, value:binary>>"
@@ -58,8 +59,9 @@ class FolderTopic:
         table.write(broker_records(messages, self.name), batch_id)
 
     def read(self) -> DataFrame:
-        folders = [self.location.path] if self.location.exists() else []
-        return self.spark.read.schema(_MESSAGE_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+        if not self.location.exists():
+            return no_rows(self.spark, _MESSAGE_SCHEMA)
+        return self.spark.read.schema(_MESSAGE_SCHEMA).parquet(self.location.path, recursiveFileLookup=True)
 
 
 class ConsoleTopic:
@@ -72,7 +74,7 @@ class ConsoleTopic:
         messages.orderBy("seq").select(F.col("text").alias(self.name)).show(truncate=False)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_MESSAGE_SCHEMA).parquet()
+        return no_rows(self.spark, _MESSAGE_SCHEMA)
 
 
 _SINKS = {"kafka": KafkaTopic, "folder": FolderTopic, "console": ConsoleTopic}
