@@ -64,6 +64,7 @@ JOBS = (
     payments.ledger_job,
     sales.business_metrics_job,
     sales.registrations_job,
+    sales.running_sales_job,
     replicas.user_table_job,
     replicas.trade_table_job,
     replicas.net_sales_job,

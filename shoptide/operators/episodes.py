@@ -64,7 +64,8 @@ def _with_opening_second(seconds: DataFrame, burst: Sequence[str], length: int)
     blocks = blocks.agg(F.sort_array(F.collect_list(F.struct("second", *others))).alias("ticks"))
 
     possible = F.sequence(F.col("start") - length - 1, F.col("start") - 1)
-    exits = F.transform(possible, lambda entry: F.aggregate("ticks", entry, opening))
+    may_go_on = F.element_at("ticks", -1)["second"] + length >= F.col("start") + _SECONDS_PER_BLOCK
+    exits = F.when(may_go_on, F.transform(possible, lambda entry: F.aggregate("ticks", entry, opening)))
     earlier = Window.partitionBy(*burst).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("earlier", F.collect_list(F.struct("start", exits.alias("exits"))).over(earlier))
     entry = F.aggregate("earlier", F.lit(None).cast("bigint"), through)

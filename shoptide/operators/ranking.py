@@ -9,7 +9,7 @@ from shoptide.functions.times import utc_text
 
 # The lines around the entries of a ranking report. The heading reads "window end time".
 REPORT_HEADING = "窗口结束时间："
-REPORT_FOOTER = "\n" + "=" * 34 + "\n\n"
+REPORT_FOOTER = "\n==================================\n\n"
 
 
 def top_n(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.plans.ingest import analysis, jobs
-from shoptide.plans.pages.analysis import is_page
 from shoptide.session import scratch_folder, scratch_locations
 from shoptide.sources import stored
 
@@ -53,7 +52,7 @@ def receipt_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every web server line as a typed request that says whether it asks for a page, or marked as broken."""
-    return _ingested(spark, folder, "access").withColumn("is_page", is_page())
+    return _ingested(spark, folder, "access")
 
 
 def user_change_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def login_pattern_job(
 
         def revise(attempts: DataFrame, batch_id: int) -> None:
             in_time = F.isnull("high_water") | (F.col("high_water") - F.col("ts") < disorder)
-            with cached(clock.stamp(attempts, batch_id).where(in_time)) as timely:
+            with cached(clock.stamp(attempts, batch_id).where(in_time), eager=True) as timely:
                 revision.apply(timely, batch_id)
 
         job.each_batch(revise, Input(LOGIN, source, REQUIRED))

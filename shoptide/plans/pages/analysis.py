@@ -1,9 +1,6 @@
 """Page statistics over decoded web server lines. By default a window is the last five minutes, every five seconds."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MILLIS, MINUTE
@@ -16,20 +13,13 @@ from shoptide.session import cut_lineage
 LAST_FIVE_MINUTES = Sliding(5 * MINUTE, 5)
 TOP = 3
 
-# The endings of static files, which aren't pages.
-STATIC_ENDINGS = (".css", ".js", ".ico")
 # An entry of the ranking report: the rank, "page URL" and "popularity".
 REPORT_LINE = "NO%s: \t页面URL = %s\t热门度 = %s\n"
 
 
-def is_page() -> Column:
-    """Whether a line is a GET of something other than a static file."""
-    return (F.col("method") == "GET") & ~reduce(or_, [F.col("url").endswith(ending) for ending in STATIC_ENDINGS])
-
-
 def request_counts(lines: DataFrame, windows: Sliding = LAST_FIVE_MINUTES) -> DataFrame:
     """Every page's requests per window, however late their lines came."""
-    return windows.counts(lines.where(is_page()), ["url"])
+    return windows.counts(lines.where("is_page"), ["url"])
 
 
 def hot_pages(lines: DataFrame, windows: Sliding = LAST_FIVE_MINUTES, top: int = TOP) -> DataFrame:
@@ -44,7 +34,7 @@ def reports(rankings: DataFrame) -> DataFrame:
 
 def traffic_peaks(lines: DataFrame, windows: Sliding = LAST_FIVE_MINUTES) -> DataFrame:
     """Each page's requests, distinct clients and first busiest window."""
-    requests = cut_lineage(lines.where(is_page()).select("url", "ip", "ts"))
+    requests = cut_lineage(lines.where("is_page").select("url", "ip", "ts"))
     totals = requests.groupBy("url").agg(F.count("*").alias("requests"), F.count_distinct("ip").alias("clients"))
     peaks = first_per(windows.stretches(windows.spans(requests, ["url"]), ["url"]), ["url"], [F.desc("cnt"), "since"])
     peak_end = (F.col("since") * MILLIS).alias("peak_window_end")
@@ -60,7 +50,7 @@ def moves(requests: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
 
 def importance(lines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each page's requests, and its PageRank ``score`` over the moves that clients make between pages."""
-    requests = cut_lineage(lines.where(is_page()).select("seq", "ip", "url", "ts"))
+    requests = cut_lineage(lines.where("is_page").select("seq", "ip", "url", "ts"))
     pages = cut_lineage(requests.groupBy(F.col("url").alias("node")).agg(F.count("*").alias("requests")))
     scored = page_rank(pages, moves(requests).toDF("node", "target", "weight"), iterations, damping)
     return scored.withColumnRenamed("node", "url")

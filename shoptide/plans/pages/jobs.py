@@ -1,5 +1,7 @@
 """Streaming jobs over raw web server lines, which give late lines a minute's grace."""
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def hot_pages_job(
     ``late_requests`` and ``quarantine``. Returns the rankings.
     """
     lateness = Lateness(Sliding(size, slide), disorder, grace)
-    with Job(spark, "hot_pages", output, checkpoint, every, lateness=repr(lateness), top=top) as job:
+    with Job(spark, "hot_pages", output, checkpoint, every, top=top, **asdict(lateness)) as job:
         state = _OpenWindows(job, lateness)
         tables, late = RankingTables(job, "url string", reports), job.table(LATE_REQUESTS)
 
@@ -77,7 +79,7 @@ def late_requests_job(
 ) -> DataFrame:
     """Collect in ``late_requests`` the page requests that come too late for every one of their ranking windows."""
     lateness = Lateness(Sliding(size, slide), disorder, grace)
-    with Job(spark, "late_requests", output, checkpoint, every, lateness=repr(lateness)) as job:
+    with Job(spark, "late_requests", output, checkpoint, every, **asdict(lateness)) as job:
         clock, late = ArrivalClock(job), job.table(LATE_REQUESTS)
 
         def collect(lines: DataFrame, batch_id: int) -> None:
@@ -110,8 +112,8 @@ def live_pages_job(
     in ``pushes``, which is returned. The topic's folder is in ``output`` unless ``destination`` is given.
     """
     lateness = Lateness(Sliding(size, slide), disorder, grace)
-    display = open_topic(spark, sink, destination or output, topic)
-    with Job(spark, "live_pages", output, checkpoint, every, lateness=repr(lateness), top=top) as job:
+    display = open_topic(spark, sink, destination, topic, default_folder=output)
+    with Job(spark, "live_pages", output, checkpoint, every, top=top, **asdict(lateness)) as job:
         state, pushes = _OpenWindows(job, lateness), job.table(PUSHES)
 
         def refresh(lines: DataFrame, batch_id: int) -> None:

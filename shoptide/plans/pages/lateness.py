@@ -14,7 +14,7 @@ from shoptide.functions.times import MILLIS, MINUTE
 from shoptide.operators.ranking import ranking_history
 from shoptide.operators.sliding import Sliding
 from shoptide.operators.timeline import with_high_water
-from shoptide.plans.pages.analysis import LAST_FIVE_MINUTES, is_page
+from shoptide.plans.pages.analysis import LAST_FIVE_MINUTES
 from shoptide.session import cut_lineage
 
 DISORDER = 1
@@ -31,7 +31,7 @@ class Lateness:
 
     def requests(self, lines: DataFrame) -> DataFrame:
         """The page requests among lines that have a ``high_water``, each with its ``watermark``."""
-        return lines.where(is_page()).withColumn("watermark", F.col("high_water") - self.disorder)
+        return lines.where("is_page").withColumn("watermark", F.col("high_water") - self.disorder)
 
     def first_open_end(self, watermark: Column) -> Column:
         """The end of the oldest window whose grace isn't over."""
@@ -77,5 +77,6 @@ class Lateness:
 
 def count_corrections(lines: DataFrame, lateness: Lateness = Lateness()) -> DataFrame:
     """Replay stored lines in their order of arrival, and show which counts late lines corrected."""
-    stamped = with_high_water(cut_lineage(lines.select("seq", "ts", "method", "url")))
+    page_url = F.when(F.col("is_page"), F.col("url")).alias("url")
+    stamped = with_high_water(cut_lineage(lines.select("seq", "ts", "is_page", page_url)))
     return lateness.corrections(lateness.tallies(lateness.requests(stamped)))

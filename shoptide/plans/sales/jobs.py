@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.metrics import metric_text
 from shoptide.functions.times import window_end
-from shoptide.operators.frames import complete
+from shoptide.operators.frames import complete, union_all
 from shoptide.operators.timeline import Timeline, running_total
 from shoptide.plans.sales.analysis import LIVE_WINDOW, inserts, missed_window
 from shoptide.sinks.tables import Layout
-from shoptide.sinks.topics import open_topic
+from shoptide.sinks.topics import Topic, open_topic
 from shoptide.sources.feeds import TRADE, USER
 from shoptide.sources.readers import Source
 from shoptide.streaming.job import Input, Job
@@ -29,8 +29,8 @@ METRIC_VALUES = Layout(
     "metric string, metric_key string, window_end bigint, value decimal(28, 2)",
     key=("metric", "metric_key", "window_end"),
 )
-CITY_TOTALS = Layout("cities", "city string, registered bigint", key=("city",))
-RUNNING_REGISTRATIONS = Layout("registrations", "seq bigint, city string, registered bigint, metric_text string")
+RUNNING_TOTALS = Layout("totals", "metric_key string, value decimal(28, 2)", key=("metric_key",))
+UPDATES = Layout("updates", "seq bigint, metric_key string, value decimal(28, 2), metric_text string")
 
 
 def business_metrics_job(
@@ -50,7 +50,7 @@ def business_metrics_job(
     Each batch publishes the values that it changed. The ten-second metric leaves out trades that come
     after their window is past. Writes ``values`` and ``quarantine``, and returns the latest values.
     """
-    metrics = open_topic(spark, sink, destination or output, topic)
+    metrics = open_topic(spark, sink, destination, topic, default_folder=output)
     with Job(spark, "business_metrics", output, checkpoint, every) as job:
         clock, values = ArrivalClock(job), job.table(METRIC_VALUES)
 
@@ -87,27 +87,64 @@ def registrations_job(
 ) -> DataFrame:
     """For every new user, publish how many users their city has registered so far.
 
-    The messages are also kept in ``registrations``, which is returned.
+    The messages are also kept in ``updates``, and returned.
     """
-    metrics = open_topic(spark, sink, destination or output, topic)
+    metrics = open_topic(spark, sink, destination, topic, default_folder=output)
     with Job(spark, "registrations", output, checkpoint, every) as job:
-        cities, registrations = job.state(CITY_TOTALS), job.table(RUNNING_REGISTRATIONS)
+        metric = _RunningMetric(job, REGISTRATIONS, metrics)
 
         def count(changes: DataFrame, batch_id: int) -> None:
-            new = _registrations(changes).select("seq", "city", F.lit(1).alias("users"))
-            # A city's total so far has no seq, so it sorts ahead of the batch's registrations.
-            so_far = cities.around(new, batch_id, ["city"]).withColumnRenamed("registered", "users")
-            line = Timeline(new.unionByName(so_far, allowMissingColumns=True), ["city"], ["seq"])
-            counted = complete(line.scan(registered=running_total(F.col("users"))).rows, "seq")
-            text = metric_text(F.lit(REGISTRATIONS), F.col("city"), F.col("registered"))
-            registrations.write(counted.withColumn("metric_text", text), batch_id)
-
-            written = registrations.batch(batch_id)
-            cities.upsert(written.groupBy("city").agg(F.max("registered").alias("registered")), batch_id)
-            metrics.publish(written.selectExpr("seq", "seq AS message_id", "metric_text AS text"), job.id, batch_id)
+            metric.add(_registrations(changes), F.col("city"), F.lit(1), batch_id)
 
         job.each_batch(count, Input(USER, source, kind="lines"))
-    return registrations.read()
+    return metric.updates.read().selectExpr("seq", "metric_key AS city", "bigint(value) AS registered", "metric_text")
+
+
+def running_sales_job(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    *,
+    sink: str = "folder",
+    destination: str | None = None,
+    topic: str = "metrics",
+    every: str | None = None,
+) -> DataFrame:
+    """For every new trade, publish the site's total sales so far.
+
+    The messages are also kept in ``updates``, and returned.
+    """
+    metrics = open_topic(spark, sink, destination, topic, default_folder=output)
+    with Job(spark, "running_sales", output, checkpoint, every) as job:
+        metric = _RunningMetric(job, TOTAL_SALES, metrics)
+
+        def add(changes: DataFrame, batch_id: int) -> None:
+            metric.add(inserts(changes), F.lit(TOTAL_SALES_KEY), F.col("total_price"), batch_id)
+
+        job.each_batch(add, Input(TRADE, source, kind="lines"))
+    return metric.updates.read().selectExpr("seq", "double(value) AS gmv", "metric_text")
+
+
+class _RunningMetric:
+    """Totals per key that are published after every single record, in order of arrival."""
+
+    def __init__(self, job: Job, name: str, topic: Topic):
+        self._name, self._topic, self._producer = name, topic, job.id
+        self._totals, self.updates = job.state(RUNNING_TOTALS), job.table(UPDATES)
+
+    def add(self, records: DataFrame, key: Column, amount: Column, batch_id: int) -> None:
+        new = records.select("seq", key.alias("metric_key"), amount.alias("value"))
+        # A key's total so far has no seq, so it sorts ahead of the batch's records.
+        amounts = union_all([new, self._totals.around(new, batch_id, ["metric_key"])])
+        summed = Timeline(amounts, ["metric_key"], ["seq"]).scan(value=running_total(F.col("value"))).rows
+        text = metric_text(F.lit(self._name), F.col("metric_key"), F.col("value"))
+        self.updates.write(complete(summed, "seq").withColumn("metric_text", text), batch_id)
+
+        written = self.updates.batch(batch_id)
+        self._totals.upsert(written.groupBy("metric_key").agg(F.max_by("value", "seq").alias("value")), batch_id)
+        messages = written.selectExpr("seq", "seq AS message_id", "metric_text AS text")
+        self._topic.publish(messages, self._producer, batch_id)
 
 
 def _registrations(changes: DataFrame) -> DataFrame:

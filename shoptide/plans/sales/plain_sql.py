@@ -38,6 +38,11 @@ REGISTRATIONS_RUNNING_BY_CITY = f"""
     WHERE city IS NOT NULL
 """
 
+GMV_RUNNING_MESSAGES = f"""
+    SELECT seq, total::DOUBLE AS gmv, '(MAccTradePrice,全站成交额,' || total::DOUBLE || ')' AS metric_text
+    FROM (SELECT seq, sum(total_price) OVER (ORDER BY seq) AS total FROM {NEW_TRADES})
+"""
+
 USER_TABLE_UPSERT = f"SELECT id, user_name, city, seq AS last_seq FROM {_survivors(USER_RECORDS)}"
 
 TRADE_TABLE_UPSERT = f"""

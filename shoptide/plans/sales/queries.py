@@ -19,6 +19,11 @@ def registrations_running_by_city(spark: SparkSession, folder: str) -> DataFrame
     return jobs.registrations_job(spark, stored.source(folder, "user_changes"), *scratch_locations(spark))
 
 
+def gmv_running_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message with the site's total sales that is published for every new trade."""
+    return jobs.running_sales_job(spark, stored.source(folder, "trade_changes"), *scratch_locations(spark))
+
+
 def user_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The user table after all inserts, updates and deletes."""
     return replicas.user_table_job(spark, stored.source(folder, "user_changes"), *scratch_locations(spark))

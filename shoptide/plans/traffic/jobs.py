@@ -103,7 +103,7 @@ def bitmap_visitors_job(
         visits = _windowed_views(job, source, size, max_lateness, "user_id")
         hits = visits.withColumn("bit", bitmap_position(F.col("user_id"), bits) + 1)
         set_bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("bit")))
-        bitmaps = hits.groupBy("window", F.bitmap_bucket_number("bit").alias("segment")).agg(set_bits.alias("uv"))
+        bitmaps = hits.groupBy(F.bitmap_bucket_number("bit").alias("segment"), "window").agg(set_bits.alias("uv"))
         job.each_update(with_window_end(bitmaps), count)
     return counts.read()
 

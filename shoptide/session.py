@@ -116,10 +116,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached while several outputs are written from it."""
+def cached(frame: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``frame`` cached while several outputs are written from it. If ``eager``, compute all of it first."""
     frame.persist()
     try:
+        if eager:
+            frame.write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()

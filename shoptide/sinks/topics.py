@@ -20,9 +20,9 @@ class Topic(Protocol):
         """The ``topic``, ``key`` and ``value`` of all messages that are kept, from the earliest on."""
 
 
-def broker_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages in the columns that Kafka takes, with the text in UTF-8 and ``message_id`` as a header."""
-    message_id = F.col("message_id").cast("string").cast("binary")
+def broker_records(messages: DataFrame, topic: str, producer: str) -> DataFrame:
+    """Messages in the columns that Kafka takes, with the text in UTF-8 and ``producer/message_id`` as a header."""
+    message_id = F.concat_ws("/", F.lit(producer), "message_id").cast("binary")
     header = F.struct(F.lit("message_id").alias("key"), message_id.alias("value"))
     return messages.select(
         "seq",
@@ -41,7 +41,8 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers}
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
-        broker_records(messages, self.name).drop("seq").write.format("kafka").options(**self.options).save()
+        records = broker_records(messages, self.name, producer)
+        records.drop("seq").write.format("kafka").options(**self.options).save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format("kafka").options(**self.options, subscribe=self.name).load()
@@ -56,7 +57,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
         table = Table(self.spark, self.location.path, Layout(producer, _MESSAGE_SCHEMA))
-        table.write(broker_records(messages, self.name), batch_id)
+        table.write(broker_records(messages, self.name, producer), batch_id)
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -67,7 +68,7 @@ class FolderTopic:
 class ConsoleTopic:
     """Shows the first messages of each batch under the topic's name, for watching a job by eye."""
 
-    def __init__(self, spark: SparkSession, address: str, name: str):
+    def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
@@ -77,11 +78,18 @@ class ConsoleTopic:
         return no_rows(self.spark, _MESSAGE_SCHEMA)
 
 
-_SINKS = {"kafka": KafkaTopic, "folder": FolderTopic, "console": ConsoleTopic}
+_BROKERS = {"kafka": KafkaTopic, "folder": FolderTopic}
 
 
-def open_topic(spark: SparkSession, sink: str, address: str, name: str) -> Topic:
-    """The topic ``name`` of the sink called ``sink``, at Kafka's servers or the folder ``address``."""
-    if sink not in _SINKS:
-        raise ValueError(f"unknown sink {sink!r}; choose from {', '.join(_SINKS)}")
-    return _SINKS[sink](spark, address, name)
+def open_topic(
+    spark: SparkSession, sink: str, destination: str | None, name: str, default_folder: str | None = None
+) -> Topic:
+    """The topic ``name`` of the sink called ``sink``. ``destination`` is Kafka's servers or the broker folder."""
+    if sink == "console":
+        return ConsoleTopic(spark, name)
+    if sink not in _BROKERS:
+        raise ValueError(f"unknown sink {sink!r}; choose from {', '.join(_BROKERS)}, console")
+    destination = destination or (default_folder if sink == "folder" else None)
+    if not destination:
+        raise ValueError(f"the {sink} sink needs a destination")
+    return _BROKERS[sink](spark, destination, name)

@@ -6,6 +6,8 @@ chooses between setting bad records aside and stopping at the first.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,14 @@ from shoptide.functions.times import SHOP_UTC_OFFSET
 ACCESS_TIME_LAYOUT = "dd/MM/yyyy:HH:mm:ss"
 TRADE_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
+# The endings of static files, which aren't pages.
+STATIC_ENDINGS = (".css", ".js", ".ico")
+
 # The keys of the records in change messages.
 USER_KEYS = ("id", "user_name", "city")
 TRADE_KEYS = ("id", "order_id", "buy_count", "p_id", "total_price", "create_time", "user_id", "order_status")
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def decode_csv(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -37,13 +42,19 @@ def decode_csv(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 
 def decode_access(lines: DataFrame, utc_offset: int = 0) -> DataFrame:
-    """Decode ``ip user_id - time zone method url``. The time is read at ``utc_offset``, whatever zone it states."""
+    """Decode ``ip user_id - time zone method url``. The time is read at ``utc_offset``, whatever zone it states.
+
+    ``is_page`` marks a GET of something other than a static file.
+    """
+    method, url = F.get("parts", 5), F.get("parts", 6)
+    is_static = reduce(or_, [url.endswith(ending) for ending in STATIC_ENDINGS])
     values = {
         "ip": F.get("parts", 0),
         "user_id": F.get("parts", 1),
         "ts": parsing.clock_time(F.get("parts", 3), ACCESS_TIME_LAYOUT, utc_offset),
-        "method": F.get("parts", 5),
-        "url": F.get("parts", 6),
+        "method": method,
+        "url": url,
+        "is_page": (method == "GET") & ~is_static,
     }
     return _record(_split(lines, " ", 7), values, required=["ts"])
 
@@ -95,23 +106,8 @@ def _split(lines: DataFrame, separator: str, width: int) -> DataFrame:
 
 
 def _change_records(messages: DataFrame, keys: Sequence[str], all_records: bool) -> DataFrame:
-    """Open ``{"type": ..., "data": [record, ...]}`` into ``change_type``, ``place`` and a ``record`` of texts."""
-    schema = f"struct<type: string, data: array<struct<{', '.join(f'{key}: string' for key in keys)}>>>"
-    json = _with_numbers_quoted(F.col("text"), ["type", *keys])
-
-    # from_json stops after the first value and overlooks whatever follows. In a list that ends with
-    # a seal, the seal comes second only if the message is exactly one complete value.
-    seal = F.xxhash64("text").cast("string")
-    sealed = F.concat(F.lit("["), json, F.lit(',{"type":"'), seal, F.lit('"}]'))
-    parsed = messages.withColumn("parsed", F.from_json(sealed, f"array<{schema}>", _STANDARD_JSON))
-    envelope = F.when(F.get("parsed", 1)["type"] == seal, F.get("parsed", 0))
-
-    # Of repeated keys the last counts, but from_json keeps an earlier list if the last isn't one.
-    last_data = F.concat(F.lit('{"data":'), F.from_json(json, "data string")["data"], F.lit("}"))
-    repeats_data = envelope.isNotNull() & (F.substring_index("text", '"data"', 2) != F.col("text"))
-    data = F.when(repeats_data, F.from_json(last_data, schema)["data"]).otherwise(envelope["data"])
-    opened = parsed.select("seq", "text", _computed_once({"change_type": envelope["type"], "data": data}))
-
+    """Each message's ``change_type`` with its first or every ``record``, a struct of texts, at its ``place``."""
+    opened = _open_envelopes(messages, keys)
     records = F.when(F.size(F.array_compact("data")) == F.size("data"), F.col("data"))
     if all_records:
         rows = opened.select("*", F.posexplode_outer(records).alias("place", "record"))
@@ -120,6 +116,26 @@ def _change_records(messages: DataFrame, keys: Sequence[str], all_records: bool)
     return rows.withColumn("reason", F.when(F.isnull("text"), "no text").when(F.isnull("record"), "unreadable message"))
 
 
+def _open_envelopes(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Read ``{"type": ..., "data": [record, ...]}``. ``data`` is null unless the text is exactly one such object."""
+    schema = f"struct<type: string, data: array<struct<{', '.join(f'{key}: string' for key in keys)}>>>"
+    json = _with_numbers_quoted(F.col("text"), ["type", *keys])
+
+    # from_json stops after the first value and overlooks whatever follows. In a list that ends with
+    # a seal, the seal comes second only if the message is exactly one complete value.
+    seal = F.xxhash64("text").cast("string")
+    sealed = F.concat(F.lit('{"list":['), json, F.lit(',{"type":"'), seal, F.lit('"}]}'))
+    parsed = messages.withColumn("parsed", F.from_json(sealed, f"list array<{schema}>, flaw string", _JSON_OPTIONS))
+    envelope = F.when(F.get("parsed.list", 1)["type"] == seal, F.get("parsed.list", 0))
+
+    # from_json reads on past a flaw and keeps what it can. Such a message is still good if it is valid
+    # JSON that repeats the key `data`, since the last one counts.
+    last_data = F.to_json(F.from_json(json, "data variant"))
+    is_json = envelope.isNotNull() & F.json_object_keys("text").isNotNull()
+    data = F.when(F.isnull("parsed.flaw"), envelope["data"]).when(is_json, F.from_json(last_data, schema)["data"])
+    return parsed.select("seq", "text", _computed_once({"change_type": envelope["type"], "data": data}))
+
+
 def _with_numbers_quoted(json: Column, keys: Sequence[str]) -> Column:
     """Quote the numbers under ``keys`` that from_json would respell, such as ``12.50`` or ``25000000.5``."""
     key = '"(?:' + "|".join(keys) + ')"'

@@ -40,7 +40,7 @@ MARKET = _csv_feed("market", user_id="string", behavior="string", channel="strin
 
 ACCESS = Feed(
     "access",
-    {"ip": "string", "user_id": "string", "ts": "bigint", "method": "string", "url": "string"},
+    {"ip": "string", "user_id": "string", "ts": "bigint", "method": "string", "url": "string", "is_page": "boolean"},
     decoding.decode_access,
 )
 USER = Feed(

@@ -104,9 +104,8 @@ class Job:
         """Call ``handle(rows, batch_id)`` with the rows that each batch changes in a stateful stream."""
 
         def consume(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows):
-                # Spark saves a partition's state when it is read to its end, also if the outputs are written already.
-                rows.write.format("noop").mode("append").save()
+            # Spark saves a partition's state only when it is read to its end, which a repeated batch may not need.
+            with cached(rows, eager=True):
                 handle(rows, batch_id)
 
         self._start("main", results, consume, mode)

@@ -56,7 +56,7 @@ class Revision:
 
     def _begin(self, events: DataFrame, batch_id: int) -> None:
         changes = as_changes(self.rule(events))
-        with cached(changes) if len(self.outputs) > 1 else nullcontext():
+        with cached(changes, eager=True) if len(self.outputs) > 1 else nullcontext():
             self._write(changes, batch_id)
 
     def _revise(self, events: DataFrame, batch_id: int) -> None:
@@ -68,7 +68,7 @@ class Revision:
             earlier, stored = self._known(keys, period, batch_id)
             with cached(events.unionByName(earlier)) as context:
                 revised = self.rule(context).where(period.cover(self._time)).select(*stored.columns)
-                with cached(changes_between(stored, revised)) as changes:
+                with cached(changes_between(stored, revised), eager=True) as changes:
                     if not self.chained or changes.where(~touched.widened(margin).cover(self._time)).isEmpty():
                         self._write(changes, batch_id)
                         return

@@ -46,6 +46,7 @@ CASES = {
     "late_receipt_ledger": Case(payments.ledger_job, ["order_log", "receipt_log"]),
     "business_metrics_job": Case(sales.business_metrics_job, ["user_changes", "trade_changes"], needs_seq_order=True),
     "registrations_running_by_city": Case(sales.registrations_job, ["user_changes"], needs_seq_order=True),
+    "gmv_running_messages": Case(sales.running_sales_job, ["trade_changes"], needs_seq_order=True),
     "user_table_upsert": Case(replicas.user_table_job, ["user_changes"]),
     "trade_table_upsert": Case(replicas.trade_table_job, ["trade_changes"]),
     "net_gmv_stream": Case(replicas.net_sales_job, ["trade_changes"]),

@@ -1,13 +1,13 @@
 """Building small inputs and comparing results."""
 
 import importlib
-import math
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +64,16 @@ def plain_sql(query: Callable) -> str | None:
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
-    """Require the same columns and the same rows, as often each; doubles may differ in their last digits."""
+    """Require the same columns, types and rows, as often each; doubles may differ in their last digits."""
+    assert result.columns == expected.column_names
+    every_column = [(name, "ascending") for name in result.columns]
+    found, wanted = result.toArrow().sort_by(every_column), expected.sort_by(every_column)
+    if len(found) != len(wanted) or not all(map(_same_values, found.columns, wanted.columns)):
+        found, wanted = Counter(rows_of(found)), Counter(rows_of(wanted))
+        raise AssertionError(f"extra: {list(found - wanted)[:5]}\nmissing: {list(wanted - found)[:5]}")
 
-    def close(left, right) -> bool:
-        both_floats = isinstance(left, float) and isinstance(right, float)
-        return math.isclose(left, right, rel_tol=1e-11) if both_floats else left == right
 
-    assert result.columns == expected.column_names
-    found, wanted = rows_of(result), rows_of(expected)
-    if len(found) != len(wanted) or not all(a == b or all(map(close, a, b)) for a, b in zip(found, wanted)):
-        extra, missing = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
-        raise AssertionError(f"{len(extra)} extra: {list(extra)[:5]}\n{len(missing)} missing: {list(missing)[:5]}")
+def _same_values(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
+    if pa.types.is_floating(found.type):
+        return np.allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=0, equal_nan=True)
+    return found.equals(wanted.cast(found.type) if pa.types.is_timestamp(found.type) else wanted)

@@ -1,6 +1,7 @@
 """The decoders on odd text. All lines and messages here are made up, and many are broken on purpose."""
 
 import json
+import random
 from decimal import Decimal
 
 from shoptide.sources import feeds
@@ -40,10 +41,13 @@ def test_csv_fields_are_taken_as_they_stand(spark):
 
 def test_access_lines_need_a_real_time(spark):
     cases = {
-        "a b - 01/01/1970:00:01:00 +0800 GET /x HTTP/1.1": ("a", "b", 60, "GET", "/x"),
-        "   09/03/2025:02:30:00   ": ("", "", 1741487400, "", ""),
-        "a b - 29/02/2000:00:00:00 z GET /": ("a", "b", 951782400, "GET", "/"),
-        "a b - 31/12/2105:23:59:59 z GET /": ("a", "b", 4291747199, "GET", "/"),
+        "a b - 01/01/1970:00:01:00 +0800 GET /x HTTP/1.1": ("a", "b", 60, "GET", "/x", True),
+        "a b - 01/01/1970:00:01:00 z GET /x.js": ("a", "b", 60, "GET", "/x.js", False),
+        "a b - 01/01/1970:00:01:00 z GET /x.JS": ("a", "b", 60, "GET", "/x.JS", True),
+        "a b - 01/01/1970:00:01:00 z GET ": ("a", "b", 60, "GET", "", True),
+        "   09/03/2025:02:30:00   ": ("", "", 1741487400, "", "", False),
+        "a b - 29/02/2000:00:00:00 z GET /": ("a", "b", 951782400, "GET", "/", True),
+        "a b - 31/12/2105:23:59:59 z GET /": ("a", "b", 4291747199, "GET", "/", True),
         "a b - 29/02/2100:00:00:00 z GET /": "bad ts",
         "a b - 31/04/2025:00:00:00 z GET /": "bad ts",
         "a b - 01/13/2025:00:00:00 z GET /": "bad ts",
@@ -91,6 +95,27 @@ def test_a_message_is_one_complete_object_with_a_list_of_records(spark):
     assert_decodes(spark, feeds.USER, ["change_type", "id", "city"], cases)
 
 
+def test_damaged_messages_are_judged_as_a_standard_json_reader_does(spark):
+    def read(text):
+        try:
+            message = json.loads(text, parse_int=str, parse_float=str)
+        except ValueError:
+            return "unreadable message"
+        records = message.get("data") if isinstance(message, dict) else None
+        if not (isinstance(records, list) and records and all(isinstance(record, dict) for record in records)):
+            return "unreadable message"
+        return message.get("type"), records[0].get("id"), records[0].get("city")
+
+    dice, cases = random.Random(0), {}
+    for _ in range(20_000):
+        text = '{"data":[{"id":-10.50,"city":"a\\"\\u00e9"},{"id":"2"}],"old":[{"data":null}],"type":"INSERT"}'
+        for _ in range(dice.randint(1, 2)):
+            place = dice.randrange(len(text) + 1)
+            text = text[:place] + dice.choice([*'{}[]",:\\ \t\n0e-./', ""]) + text[place + dice.choice([0, 1, 1, 9]) :]
+        cases[text] = read(text)
+    assert_decodes(spark, feeds.USER, ["change_type", "id", "city"], cases)
+
+
 def test_trades_are_typed_strictly(spark):
     def message(price="1", **fields):
         return change_message("INSERT", trade_record(1, price, **fields))

@@ -25,7 +25,7 @@ def test_filters_and_columns_reach_the_scan(spark, crowded, capsys):
 
 def test_each_text_is_parsed_once(spark, crowded, capsys):
     assert plan_of(page_view_counts(spark, str(crowded)), capsys).count("split(") == 1
-    assert plan_of(top_products_by_gmv(spark, str(crowded)), capsys).count("from_json(ArrayType") == 1
+    assert plan_of(top_products_by_gmv(spark, str(crowded)), capsys).count("from_json(StructField(list") == 1
 
 
 def test_the_click_limit_applies_before_the_shuffle(spark, crowded, capsys):

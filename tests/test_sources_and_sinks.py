@@ -44,20 +44,22 @@ def test_kafka_is_read_from_the_earliest_message(spark):
 
 
 def test_messages_have_no_key_and_carry_their_id(spark):
-    record = broker_records(frame(spark, "seq bigint, message_id bigint, text string", [(1, 7, "热")]), "t").first()
+    messages = frame(spark, "seq bigint, message_id bigint, text string", [(1, 7, "热")])
+    record = broker_records(messages, "t", "job").first()
     assert (record.topic, record.key, bytes(record.value)) == ("t", None, "热".encode())
-    assert [(header.key, bytes(header.value)) for header in record.headers] == [("message_id", b"7")]
+    assert [(header.key, bytes(header.value)) for header in record.headers] == [("message_id", b"job/7")]
 
 
 def test_the_console_sink_labels_its_messages(spark, capsys):
     messages = frame(spark, "seq bigint, text string", [(1, "(a,b,1.0)")])
-    open_topic(spark, "console", "", "metrics").publish(messages, "producer", 0)
+    open_topic(spark, "console", None, "metrics").publish(messages, "producer", 0)
     assert {"metrics", "(a,b,1.0)"} <= set(capsys.readouterr().out.replace("|", " ").split())
 
 
-def test_an_unknown_sink_is_refused_before_anything_is_written(spark, tmp_path):
-    with pytest.raises(ValueError, match="unknown sink 'hbase'"):
-        business_metrics_job(spark, "users", "trades", tmp_path / "out", tmp_path / "state", sink="hbase")
+@pytest.mark.parametrize(("sink", "complaint"), [("hbase", "unknown sink 'hbase'"), ("kafka", "needs a destination")])
+def test_an_unusable_sink_is_refused_before_anything_is_written(spark, tmp_path, sink, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        business_metrics_job(spark, "users", "trades", tmp_path / "out", tmp_path / "state", sink=sink)
     assert not list(tmp_path.iterdir())
 
 
