@@ -59,6 +59,7 @@ JOBS = (
     orders.order_timeout_job,
     orders.order_status_job,
     risk.timeout_risk_job,
+    risk.score_orders_job,
     payments.reconcile_job,
     payments.interval_join_job,
     payments.ledger_job,
@@ -69,6 +70,7 @@ JOBS = (
     replicas.trade_table_job,
     replicas.net_sales_job,
     journeys.cart_timeout_job,
+    journeys.pattern_job,
     alerts.order_alerts_job,
     alerts.login_alerts_job,
     alerts.payment_alerts_job,
@@ -148,6 +150,8 @@ class _NamedValues(argparse.Action):
 def _argument_options(parameter: inspect.Parameter) -> dict:
     if get_origin(parameter.annotation) is Mapping:
         options = {"nargs": "+", "action": _NamedValues, "metavar": "NAME=VALUE"}
+    elif get_origin(parameter.annotation) is Sequence:
+        options = {"nargs": "+"}
     else:
         options = {"type": int if int in (parameter.annotation, *get_args(parameter.annotation)) else str}
     if parameter.default is parameter.empty:

@@ -49,8 +49,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     def score() -> Column:
         return F.coalesce("received", F.lit(0.0)) + even
 
-    # The links stay partitioned by their source, so that only scores move in each iteration.
-    with cached(links.repartition(*place)) as links:
+    # The links stay partitioned and sorted by their source, so that only scores move in each iteration.
+    with cached(links.repartition(*place).sortWithinPartitions(*place)) as links:
         for _ in range(iterations):
             passed = links.join(salting.replicate(received), place, "left")
             arrivals = passed.groupBy("target").agg(F.sum(score() * F.col("share"))).toDF("node", "received")

@@ -16,6 +16,7 @@ from shoptide.session import cut_lineage
 MATCHED = "matched"
 BROKEN = "broken"
 TIMEOUT = "timeout"
+OUTCOMES = (MATCHED, BROKEN, TIMEOUT)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from shoptide.operators.sliding import Sliding
 from shoptide.plans.ads.analysis import ALLOWANCE, DAILY_LIMIT, REQUIRED, WARNING, dated, first_clicks, passed_clicks
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import AD_CLICK
-from shoptide.sources.readers import Source, accepted, read_feed
+from shoptide.sources.readers import Source, read_records
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.windows import SlidingCounter
 
@@ -75,7 +75,7 @@ def billable_clicks_job(
 ) -> DataFrame:
     """Make ``billable_clicks`` hold the source's clicks within the daily limit. A rerun writes only what differs."""
     table = Table(spark, output, BILLABLE_CLICKS)
-    table.replace(passed_clicks(accepted(read_feed(spark, AD_CLICK, Source.of(source))), limit))
+    table.replace(passed_clicks(read_records(spark, AD_CLICK, source), limit))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.operators.frames import union_all
 from shoptide.session import cut_lineage
 from shoptide.sinks.tables import Layout, Table
-from shoptide.sinks.topics import open_topic
+from shoptide.sinks.topics import FolderTopic, open_topic
 from shoptide.sources.feeds import BEHAVIOR, feed_named
 from shoptide.sources.readers import Source, read_texts
 from shoptide.streaming.job import QUARANTINE, Input, Job
@@ -79,6 +79,8 @@ def publish_job(
     target = open_topic(spark, sink, destination, topic)
     producer = f"publish-{uuid.uuid4().hex}"
     lines = read_texts(spark, BEHAVIOR, Source.of(source, "lines")).where(F.isnotnull("text"))
+    if isinstance(target, FolderTopic):
+        lines = target.queued(lines)
     target.publish(lines.withColumn("message_id", F.col("seq")), producer, batch_id=0)
     return target.read().select("topic", F.col("value").cast("string"), F.octet_length("value").alias("n_bytes"))
 

@@ -1,15 +1,16 @@
 """Jobs that look for sequences of events and report those that don't complete."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.patterns import BROKEN, MATCHED, TIMEOUT, Step, match_sequence
+from shoptide.operators.patterns import OUTCOMES, TIMEOUT, Step, match_sequence
 from shoptide.plans.journeys.analysis import CART_LIMIT, SHOPPER_AND_ITEM, cart_timeouts
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout
-from shoptide.sources.feeds import BEHAVIOR
+from shoptide.sources.feeds import BEHAVIOR, feed_named
 from shoptide.sources.readers import Source
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.revision import Revision
@@ -48,6 +49,43 @@ def cart_timeout_job(
     return timeouts.read()
 
 
+def pattern_job(
+    spark: SparkSession,
+    feed: str,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    steps: Mapping[str, str],
+    within: int,
+    *,
+    strict: Sequence[str] = (),
+    every: str | None = None,
+) -> DataFrame:
+    """Match a pattern of your own on the stream of any feed that has a ``ts``.
+
+    ``steps`` gives each step's name and SQL condition, in order; those named in ``strict`` must be the very
+    next event. Each attempt stands in ``matched``, ``broken`` or ``timeout`` with the ``path`` of the seqs
+    that it has matched, and moves when a later event changes its outcome.
+    """
+    if not set(strict) <= set(steps):
+        raise ValueError(f"the strict steps {list(strict)} are not all among {list(steps)}")
+    declared, pattern = feed_named(feed), [Step(name, condition, name in strict) for name, condition in steps.items()]
+    schema = f"{declared.schema}, path array<bigint>"
+
+    def rule(events: DataFrame) -> DataFrame:
+        path = F.array_compact(F.array("seq", *[F.col(step.name)["seq"] for step in pattern[1:]]))
+        attempts = match_sequence(events, keys, pattern, within, values=["seq"])
+        return attempts.withColumns({"path": path, "tag": F.col("outcome")})
+
+    parameters = {"feed": feed, "keys": list(keys), "steps": [asdict(step) for step in pattern], "within": within}
+    with Job(spark, "pattern", output, checkpoint, every, **parameters) as job:
+        outputs = {outcome: job.table(Layout(outcome, schema, key=("seq",), time="ts")) for outcome in OUTCOMES}
+        revision = Revision(job.state(Layout("events", declared.schema, time="ts")), outputs, rule, keys, within)
+        job.each_batch(revision.apply, Input(declared, source, [*keys, "ts"]))
+    return revision.results().withColumnRenamed("tag", "outcome")
+
+
 def sequence_job(
     events: DataFrame, output: str, keys: Sequence[str], steps: Sequence[Step], within: float, **ordering
 ) -> DataFrame:
@@ -56,7 +94,7 @@ def sequence_job(
     Writes the attempts to ``matched``, ``broken`` and ``timeout`` in ``output``, which must not hold
     these yet, and returns them all.
     """
-    folders = {outcome: f"{output}/{outcome}" for outcome in (MATCHED, BROKEN, TIMEOUT)}
+    folders = {outcome: f"{output}/{outcome}" for outcome in OUTCOMES}
     with cached(match_sequence(events, keys, steps, within, **ordering)) as attempts:
         for outcome, folder in folders.items():
             attempts.where(F.col("outcome") == outcome).write.parquet(folder)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.plans.logins.analysis import RAPID, REQUIRED, fail_episodes, immediate_warnings, pattern_warnings
-from shoptide.session import cached
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import LOGIN
 from shoptide.sources.readers import Source
@@ -92,8 +91,7 @@ def login_pattern_job(
 
         def revise(attempts: DataFrame, batch_id: int) -> None:
             in_time = F.isnull("high_water") | (F.col("high_water") - F.col("ts") < disorder)
-            with cached(clock.stamp(attempts, batch_id).where(in_time), eager=True) as timely:
-                revision.apply(timely, batch_id)
+            revision.apply(clock.stamp(attempts, batch_id).where(in_time), batch_id)
 
         job.each_batch(revise, Input(LOGIN, source, REQUIRED))
     return job.table(WARNINGS).read()

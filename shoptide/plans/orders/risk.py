@@ -11,8 +11,11 @@ from shoptide.operators.frames import complete
 from shoptide.plans.orders.analysis import PAY_LIMIT, milestones, paid_in_time
 from shoptide.plans.sales.analysis import inserts
 from shoptide.session import cut_lineage
+from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import ORDER, TRADE
-from shoptide.sources.readers import Source, accepted, read_feed
+from shoptide.sources.readers import Source, read_records
+
+RISKS = Layout("risks", "order_id bigint, amount double, risk double", key=("order_id",))
 
 _NIGHT_ENDS = 6 * HOUR
 # Amounts beyond these quantiles are refunds or typing errors, and are taken to be at them.
@@ -69,9 +72,21 @@ def timeout_risk_job(
     The orders less than ``recent`` seconds older than the newest are kept out of the learning. They are
     returned with their ``risk`` beside what really happened, which shows how good the model is.
     """
-    events = accepted(read_feed(spark, ORDER, Source.of(orders)))
-    priced = cut_lineage(priced_orders(events, accepted(read_feed(spark, TRADE, Source.of(trades, "lines"))), limit))
+    priced = cut_lineage(priced_orders(*_read(spark, orders, trades), limit))
     is_recent = F.col("create_ts") > (priced.agg(F.max("create_ts")).first()[0] or 0) - recent
     fitted = learn(priced.where(~is_recent))
     fitted.save(model)
     return score(fitted, priced.where(is_recent)).drop("create_ts")
+
+
+def score_orders_job(
+    spark: SparkSession, orders: Source | str, trades: Source | str, model: str, output: str
+) -> DataFrame:
+    """Score new orders with a model that ``timeout-risk`` has stored, and upsert them into ``risks``."""
+    risks = Table(spark, output, RISKS)
+    risks.upsert(score(model, priced_orders(*_read(spark, orders, trades))), risks.next_batch())
+    return risks.read()
+
+
+def _read(spark: SparkSession, orders: Source | str, trades: Source | str) -> tuple[DataFrame, DataFrame]:
+    return read_records(spark, ORDER, orders), read_records(spark, TRADE, trades, "lines")

@@ -9,7 +9,7 @@ from shoptide.plans.traffic.analysis import daily_visitors, hourly_summaries
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import BEHAVIOR
-from shoptide.sources.readers import Source, accepted, read_feed
+from shoptide.sources.readers import Source, read_records
 
 TRAFFIC = Layout(
     "traffic",
@@ -70,7 +70,7 @@ def traffic_merge_job(spark: SparkSession, source: Source | str, output: str, *,
     A long backlog can be loaded as several ``deliveries`` of about equal size. Each is committed by
     itself, so an interrupted load goes on after the last one that it finished.
     """
-    behavior = accepted(read_feed(spark, BEHAVIOR, Source.of(source)))
+    behavior = read_records(spark, BEHAVIOR, source)
     if deliveries > 1:
         shares = [part / deliveries for part in range(1, deliveries)]
         for cut in behavior.agg(F.percentile_approx("seq", shares, 100)).first()[0] or []:
@@ -81,7 +81,7 @@ def traffic_merge_job(spark: SparkSession, source: Source | str, output: str, *,
 def visitor_summary_job(spark: SparkSession, source: Source | str, output: str) -> DataFrame:
     """Store one small visitor summary per category and hour in ``summaries``, and answer the days from them alone."""
     summaries = Table(spark, output, SUMMARIES)
-    summaries.replace(hourly_summaries(accepted(read_feed(spark, BEHAVIOR, Source.of(source)))))
+    summaries.replace(hourly_summaries(read_records(spark, BEHAVIOR, source)))
     return daily_visitors(summaries.read())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,9 +62,10 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle: the session's setting, or one per core in a local session that has none."""
-    if _is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+    chosen = spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS, None)
+    if chosen is None and _is_local(spark):
         return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_PARTITIONS))
+    return int(chosen or spark.conf.get(_PARTITIONS))
 
 
 @contextmanager

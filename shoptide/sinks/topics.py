@@ -64,6 +64,14 @@ class FolderTopic:
             return no_rows(self.spark, _MESSAGE_SCHEMA)
         return self.spark.read.schema(_MESSAGE_SCHEMA).parquet(self.location.path, recursiveFileLookup=True)
 
+    def queued(self, messages: DataFrame) -> DataFrame:
+        """Move the ``seq`` of new messages behind those in the topic, so that it stays unique over several loads."""
+        last = self.read().agg(F.max("seq")).first()[0] if self.location.exists() else None
+        if last is None:
+            return messages
+        first = messages.agg(F.min("seq")).first()[0]
+        return messages.withColumn("seq", F.col("seq") - F.lit(first) + last + 1)
+
 
 class ConsoleTopic:
     """Shows the first messages of each batch under the topic's name, for watching a job by eye."""

@@ -68,9 +68,9 @@ def read_feed(
     return rows.select(*feed.columns, reason.alias("reason"), F.when(reason.isNotNull(), F.col("text")).alias("text"))
 
 
-def accepted(rows: DataFrame) -> DataFrame:
-    """The good records among the rows of ``read_feed``."""
-    return rows.where(F.isnull("reason")).drop("reason", "text")
+def read_records(spark: SparkSession, feed: Feed, source: Source | str, default_kind: str = "table") -> DataFrame:
+    """A feed's well-formed records, all at once."""
+    return read_feed(spark, feed, Source.of(source, default_kind)).where(F.isnull("reason")).drop("reason", "text")
 
 
 def read_texts(spark: SparkSession, feed: Feed, source: Source, streaming: bool = False) -> DataFrame:

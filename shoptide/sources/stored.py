@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.sources import feeds
-from shoptide.sources.readers import Source, accepted, read_feed
+from shoptide.sources.readers import Source, read_records
 
 _TABLES = {
     "behavior_log": ("table", feeds.BEHAVIOR),
@@ -29,4 +29,4 @@ def source(folder: str, table: str) -> Source:
 def records(spark: SparkSession, folder: str, table: str, feed: feeds.Feed | None = None) -> DataFrame:
     """The well-formed records of one of the folder's tables, read as ``feed`` or else as the table's usual feed."""
     _, usual_feed = _TABLES[table]
-    return accepted(read_feed(spark, feed or usual_feed, source(folder, table)))
+    return read_records(spark, feed or usual_feed, source(folder, table))

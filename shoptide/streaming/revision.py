@@ -42,9 +42,15 @@ class Revision:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch of events."""
-        events = events.select(*self.history.columns)
-        steps = (self._revise if batch_id else self._begin, self.history.write)
-        side_by_side(events.sparkSession, *[partial(step, events, batch_id) for step in steps])
+        self.history.write(events, batch_id)
+        # A rule passes over its input several times, and the stored copy lets each pass read only its columns.
+        events = self.history.batch(batch_id)
+        if batch_id:
+            self._revise(events, batch_id)
+            return
+        changes = as_changes(self.rule(events))
+        with cached(changes, eager=True) if len(self.outputs) > 1 else nullcontext():
+            self._write(changes, batch_id)
 
     def results(self) -> DataFrame:
         """The current rows of all outputs, after their ``tag``."""
@@ -54,11 +60,6 @@ class Revision:
     def _time(self) -> str:
         return next(iter(self.outputs.values())).layout.time
 
-    def _begin(self, events: DataFrame, batch_id: int) -> None:
-        changes = as_changes(self.rule(events))
-        with cached(changes, eager=True) if len(self.outputs) > 1 else nullcontext():
-            self._write(changes, batch_id)
-
     def _revise(self, events: DataFrame, batch_id: int) -> None:
         keys, touched = events.select(*self.keys).distinct(), Periods.of(events)
         margin = edge = self.reach + 1

@@ -21,7 +21,10 @@ def with_event_time(events: DataFrame, max_lateness: int | None) -> DataFrame:
 
 
 def in_windows(events: DataFrame, size: int, slide: int | None = None, max_lateness: int | None = None) -> DataFrame:
-    """Add the ``window`` of ``ts`` to group by, once for each window that a row lies in."""
+    """Add the ``window`` of ``ts`` to group by, once for each window that a row lies in.
+
+    That suits windows which overlap a few dozen times at most; ``SlidingCounter`` is for the others.
+    """
     window = F.window("event_time", f"{size} seconds", f"{slide or size} seconds")
     return with_event_time(events, max_lateness).withColumn("window", window)
 

@@ -26,6 +26,20 @@ def test_a_job_from_an_argument_file_and_its_table(run, tmp_path):
     assert "|60000|2|" in run("show", "--table", tmp_path / "out" / "counts")
 
 
+def test_a_pattern_of_ones_own_follows_late_events(run, tmp_path):
+    def match(file, lines):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / file).write_text(lines)
+        places = ["--source", f"text:{tmp_path}/in", "--output", tmp_path / "out", "--checkpoint", tmp_path / "state"]
+        steps = ["--steps", "made=event_type = 'create'", "paid=event_type = 'pay'", "--strict", "paid"]
+        return run("pattern", "--feed", "order", "--keys", "order_id", "--within", 60, *steps, *places)
+
+    first = match("a.csv", "1,create,,10\n1,pay,t,69\n2,create,,10\n2,pay,u,70\n")
+    assert "|matched|1|1|create||10|[1,2]|" in first and "|timeout|3|2|create||10|[3]|" in first
+    second = match("b.csv", "1,modify,,68\n")
+    assert "|broken|1|1|create||10|[1]|" in second and "|timeout|3|" in second and "matched" not in second
+
+
 def test_a_query_saves_its_result(run, spark, crowded, tmp_path):
     run("query", "--name", "ad_fraud_impact", "--folder", crowded, "--save", tmp_path / "impact")
     assert "blacklisted_users" in spark.read.parquet(str(tmp_path / "impact")).columns

@@ -46,16 +46,18 @@ def test_forecast_is_the_shortest_least_squares_fit(spark, views):
 def test_timeout_risk_beats_the_plain_rate_and_can_be_reloaded(spark, data_dir, tmp_path):
     folder, model = str(data_dir / "sf0.01"), str(tmp_path / "model")
     tables = ("order_log", "trade_changes")
-    scored = risk.timeout_risk_job(spark, *[stored.source(folder, table) for table in tables], model).toPandas()
+    sources = [stored.source(folder, table) for table in tables]
+    scored = risk.timeout_risk_job(spark, *sources, model).toPandas()
     orders = risk.priced_orders(*[stored.records(spark, folder, table) for table in tables])
-    rescored = risk.score(model, orders.withColumnRenamed("timed_out", "truth")).toPandas().set_index("order_id")
+    rescored = risk.score_orders_job(spark, *sources, model, str(tmp_path)).join(orders.drop("amount"), "order_id")
+    rescored = rescored.toPandas().set_index("order_id")
     held_out = rescored.create_ts > rescored.create_ts.max() - 12 * 3600
 
     assert set(scored.order_id) == set(rescored.index[held_out])
     assert list(rescored.risk[scored.order_id]) == pytest.approx(list(scored.risk))
     assert scored.risk.between(0, 1).all()
     assert area_under_curve(scored.risk, scored.timed_out) >= area_under_curve(scored.amount, scored.timed_out) - 0.03
-    plain_rate = rescored.truth[~held_out].mean()
+    plain_rate = rescored.timed_out[~held_out].mean()
     assert np.mean((scored.risk - scored.timed_out) ** 2) < np.mean((plain_rate - scored.timed_out) ** 2)
 
 

@@ -94,8 +94,10 @@ def test_csv_files_are_ingested_once_and_feed_the_next_job(spark, tmp_path):
 
 
 def test_published_lines_reach_the_ranking_and_its_report(spark, tmp_path):
-    (tmp_path / "views.csv").write_text("1,7,1,pv,10\n2,7,1,pv,11\n2,8,1,pv,12\n2,8,1,buy,13\nnonsense\n")
-    assert publish_job(spark, f"text:{tmp_path}/views.csv", str(tmp_path / "broker")).count() == 5
+    (tmp_path / "a.csv").write_text("1,7,1,pv,10\n2,7,1,pv,11\n2,8,1,pv,12\n")
+    (tmp_path / "b.csv").write_text("2,8,1,buy,13\nnonsense\n")
+    assert publish_job(spark, f"text:{tmp_path}/a.csv", str(tmp_path / "broker")).count() == 3
+    assert publish_job(spark, f"text:{tmp_path}/b.csv", str(tmp_path / "broker")).count() == 5
 
     output = tmp_path / "out"
     ranking = hot_items_job(spark, f"topic:{tmp_path}/broker/hotitems", output, tmp_path / "state", size=60, slide=60)
