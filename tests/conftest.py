@@ -17,7 +17,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
     }
-    session = local_session(4, "4g", settings)
+    session = local_session(8, "6g", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,7 +2,9 @@
 
 import importlib
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,6 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
+@contextmanager
+def checked_ahead(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start ``check(name)`` for each selected test that uses the requesting fixture, a few at a time.
+
+    A Spark job on a small input mostly waits, so the cases would take several times as long in turn.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        try:
+            yield {name: pool.submit(check, name) for name in names}
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in (field.split() for field in schema.split(","))])
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -4,20 +4,38 @@ import pytest
 
 from shoptide.cli import stored_queries
 from tests.streaming_cases import CASES
-from tests.support import assert_same, plain_sql, run_sql
+from tests.support import assert_same, checked_ahead, plain_sql, run_sql
 
 EXACT = {name: query for name, query in stored_queries().items() if plain_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def on_stored_feeds(request, spark, data_dir):
+    def check(name):
+        folder = data_dir / "sf0.001"
+        assert_same(EXACT[name](spark, str(folder)), run_sql(folder, plain_sql(EXACT[name])))
+
+    with checked_ahead(request, check) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="module")
+def on_crowded_feeds(request, spark, crowded):
+    def check(name):
+        expected = run_sql(crowded, plain_sql(EXACT[name]))
+        assert expected.num_rows
+        assert_same(EXACT[name](spark, str(crowded)), expected)
+
+    with checked_ahead(request, check) as checks:
+        yield checks
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_stored_feeds(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert_same(EXACT[name](spark, str(folder)), run_sql(folder, plain_sql(EXACT[name])))
+def test_on_the_stored_feeds(on_stored_feeds, name):
+    on_stored_feeds[name].result()
 
 
 # The streaming jobs meet these feeds in test_restarts.
 @pytest.mark.parametrize("name", [name for name in EXACT if name not in CASES])
-def test_on_crowded_feeds(spark, crowded, name):
-    expected = run_sql(crowded, plain_sql(EXACT[name]))
-    assert expected.num_rows
-    assert_same(EXACT[name](spark, str(crowded)), expected)
+def test_on_crowded_feeds(on_crowded_feeds, name):
+    on_crowded_feeds[name].result()

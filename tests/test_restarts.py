@@ -1,6 +1,7 @@
 """Batching, arrival order, restarts and crashes don't change what the streaming jobs come to."""
 
 import random
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptide.cli import stored_queries
 from shoptide.sinks import tables
 from tests.streaming_cases import CASES
-from tests.support import assert_same, deliver, plain_sql, run_sql
+from tests.support import assert_same, checked_ahead, deliver, plain_sql, run_sql
 
 
 def in_three(table: pa.Table, in_seq_order: bool) -> list[pa.Table]:
@@ -21,38 +22,53 @@ def in_three(table: pa.Table, in_seq_order: bool) -> list[pa.Table]:
     return [table[: size // 2], table[size // 2 : size - 12], table[size - 12 :]]
 
 
-def crash_before_the_commit(patch: pytest.MonkeyPatch) -> None:
-    """Let each batch write all its outputs, and then fail before Spark notes it as done."""
-    for_each_batch = DataStreamWriter.foreachBatch
+@pytest.fixture(scope="module")
+def power():
+    """While a thread sets ``fails``, its jobs write all of a batch's outputs and die before Spark notes it as done."""
+    switch, for_each_batch = threading.local(), DataStreamWriter.foreachBatch
 
-    def failing(writer, handle):
+    def unreliable(writer, handle):
         def handle_and_fail(rows, batch_id):
             handle(rows, batch_id)
             if rows.columns != ["feed", "seq", "reason", "text"]:
                 raise RuntimeError("the power went out")
 
-        return for_each_batch(writer, handle_and_fail)
+        return for_each_batch(writer, handle_and_fail if switch.fails else handle)
 
-    patch.setattr(DataStreamWriter, "foreachBatch", failing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", unreliable)
+        yield switch
+
+
+@pytest.fixture(scope="module")
+def restarted(request, spark, crowded, power, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def check(name):
+        case, folder = CASES[name], root / name
+        inputs = {table: pq.read_table(crowded / f"{table}.parquet") for table in case.tables}
+        parts = {table: in_three(rows, case.needs_seq_order) for table, rows in inputs.items()}
+
+        def run_after_delivery(number: int, crash: bool = False):
+            power.fails = crash
+            sources = [deliver(folder / table, deliveries[number]) for table, deliveries in parts.items()]
+            return case.job(spark, *sources, str(folder / "output"), str(folder / "checkpoint"))
+
+        run_after_delivery(0)
+        with pytest.raises(StreamingQueryException, match="the power went out"):
+            run_after_delivery(1, crash=True)
+        result = run_after_delivery(2)
+
+        expected = run_sql(crowded, plain_sql(stored_queries()[name]))
+        assert expected.num_rows
+        assert_same(result, expected)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "BATCHES_PER_FOLDER", (2, 1))
+        with checked_ahead(request, check) as checks:
+            yield checks
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_three_deliveries_and_a_crash(spark, crowded, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(tables, "BATCHES_PER_FOLDER", (2, 1))
-    case = CASES[name]
-    inputs = {table: pq.read_table(crowded / f"{table}.parquet") for table in case.tables}
-    parts = {table: in_three(rows, case.needs_seq_order) for table, rows in inputs.items()}
-
-    def run_after_delivery(number: int):
-        sources = [deliver(tmp_path / table, deliveries[number]) for table, deliveries in parts.items()]
-        return case.job(spark, *sources, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
-
-    run_after_delivery(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the power went out"):
-        crash_before_the_commit(patch)
-        run_after_delivery(1)
-    result = run_after_delivery(2)
-
-    expected = run_sql(crowded, plain_sql(stored_queries()[name]))
-    assert expected.num_rows
-    assert_same(result, expected)
+def test_three_deliveries_and_a_crash(restarted, name):
+    restarted[name].result()
