@@ -48,9 +48,10 @@ def timed_episodes(events: DataFrame, keys: Sequence[str], member: Column, lengt
 def _with_opening_second(seconds: DataFrame, burst: Sequence[str], length: int) -> DataFrame:
     """Add ``first_ts``, the start of its episode, to each ``second`` of a burst.
 
-    Where an episode starts depends on all those before it, and a burst can last for days. So it is
-    cut into blocks. Each block works out where its last episode starts for every start that the episode
-    reaching into it could have, and chaining these small tables gives each block its true one.
+    A burst has at most one row per second here, but it can last for days, and where an episode starts
+    depends on all those before it. So it is cut into blocks of a few hundred seconds. Each block works out
+    where its last episode starts (its ``exits``) for every start that the episode reaching into it could
+    have, and chaining these small tables gives each block its true ``entry``.
     """
 
     def opening(current: Column, tick: Column) -> Column:

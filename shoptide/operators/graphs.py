@@ -22,9 +22,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return downward.withColumnRenamed("other", "root")
 
+        # Large star: each node hands its larger neighbours to the least node around it.
         upward = lookup(downward.toDF("other", "node"), around, ["node"])
         downward = _settled(upward.select("other", F.least("node", "least")))
 
+        # Small star: each node hands itself and its smaller neighbours to the least of those.
         lowest = lookup(downward, downward.groupBy("node").agg(F.min("other").alias("least")), ["node"])
         moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
         downward = _settled(lowest.select(moved, "least"))

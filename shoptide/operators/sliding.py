@@ -61,7 +61,10 @@ class Sliding:
         return merged.agg(*[F.sum(amount).alias(amount) for amount in (name, *others)])
 
     def stretches(self, spans: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("cnt",)) -> DataFrame:
-        """Sum overlapping spans into spans that don't overlap, leaving out those in which all amounts are 0."""
+        """Sum overlapping spans into spans that don't overlap, leaving out those in which all amounts are 0.
+
+        The spans must be aggregated already, so that their number per key depends on time and not on rows.
+        """
         length = max(self.size, _WINDOWS_PER_BLOCK * self.slide)
         blocks = F.sequence(floor_to("since", length), F.col("until") - 1, F.lit(length))
         start, stop = F.greatest("since", "_block"), F.least("until", F.col("_block") + length)

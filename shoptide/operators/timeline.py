@@ -117,6 +117,11 @@ class Timeline:
         return scanned
 
     def _with_other_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """Merge into each row's results those of its key's other slices.
+
+        The table of slices that is windowed and broadcast here has one row per cut and one more per hot
+        key. That is at most ``2 * MOST_SHARES`` rows, whatever the input.
+        """
         place = F.struct(*self._keys, "_slice")
         summaries = [scan.over_slice(F.struct(*self._order)).alias(name) for name, scan in scans.items()]
         folded = [
@@ -127,7 +132,6 @@ class Timeline:
         carried = slices.select(place.alias("_place"), F.struct(*folded).alias("_carried"))
         if self._scans >= _LAZY_SCANS:
             carried = cut_lineage(carried)
-        # There is one row per cut and one more per hot key: at most 2 * MOST_SHARES, whatever the input.
         rows = rows.join(F.broadcast(carried), place == F.col("_place"), "left")
         merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         return rows.withColumns(merged).drop("_place", "_carried")

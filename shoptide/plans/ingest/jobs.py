@@ -55,7 +55,7 @@ def strict_validation_job(spark: SparkSession, sources: Mapping[str, Source | st
         )
     )
 
-    # As constants, the stopping points become filters on the scans of the sources.
+    # There is one stopping point per feed. As constants, they become filters on the scans of the sources.
     stop = F.lit(None).cast("bigint")
     for verdict in verdicts.collect():
         stop = F.when(F.col("feed") == verdict.feed, verdict.first_bad_seq).otherwise(stop)

@@ -87,7 +87,11 @@ def trending_items(behavior: DataFrame, windows: Sliding = LAST_HOUR, top: int =
 
 
 def streaks(rankings: DataFrame, windows: Sliding = LAST_HOUR) -> DataFrame:
-    """The unbroken runs of windows in which each item was ranked."""
+    """The unbroken runs of windows in which each item was ranked.
+
+    An item has at most one entry per window. Along a run its window end and its number of appearances
+    rise in step, so their difference names the run.
+    """
     appearance = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end")).cast("bigint")
     runs = rankings.withColumn("run", F.col("window_end") - appearance * windows.slide * MILLIS)
     return runs.groupBy("item_id", "run").agg(

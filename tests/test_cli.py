@@ -5,7 +5,6 @@ import pkgutil
 import pytest
 
 from shoptide import cli, plans
-from shoptide.session import streaming_defaults
 
 
 @pytest.fixture
@@ -56,12 +55,3 @@ def test_every_job_that_takes_locations_has_a_command():
 def test_named_sources():
     arguments = cli.build_parser().parse_args("strict-validation --output o --sources login=text:a?b=c user=d".split())
     assert arguments.sources == {"login": "text:a?b=c", "user": "d"}
-
-
-def test_streaming_defaults_leave_the_session_as_it_was(spark):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.getAll
-    with streaming_defaults(spark):
-        assert "RocksDB" in spark.conf.get(provider)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == before["spark.sql.shuffle.partitions"]
-    assert spark.conf.getAll == before

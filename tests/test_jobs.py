@@ -176,6 +176,20 @@ def test_with_a_lateness_limit_old_windows_are_closed(stage):
     assert run((4, 110), (5, 290)) == [(200_000, 1), (300_000, 2), (400_000, 1)]
 
 
+def test_losing_cached_partitions_in_mid_batch_counts_nobody_twice(spark, stage, monkeypatch):
+    write = Table.write
+
+    def write_after_the_loss(*arguments):
+        for partitions in spark.sparkContext._jsc.getPersistentRDDs().values():
+            partitions.unpersist(True)
+        return write(*arguments)
+
+    monkeypatch.setattr(Table, "write", write_after_the_loss)
+    for users, expected in [([1, 2], 2), ([2, 3], 3), ([1, 3, 4], 4)]:
+        views = [(user, user, 1, 1, "pv", 10) for user in users]
+        assert stage.run(unique_visitors_job, (BEHAVIOR.schema, views)) == [(3_600_000, expected)]
+
+
 def test_an_order_alert_waits_for_its_deadline_and_stays(stage):
     def run(*events):
         return stage.run(order_alerts_job, (ORDER.schema, [(ts, order, kind, "", ts) for order, kind, ts in events]))

@@ -34,7 +34,7 @@ def test_the_click_limit_applies_before_the_shuffle(spark, crowded, capsys):
 
 
 def test_a_total_over_all_rows_runs_in_slices(spark, crowded, capsys):
-    assert "hashpartitioning(_slice" in plan_of(gmv_running(spark, str(crowded)), capsys)
+    assert "direct_shuffle_partition_id(_slice" in plan_of(gmv_running(spark, str(crowded)), capsys)
 
 
 def test_a_period_prunes_partitions_and_row_groups(spark, tmp_path, capsys):

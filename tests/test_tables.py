@@ -37,6 +37,15 @@ def test_replacing_writes_only_the_difference(spark, tmp_path):
     assert rows_of(Table.open(spark, table.location.path).read()) == second
 
 
+def test_changes_can_be_followed_as_a_stream(spark, tmp_path):
+    table, seen = Table(spark, str(tmp_path), KEYED), []
+    for rows in ([(1, 10)], [(1, 20)]):
+        table.replace(frame(spark, SCHEMA, rows))
+        follower = table.stream().writeStream.foreachBatch(lambda changes, _: seen.append(rows_of(changes)))
+        follower.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "follower")).awaitTermination()
+    assert seen == [[(1, 10, "+")], [(1, 10, "-"), (1, 20, "+")]]
+
+
 def test_merged_batches_read_the_same_from_fewer_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_FOLDER", (4, 2, 1))
     table = Table(spark, str(tmp_path), Layout("things", SCHEMA, key=("id",), version="ts"))
