@@ -4,7 +4,7 @@ Each event keeps its key's session open for as long as it would wait for the nex
 session is thus a timer: Spark gives its row once the watermark passes its end, and then forgets it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptide.operators.frames import union_all
@@ -18,14 +18,16 @@ def overdue_orders(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
 
     A pay that comes after its order has timed out is therefore reported as one without a create.
     """
-    waits = events.groupBy("order_id", _session(F.lit(limit))).agg(earliest("create"), earliest("pay"))
-    return waits.where(~paid_in_time(limit)).select("order_id", "create_ts", "pay_ts", verdict(limit))
+    waits = _sessions(events, "order_id", F.lit(limit), "event_type").agg(
+        earliest("create"), earliest("pay"), F.sum("count").alias("events")
+    )
+    return waits.where(~paid_in_time(limit)).select("order_id", "create_ts", "pay_ts", "events", verdict(limit))
 
 
 def fail_bursts(fails: DataFrame, within: int = RAPID, min_fails: int = 2) -> DataFrame:
     """Each user's runs of at least ``min_fails`` failed logins, each less than ``within`` seconds after the last."""
-    bursts = fails.groupBy("user_id", _session(F.lit(within - 1))).agg(
-        F.min("ts").alias("first_fail_time"), F.max("ts").alias("last_fail_time"), F.count("*").alias("fails")
+    bursts = _sessions(fails, "user_id", F.lit(within - 1)).agg(
+        F.min("ts").alias("first_fail_time"), F.max("ts").alias("last_fail_time"), F.sum("count").alias("fails")
     )
     return bursts.where(F.col("fails") >= min_fails).drop("session_window")
 
@@ -37,13 +39,20 @@ def lone_payments(pays: DataFrame, receipts: DataFrame, tolerance: Tolerance = I
         for rows, is_pay in ((pays, True), (receipts, False))
     )
     wait = F.when(F.col("is_pay"), tolerance.after).otherwise(tolerance.before)
-    runs = sides.groupBy("tx_id", _session(wait)).agg(
-        F.min("ts").alias("first_ts"), F.count("*").alias("events"), F.count_if("is_pay").alias("pays")
+    runs = _sessions(sides, "tx_id", wait, "is_pay").agg(
+        F.when(F.bool_and("is_pay"), UNMATCHED_PAY).when(~F.bool_or("is_pay"), UNMATCHED_RECEIPT).alias("tag"),
+        F.min("ts").alias("first_ts"),
+        F.sum("count").alias("events"),
     )
-    tag = F.when(F.col("pays") == F.col("events"), UNMATCHED_PAY).when(F.col("pays") == 0, UNMATCHED_RECEIPT)
-    return runs.where(tag.isNotNull()).select(tag.alias("tag"), "tx_id", "first_ts", "events")
+    return runs.where(F.isnotnull("tag")).select("tag", "tx_id", "first_ts", "events")
+
 
+def _sessions(events: DataFrame, key: str, wait: Column, *kinds: str) -> GroupedData:
+    """Group a key's events into sessions that take in events up to ``wait`` whole seconds later.
 
-def _session(wait: Column) -> Column:
-    """Sessions that take in events up to ``wait`` whole seconds later. The half second keeps a wait of 0 valid."""
-    return F.session_window("event_time", F.make_interval(secs=wait + 0.5))
+    All sessions of a key are built in one task, so its events are first reduced to a ``count`` per second
+    and kind. The caller must use that count, or Catalyst drops the step as redundant. The extra half
+    second keeps a wait of 0 valid.
+    """
+    seconds = events.groupBy(key, "event_time", "ts", *kinds).count()
+    return seconds.groupBy(key, F.session_window("event_time", F.make_interval(secs=wait + 0.5)))

@@ -19,7 +19,7 @@ from shoptide.sources.readers import Source
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.windows import with_event_time
 
-ORDER_ALERTS = Layout("alerts", "order_id bigint, create_ts bigint, pay_ts bigint, result_msg string")
+ORDER_ALERTS = Layout("alerts", "order_id bigint, create_ts bigint, pay_ts bigint, events bigint, result_msg string")
 LOGIN_ALERTS = Layout("alerts", "user_id bigint, first_fail_time bigint, last_fail_time bigint, fails bigint")
 PAYMENT_ALERTS = Layout("alerts", "tag string, tx_id string, first_ts bigint, events bigint")
 

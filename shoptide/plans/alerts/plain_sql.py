@@ -21,6 +21,7 @@ ORDER_DEADLINE_ALERTS = f"""
         WHERE event_type IN ('create', 'pay') AND order_id IS NOT NULL AND ts IS NOT NULL
     )
     SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts, min(ts) FILTER (event_type = 'pay') AS pay_ts,
+           count(*) AS events,
            CASE WHEN pay_ts IS NULL THEN 'order timeout'
                 WHEN create_ts IS NULL THEN 'payed but not found create log'
                 WHEN pay_ts >= create_ts + 900 THEN 'payed but already timeout' END AS result_msg

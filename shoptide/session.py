@@ -40,8 +40,6 @@ _STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Each task merges a hot key's events into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A small batch is written as a few files even if it was cached on the way.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shoptide.plans.ads.jobs import ad_clicks_job, billable_clicks_job
-from shoptide.plans.alerts.jobs import order_alerts_job, payment_alerts_job
+from shoptide.plans.alerts.jobs import login_alerts_job, order_alerts_job, payment_alerts_job
 from shoptide.plans.ingest.jobs import ingest_job
 from shoptide.plans.items.jobs import hot_items_sql_job
 from shoptide.plans.logins.jobs import login_timer_job
@@ -194,10 +194,20 @@ def test_an_order_alert_waits_for_its_deadline_and_stays(stage):
     def run(*events):
         return stage.run(order_alerts_job, (ORDER.schema, [(ts, order, kind, "", ts) for order, kind, ts in events]))
 
-    timeout = (1, 1000, None, "order timeout")
+    timeout = (1, 1000, None, 1, "order timeout")
+    stray_pay = (1, None, 1970, 1, "payed but not found create log")
     assert run((1, "create", 1000), (2, "create", 1001), (2, "pay", 1900), (3, "create", 1960)) == []
     assert run((3, "pay", 1961)) == [timeout]
-    assert run((1, "pay", 1970), (4, "create", 9000)) == [(1, None, 1970, "payed but not found create log"), timeout]
+    assert run((1, "pay", 1970), (4, "create", 9000)) == [stray_pay, timeout]
+
+
+def test_a_burst_is_one_alert_across_restarts(stage):
+    def run(*times):
+        return stage.run(login_alerts_job, (LOGIN.schema, [(seq, 1, "ip", "fail", ts) for seq, ts in enumerate(times)]))
+
+    assert run(*range(100, 110), 109) == []
+    assert run(108, 109, *range(110, 120)) == []
+    assert run(200) == [(1, 100, 119, 23)]
 
 
 def test_payment_alerts_wait_until_both_feeds_move(stage):
