@@ -2,7 +2,8 @@
 
 Each user is reduced to a few measures that a click robot drives up. What is normal for a measure is
 learnt from its median and upper spread over all users, which a minority of robots can't shift. A
-user's score is how many such spreads they lie above normal, over all measures together.
+user's score is how many such spreads their oddest measure lies above normal. The measures aren't added
+up, since all of them rise together for someone who is merely busy.
 """
 
 import math
@@ -58,9 +59,9 @@ def learn_norms(profiles: DataFrame) -> dict[str, Norm]:
 
 def score_profiles(profiles: DataFrame, norms: dict[str, Norm], threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
     """Add the ``score``, whether it is ``suspicious``, and as ``reason`` the measure that stands out most."""
-    excesses = {name: norm.excess(name) for name, norm in norms.items()}
-    score = F.sqrt(sum(excess**2 for excess in excesses.values()))
-    oddest = F.greatest(*[F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in excesses.items()])
+    excesses = [F.struct(norm.excess(name).alias("by"), F.lit(name).alias("name")) for name, norm in norms.items()]
+    oddest = F.greatest(*excesses)
+    score = oddest["by"]
     return profiles.withColumns(
         {"score": score, "suspicious": score >= threshold, "reason": F.when(score > 0, oddest["name"])}
     )

@@ -54,8 +54,9 @@ def sales_by_city(trades: DataFrame, users: DataFrame) -> DataFrame:
 
 def sales_by_outcome(trades: DataFrame, orders: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     """Daily booked sales by the verdict on their orders, or ``unknown`` if the order feed has nothing on one."""
-    judged = _daily(trades, F.col("order_id")).join(verdicts(orders, limit), "order_id", "left")
-    return _summed(judged, ["day", F.coalesce("result_msg", F.lit("unknown")).alias("outcome")], "n_orders")
+    orders_by_day = _daily(trades, F.col("order_id")).join(verdicts(orders, limit), "order_id", "left")
+    outcome = F.coalesce("result_msg", F.lit("unknown")).alias("outcome")
+    return _summed(orders_by_day, ["day", outcome], "n_orders")
 
 
 def top_products(trades: DataFrame, size: int = HOUR, top: int = 5) -> DataFrame:
