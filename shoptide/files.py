@@ -57,9 +57,13 @@ class Location:
     def write_note(self, name: str, content: dict) -> None:
         """Add a small JSON file to this folder."""
         draft = self.draft()
-        stream = self._system.create(draft._handle, False)
+        draft.write(json.dumps(content, indent=2).encode())
+        draft.publish_as(self / name)
+
+    def write(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._system.create(self._handle, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
-        draft.publish_as(self / name)

@@ -4,6 +4,9 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MOST_BROADCAST_KEYS = 1_000_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -19,3 +22,8 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def broadcast_if_few(keys: DataFrame, most: int = MOST_BROADCAST_KEYS) -> DataFrame:
+    """Count a table of short keys, and have it broadcast in a join if they are few. Otherwise the join shuffles."""
+    return F.broadcast(keys) if keys.count() <= most else keys
