@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import run_heads, scrambled
-from shoptide.llm.words import AT_PUNCTUATION, Words
+from shoptide.llm.words import AT_PUNCTUATION, FNV_PRIME, Words
 from shoptide.llm.workers import with_text_fields
 from shoptide.operators.frames import broadcast_if_few
 from shoptide.operators.skew import salted_join
@@ -68,7 +68,7 @@ def winnow(hashes: np.ndarray, owners: np.ndarray, width: int, gram: int) -> tup
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     grams = np.full(len(hashes) - gram + 1, width, np.uint64)
     for word in range(gram):
-        grams = grams * np.uint64(0x100000001B3) + hashes[word : word + len(grams)]
+        grams = grams * FNV_PRIME + hashes[word : word + len(grams)]
     grams = scrambled(grams)
 
     least, offset = grams[:windows], np.zeros(windows, np.int64)

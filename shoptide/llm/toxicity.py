@@ -1,12 +1,15 @@
 """Toxicity by multiple-instance learning: labels name whole documents, and the model learns to blame sentences.
 
 A document is a bag of sentences and is toxic if any of them is (noisy-or). A sentence's odds grow with the weights
-of the cues in it, which are words and beginnings of words. A sentence without a cue is never toxic, so a document
-gains no suspicion from its length. A leak term takes the blame for toxic labels that no sentence explains.
+of its words' cues. A cue is a whole word or the beginning of one, and each word counts by the most telling cue that it
+has, so all forms of a stem share one weight. A sentence without a cue is never toxic, and so a document gains no
+suspicion from its length alone. A leak term takes the blame for toxic labels that no sentence explains.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,17 +23,17 @@ from shoptide.llm.words import AT_PUNCTUATION, Words
 from shoptide.llm.workers import map_slices, readable, with_text_fields
 from shoptide.session import cut_lineage, shuffle_partitions
 
-_PREFIX_BYTES = (3, 4, 5, 6)
+_BEGINNING_BYTES = 3, 14
+# A cue's code holds its kind as the remainder by this number.
+_KINDS = 16
 # The log-odds from which a sentence's cues start.
-_PRIOR = -7.0
-# The G statistic that chance exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.8
+_PRIOR = -4.0
 _FIELDS = "toxicity double, offending array<struct<sentence string, score double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, their non-negative weights, and the hazard of a document without any."""
+    """The cues' codes from the most telling on, their non-negative weights, and the hazard of a text without any."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -70,7 +73,7 @@ def fit_toxicity(
     most_examples: int = 20_000,
     most_cues: int = 2_000,
     most_occurrences: int = 1_000_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -87,7 +90,8 @@ def fit_toxicity(
     texts = docs.select("doc_id", readable("text")).where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text"))
     examples = cut_lineage(examples.repartition(shuffle_partitions(spark), "draw"))
-    cues = _telling_cues(examples, most_cues)
+    telling = _telling_cues(examples, most_cues)
+    cues = telling["cue"].to_numpy()
 
     def reduce(batch: pa.RecordBatch) -> list:
         sentences = Sentences(batch["text"])
@@ -102,8 +106,7 @@ def fit_toxicity(
     if not len(cues) or not len(fitting):
         return ToxicityModel(cues[:0], np.zeros(0), 0.0)
     sample = bags.where(F.col("draw") <= int(fitting[-1])).toArrow().sort_by("draw")
-    weights, leak = _fit_noisy_or(sample, len(cues), penalty)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
+    return ToxicityModel(cues, *_fit_noisy_or(sample, telling, penalty))
 
 
 class Sentences:
@@ -116,33 +119,35 @@ class Sentences:
         bounds = _distinct(np.concatenate([text_bounds, *ends]))
         self.texts = packed(data, bounds, pa.string())
         self.owners = np.searchsorted(text_bounds, bounds[:-1], "right") - 1
+        self._words = Words(pc.utf8_lower(self.texts), AT_PUNCTUATION)
+        self.of_word = self._words.owners()
 
     def cues(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of cue, the sentence and the hash of every occurrence."""
-        words = Words(pc.utf8_lower(self.texts), AT_PUNCTUATION)
-        sentence = words.owners()
-        yield sentence, words.hashes().view(np.int64)
-        for length in _PREFIX_BYTES:
-            long_enough = words.lengths >= length
-            yield sentence[long_enough], words.prefixes(length)[long_enough].view(np.int64)
+        """For each kind of cue, from the shortest beginning to the whole word, the words that have one and its code."""
+        whole = np.arange(len(self.of_word)), self._words.hashes()
+        for kind, (word, hashes) in enumerate(chain(self._words.beginnings(*_BEGINNING_BYTES), [whole])):
+            yield word, (hashes * _KINDS + kind).view(np.int64)
 
     def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the number of one of these cues that it holds, by sentence."""
-        known, pairs = pd.Index(cues), []
-        for sentence, hashes in self.cues():
-            cue = known.get_indexer(hashes)
-            pairs.append(sentence[cue >= 0] << 32 | cue[cue >= 0])
-        return np.divmod(_distinct(np.concatenate(pairs)), 1 << 32)
+        """For each word that has any of these cues, its sentence and the number of the first that it has."""
+        known, first = pd.Index(cues), np.full(len(self.of_word), len(cues))
+        for word, codes in self.cues():
+            cue = known.get_indexer(codes)
+            np.minimum.at(first, word[cue >= 0], cue[cue >= 0])
+        return self.of_word[first < len(cues)], first[first < len(cues)]
 
 
-def _telling_cues(examples: DataFrame, most: int) -> np.ndarray:
-    """The cues that occur in a larger share of the toxic than of the clean documents, by the G-test's evidence."""
+def _telling_cues(examples: DataFrame, most: int) -> pa.Table:
+    """The cues that a larger share of the toxic than of the clean documents have, by the G-test's ``evidence``.
+
+    Of cues with equal evidence the longer comes first, since it claims fewer of the words never seen.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         sentences = Sentences(batch["text"])
-        sentence, hashes = map(np.concatenate, zip(*sentences.cues()))
-        number, cues = pd.factorize(hashes)
-        number, text = np.divmod(_distinct(number << 32 | sentences.owners[sentence]), 1 << 32)
+        word, codes = map(np.concatenate, zip(*sentences.cues()))
+        number, cues = pd.factorize(codes)
+        number, text = np.divmod(_distinct(number << 32 | sentences.owners[sentences.of_word[word]]), 1 << 32)
         is_toxic = batch["toxic"].to_numpy()[text] == 1
         return [cues, *(np.bincount(number[side], minlength=len(cues)) for side in (is_toxic, ~is_toxic))]
 
@@ -154,8 +159,14 @@ def _telling_cues(examples: DataFrame, most: int) -> np.ndarray:
         + _log_likelihood(toxic - F.col("toxic"), clean - F.col("clean"))
         - _log_likelihood(F.lit(toxic), F.lit(clean))
     )
-    telling = counts.where((F.col("toxic") * clean > F.col("clean") * toxic) & (evidence >= _LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(most).toArrow()["cue"].to_numpy()
+    telling = counts.where(F.col("toxic") * clean > F.col("clean") * toxic).withColumn("evidence", evidence)
+    best_first = F.desc("evidence"), F.pmod("cue", F.lit(_KINDS)).desc(), "cue"
+    return telling.where(F.col("evidence") >= _least_evidence(toxic + clean)).orderBy(*best_first).limit(most).toArrow()
+
+
+def _least_evidence(examples: int) -> float:
+    """What chance exceeds once in a thousand times, and more for a large sample, which offers more cues to chance."""
+    return max(10.8, 2 * math.log(examples + 1))
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -164,21 +175,26 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return toxic + clean - both
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, cues: pa.Table, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
     """Maximise the penalised likelihood of the documents' labels by Adam, keeping the weights non-negative."""
     cue, opens = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "opens"))
     sentence, bag = np.cumsum(opens) - 1, pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
     is_toxic = bags["toxic"].to_numpy() == 1
 
-    weights, leak = np.full(cues, 0.5), 0.01
-    momentum, scale = np.zeros(cues), np.zeros(cues)
+    # Insults come in company. An even penalty would keep just enough of them to explain the sample, so it fades
+    # for the cues that are beyond doubt. Each starts from the odds that a document with it is toxic.
+    toxic, clean, certainty = (cues[name].to_numpy() for name in ("toxic", "clean", "evidence"))
+    penalties = penalty * (_least_evidence(len(bags)) / certainty) ** 4
+    is_promising = (toxic > clean) & (np.bincount(cue, minlength=len(cues)) > 0)
+    weights, leak = is_promising * (np.log(toxic / (clean + 2)) - _PRIOR), 0.01
+    momentum, scale = np.zeros(len(cues)), np.zeros(len(cues))
     for step in range(steps):
         evidence = np.bincount(sentence, weights[cue], len(bag))
         total = leak + np.bincount(bag, _hazard(evidence), len(bags))
         chance = -np.expm1(-total)
         by_hazard = 1 - is_toxic / chance
         by_evidence = by_hazard[bag] / (1 + np.exp(-evidence - _PRIOR))
-        gradient = np.bincount(cue, by_evidence[sentence], cues) + penalty
+        gradient = np.bincount(cue, by_evidence[sentence], len(cues)) + penalties
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         weights = np.maximum(weights - 0.3 * (1 - step / steps) * momentum / (np.sqrt(scale) + 0.1), 0)
         # The leak has a closed-form step of its own. Its ceiling keeps a text without cues from being called toxic.

@@ -1,6 +1,7 @@
 """Splitting many texts into words at once, without making a Python object of any word."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow.compute as pc
 
 from shoptide.llm.arrays import expand, offsets_of, scrambled, unpacked
 
+FNV_PRIME = np.uint64(0x100000001B3)
+
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -52,9 +55,15 @@ class Words:
         """The words numbered ``start`` to before ``stop``, joined by spaces."""
         return self.data[self.bounds[start] : self.bounds[stop]][:-1].decode()
 
-    def prefixes(self, length: int) -> np.ndarray:
-        """Each word's first ``length`` bytes, eight at most, as a number. It is zero for a shorter word."""
-        return (self._eight_bytes(self.bounds[:-1]) & _LOW_BYTES[length]) * (self.lengths >= length)
+    def beginnings(self, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in bytes, the numbers of the words that reach it and the hashes of their beginnings."""
+        data, words = np.frombuffer(self.data, np.uint8), np.flatnonzero(self.lengths >= shortest)
+        hashes, place = self._eight_bytes(self.bounds[words]) & _LOW_BYTES[shortest], self.bounds[words] + shortest
+        for _ in range(shortest, longest + 1):
+            yield words, hashes
+            following = data[place]
+            longer = np.flatnonzero(following != _SPACE)
+            words, place, hashes = words[longer], place[longer] + 1, hashes[longer] * FNV_PRIME + following[longer]
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each whole word."""
