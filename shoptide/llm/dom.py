@@ -12,7 +12,9 @@ _BLOCKS = frozenset(
     tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 

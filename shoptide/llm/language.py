@@ -113,7 +113,8 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 def _count_words(batch: pa.RecordBatch) -> list:
     text, word, distinct = _words(batch["text"])
-    pairs, counts = np.unique(word.astype(np.int64) * MOST_LANGUAGES + batch["model"].to_numpy()[text], return_counts=True)
+    model = batch["model"].to_numpy()[text]
+    pairs, counts = np.unique(word.astype(np.int64) * MOST_LANGUAGES + model, return_counts=True)
     return [(pairs % MOST_LANGUAGES).astype(np.int32), distinct.take(pairs // MOST_LANGUAGES), counts]
 
 
@@ -131,4 +132,5 @@ def _expected_uses(counts: DataFrame, pieces: Broadcast, log_probabilities: np.n
 
     totals = map_batches(counts, expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses")).toArrow()
     current.unpersist()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), log_probabilities.size).reshape(log_probabilities.shape)
+    uses = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), log_probabilities.size)
+    return uses.reshape(log_probabilities.shape)

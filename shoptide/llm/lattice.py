@@ -66,7 +66,7 @@ class Lattice:
         self._steps.sort(key=lambda step: step[0])
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Per word and model, the log of the sum over its segmentations. Each model is a column with a row per piece."""
+        """Per word and model, the log of the sum over its segmentations. A model is a column with a row per piece."""
         forward = self._forward(lambda _, piece: log_probabilities.take(piece, axis=0), log_probabilities.shape[1:])
         return np.stack([np.bincount(self._word_of_stretch, model, self._words) for model in forward[self._last].T], 1)
 

@@ -27,7 +27,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.md5("text").alias("digest"),
     )
     placed = shard_documents(docs, corpus.SHARDS, linked_by=["digest"])
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

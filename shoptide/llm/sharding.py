@@ -154,7 +154,8 @@ def _fill(nodes: DataFrame, room: list[int]) -> DataFrame:
     free = free.withColumn("shard", F.lit(0))
     for bit in reversed(range(len(room).bit_length())):
         further = F.col("shard") + (1 << bit)
-        free = free.withColumn("shard", F.when(F.get(starts, further) <= F.col("place"), further).otherwise(F.col("shard")))
+        reached = F.get(starts, further) <= F.col("place")
+        free = free.withColumn("shard", F.when(reached, further).otherwise(F.col("shard")))
     return nodes.where("shard IS NOT NULL").unionByName(cut_lineage(free.select(*nodes.columns)))
 
 

@@ -46,7 +46,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     """Keep one row of each component of ``near_duplicates``: that with the least id, and just once if it repeats."""
     identity = F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", F.xxhash64("text").alias("content"))
     prints = with_fingerprints(docs.select(identity.alias("identity"), "text"), shingle)
-    kept = _classes(prints, F.col("identity"), radius).where("first = own_first").select(F.col("first").alias("identity"))
+    kept = _classes(prints, F.col("identity"), radius).where("first = own_first").selectExpr("first AS identity")
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(kept, "identity").select("row.*")
 
@@ -106,7 +106,8 @@ def _classes(prints: DataFrame, identity: Column, radius: int) -> DataFrame:
     """Per fingerprint, the least ``identity`` of its rows as ``own_first``, and of its component as ``first``."""
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(identity).alias("own_first")))
     roots = component_roots(fingerprint_links(distinct, radius)).toDF("fingerprint", "root")
-    rooted = cut_lineage(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = cut_lineage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     return lookup(rooted, rooted.groupBy("root").agg(F.min("own_first").alias("first")), ["root"])
 
 

@@ -91,7 +91,7 @@ class Transducer:
         return count
 
     def _merged(self, text: str) -> list[str]:
-        """Merge the neighbours that form the best-scored piece, the leftmost of equals, for as long as there are any."""
+        """Merge the neighbours that form the best-scored piece, the leftmost of equals, while there are any."""
         score, never, tokens = self._scores.get, -math.inf, list(text)
         gains = [score(left + right, never) for left, right in pairwise(tokens)]
         while gains and (best := max(gains)) > never:
