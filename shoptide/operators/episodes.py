@@ -1,14 +1,15 @@
 """Episodes of fixed length that the first event opens, as a timer per key would."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import floor_to
 from shoptide.operators.timeline import Timeline, latest, previous
 
 _SECONDS_PER_BLOCK = 512
+_BLOCKS_PER_LEG = 512
 
 
 def timed_episodes(events: DataFrame, keys: Sequence[str], member: Column, length: int) -> DataFrame:
@@ -61,18 +62,33 @@ def _with_opening_second(seconds: DataFrame, burst: Sequence[str], length: int)
         return F.get(block["exits"], F.greatest(current - (block["start"] - length - 1), F.lit(0)).cast("int"))
 
     others = [name for name in seconds.columns if name not in (*burst, "second")]
-    blocks = seconds.repartition(*burst).groupBy(*burst, floor_to("second", _SECONDS_PER_BLOCK).alias("start"))
+    blocks = seconds.groupBy(F.struct(*burst).alias("burst"), floor_to("second", _SECONDS_PER_BLOCK).alias("start"))
     blocks = blocks.agg(F.sort_array(F.collect_list(F.struct("second", *others))).alias("ticks"))
 
+    # Most bursts lie within one block. Only blocks that an episode can leave or enter take part in the chaining.
     possible = F.sequence(F.col("start") - length - 1, F.col("start") - 1)
+    exits = F.transform(possible, lambda entry: F.aggregate("ticks", entry, opening))
     may_go_on = F.element_at("ticks", -1)["second"] + length >= F.col("start") + _SECONDS_PER_BLOCK
-    exits = F.when(may_go_on, F.transform(possible, lambda entry: F.aggregate("ticks", entry, opening)))
-    earlier = Window.partitionBy(*burst).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("earlier", F.collect_list(F.struct("start", exits.alias("exits"))).over(earlier))
-    entry = F.aggregate("earlier", F.lit(None).cast("bigint"), through)
+    may_continue = F.element_at("ticks", 1)["second"] - length < F.col("start")
+    chains = blocks.where(may_go_on | may_continue).groupBy("burst")
+    chains = chains.agg(F.sort_array(F.collect_list(F.struct("start", exits.alias("exits")))).alias("blocks"))
 
-    openings = F.aggregate(
-        "ticks", F.array(entry), lambda found, tick: F.concat(found, F.array(opening(F.element_at(found, -1), tick)))
-    )
-    blocks = blocks.withColumn("first_ts", F.slice(openings, 2, _SECONDS_PER_BLOCK))
-    return blocks.select(*burst, F.inline(F.arrays_zip("ticks", "first_ts"))).select(*burst, "ticks.*", "first_ts")
+    # A long chain is folded leg by leg first, so that no list of intermediate results gets long.
+    firsts = F.sequence(F.lit(1), F.size("blocks"), F.lit(_BLOCKS_PER_LEG))
+    legs = chains.select("burst", F.transform(firsts, lambda at: F.slice("blocks", at, _BLOCKS_PER_LEG)).alias("items"))
+    legs = _unfold(legs.withColumn("entry", F.lit(None).cast("bigint")), lambda at, leg: F.aggregate(leg, at, through))
+    entries = _unfold(legs, through).select(F.struct("burst", "items.start").alias("block"), "entry")
+
+    blocks = blocks.join(entries, F.struct("burst", "start") == F.col("block"), "left")
+    ticks = _unfold(blocks.select("burst", "entry", F.col("ticks").alias("items")), opening)
+    return ticks.select("burst.*", "items.*", opening(F.col("entry"), F.col("items")).alias("first_ts"))
+
+
+def _unfold(rows: DataFrame, step: Callable[[Column, Column], Column]) -> DataFrame:
+    """One row per element of ``items``, whose ``entry`` is the row's own after the steps over the elements before."""
+
+    def extend(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+
+    entries = F.slice(F.aggregate("items", F.array("entry"), extend), 1, F.size("items"))
+    return rows.withColumn("entry", entries).select("burst", F.inline(F.arrays_zip("items", "entry")))

@@ -12,7 +12,7 @@ from shoptide.operators.timeline import Timeline, following, latest, previous
 
 
 def as_of(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], offset: int = 0, values: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, keys: Sequence[str], offset: Column | int = 0, values: Sequence[str] = ()
 ) -> DataFrame:
     """Give each left row its key's right rows on either side of the moment ``ts + offset``.
 
@@ -29,13 +29,17 @@ def as_of(
     return found.where(F.col("_side") == 0).drop("_at", "_side", "_partner")
 
 
-def first_within(left: DataFrame, right: DataFrame, keys: Sequence[str], lower: int, upper: int) -> DataFrame:
+def first_within(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lower: Column | int, upper: Column | int
+) -> DataFrame:
     """Add ``partner_ts``, the earliest right time with ``lower <= right ts - left ts <= upper``, or null."""
     partner_ts = F.when(F.col("after.ts") <= F.col("ts") + upper, F.col("after.ts"))
     return as_of(left, right, keys, lower).select(*left.columns, partner_ts.alias("partner_ts"))
 
 
-def without_partner(left: DataFrame, right: DataFrame, keys: Sequence[str], lower: int, upper: int) -> DataFrame:
+def without_partner(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lower: Column | int, upper: Column | int
+) -> DataFrame:
     """The left rows for which no right row has ``lower <= right ts - left ts <= upper``."""
     return first_within(left, right, keys, lower, upper).where(F.isnull("partner_ts")).drop("partner_ts")
 

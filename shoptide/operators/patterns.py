@@ -45,6 +45,7 @@ def match_sequence(
     ties: Sequence[str] = ("seq",),
     values: Sequence[str] = (),
     unique: bool = True,
+    ending: str | None = None,
 ) -> DataFrame:
     """One row per attempt, that is, per event that meets the first step. Attempts may share events.
 
@@ -54,7 +55,8 @@ def match_sequence(
 
     * for each later step, a struct under its name with that event's ``time`` and ``values``, or null;
     * ``steps_matched``;
-    * ``outcome``: ``matched``, ``broken`` if a strict step met another event, or else ``timeout``.
+    * ``outcome``: ``matched``, ``broken`` if a strict step met another event, or else ``timeout``;
+    * under the name ``ending``, if one is given, the event that completed or broke the attempt, or null.
 
     The pattern is resolved from its end: each scan hands the rest of the match back to the events
     before it, so the work per step is linear even when many attempts overlap.
@@ -75,13 +77,17 @@ def match_sequence(
         rest = [F.col(f"_step{place}").alias("rest")]
 
     offer, reached, broken, count, found = F.col("_step1"), F.lit(True), F.lit(False), F.lit(1), []
+    last_seen = F.lit(None)
     for step in steps[1:]:
         seen = reached & F.coalesce(offer["_at"] - F.col("_at") < int(within * MICROS), F.lit(False))
+        last_seen = F.when(seen, offer["event"]).otherwise(last_seen)
         reached, broken = seen & offer["fits"], broken | (seen & ~offer["fits"])
         count += reached.cast("int")
         found.append(F.when(reached, offer["event"]).alias(step.name))
         offer = offer["rest"]
     outcome = F.when(reached, MATCHED).when(broken, BROKEN).otherwise(TIMEOUT)
+    if ending:
+        found.append(F.when(reached | broken, last_seen).alias(ending))
     attempts = line.rows.where(steps[0].fits)
     return attempts.select(*events.columns, *found, count.alias("steps_matched"), outcome.alias("outcome"))
 

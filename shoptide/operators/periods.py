@@ -43,6 +43,11 @@ class Periods:
         tests = [F.col(time).between(start * per_second, stop * per_second - 1) for start, stop in self.ranges]
         return reduce(or_, tests, F.lit(False))
 
+    def meet(self, first: str, last: str) -> Column:
+        """Whether the seconds from the column ``first`` to the column ``last`` meet one of the ranges."""
+        tests = [(F.col(first) < stop) & (F.col(last) >= start) for start, stop in self.ranges]
+        return reduce(or_, tests, F.lit(False))
+
     def overlap(self, number: str, length: int) -> Column:
         """Whether the ``number``-th interval of ``length`` seconds since the epoch meets one of the ranges."""
         tests = [F.col(number).between(start // length, (stop - 1) // length) for start, stop in self.ranges]

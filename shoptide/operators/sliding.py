@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MILLIS, floor_to
-from shoptide.session import shuffle_partitions
+from shoptide.operators.frames import broadcast_if_few
+from shoptide.operators.ranking import top_n
+from shoptide.session import cut_lineage, shuffle_partitions
 
 # A key's running sum starts afresh after this many windows, so a hot key's long history is spread over tasks.
 _WINDOWS_PER_BLOCK = 2048
@@ -60,6 +62,29 @@ class Sliding:
         merged = spans.where(F.col("since") < F.col("until")).groupBy(*keys, "since", "until")
         return merged.agg(*[F.sum(amount).alias(amount) for amount in (name, *others)])
 
+    def contenders(self, spans: DataFrame, item: str, n: int, certain: str = "cnt") -> DataFrame:
+        """The parts of the spans that can bring their ``item`` among the ``n`` with the highest ``cnt`` of a window.
+
+        Windows are taken in blocks a quarter as long as one of them. Throughout a block, an item has at least the
+        ``certain`` amounts of the spans that cover all of it, and at most the ``cnt`` of those that touch it. An item
+        whose most is below the least of ``n`` others is left out there, before anything is expanded to windows.
+        """
+        length = max(self.size // self.slide // 4, 1) * self.slide
+        blocks = F.explode(F.sequence(floor_to("since", length), F.col("until") - 1, F.lit(length)))
+        parts = spans.where(F.col("since") < F.col("until")).withColumn("_block", blocks)
+        start, stop = F.greatest("since", "_block"), F.least("until", F.col("_block") + length)
+        parts = parts.withColumns({"since": start, "until": stop})
+
+        own = Window.partitionBy(item, "_block")
+        throughout = F.when(F.col("until") - F.col("since") == length, F.col(certain)).otherwise(0)
+        bounds = {"_least": F.sum(throughout).over(own), "_most": F.sum("cnt").over(own)}
+        parts = cut_lineage(parts.withColumns(bounds | {"_part": F.row_number().over(own.orderBy(item))}))
+        rivals = parts.where("_part = 1 AND _least > 1").select("_block", "_least")
+        leaders = top_n(rivals, ["_block"], [F.desc("_least")], n)
+        bars = cut_lineage(leaders.where(F.col("row_num") == n).select("_block", F.col("_least").alias("_bar")))
+        parts = parts.join(broadcast_if_few(bars), "_block", "left")
+        return parts.where("_bar IS NULL OR _most >= _bar").select(*spans.columns)
+
     def stretches(self, spans: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ("cnt",)) -> DataFrame:
         """Sum overlapping spans into spans that don't overlap, leaving out those in which all amounts are 0.
 

@@ -20,9 +20,6 @@ from pyspark.sql.types import ArrayType, StructType
 from shoptide.operators.skew import SAMPLES_PER_SHARE, key_hash, sample_rows
 from shoptide.session import cut_lineage, shuffle_partitions
 
-# Each scan over sliced keys reads its input twice, so longer chains store what they carry between slices.
-_LAZY_SCANS = 2
-
 _last_filled = partial(F.last, ignorenulls=True)
 
 
@@ -58,6 +55,11 @@ def highest_before(value: Column) -> Scan:
     return Scan(value, F.max, F.greatest)
 
 
+def highest_after(value: Column) -> Scan:
+    """The maximum over the rows after each row."""
+    return Scan(value, F.max, F.greatest, backwards=True)
+
+
 def previous(value: Column) -> Scan:
     """The nearest non-null value before each row."""
     return Scan(value, _last_filled, F.coalesce)
@@ -82,7 +84,10 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._rows, self._is_hot, self._scans = rows, None, 0
+        self._rows, self._is_hot = rows, None
+        # The last scans, and what their slices still have to learn from each other.
+        self._scans: dict[str, Scan] = {}
+        self._carried: DataFrame | None = None
 
         position = [key_hash(keys).alias("_key"), *order]
         positions = rows.select(*position)
@@ -96,44 +101,49 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The input with the columns that the scans have added."""
-        return self._rows.drop("_slice")
+        return self._merged(self._carried).drop("_slice")
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add a column per scan. A further call can use these columns, and doesn't shuffle the rows again."""
         rows, partition = self._rows, self._keys
-        if self._is_hot is not None:
-            partition = [*self._keys, "_slice"]
+        if self._carried is not None:
+            # Stored, this small table isn't computed from the input again for every scan that follows.
+            rows, partition = self._merged(cut_lineage(self._carried)), [*self._keys, "_slice"]
+        elif self._is_hot is not None:
             # Left to itself, the window would accept input that is partitioned by the key alone.
-            rows = rows if self._scans else rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-        rows = rows.withColumns(
+            rows = rows.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+            partition = [*self._keys, "_slice"]
+        scanned = copy.copy(self)
+        scanned._rows = rows.withColumns(
             {
                 name: scan.fold(scan.value).over(scan.frame(partition, self._order, scan.inclusive))
                 for name, scan in scans.items()
             }
         )
-        scanned = copy.copy(self)
-        scanned._rows = rows if self._is_hot is None else self._with_other_slices(rows, scans)
-        scanned._scans += 1
+        if self._is_hot is not None:
+            scanned._scans, scanned._carried = scans, self._over_other_slices(rows, scans)
         return scanned
 
-    def _with_other_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """Merge into each row's results those of its key's other slices.
+    def _over_other_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice of a hot key, the scans' results over the key's slices before or after it.
 
-        The table of slices that is windowed and broadcast here has one row per cut and one more per hot
-        key. That is at most ``2 * MOST_SHARES`` rows, whatever the input.
+        There is one row per cut and one more per hot key. That is at most ``2 * MOST_SHARES`` rows, whatever the
+        input, so they can be windowed and broadcast.
         """
-        place = F.struct(*self._keys, "_slice")
         summaries = [scan.over_slice(F.struct(*self._order)).alias(name) for name, scan in scans.items()]
         folded = [
             scan.fold(F.col(name)).over(scan.frame(self._keys, ["_slice"], inclusive=False)).alias(name)
             for name, scan in scans.items()
         ]
-        slices = self._rows.where(self._is_hot).groupBy(*self._keys, "_slice").agg(*summaries)
-        carried = slices.select(place.alias("_place"), F.struct(*folded).alias("_carried"))
-        if self._scans >= _LAZY_SCANS:
-            carried = cut_lineage(carried)
-        rows = rows.join(F.broadcast(carried), place == F.col("_place"), "left")
-        merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        slices = rows.where(self._is_hot).groupBy(*self._keys, "_slice").agg(*summaries)
+        return slices.select(F.struct(*self._keys, "_slice").alias("_place"), F.struct(*folded).alias("_carried"))
+
+    def _merged(self, carried: DataFrame | None) -> DataFrame:
+        """The rows, with the last scans' results in their own slice merged with those over the other slices."""
+        if carried is None:
+            return self._rows
+        rows = self._rows.join(F.broadcast(carried), F.struct(*self._keys, "_slice") == F.col("_place"), "left")
+        merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in self._scans.items()}
         return rows.withColumns(merged).drop("_place", "_carried")
 
 
@@ -142,6 +152,11 @@ def with_high_water(events: DataFrame) -> DataFrame:
     return Timeline(events, [], ["seq"]).scan(high_water=highest_before(F.col("ts"))).rows
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers all rows from 1 in an ``order`` that tells them apart."""
+    return Timeline(rows, [], order).scan(position=running_total(F.lit(1))).rows
+
+
 def _cut_points(sample: list[tuple]) -> list[tuple]:
     """The sampled positions at which a key has filled another share."""
     nulls_first = sorted(sample, key=lambda position: [(value is not None, value) for value in position])

@@ -79,6 +79,13 @@ def test_episodes(spark, kinds, span, length):
     assert rows_of(found.select(*episodes[0])) == in_order(tuple(episode.values()) for episode in episodes)
 
 
+def test_a_month_long_burst_is_spread_over_tasks(spark):
+    events = spark.range(0, 30 * 86_400, 30).selectExpr("'attack' AS key", "id AS ts", "id AS seq")
+    found = timed_episodes(events, ["key"], F.lit(True), length=60)
+    assert rows_of(found.groupBy(F.col("first_ts") % 90, "members").count()) == [(0, 3, 30 * 960)]
+    assert "REPARTITION_BY_COL" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("pattern", ["ab", "aA", "abCaB"])
 def test_sequences(spark, pattern):
     """Each letter is a step, and a capital a strict one."""

@@ -33,6 +33,16 @@ def test_a_window_is_a_whole_number_of_slides(size, slide):
         Sliding(size, slide)
 
 
+def test_contenders_rank_like_all_items_and_are_far_fewer(spark):
+    dice, windows = random.Random(3), Sliding(60, 5)
+    events = [(dice.randrange(4) if dice.random() < 0.5 else dice.randrange(500), ts // 4) for ts in range(2400)]
+    events += [(dice.randrange(9), dice.randrange(600, 3000)) for _ in range(400)]
+    spans = windows.spans(frame(spark, "item int, ts bigint", events), ["item"])
+    everything, pruned = (windows.totals(each, ["item"]) for each in (spans, windows.contenders(spans, "item", 3)))
+    assert rows_of(most_counted(pruned, "item", 3)) == rows_of(most_counted(everything, "item", 3))
+    assert pruned.count() < everything.count() / 3
+
+
 def test_a_ranking_longer_than_spark_prunes_by_itself(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS parity", "id")
     expected = [(number % 2, number, (8999 - number) // 2 + 1) for number in range(6600, 9000)]
