@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shoptide import plans
 from shoptide.plans.ads import jobs as ads
+from shoptide.plans.alerts import board
 from shoptide.plans.alerts import jobs as alerts
 from shoptide.plans.ingest import jobs as ingest
+from shoptide.plans.ingest import landing
 from shoptide.plans.items import jobs as items
 from shoptide.plans.journeys import jobs as journeys
 from shoptide.plans.logins import jobs as logins
@@ -25,21 +27,24 @@ from shoptide.plans.orders import risk
 from shoptide.plans.pages import jobs as pages
 from shoptide.plans.payments import jobs as payments
 from shoptide.plans.promotion import jobs as promotion
+from shoptide.plans.sales import history, replicas
 from shoptide.plans.sales import jobs as sales
-from shoptide.plans.sales import replicas
 from shoptide.plans.traffic import jobs as traffic
-from shoptide.plans.traffic import warehouse
+from shoptide.plans.traffic import visits, warehouse
 from shoptide.session import build_session, scratch_folder
+from shoptide.sinks.console import labelled, print_lines, print_rows, row_text
 from shoptide.sinks.tables import Table
 from shoptide.streaming.job import trigger
 
 JOBS = (
     ingest.ingest_job,
+    landing.landing_job,
     ingest.strict_validation_job,
     ingest.publish_job,
     ingest.deduplicate_job,
     items.hot_items_job,
     items.hot_items_sql_job,
+    items.behavior_sql_job,
     pages.hot_pages_job,
     pages.live_pages_job,
     pages.late_requests_job,
@@ -47,6 +52,7 @@ JOBS = (
     traffic.unique_visitors_job,
     traffic.bitmap_visitors_job,
     traffic.estimated_visitors_job,
+    visits.sessions_job,
     warehouse.traffic_merge_job,
     warehouse.visitor_summary_job,
     ads.ad_clicks_job,
@@ -58,19 +64,25 @@ JOBS = (
     logins.login_pattern_job,
     orders.order_timeout_job,
     orders.order_status_job,
+    orders.print_orders_job,
     risk.timeout_risk_job,
     risk.score_orders_job,
     payments.reconcile_job,
     payments.interval_join_job,
     payments.ledger_job,
     sales.business_metrics_job,
+    sales.sales_windows_job,
     sales.registrations_job,
     sales.running_sales_job,
     replicas.user_table_job,
+    history.user_history_job,
+    history.users_as_of,
     replicas.trade_table_job,
     replicas.net_sales_job,
     journeys.cart_timeout_job,
     journeys.pattern_job,
+    journeys.final_pattern_job,
+    board.deadline_board_job,
     alerts.order_alerts_job,
     alerts.login_alerts_job,
     alerts.payment_alerts_job,
@@ -105,8 +117,10 @@ def show(spark: SparkSession, table: str) -> DataFrame:
 def follow(spark: SparkSession, table: str, *, every: str | None = None) -> None:
     """Print what a job has written to a table, labelled with the table's name; with ``every``, keep printing."""
     source = Table.open(spark, table)
-    printer = source.stream().select(F.lit(source.layout.name).alias("label"), "*").writeStream.format("console")
-    printer.trigger(**trigger(every)).start(truncate=False, checkpointLocation=scratch_folder(spark)).awaitTermination()
+    rows = source.stream()
+    lines = rows.select(labelled(F.lit(source.layout.name), row_text(rows)))
+    printer = lines.writeStream.foreachBatch(lambda batch, _: print_lines(batch))
+    printer.trigger(**trigger(every)).start(checkpointLocation=scratch_folder(spark)).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -124,7 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(function=function)
+        command.set_defaults(function=function, preview=None)
+        if inspect.signature(function).return_annotation is not None:
+            command.add_argument("--preview", type=int, metavar="ROWS", help="print only so many rows of the result")
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             argument = command.add_argument(f"--{parameter.name.replace('_', '-')}", **_argument_options(parameter))
             if function is query and parameter.name == "name":
@@ -134,10 +150,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    function = arguments.pop("function")
+    function, preview = arguments.pop("function"), arguments.pop("preview")
     result = function(build_session(f"shoptide {function.__name__}"), **arguments)
     if result is not None:
-        result.show(truncate=False)
+        print_rows(result, preview)
 
 
 class _NamedValues(argparse.Action):
@@ -152,6 +168,8 @@ def _argument_options(parameter: inspect.Parameter) -> dict:
         options = {"nargs": "+", "action": _NamedValues, "metavar": "NAME=VALUE"}
     elif get_origin(parameter.annotation) is Sequence:
         options = {"nargs": "+"}
+    elif parameter.annotation is bool:
+        options = {"action": "store_true"}
     else:
         options = {"type": int if int in (parameter.annotation, *get_args(parameter.annotation)) else str}
     if parameter.default is parameter.empty:

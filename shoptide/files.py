@@ -24,8 +24,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._handle).getLen()
+    def names(self) -> list[str]:
+        """What this folder holds, or nothing if it is absent."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)] if self.exists() else []
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)

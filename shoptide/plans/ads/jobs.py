@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import DAY, HOUR, utc_text
+from shoptide.functions.times import DAY, HOUR, MILLIS, utc_text
 from shoptide.operators.changes import ADD, as_changes
 from shoptide.operators.sliding import Sliding
 from shoptide.plans.ads.analysis import ALLOWANCE, DAILY_LIMIT, REQUIRED, WARNING, dated, first_clicks, passed_clicks
@@ -20,7 +20,13 @@ FIRST_CLICKS = Layout(
     time="ts",
 )
 BLACKLIST = Layout("blacklist", "user_id bigint, ad_id bigint, day date, warned_ts bigint, msg string", key=ALLOWANCE)
-PROVINCE_COUNTS = Layout("counts", "window_end string, province string, cnt bigint", key=("window_end", "province"))
+PROVINCE_COUNTS = Layout(
+    "counts",
+    "window_end string, province string, cnt bigint, end_ms bigint",
+    key=("window_end", "province"),
+    time="end_ms",
+    per_second=MILLIS,
+)
 BILLABLE_CLICKS = Layout("billable_clicks", f"{AD_CLICK.schema}, day date", key=("seq",))
 
 
@@ -34,24 +40,25 @@ def ad_clicks_job(
     size: int = HOUR,
     slide: int = 5,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """From the ad click feed to clicks per province over the last hour, every five seconds, without click fraud.
 
-    Writes ``counts``, ``blacklist`` and ``quarantine``, and returns the counts. A late click can push one
-    that had passed over the limit; that one is then taken out of its counts again.
+    Writes ``counts``, ``blacklist`` and ``quarantine``. A window is written when it closes and when a late click
+    corrects it, or with ``finish`` at the end of the input. A late click can push one that had passed over the limit,
+    which is then taken out of its counts again. Returns the counts together with the open windows as they stand.
     """
-    with Job(spark, "ad_clicks", output, checkpoint, every, limit=limit, size=size, slide=slide) as job:
+    with Job(spark, "ad_clicks", output, checkpoint, every, finish, limit=limit, size=size, slide=slide) as job:
         limiter, counter = _ClickLimiter(job, limit), SlidingCounter(job, Sliding(size, slide), "province string")
-        counts = job.table(PROVINCE_COUNTS)
+        counts, end = job.table(PROVINCE_COUNTS), {"end_ms": F.col("window_end"), "window_end": utc_text("window_end")}
 
         def count(clicks: DataFrame, batch_id: int) -> None:
             changes = limiter.apply(clicks, batch_id).where(F.isnotnull("province"))
             totals = counter.add(changes, batch_id, weight=F.when(F.col("op") == ADD, 1).otherwise(-1))
-            totals = totals.withColumn("window_end", utc_text("window_end"))
-            counts.write(as_changes(totals, present=F.col("cnt") > 0), batch_id)
+            counts.write(as_changes(totals.withColumns(end), present=F.col("cnt") > 0), batch_id)
 
         job.each_batch(count, Input(AD_CLICK, source, REQUIRED))
-    return counts.read()
+    return counts.read().unionByName(counter.open_windows().withColumns(end)).drop("end_ms")
 
 
 def ad_blacklist_job(

@@ -9,7 +9,7 @@ from shoptide.sources import stored
 
 def ad_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Genuine clicks per province over the last hour, every five seconds."""
-    return jobs.ad_clicks_job(spark, stored.source(folder, "ad_click_log"), *scratch_locations(spark))
+    return jobs.ad_clicks_job(spark, stored.source(folder, "ad_click_log"), *scratch_locations(spark), finish=True)
 
 
 def ad_blacklist_warnings(spark: SparkSession, folder: str) -> DataFrame:

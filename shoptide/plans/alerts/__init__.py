@@ -1 +1 @@
-"""Final alerts, each raised once when its time is up, from state that is released as time moves on."""
+"""What is overdue: a live board of all that waits for an answer, and final alerts that are raised once."""

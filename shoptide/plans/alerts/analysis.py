@@ -1,58 +1,63 @@
-"""Alert rules as session windows over events with an ``event_time``, for tables or watermarked streams.
+"""What calls for an alert. Each rule gives its alerts with ``due_ts``, the last second whose events bear on them."""
 
-Each event keeps its key's session open for as long as it would wait for the next one. On a stream the
-session is thus a timer: Spark gives its row once the watermark passes its end, and then forgets it.
-"""
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.frames import union_all
+from shoptide.operators.joins import without_partner
+from shoptide.operators.sessions import widen_to_sessions
+from shoptide.operators.timeline import Timeline, following, previous
 from shoptide.plans.logins.analysis import RAPID
-from shoptide.plans.orders.analysis import PAY_LIMIT, earliest, paid_in_time, verdict
+from shoptide.plans.orders.analysis import NEVER_CREATED, NEVER_PAID, PAY_LIMIT
 from shoptide.plans.payments.analysis import IN_TIME, UNMATCHED_PAY, UNMATCHED_RECEIPT, Tolerance
 
 
 def overdue_orders(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
-    """Of creates and pays, those that waited ``limit`` seconds for each other in vain.
+    """The creates that opened an order which no pay settled, and the pays that found no open order.
 
-    A pay that comes after its order has timed out is therefore reported as one without a create.
+    A create less than ``limit`` seconds after another merely repeats it, and moves no deadline. A pay settles an
+    order that was opened less than ``limit`` seconds before it or, since clocks differ, after it. So a pay that comes
+    once its order has timed out is reported as one without a create. Resent events give one alert.
     """
-    waits = _sessions(events, "order_id", F.lit(limit), "event_type").agg(
-        earliest("create"), earliest("pay"), F.sum("count").alias("events")
+    is_pay = F.col("event_type") == "pay"
+
+    def near(*times: str) -> Column:
+        return F.least(*[F.abs(F.col(time) - F.col("ts")) for time in times], F.lit(limit)) < limit
+
+    pay, opening = F.when(is_pay, F.col("ts")), F.when(~is_pay & ~near("created"), F.col("ts"))
+    seconds = events.groupBy("order_id", "event_type", "ts").agg(F.count("*").alias("events"))
+    rows = (
+        Timeline(seconds, ["order_id"], ["ts", "event_type"])
+        .scan(created=previous(F.when(~is_pay, F.col("ts"))), paid=previous(pay), paid_next=following(pay))
+        .scan(opened=previous(opening), opened_next=following(opening))
+        .rows
     )
-    return waits.where(~paid_in_time(limit)).select("order_id", "create_ts", "pay_ts", "events", verdict(limit))
-
-
-def fail_bursts(fails: DataFrame, within: int = RAPID, min_fails: int = 2) -> DataFrame:
-    """Each user's runs of at least ``min_fails`` failed logins, each less than ``within`` seconds after the last."""
-    bursts = _sessions(fails, "user_id", F.lit(within - 1)).agg(
-        F.min("ts").alias("first_fail_time"), F.max("ts").alias("last_fail_time"), F.sum("count").alias("fails")
+    overdue = F.when(is_pay, ~near("opened", "opened_next")).otherwise(~near("created", "paid", "paid_next"))
+    return rows.where(overdue).select(
+        "order_id",
+        opening.alias("create_ts"),
+        pay.alias("pay_ts"),
+        "events",
+        F.when(is_pay, NEVER_CREATED).otherwise(NEVER_PAID).alias("result_msg"),
+        (F.col("ts") + limit).alias("due_ts"),
     )
-    return bursts.where(F.col("fails") >= min_fails).drop("session_window")
 
 
-def lone_payments(pays: DataFrame, receipts: DataFrame, tolerance: Tolerance = IN_TIME) -> DataFrame:
-    """The runs of a transaction's pays that no receipt joined in time, and the other way about."""
-    sides = union_all(
-        rows.select("tx_id", "ts", "event_time", F.lit(is_pay).alias("is_pay"))
-        for rows, is_pay in ((pays, True), (receipts, False))
-    )
-    wait = F.when(F.col("is_pay"), tolerance.after).otherwise(tolerance.before)
-    runs = _sessions(sides, "tx_id", wait, "is_pay").agg(
-        F.when(F.bool_and("is_pay"), UNMATCHED_PAY).when(~F.bool_or("is_pay"), UNMATCHED_RECEIPT).alias("tag"),
-        F.min("ts").alias("first_ts"),
-        F.sum("count").alias("events"),
-    )
-    return runs.where(F.isnotnull("tag")).select("tag", "tx_id", "first_ts", "events")
+def fail_bursts(parts: DataFrame, within: int = RAPID) -> DataFrame:
+    """Join a user's ``fails`` from ``start_ts`` to ``end_ts`` wherever they are less than ``within`` seconds apart."""
+    burst, fails = ["user_id", "start_ts", "end_ts"], F.sum("fails").alias("fails")
+    joined = widen_to_sessions(parts.groupBy(*burst).agg(fails), ["user_id"], within, ties=["end_ts"])
+    return joined.groupBy(*burst).agg(fails).withColumn("due_ts", F.col("end_ts") + within - 1)
 
 
-def _sessions(events: DataFrame, key: str, wait: Column, *kinds: str) -> GroupedData:
-    """Group a key's events into sessions that take in events up to ``wait`` whole seconds later.
+def payment_due(tolerance: Tolerance = IN_TIME) -> Column:
+    """The last second in which an event that ``is_pay``, or else is a receipt, can meet the other side."""
+    return F.col("ts") + F.when(F.col("is_pay"), tolerance.after).otherwise(tolerance.before)
 
-    All sessions of a key are built in one task, so its events are first reduced to a ``count`` per second
-    and kind. The caller must use that count, or Catalyst drops the step as redundant. The extra half
-    second keeps a wait of 0 valid.
-    """
-    seconds = events.groupBy(key, "event_time", "ts", *kinds).count()
-    return seconds.groupBy(key, F.session_window("event_time", F.make_interval(secs=wait + 0.5)))
+
+def lone_payments(events: DataFrame, tolerance: Tolerance = IN_TIME) -> DataFrame:
+    """Each pay for which no receipt of its transaction came in time, and the other way about."""
+    earliest = F.when(F.col("is_pay"), -tolerance.before).otherwise(-tolerance.after)
+    partners = events.withColumn("is_pay", ~F.col("is_pay"))
+    lone = without_partner(events, partners, ["tx_id", "is_pay"], earliest, payment_due(tolerance) - F.col("ts"))
+    tag = F.when(F.col("is_pay"), UNMATCHED_PAY).otherwise(UNMATCHED_RECEIPT)
+    return lone.select(tag.alias("tag"), "tx_id", "seq", "ts", payment_due(tolerance).alias("due_ts"))

@@ -1,11 +1,13 @@
 """Streaming jobs that append to ``alerts`` and never take one back.
 
-They are the counterparts, for paging someone, of the jobs whose tables follow every late row. An alert
-waits until event time is ``max_lateness`` seconds past it, and rows later than that are ignored. Alerts
-whose time isn't up when a run ends are raised by a later run.
+They are the counterparts, for paging someone, of the jobs whose tables follow every late row. Every event has a
+deadline of its own, and its alert is raised once the feed's time, by rows of any kind, is ``max_lateness`` seconds
+past that. Rows that come later than ``max_lateness`` are listed in ``late``. With ``finish`` the input is complete,
+and the alerts that aren't due yet are raised too; without it they are left for a later run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.functions.times import MINUTE
 from shoptide.plans.alerts import analysis
@@ -13,15 +15,20 @@ from shoptide.plans.logins import analysis as logins
 from shoptide.plans.orders import analysis as order_rules
 from shoptide.plans.payments.analysis import IN_TIME, Tolerance, usable_pays
 from shoptide.plans.payments.jobs import payment_inputs
+from shoptide.session import cached
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import LOGIN, ORDER
 from shoptide.sources.readers import Source
+from shoptide.streaming.horizon import Horizon
 from shoptide.streaming.job import Input, Job
-from shoptide.streaming.windows import with_event_time
+from shoptide.streaming.state import EventClock
 
 ORDER_ALERTS = Layout("alerts", "order_id bigint, create_ts bigint, pay_ts bigint, events bigint, result_msg string")
 LOGIN_ALERTS = Layout("alerts", "user_id bigint, first_fail_time bigint, last_fail_time bigint, fails bigint")
-PAYMENT_ALERTS = Layout("alerts", "tag string, tx_id string, first_ts bigint, events bigint")
+PAYMENT_ALERTS = Layout("alerts", "tag string, tx_id string, seq bigint, ts bigint")
+
+_BURST = "user_id bigint, start_ts bigint, end_ts bigint, fails bigint"
+_PAYMENT = "is_pay boolean, seq bigint, tx_id string, ts bigint"
 
 
 def order_alerts_job(
@@ -33,13 +40,27 @@ def order_alerts_job(
     limit: int = order_rules.PAY_LIMIT,
     max_lateness: int = MINUTE,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
-    """Raise an alert when an order's 15 minutes run out unpaid, or a pay finds no create."""
-    with Job(spark, "order_alerts", output, checkpoint, every, limit=limit) as job:
-        alerts = job.table(ORDER_ALERTS)
-        (events,) = job.streams(Input(ORDER, source, order_rules.REQUIRED))
-        timed = with_event_time(order_rules.creates_and_pays(events), max_lateness)
-        job.each_update(analysis.overdue_orders(timed, limit), alerts.write, mode="append")
+    """Raise an alert when an order's 15 minutes run out unpaid, or a pay finds no open order.
+
+    A late row still counts as long as its own 15 minutes haven't run out.
+    """
+    with Job(spark, "order_alerts", output, checkpoint, every, finish, limit=limit, max_lateness=max_lateness) as job:
+        alerts, late, clock = job.table(ORDER_ALERTS), job.table(Layout("late", ORDER.schema)), EventClock(job)
+        horizon, ts = Horizon(job, clock, max_lateness, ORDER.schema), F.col("ts")
+
+        def watch(events: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, events)
+            events = order_rules.creates_and_pays(events)
+            late.write(events.where(horizon.was_complete(ts, batch_id)), batch_id)
+            known = events.where(~horizon.was_complete(ts + limit, batch_id)).unionByName(horizon.pending(batch_id))
+            overdue = analysis.overdue_orders(known, limit)
+            alerts.write(overdue.where(horizon.completes(F.col("due_ts"), batch_id)), batch_id)
+            # A create can make the next one a repeat, for which a pay after that then waits in vain.
+            horizon.hand_on(known, ts + 3 * limit, batch_id)
+
+        job.each_batch(watch, Input(ORDER, source, order_rules.REQUIRED))
     return alerts.read()
 
 
@@ -53,13 +74,24 @@ def login_alerts_job(
     min_fails: int = 2,
     max_lateness: int = 3,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Raise one alert when a burst of rapid failed logins on an account ends, whatever came between them."""
-    with Job(spark, "login_alerts", output, checkpoint, every, within=within) as job:
-        alerts = job.table(LOGIN_ALERTS)
-        (attempts,) = job.streams(Input(LOGIN, source, logins.REQUIRED))
-        fails = with_event_time(attempts.where(logins.FAIL), max_lateness)
-        job.each_update(analysis.fail_bursts(fails, within, min_fails), alerts.write, mode="append")
+    with Job(spark, "login_alerts", output, checkpoint, every, finish, within=within, max_lateness=max_lateness) as job:
+        alerts, late, clock = job.table(LOGIN_ALERTS), job.table(Layout("late", LOGIN.schema)), EventClock(job)
+        horizon, due = Horizon(job, clock, max_lateness, _BURST), F.col("due_ts")
+
+        def watch(attempts: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, attempts)
+            fails, is_late = attempts.where(logins.FAIL), horizon.was_complete(F.col("ts"), batch_id)
+            late.write(fails.where(is_late), batch_id)
+            new = fails.where(~is_late).selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", "1L AS fails")
+            with cached(analysis.fail_bursts(new.unionByName(horizon.pending(batch_id)), within)) as bursts:
+                ended = bursts.where(horizon.is_complete(due, batch_id) & (F.col("fails") >= min_fails))
+                alerts.write(ended.drop("due_ts").toDF(*alerts.columns), batch_id)
+                horizon.hand_on(bursts, due, batch_id)
+
+        job.each_batch(watch, Input(LOGIN, source, logins.REQUIRED))
     return alerts.read()
 
 
@@ -74,15 +106,27 @@ def payment_alerts_job(
     after: int = IN_TIME.after,
     max_lateness: int = MINUTE,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Raise an alert when a pay's wait for its receipt runs out, or a receipt's wait for its pay.
 
-    Time moves with the slower of the two feeds, so a feed that stalls causes no false alerts. Spark saves
-    only their common watermark, so after a restart it moves again once both have delivered a row.
+    Time moves with the slower of the two feeds, so a feed that stalls causes no false alerts. A late row still
+    counts for whatever isn't decided yet.
     """
-    with Job(spark, "payment_alerts", output, checkpoint, every, before=before, after=after) as job:
-        alerts = job.table(PAYMENT_ALERTS)
-        events, received = job.streams(*payment_inputs(orders, receipts))
-        sides = [with_event_time(side, max_lateness) for side in (usable_pays(events), received)]
-        job.each_update(analysis.lone_payments(*sides, Tolerance(before, after)), alerts.write, mode="append")
+    tolerance, parameters = Tolerance(before, after), {"before": before, "after": after, "max_lateness": max_lateness}
+    with Job(spark, "payment_alerts", output, checkpoint, every, finish, **parameters) as job:
+        alerts, late, clock = job.table(PAYMENT_ALERTS), job.table(Layout("late", _PAYMENT)), EventClock(job)
+        horizon = Horizon(job, clock, max_lateness, _PAYMENT)
+
+        def watch(order_events: DataFrame, received: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, order_events, received)
+            pays = usable_pays(order_events).withColumn("is_pay", F.lit(True)).select(*late.columns)
+            events = pays.union(received.withColumn("is_pay", F.lit(False)).select(*late.columns))
+            late.write(events.where(horizon.was_complete(F.col("ts"), batch_id)), batch_id)
+            known = events.unionByName(horizon.pending(batch_id))
+            lone = analysis.lone_payments(known, tolerance)
+            alerts.write(lone.where(horizon.completes(F.col("due_ts"), batch_id)), batch_id)
+            horizon.hand_on(known, F.col("ts") + before + after, batch_id)
+
+        job.each_batch(watch, *payment_inputs(orders, receipts))
     return alerts.read()

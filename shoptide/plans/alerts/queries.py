@@ -1,23 +1,29 @@
-"""The alert jobs, run on a folder of stored feeds. Alerts that aren't due yet when the feeds end are left out."""
+"""The board and the alert jobs, run on a folder of stored feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.plans.alerts import jobs
+from shoptide.plans.alerts import board, jobs
 from shoptide.session import scratch_locations
 from shoptide.sources import stored
 
 
+def deadline_board_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unanswered creates, carts, pays and receipts, each still waiting or expired."""
+    sources = [stored.source(folder, table) for table in ("order_log", "receipt_log", "behavior_log")]
+    return board.deadline_board_job(spark, *sources, *scratch_locations(spark))
+
+
 def order_deadline_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose 15 minutes ran out unpaid, and pays that found no open order."""
-    return jobs.order_alerts_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark))
+    return jobs.order_alerts_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark), finish=True)
 
 
 def login_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each finished burst of rapid failed logins on one account."""
-    return jobs.login_alerts_job(spark, stored.source(folder, "login_log"), *scratch_locations(spark))
+    """Each burst of rapid failed logins on one account."""
+    return jobs.login_alerts_job(spark, stored.source(folder, "login_log"), *scratch_locations(spark), finish=True)
 
 
 def payment_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Pays and receipts whose wait for the other side ran out."""
+    """Each pay and receipt whose wait for the other side ran out."""
     sources = stored.source(folder, "order_log"), stored.source(folder, "receipt_log")
-    return jobs.payment_alerts_job(spark, *sources, *scratch_locations(spark))
+    return jobs.payment_alerts_job(spark, *sources, *scratch_locations(spark), finish=True)

@@ -19,20 +19,28 @@ TOP = 5
 # An entry of the ranking report: the rank, "item id" and "heat".
 REPORT_LINE = "NO.%s:\t商品ID = %s\t热度 = %s\n"
 
-# The ranking as one statement over a named view, each of whose rows stands for `views` of `item_id` at `ts`.
-RANKING_SQL = """
+_RANKING = """
     SELECT item_id, window_end, cnt, row_num
     FROM (
         SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
         FROM (
             SELECT item_id, end_second * 1000 AS window_end, sum(views) AS cnt
-            FROM IDENTIFIER(:view)
-            LATERAL VIEW explode(sequence(ts - pmod(ts, :slide) + :slide, ts + :size, :slide)) AS end_second
+            FROM (
+                SELECT item_id, ts - pmod(ts, :slide) AS slide_start, {views} AS views
+                FROM IDENTIFIER(:view)
+                WHERE {counted} AND item_id IS NOT NULL AND ts IS NOT NULL
+                GROUP BY item_id, slide_start
+            )
+            LATERAL VIEW explode(sequence(slide_start + :slide, slide_start + :size, :slide)) AS end_second
             GROUP BY item_id, end_second
         )
     )
     WHERE row_num <= :top
 """
+# The ranking as one statement over a plain view of behaviour rows, with the filter, the windows and the count in it.
+RANKING_SQL = _RANKING.format(views="count(*)", counted="behavior = 'pv'")
+# The same over a view in which each row stands for a number of `views`, which is how the streaming job keeps them.
+TALLIED_RANKING_SQL = _RANKING.format(views="sum(views)", counted="views > 0")
 
 
 def view_counts(behavior: DataFrame, windows: Sliding = LAST_HOUR) -> DataFrame:
@@ -45,9 +53,11 @@ def hot_items(behavior: DataFrame, windows: Sliding = LAST_HOUR, top: int = TOP)
     return most_counted(view_counts(behavior, windows), "item_id", top)
 
 
-def hot_items_by_sql(spark: SparkSession, view: str, windows: Sliding = LAST_HOUR, top: int = TOP) -> DataFrame:
-    """The same ranking by ``RANKING_SQL``, over the view or table of that name."""
-    return spark.sql(RANKING_SQL, args={"view": view, "size": windows.size, "slide": windows.slide, "top": top})
+def hot_items_by_sql(
+    spark: SparkSession, view: str, windows: Sliding = LAST_HOUR, top: int = TOP, statement: str = RANKING_SQL
+) -> DataFrame:
+    """The same ranking by an SQL statement, over the view or table of that name."""
+    return spark.sql(statement, args={"view": view, "size": windows.size, "slide": windows.slide, "top": top})
 
 
 def reports(rankings: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Streaming jobs that keep the hot-item ranking current."""
+"""Jobs that keep the hot-item ranking current, or answer it and other questions in SQL."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MILLIS, floor_to
+from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import most_counted
 from shoptide.operators.sliding import Sliding
@@ -13,7 +16,7 @@ from shoptide.plans.traffic.analysis import views
 from shoptide.session import shuffle_partitions
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import BEHAVIOR
-from shoptide.sources.readers import Source
+from shoptide.sources.readers import Source, read_records
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.rankings import RankingTables, ranking_layout
 from shoptide.streaming.windows import in_windows, with_window_end
@@ -66,7 +69,7 @@ def hot_items_sql_job(
 ) -> DataFrame:
     """The hot-item ranking as one SQL statement over the behaviour stream, delivered as additions and retractions.
 
-    Each batch runs ``analysis.RANKING_SQL`` over the windows and items whose place it can change, and
+    Each batch runs the statement over the windows and items whose place it can change, and
     writes the difference to ``rankings``. Returns the rows that remain once all changes are applied.
     """
     windows = Sliding(size, slide)
@@ -85,9 +88,29 @@ def hot_items_sql_job(
             # An item has one row per slide and batch, so it is cheaper to shuffle these than their windows.
             item_views = fresh.unionByName(earlier).repartition(shuffle_partitions(spark), "item_id")
             item_views.createOrReplaceTempView(view)
-            ranked = analysis.hot_items_by_sql(spark, view, windows, top)
+            ranked = analysis.hot_items_by_sql(spark, view, windows, top, analysis.TALLIED_RANKING_SQL)
             rankings.replace(ranked.where(touched.cover("window_end", MILLIS)), batch_id, standing)
             spark.catalog.dropTempView(view)
 
         job.each_batch(rank, Input(BEHAVIOR, source, ["item_id", "behavior", "ts"]))
     return rankings.read().select("item_id", "window_end", "cnt", "row_num")
+
+
+def behavior_sql_job(
+    spark: SparkSession,
+    sources: Sequence[Source | str],
+    *,
+    statement: str | None = None,
+    view: str = "behavior",
+    size: int = LAST_HOUR.size,
+    slide: int = LAST_HOUR.slide,
+    top: int = TOP,
+) -> DataFrame:
+    """Run your own SQL, by default the hot-item ranking, on one view of all behaviour in tables, files and topics.
+
+    The view has ``user_id``, ``item_id``, ``category_id``, ``behavior`` and ``ts``, with every stored row and every
+    well-formed line, and stays in the session. A statement may use ``:view``, ``:size``, ``:slide`` and ``:top``.
+    """
+    rows = union_all(read_records(spark, BEHAVIOR, source).drop("seq") for source in sources)
+    rows.createOrReplaceTempView(view)
+    return analysis.hot_items_by_sql(spark, view, Sliding(size, slide), top, statement or analysis.RANKING_SQL)

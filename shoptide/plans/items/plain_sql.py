@@ -21,6 +21,11 @@ HOT_ITEMS_JOB = _ranking(f"(SELECT * FROM {BEHAVIOR_LINES} WHERE ok AND behavior
 
 HOT_ITEMS_SQL_JOB = f"SELECT item_id, window_end, cnt, row_num FROM ({_ranking(_VIEWS)})"
 
+_ALL_VIEWS = f"""(
+    SELECT item_id, ts FROM {_VIEWS} UNION ALL SELECT item_id, ts FROM {BEHAVIOR_LINES} WHERE ok AND behavior = 'pv'
+)"""
+BEHAVIOR_VIEW_SQL = f"SELECT item_id, window_end, cnt, row_num FROM ({_ranking(_ALL_VIEWS)})"
+
 ITEM_VIEW_COUNTS = f"SELECT item_id, window_end, count(*) AS cnt FROM {_windowed(_VIEWS)} GROUP BY ALL"
 
 HOT_ITEMS_REPORT = f"""

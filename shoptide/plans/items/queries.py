@@ -17,6 +17,12 @@ def hot_items_sql_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.hot_items_sql_job(spark, stored.source(folder, "behavior_log"), *scratch_locations(spark))
 
 
+def behavior_view_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot-item ranking as one statement over a plain view of the stored behaviour and that still in the topic."""
+    sources = stored.source(folder, "behavior_log"), stored.source(folder, "behavior_messages")
+    return jobs.behavior_sql_job(spark, sources)
+
+
 def item_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every item's views over the last hour, every five minutes."""
     return analysis.view_counts(stored.records(spark, folder, "behavior_log"))

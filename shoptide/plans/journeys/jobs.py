@@ -1,19 +1,24 @@
 """Jobs that look for sequences of events and report those that don't complete."""
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.operators.frames import union_all
 from shoptide.operators.patterns import OUTCOMES, TIMEOUT, Step, match_sequence
 from shoptide.plans.journeys.analysis import CART_LIMIT, SHOPPER_AND_ITEM, cart_timeouts
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import BEHAVIOR, feed_named
 from shoptide.sources.readers import Source
+from shoptide.streaming.deadlines import Deadline
+from shoptide.streaming.horizon import Horizon
 from shoptide.streaming.job import Input, Job
-from shoptide.streaming.revision import Revision
+from shoptide.streaming.revision import Revision, write_by_tag
+from shoptide.streaming.state import ArrivalClock, EventClock
 
 CART_EVENTS = Layout("events", "seq bigint, user_id bigint, item_id bigint, behavior string, ts bigint", time="ts")
 CART_TIMEOUTS = Layout(
@@ -29,24 +34,31 @@ def cart_timeout_job(
     *,
     limit: int = CART_LIMIT,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Report items put in the cart and not bought within 15 minutes.
 
-    ``timeouts`` lists a cart for as long as no purchase in time is known; ``timeout_ts`` tells whether it
-    has run out or is still waiting. A purchase retracts it, however late the news comes.
+    A cart stands in ``waiting`` until the feed's time is past its ``timeout_ts``, or with ``finish`` until the end of
+    the input, and then in ``timeouts``. A purchase in time retracts it, however late the news comes. Returns the
+    timeouts as they would be if the input ended there.
     """
-    with Job(spark, "cart_timeout", output, checkpoint, every, limit=limit) as job:
-        timeouts = job.table(CART_TIMEOUTS)
-
-        def rule(events: DataFrame) -> DataFrame:
-            return cart_timeouts(events, limit).withColumn("tag", F.lit(TIMEOUT))
+    with Job(spark, "cart_timeout", output, checkpoint, every, finish, limit=limit) as job:
+        clock = EventClock(job)
+        revision = Revision(
+            history=job.state(CART_EVENTS),
+            outputs={TIMEOUT: job.table(CART_TIMEOUTS)},
+            rule=lambda events: cart_timeouts(events, limit).withColumn("tag", F.lit(TIMEOUT)),
+            keys=SHOPPER_AND_ITEM,
+            reach=limit,
+            deadlines=[Deadline(TIMEOUT, job.table(replace(CART_TIMEOUTS, name="waiting")), 0, clock)],
+        )
 
         def revise(behavior: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, behavior)
             revision.apply(behavior.where(F.col("behavior").isin("cart", "buy")), batch_id)
 
-        revision = Revision(job.state(CART_EVENTS), {TIMEOUT: timeouts}, rule, SHOPPER_AND_ITEM, reach=limit)
         job.each_batch(revise, Input(BEHAVIOR, source, [*SHOPPER_AND_ITEM, "behavior", "ts"]))
-    return timeouts.read()
+    return revision.results().drop("tag")
 
 
 def pattern_job(
@@ -68,9 +80,7 @@ def pattern_job(
     next event. Each attempt stands in ``matched``, ``broken`` or ``timeout`` with the ``path`` of the seqs
     that it has matched, and moves when a later event changes its outcome.
     """
-    if not set(strict) <= set(steps):
-        raise ValueError(f"the strict steps {list(strict)} are not all among {list(steps)}")
-    declared, pattern = feed_named(feed), [Step(name, condition, name in strict) for name, condition in steps.items()]
+    declared, pattern = feed_named(feed), _pattern(steps, strict)
     schema = f"{declared.schema}, path array<bigint>"
 
     def rule(events: DataFrame) -> DataFrame:
@@ -86,6 +96,67 @@ def pattern_job(
     return revision.results().withColumnRenamed("tag", "outcome")
 
 
+def final_pattern_job(
+    spark: SparkSession,
+    feed: str,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    steps: Mapping[str, str],
+    within: int,
+    *,
+    strict: Sequence[str] = (),
+    time: str = "ts",
+    disorder: int = 3,
+    required: Sequence[str] = (),
+    every: str | None = None,
+    finish: bool = False,
+) -> DataFrame:
+    """Match a pattern of your own on a live feed, and write each attempt's outcome once, when nothing can change it.
+
+    ``steps`` and ``strict`` are as for ``pattern``. ``time`` is SQL for an event's epoch seconds. An event goes to
+    ``late`` if one at least ``disorder`` seconds newer arrived before it, and to ``quarantine`` if its keys, time or
+    ``required`` fields hold a null. Attempts go to ``matched``, ``broken`` and ``timeout`` with the time at which they
+    ended, and their events are then released. With ``finish`` the input is complete, and open attempts time out.
+    """
+    if disorder < 1:
+        raise ValueError("the disorder must be at least one second")
+    declared, pattern = feed_named(feed), _pattern(steps, strict)
+    fields = {"seq": "bigint", **declared.fields, "ts": "bigint"}
+    event_schema = ", ".join(map(" ".join, fields.items()))
+    needed = [*keys, *required, *(name for name in declared.fields if name in re.findall(r"\w+", time))]
+
+    parameters = {"feed": feed, "needed": needed, "steps": [asdict(step) for step in pattern], "within": within}
+    parameters |= {"time": time, "disorder": disorder}
+    with Job(spark, "final_pattern", output, checkpoint, every, finish, **parameters) as job:
+        clock, late = ArrivalClock(job), job.table(Layout("late", event_schema))
+        horizon = Horizon(job, clock, disorder - 1, event_schema)
+        attempt_schema = f"{event_schema}, steps_matched int, outcome string, ended_ts bigint"
+        outputs = {outcome: job.table(Layout(outcome, attempt_schema)) for outcome in OUTCOMES}
+
+        def decide(known: DataFrame, batch_id: int) -> DataFrame:
+            attempts = match_sequence(known, keys, pattern, within, values=["is_new"], ending="_ending")
+            ended = F.coalesce("_ending.ts", F.col("ts") + within)
+            # Whatever still comes in the second of the ending is ordered after it.
+            settled_before = horizon.was_complete(ended - 1, batch_id) & F.isnull("_ending.is_new")
+            decided = attempts.where(horizon.is_complete(ended - 1, batch_id) & ~settled_before)
+            return decided.withColumns({"ended_ts": ended, "tag": F.col("outcome")})
+
+        def match(events: DataFrame, batch_id: int) -> None:
+            is_late = F.coalesce(F.col("high_water") - F.col("ts") >= disorder, F.lit(False))
+            with cached(clock.stamp(events.withColumn("ts", F.expr(time).cast("bigint")), batch_id)) as stamped:
+                late.write(stamped.where(is_late), batch_id)
+                new = stamped.where(~is_late).select(*fields, F.lit(True).alias("is_new"))
+                known = new.unionByName(horizon.pending(batch_id), allowMissingColumns=True)
+                with cached(decide(known, batch_id), eager=True) as decided:
+                    write_by_tag(decided, outputs, batch_id)
+                horizon.hand_on(known, F.col("ts") + within - 1, batch_id)
+
+        job.each_batch(match, Input(declared, source, needed), in_order=True)
+    return union_all(table.read() for table in outputs.values())
+
+
 def sequence_job(
     events: DataFrame, output: str, keys: Sequence[str], steps: Sequence[Step], within: float, **ordering
 ) -> DataFrame:
@@ -99,3 +170,9 @@ def sequence_job(
         for outcome, folder in folders.items():
             attempts.where(F.col("outcome") == outcome).write.parquet(folder)
     return events.sparkSession.read.schema(attempts.schema).parquet(*folders.values())
+
+
+def _pattern(steps: Mapping[str, str], strict: Sequence[str]) -> list[Step]:
+    if not set(strict) <= set(steps):
+        raise ValueError(f"the strict steps {list(strict)} are not all among {list(steps)}")
+    return [Step(name, condition, name in strict) for name, condition in steps.items()]

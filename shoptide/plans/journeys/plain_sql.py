@@ -40,3 +40,24 @@ EVENT_SEQUENCE_MATCH = """
                 ELSE 'broken' END AS outcome
     FROM attempts a LEFT JOIN ordered n ON n.user_id = a.user_id AND n.place = view_place + 1 AND n.micros < deadline
 """
+
+PATTERN_STREAM_JOB = """
+    WITH timely AS (
+        FROM login_log WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL
+        QUALIFY max(ts) OVER (ORDER BY seq) - ts < 3
+    ), ordered AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS place FROM timely
+    ), attempts AS (
+        SELECT s.*, n.event_type AS next_type, n.ts AS next_ts, (
+            SELECT min(t.ts) FROM ordered t
+            WHERE n.event_type = 'fail' AND t.user_id = s.user_id AND t.place > n.place AND t.event_type = 'success'
+              AND t.ts < s.ts + 60
+        ) AS success_ts
+        FROM ordered s LEFT JOIN ordered n ON n.user_id = s.user_id AND n.place = s.place + 1 AND n.ts < s.ts + 60
+        WHERE s.event_type = 'fail'
+    )
+    SELECT seq, user_id, if(success_ts IS NOT NULL, 3, if(next_type = 'fail', 2, 1)) AS steps_matched,
+           if(success_ts IS NOT NULL, 'matched', if(next_type <> 'fail', 'broken', 'timeout')) AS outcome,
+           coalesce(success_ts, if(next_type <> 'fail', next_ts, ts + 60)) AS ended_ts
+    FROM attempts
+"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import DAY
+from shoptide.functions.times import DAY, MINUTE
 from shoptide.operators.patterns import Step
 from shoptide.plans.journeys import analysis, jobs
+from shoptide.plans.logins.analysis import FAIL, SUCCESS
 from shoptide.session import scratch_folder, scratch_locations
 from shoptide.sources import stored
 
@@ -23,7 +24,24 @@ def purchase_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def cart_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Items put in the cart and not bought within 15 minutes."""
-    return jobs.cart_timeout_job(spark, stored.source(folder, "behavior_log"), *scratch_locations(spark))
+    return jobs.cart_timeout_job(spark, stored.source(folder, "behavior_log"), *scratch_locations(spark), finish=True)
+
+
+def pattern_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each failed login gets within a minute: another failure directly after it, and then a success."""
+    attempts = jobs.final_pattern_job(
+        spark,
+        "login",
+        stored.source(folder, "login_log"),
+        *scratch_locations(spark),
+        keys=["user_id"],
+        steps={"fail": FAIL, "fail_again": FAIL, "success": SUCCESS},
+        within=MINUTE,
+        strict=["fail_again"],
+        required=["event_type"],
+        finish=True,
+    )
+    return attempts.select("seq", "user_id", "steps_matched", "outcome", "ended_ts")
 
 
 def event_sequence_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def login_pattern_job(
             in_time = F.isnull("high_water") | (F.col("high_water") - F.col("ts") < disorder)
             revision.apply(clock.stamp(attempts, batch_id).where(in_time), batch_id)
 
-        job.each_batch(revise, Input(LOGIN, source, REQUIRED))
+        job.each_batch(revise, Input(LOGIN, source, REQUIRED), in_order=True)
     return job.table(WARNINGS).read()
 
 

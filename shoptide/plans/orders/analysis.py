@@ -52,10 +52,14 @@ def verdict(limit: int = PAY_LIMIT) -> Column:
     )
 
 
+def tag(limit: int = PAY_LIMIT) -> Column:
+    """The ``tag`` for an order's milestones."""
+    return F.when(paid_in_time(limit), PAID_TAG).otherwise(TIMEOUT_TAG).alias("tag")
+
+
 def verdicts(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:
     """One ``tag`` and ``result_msg`` per order, for a table or a stream."""
-    tag = F.when(paid_in_time(limit), PAID_TAG).otherwise(TIMEOUT_TAG)
-    return milestones(events).select("order_id", tag.alias("tag"), verdict(limit))
+    return milestones(events).select("order_id", tag(limit), verdict(limit))
 
 
 def create_outcomes(events: DataFrame, limit: int = PAY_LIMIT) -> DataFrame:

@@ -1,28 +1,38 @@
-"""Streaming jobs that sort orders into paid and timed out.
+"""Jobs that sort orders into paid and timed out.
 
-Both write ``paid``, ``timeouts`` and ``quarantine``. An order stands in ``timeouts`` for as long as no
-pay in time is known, and moves to ``paid`` when one arrives, however late.
+The streaming ones write ``paid``, ``waiting``, ``timeouts`` and ``quarantine``. An unpaid order stands in ``waiting``
+until the feed's time is past its deadline, and only then in ``timeouts``. It moves to ``paid`` when a pay in time
+arrives, however late. With ``finish`` the input is complete, and all that still waits times out. What the jobs return
+is the result as it would be if the input ended there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.changes import as_changes
+from shoptide.operators.changes import as_changes, changes_between
+from shoptide.operators.frames import union_all
 from shoptide.plans.orders import analysis
 from shoptide.plans.orders.analysis import PAID_TAG, PAY_LIMIT, REQUIRED, TIMEOUT_TAG
-from shoptide.sinks.tables import Layout
+from shoptide.session import cached
+from shoptide.sinks.console import labelled, print_lines
+from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import ORDER
-from shoptide.sources.readers import Source
-from shoptide.streaming.job import Input, Job
-from shoptide.streaming.revision import Revision
+from shoptide.sources.readers import Source, read_feed
+from shoptide.streaming.deadlines import Deadline
+from shoptide.streaming.job import QUARANTINE, Input, Job
+from shoptide.streaming.revision import Revision, write_by_tag
+from shoptide.streaming.state import EventClock
+from shoptide.streaming.windows import before_and_after
 
-_OUTPUTS = {PAID_TAG: "paid", TIMEOUT_TAG: "timeouts"}
 _OUTCOME_SCHEMA = "seq bigint, order_id bigint, create_ts bigint, result_msg string"
-_VERDICT_SCHEMA = "order_id bigint, tag string, result_msg string"
+_VERDICT_SCHEMA = "order_id bigint, tag string, result_msg string, since_ts bigint"
+_TABLES = {PAID_TAG: "paid", TIMEOUT_TAG: "timeouts", "waiting": "waiting"}
 
 ORDER_EVENTS = Layout("events", "seq bigint, order_id bigint, event_type string, ts bigint", time="ts")
-CREATE_OUTCOMES = {tag: Layout(name, _OUTCOME_SCHEMA, key=("seq",), time="create_ts") for tag, name in _OUTPUTS.items()}
-VERDICTS = {tag: Layout(name, _VERDICT_SCHEMA, key=("order_id",)) for tag, name in _OUTPUTS.items()}
+CREATE_OUTCOMES = {tag: Layout(name, _OUTCOME_SCHEMA, key=("seq",), time="create_ts") for tag, name in _TABLES.items()}
+VERDICTS = {
+    tag: Layout(name, _VERDICT_SCHEMA, key=("order_id", "since_ts"), time="since_ts") for tag, name in _TABLES.items()
+}
 
 
 def order_timeout_job(
@@ -33,18 +43,23 @@ def order_timeout_job(
     *,
     limit: int = PAY_LIMIT,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Match the pattern create followed by pay within 15 minutes, and give each create its outcome."""
-    with Job(spark, "order_timeout", output, checkpoint, every, limit=limit) as job:
+    with Job(spark, "order_timeout", output, checkpoint, every, finish, limit=limit) as job:
+        clock, tables = EventClock(job), {tag: job.table(layout) for tag, layout in CREATE_OUTCOMES.items()}
+        deadline = Deadline(TIMEOUT_TAG, tables.pop("waiting"), limit, clock)
         revision = Revision(
             history=job.state(ORDER_EVENTS),
-            outputs={tag: job.table(layout) for tag, layout in CREATE_OUTCOMES.items()},
+            outputs=tables,
             rule=lambda events: analysis.create_outcomes(events, limit),
             keys=["order_id"],
             reach=limit,
+            deadlines=[deadline],
         )
 
         def revise(events: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, events)
             revision.apply(analysis.creates_and_pays(events), batch_id)
 
         job.each_batch(revise, Input(ORDER, source, REQUIRED))
@@ -59,20 +74,63 @@ def order_status_job(
     *,
     limit: int = PAY_LIMIT,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Keep one verdict per order: paid, paid too late, never paid, or paid without a create.
 
-    Spark's state holds two times per order, from which each new event renews the verdict.
+    An order's wait runs from ``since_ts``, its first create or else its first pay. Spark's state holds the seconds of
+    its events, from which a batch knows both the verdict to retract and the new one without reading any table.
     """
-    with Job(spark, "order_status", output, checkpoint, every, limit=limit) as job:
-        tables = {tag: job.table(layout) for tag, layout in VERDICTS.items()}
 
-        def file(verdicts: DataFrame, batch_id: int) -> None:
-            for tag, table in tables.items():
-                # An order that belongs elsewhere may have stood here before. Retracting it blindly saves a lookup.
-                belongs = F.col("tag") == tag
-                table.write(as_changes(verdicts if batch_id else verdicts.where(belongs), belongs), batch_id)
+    def verdicts(orders: DataFrame, moment: str) -> DataFrame:
+        def first(kind: str) -> Column:
+            return F.array_min(F.filter(moment, lambda event: event["event_type"] == kind)["ts"]).alias(f"{kind}_ts")
+
+        known = orders.where(F.size(moment) > 0).select("order_id", first("create"), first("pay"))
+        since = F.coalesce("create_ts", "pay_ts").alias("since_ts")
+        return known.select("order_id", analysis.tag(limit), analysis.verdict(limit), since)
+
+    with Job(spark, "order_status", output, checkpoint, every, finish, limit=limit) as job:
+        clock, tables = EventClock(job), {tag: job.table(layout) for tag, layout in VERDICTS.items()}
+        deadline = Deadline(TIMEOUT_TAG, tables["waiting"], limit, clock)
+
+        def file(orders: DataFrame, batch_id: int) -> None:
+            clock.advance(batch_id, orders.select(F.array_max("after.ts").alias("ts")))
+            new = deadline.hold_back(verdicts(orders, "after"), batch_id)
+            old = deadline.hold_back(verdicts(orders, "before"), batch_id - 1)
+            changes = deadline.release(changes_between(old, new), batch_id) if batch_id else as_changes(new)
+            write_by_tag(changes, tables, batch_id)
 
         (events,) = job.streams(Input(ORDER, source, REQUIRED))
-        job.each_update(analysis.verdicts(events, limit), file)
-    return tables[PAID_TAG].read().union(tables[TIMEOUT_TAG].read())
+        job.each_update(before_and_after(analysis.creates_and_pays(events), ["order_id"], ["event_type", "ts"]), file)
+    unpaid = union_all([tables[TIMEOUT_TAG].read(), tables["waiting"].read()]).withColumn("tag", F.lit(TIMEOUT_TAG))
+    return tables[PAID_TAG].read().union(unpaid).drop("since_ts")
+
+
+def print_orders_job(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    *,
+    paid_label: str = PAID_TAG,
+    timeout_label: str = TIMEOUT_TAG,
+    destination: str | None = None,
+    limit: int = PAY_LIMIT,
+) -> None:
+    """Print one line for every create of a finished input, under the label of the paid or of the timed-out orders.
+
+    The lines go to the console, or to text files in the new folder ``destination``. Malformed input goes to
+    ``quarantine`` in ``output``.
+    """
+    text = F.format_string("OrderResult(%s,%s)", "order_id", "result_msg")
+    quarantine = Table(spark, output, QUARANTINE)
+    with cached(read_feed(spark, ORDER, Source.of(source, "lines"), REQUIRED)) as rows:
+        rejected = rows.where("reason IS NOT NULL").withColumn("feed", F.lit(ORDER.name))
+        quarantine.write(rejected, quarantine.next_batch())
+        outcomes = analysis.create_outcomes(rows.where("reason IS NULL").select(*ORDER.columns), limit)
+        label = F.when(F.col("tag") == PAID_TAG, paid_label).otherwise(timeout_label)
+        lines = outcomes.select(labelled(label, text))
+        if destination is None:
+            print_lines(lines)
+        else:
+            lines.write.text(destination)

@@ -1,20 +1,32 @@
 """The exact order analyses in DuckDB SQL."""
 
+from shoptide.plans.ingest.plain_sql import ORDER_LINES
+
 ORDER_TIMES = """(
     SELECT order_id, min(ts) FILTER (event_type = 'create') AS create_ts, min(ts) FILTER (event_type = 'pay') AS pay_ts,
            first(tx_id ORDER BY ts, seq) FILTER (event_type = 'pay') AS tx_id
     FROM order_log WHERE event_type IN ('create', 'pay') AND order_id IS NOT NULL AND ts IS NOT NULL GROUP BY order_id
 )"""
 
-ORDER_TIMEOUT_JOB = """
-    SELECT seq, order_id, if(paid, 'payed', 'timeout') AS tag,
-           if(paid, 'payed successfully', 'timeout : +' || (ts + 900) * 1000) AS result_msg
-    FROM (
-        SELECT *, EXISTS (
-            FROM order_log p WHERE p.event_type = 'pay' AND p.order_id = c.order_id AND p.ts - c.ts BETWEEN 0 AND 899
-        ) AS paid
-        FROM order_log c WHERE event_type = 'create' AND order_id IS NOT NULL AND ts IS NOT NULL
-    )
+
+def _create_outcomes(events: str) -> str:
+    return f"""
+        SELECT seq, order_id, if(paid, 'payed', 'timeout') AS tag,
+               if(paid, 'payed successfully', 'timeout : +' || (ts + 900) * 1000) AS result_msg
+        FROM (
+            SELECT *, EXISTS (
+                FROM {events} p WHERE p.event_type = 'pay' AND p.order_id = c.order_id AND p.ts - c.ts BETWEEN 0 AND 899
+            ) AS paid
+            FROM {events} c WHERE event_type = 'create' AND order_id IS NOT NULL AND ts IS NOT NULL
+        )
+    """
+
+
+ORDER_TIMEOUT_JOB = _create_outcomes("order_log")
+
+LABELLED_PRINT_JOB = f"""
+    SELECT tag AS label, tag || '> OrderResult(' || order_id || ',' || result_msg || ')' AS line
+    FROM ({_create_outcomes(f"(FROM {ORDER_LINES} WHERE ok)")})
 """
 
 ORDER_STATUS_JOB = f"""

@@ -1,6 +1,7 @@
 """The order analyses, run on a folder of stored feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.plans.orders import analysis, jobs, risk
 from shoptide.session import scratch_folder, scratch_locations
@@ -9,12 +10,20 @@ from shoptide.sources import stored
 
 def order_timeout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each create as paid or timed out, by whether a pay followed within 15 minutes."""
-    return jobs.order_timeout_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark))
+    return jobs.order_timeout_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark), finish=True)
 
 
 def order_status_job(spark: SparkSession, folder: str) -> DataFrame:
     """One verdict per order: paid, paid too late, never paid, or paid without a create."""
-    return jobs.order_status_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark))
+    return jobs.order_status_job(spark, stored.source(folder, "order_log"), *scratch_locations(spark), finish=True)
+
+
+def labelled_print_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines printed for the paid and the timed-out creates among the raw order lines, each with its label."""
+    output = scratch_folder(spark)
+    jobs.print_orders_job(spark, stored.source(folder, "csv_lines"), output, destination=f"{output}/printed")
+    lines = spark.read.text(f"{output}/printed").toDF("line")
+    return lines.select(F.substring_index("line", "> ", 1).alias("label"), "line")
 
 
 def open_orders_backlog(spark: SparkSession, folder: str) -> DataFrame:

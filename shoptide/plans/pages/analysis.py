@@ -24,7 +24,12 @@ def request_counts(lines: DataFrame, windows: Sliding = LAST_FIVE_MINUTES) -> Da
 
 def hot_pages(lines: DataFrame, windows: Sliding = LAST_FIVE_MINUTES, top: int = TOP) -> DataFrame:
     """The most requested pages per window."""
-    return most_counted(request_counts(lines, windows), "url", top)
+    return leading_pages(windows.spans(lines.where("is_page"), ["url"]), windows, top)
+
+
+def leading_pages(spans: DataFrame, windows: Sliding, top: int) -> DataFrame:
+    """The most requested pages per window, from their requests as spans."""
+    return most_counted(windows.totals(windows.contenders(spans, "url", top), ["url"]), "url", top)
 
 
 def reports(rankings: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import MILLIS
-from shoptide.operators.ranking import most_counted, ranking_reports
+from shoptide.operators.periods import Periods
+from shoptide.operators.ranking import ranking_reports
 from shoptide.operators.sliding import Sliding
-from shoptide.plans.pages.analysis import LAST_FIVE_MINUTES, REPORT_LINE, TOP, reports
+from shoptide.plans.pages.analysis import LAST_FIVE_MINUTES, REPORT_LINE, TOP, leading_pages, reports
 from shoptide.plans.pages.lateness import DISORDER, GRACE, Lateness
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout, Table
@@ -17,7 +18,7 @@ from shoptide.sources.feeds import ACCESS
 from shoptide.sources.readers import Source
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.rankings import RankingTables
-from shoptide.streaming.state import ArrivalClock, Handover
+from shoptide.streaming.state import END_OF_TIME, ArrivalClock, Handover
 
 OPEN_TALLIES = Layout("open_tallies", "url string, watermark bigint, since bigint, until bigint, cnt bigint")
 LATE_REQUESTS = Layout(
@@ -58,10 +59,10 @@ def hot_pages_job(
         def rank(lines: DataFrame, batch_id: int) -> None:
             with cached(state.requests(lines, batch_id)) as requests:
                 late.write(lateness.too_late(requests), batch_id)
-                counts = lateness.windows.totals(state.tallies(requests, batch_id), ["url"])
-                tables.replace(most_counted(counts, "url", top), state.open_rows(tables.rankings, batch_id), batch_id)
+                ranked = leading_pages(state.tallies(requests, batch_id), lateness.windows, top)
+                tables.replace(ranked, state.open_rows(tables.rankings, batch_id), batch_id)
 
-        job.each_batch(rank, _lines(source))
+        job.each_batch(rank, _lines(source), in_order=True)
     return tables.rankings.read()
 
 
@@ -85,7 +86,7 @@ def late_requests_job(
         def collect(lines: DataFrame, batch_id: int) -> None:
             late.write(lateness.too_late(lateness.requests(clock.stamp(lines, batch_id))), batch_id)
 
-        job.each_batch(collect, _lines(source))
+        job.each_batch(collect, _lines(source), in_order=True)
     return late.read()
 
 
@@ -104,16 +105,18 @@ def live_pages_job(
     destination: str | None = None,
     topic: str = "display",
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Push each window's page ranking to a display when the window ends, and again whenever late lines change it.
 
     A window ends when the watermark reaches it; its ranking then is ``revision`` 0. Revision r is the
     ranking after the lines of the r-th second of grace. Each is sent to the topic as a report and kept
     in ``pushes``, which is returned. The topic's folder is in ``output`` unless ``destination`` is given.
+    With ``finish`` the input is complete, and the windows that haven't ended yet are pushed too.
     """
     lateness = Lateness(Sliding(size, slide), disorder, grace)
     display = open_topic(spark, sink, destination, topic, default_folder=output)
-    with Job(spark, "live_pages", output, checkpoint, every, top=top, **asdict(lateness)) as job:
+    with Job(spark, "live_pages", output, checkpoint, every, finish, top=top, **asdict(lateness)) as job:
         state, pushes = _OpenWindows(job, lateness), job.table(PUSHES)
 
         def refresh(lines: DataFrame, batch_id: int) -> None:
@@ -123,7 +126,7 @@ def live_pages_job(
                     pushes.replace(due, batch_id, state.open_rows(pushes, batch_id))
                     display.publish(_display_messages(due, pushes.batch(batch_id), grace), job.id, batch_id)
 
-        job.each_batch(refresh, _lines(source))
+        job.each_batch(refresh, _lines(source), in_order=True)
     return pushes.read()
 
 
@@ -149,8 +152,9 @@ class _OpenWindows:
 
     def open_rows(self, table: Table, batch_id: int) -> DataFrame:
         """A table's rows for the windows that the batch can change."""
-        first_open = self._lateness.first_open_end(self.watermark(batch_id))
-        return table.read(batch_id).where(F.col("window_end") >= first_open * MILLIS)
+        now = self._clock.at(batch_id)
+        in_grace = [] if now is None else [(now - self._lateness.disorder - self._lateness.grace + 1, END_OF_TIME)]
+        return table.read(batch_id, Periods(in_grace))
 
 
 def _display_messages(revisions: DataFrame, changes: DataFrame, grace: int) -> DataFrame:

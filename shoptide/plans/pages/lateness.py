@@ -63,7 +63,9 @@ class Lateness:
         """Each window's ranking at its end (``revision`` 0), and after each second of grace that changed it."""
         parts = self._split(tallies).withColumn("watermark", F.when(F.col("on_time") == 0, F.col("watermark")))
         step = F.coalesce(F.col("watermark") - F.floor(F.col("window_end") / MILLIS) + 1, F.lit(0))
-        gains = self.windows.totals(parts, ["url", "watermark"]).withColumn("step", step)
+        # A page that ends up behind the on-time counts of enough others is in no revision.
+        contenders = self.windows.contenders(parts, "url", top, certain="on_time")
+        gains = self.windows.totals(contenders, ["url", "watermark"]).withColumn("step", step)
         history = ranking_history(gains, "url", top)
         return history.select("window_end", F.col("step").cast("int").alias("revision"), F.inline("after"))
 

@@ -27,8 +27,7 @@ HOT_PAGES_JOB = _ranking("overdue <= 60")
 
 HOT_PAGES_LIVE_REFRESH = f"""
     WITH gains AS (
-        SELECT window_end, url, overdue, count(*) AS cnt FROM {_WINDOWED}
-        WHERE overdue <= 60 AND end_second < (SELECT max(ts) FROM {ACCESS_LINES} WHERE ok) GROUP BY ALL
+        SELECT window_end, url, overdue, count(*) AS cnt FROM {_WINDOWED} WHERE overdue <= 60 GROUP BY ALL
     ), counts AS (
         SELECT r.window_end, r.overdue AS revision, url, sum(cnt)::BIGINT AS cnt
         FROM (SELECT DISTINCT window_end, overdue FROM gains) r

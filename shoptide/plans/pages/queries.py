@@ -14,7 +14,7 @@ def hot_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_pages_live_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Every ranking pushed to the live display: at a window's end, and after late lines changed it."""
-    return jobs.live_pages_job(spark, stored.source(folder, "access_log"), *scratch_locations(spark))
+    return jobs.live_pages_job(spark, stored.source(folder, "access_log"), *scratch_locations(spark), finish=True)
 
 
 def late_page_requests(spark: SparkSession, folder: str) -> DataFrame:

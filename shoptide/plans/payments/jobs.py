@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptide.plans.payments import analysis
 from shoptide.plans.payments.analysis import CLOSE, IN_TIME, MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT, Tolerance
-from shoptide.sinks.tables import Layout
+from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import ORDER, RECEIPT
 from shoptide.sources.readers import Source
+from shoptide.streaming.deadlines import Deadline
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.revision import Revision
+from shoptide.streaming.state import EventClock
 
 PAIR_SCHEMA = (
     "tx_id string, pay_seq bigint, order_id bigint, pay_ts bigint, "
@@ -35,15 +37,20 @@ def reconcile_job(
     before: int = IN_TIME.before,
     after: int = IN_TIME.after,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """Reconcile pays with receipts one to one, a receipt lying up to ``before`` or ``after`` seconds from its pay.
 
     Writes ``matches``, ``unmatched_pays``, ``unmatched_receipts`` and ``quarantine``, and returns the first
     three together. A late event can take a partner from another, which then looks for a new one.
+
+    An event without a partner stands in ``waiting_pays`` or ``waiting_receipts`` until the slower feed is past its
+    wait, or with ``finish`` until the end of the input. The returned rows count it as unmatched.
     """
     names = {MATCHED: "matches", UNMATCHED_PAY: "unmatched_pays", UNMATCHED_RECEIPT: "unmatched_receipts"}
-    with Job(spark, "reconcile", output, checkpoint, every, before=before, after=after) as job:
-        revision = _pair_up(job, orders, receipts, analysis.reconcile, Tolerance(before, after), names, chained=True)
+    waits = {UNMATCHED_PAY: ("waiting_pays", after), UNMATCHED_RECEIPT: ("waiting_receipts", before)}
+    with Job(spark, "reconcile", output, checkpoint, every, finish, before=before, after=after) as job:
+        revision = _pair_up(job, orders, receipts, analysis.reconcile, Tolerance(before, after), names, waits)
     return revision.results().drop("first_ts")
 
 
@@ -64,7 +71,7 @@ def interval_join_job(
         return analysis.close_pairs(pays, received, tolerance).withColumn("tag", F.lit(MATCHED))
 
     with Job(spark, "interval_join", output, checkpoint, every, before=before, after=after) as job:
-        revision = _pair_up(job, orders, receipts, tagged_pairs, Tolerance(before, after), {MATCHED: "pairs"})
+        revision = _pair_up(job, orders, receipts, tagged_pairs, Tolerance(before, after), {MATCHED: "pairs"}, {})
     return revision.results().drop("first_ts", "tag")
 
 
@@ -100,9 +107,15 @@ def _pair_up(
     pairing: Callable[[DataFrame, DataFrame, Tolerance], DataFrame],
     tolerance: Tolerance,
     names: Mapping[str, str],
-    chained: bool = False,
+    waits: Mapping[str, tuple[str, int]],
 ) -> Revision:
-    """Start keeping the rows of ``pairing`` current, in one table per tag."""
+    """Start keeping the rows of ``pairing`` current, in one table per tag.
+
+    ``waits`` is for a pairing in which events compete for partners: the table and wait of each tag that has none.
+    """
+
+    def table(name: str) -> Table:
+        return job.table(Layout(name, f"{PAIR_SCHEMA}, first_ts bigint", ("pay_seq", "receipt_seq"), time="first_ts"))
 
     def rule(events: DataFrame) -> DataFrame:
         is_pay = F.isnotnull("order_id")
@@ -110,13 +123,13 @@ def _pair_up(
         return rows.withColumn("first_ts", F.least("pay_ts", "receipt_ts"))
 
     def revise(events: DataFrame, received: DataFrame, batch_id: int) -> None:
+        if waits:
+            clock.advance(batch_id, events, received)
         revision.apply(analysis.usable_pays(events).unionByName(received, allowMissingColumns=True), batch_id)
 
-    outputs = {
-        tag: job.table(Layout(name, f"{PAIR_SCHEMA}, first_ts bigint", key=("pay_seq", "receipt_seq"), time="first_ts"))
-        for tag, name in names.items()
-    }
+    clock, outputs = EventClock(job), {tag: table(name) for tag, name in names.items()}
+    deadlines = [Deadline(tag, table(name), wait, clock) for tag, (name, wait) in waits.items()]
     reach = max(abs(tolerance.before), abs(tolerance.after))
-    revision = Revision(job.state(PAYMENT_EVENTS), outputs, rule, analysis.TRANSACTION, reach, chained)
+    revision = Revision(job.state(PAYMENT_EVENTS), outputs, rule, analysis.TRANSACTION, reach, bool(waits), deadlines)
     job.each_batch(revise, *payment_inputs(orders, receipts))
     return revision

@@ -23,7 +23,7 @@ def _usable(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def payment_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pays and receipts reconciled one to one into matches, unmatched pays and unmatched receipts."""
-    return jobs.reconcile_job(spark, *_sources(folder), *scratch_locations(spark))
+    return jobs.reconcile_job(spark, *_sources(folder), *scratch_locations(spark), finish=True)
 
 
 def payment_interval_join_job(spark: SparkSession, folder: str) -> DataFrame:

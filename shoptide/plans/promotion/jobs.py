@@ -13,8 +13,10 @@ from shoptide.streaming.windows import SlidingCounter
 
 CHANNEL_COUNTS = Layout(
     "counts",
-    "window_start string, window_end string, channel string, behavior string, cnt bigint",
+    "window_start string, window_end string, channel string, behavior string, cnt bigint, end_ms bigint",
     key=("window_end", "channel", "behavior"),
+    time="end_ms",
+    per_second=MILLIS,
 )
 
 
@@ -27,20 +29,26 @@ def market_channel_job(
     size: int = DAY,
     slide: int = 5,
     every: str | None = None,
+    finish: bool = False,
 ) -> DataFrame:
     """From app promotion events to counts per channel and behaviour over the last day, every five seconds.
 
-    Uninstalls are left out. Writes ``counts`` and ``quarantine``, and returns the counts. An event changes
-    all 17,280 windows that it lies in, so batches of a minute or more suit this job.
+    Uninstalls are left out. A window is written to ``counts`` when it closes and when a late event corrects it, or
+    with ``finish`` at the end of the input. Returns those counts together with the open windows as they stand.
     """
-    with Job(spark, "market_channel", output, checkpoint, every, size=size, slide=slide) as job:
+    with Job(spark, "market_channel", output, checkpoint, every, finish, size=size, slide=slide) as job:
         counter = SlidingCounter(job, Sliding(size, slide), "channel string, behavior string")
         counts = job.table(CHANNEL_COUNTS)
 
         def count(events: DataFrame, batch_id: int) -> None:
             kept = events.where(F.col("behavior") != "uninstall").withColumn("ts", F.floor(F.col("ts_ms") / MILLIS))
-            start, end = utc_text(F.col("window_end") - size * MILLIS), utc_text("window_end")
-            counts.upsert(counter.add(kept, batch_id).withColumns({"window_start": start, "window_end": end}), batch_id)
+            counts.upsert(_with_bounds(counter.add(kept, batch_id), size), batch_id)
 
         job.each_batch(count, Input(MARKET, source, ["behavior", "channel", "ts_ms"]))
-    return counts.read()
+    return counts.read().unionByName(_with_bounds(counter.open_windows(), size)).drop("end_ms")
+
+
+def _with_bounds(counts: DataFrame, size: int) -> DataFrame:
+    end = F.col("window_end")
+    bounds = {"window_start": utc_text(end - size * MILLIS), "window_end": utc_text(end), "end_ms": end}
+    return counts.withColumns(bounds)

@@ -9,7 +9,8 @@ from shoptide.sources import stored
 
 def market_channel_job(spark: SparkSession, folder: str) -> DataFrame:
     """Promotion events per channel and behaviour over the last day, every five seconds."""
-    return jobs.market_channel_job(spark, stored.source(folder, "market_events"), *scratch_locations(spark))
+    events = stored.source(folder, "market_events")
+    return jobs.market_channel_job(spark, events, *scratch_locations(spark), finish=True)
 
 
 def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:

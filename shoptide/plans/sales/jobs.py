@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.metrics import metric_text
-from shoptide.functions.times import window_end
+from shoptide.functions.times import MILLIS, window_end
 from shoptide.operators.frames import complete, union_all
-from shoptide.operators.timeline import Timeline, running_total
+from shoptide.operators.timeline import Timeline, following, running_total, with_position
 from shoptide.plans.sales.analysis import LIVE_WINDOW, inserts, missed_window
+from shoptide.session import cached
 from shoptide.sinks.tables import Layout
-from shoptide.sinks.topics import Topic, open_topic
+from shoptide.sinks.topics import Topic, header, open_topic
 from shoptide.sources.feeds import TRADE, USER
+from shoptide.sources.numbering import seq_in_load
 from shoptide.sources.readers import Source
-from shoptide.streaming.job import Input, Job
-from shoptide.streaming.state import ArrivalClock, add_to_totals
+from shoptide.streaming.job import BatchNotes, Input, Job
+from shoptide.streaming.state import ArrivalClock, Handover, add_to_totals
 
 # The metrics' names and fixed keys, as dashboards know them. The keys read "site-wide sales" and "past 10 s".
 REGISTRATIONS = "MAccRegisterUserCntPerCity"
@@ -28,8 +30,11 @@ METRIC_VALUES = Layout(
     "values",
     "metric string, metric_key string, window_end bigint, value decimal(28, 2)",
     key=("metric", "metric_key", "window_end"),
+    time="window_end",
+    per_second=MILLIS,
 )
 RUNNING_TOTALS = Layout("totals", "metric_key string, value decimal(28, 2)", key=("metric_key",))
+OPEN_WINDOWS = Layout("open_windows", "window_end bigint, gmv decimal(28, 2)")
 UPDATES = Layout("updates", "seq bigint, metric_key string, value decimal(28, 2), metric_text string")
 
 
@@ -47,8 +52,9 @@ def business_metrics_job(
 ) -> DataFrame:
     """From user and trade change messages to registrations per city, total sales, and sales per ten seconds.
 
-    Each batch publishes the values that it changed. The ten-second metric leaves out trades that come
-    after their window is past. Writes ``values`` and ``quarantine``, and returns the latest values.
+    Each batch publishes the values that it changed, the windows in their order, with the headers ``seq`` and
+    ``window_end``. The ten-second metric leaves out trades that come after their window is past. Writes ``values``
+    and ``quarantine``, and returns the latest values.
     """
     metrics = open_topic(spark, sink, destination, topic, default_folder=output)
     with Job(spark, "business_metrics", output, checkpoint, every) as job:
@@ -63,17 +69,61 @@ def business_metrics_job(
                 .union(_increments(timely, RECENT_SALES, F.lit(RECENT_SALES_KEY), price, window_end("ts", LIVE_WINDOW)))
             )
             add_to_totals(values, increments, ["value"], batch_id)
-            messages = values.batch(batch_id).select(
-                F.lit(batch_id).alias("seq"),
+            messages = with_position(values.batch(batch_id), ["window_end", "metric", "metric_key"]).select(
+                seq_in_load(F.col("position"), batch_id),
+                "window_end",
                 F.concat_ws("/", F.lit(batch_id), *METRIC_VALUES.key).alias("message_id"),
                 metric_text(F.col("metric"), F.col("metric_key"), F.col("value")).alias("text"),
             )
-            metrics.publish(messages, job.id, batch_id)
+            metrics.publish(messages, job.id, batch_id, in_order=True)
 
-        job.each_batch(update, Input(USER, users, kind="lines"), Input(TRADE, trades, kind="lines"))
+        job.each_batch(update, Input(USER, users, kind="lines"), Input(TRADE, trades, kind="lines"), in_order=True)
     return values.read().withColumn("value", F.col("value").cast("double"))
 
 
+def sales_windows_job(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    checkpoint: str,
+    *,
+    size: int = LIVE_WINDOW,
+    sink: str = "folder",
+    destination: str | None = None,
+    topic: str = "recent_sales",
+    every: str | None = None,
+    finish: bool = False,
+) -> DataFrame:
+    """Publish each ten seconds' sales exactly once, in window order, so that the topic's last message is the newest.
+
+    A window closes with the first trade that lies beyond its end, or with ``finish`` at the end of the input; trades
+    that come after that are not summed. Each message has the headers ``position``, from 1 without gaps,
+    ``window_end`` and ``closed_seq``, the trade that closed it. Returns the messages as read back from the topic.
+    """
+    target = open_topic(spark, sink, destination, topic, default_folder=output)
+    with Job(spark, "sales_windows", output, checkpoint, every, finish, size=size) as job:
+        clock, open_windows, sent = ArrivalClock(job), Handover(job, OPEN_WINDOWS), BatchNotes(job, "sent")
+
+        def publish(changes: DataFrame, batch_id: int) -> None:
+            prices = inserts(changes).selectExpr("seq", "ts", "total_price AS gmv")
+            with cached(clock.stamp(prices, batch_id)) as trades:
+                sales = trades.where(~missed_window(size)).select(window_end("ts", size), "gmv")
+                windows = sales.union(open_windows.take(batch_id)).groupBy("window_end").agg(F.sum("gmv").alias("gmv"))
+                is_closed = clock.is_past(F.col("window_end") / MILLIS, batch_id + 1)
+                open_windows.leave(windows.where(~is_closed), batch_id)
+                closed, earlier = windows.where(is_closed), sent.get(batch_id - 1, 0)
+                sent.record(batch_id, lambda: earlier + closed.count())
+                target.publish(_window_messages(closed, trades, earlier), job.id, batch_id, in_order=True)
+
+        job.each_batch(publish, Input(TRADE, source, kind="lines"), in_order=True)
+    text = F.col("value").cast("string")
+    return target.read().select(
+        *[header(name).cast("bigint").alias(name) for name in ("position", "window_end", "closed_seq")],
+        F.regexp_extract(text, r",([^,]*)\)$", 1).cast("double").alias("gmv"),
+        text.alias("metric_text"),
+    )
+
+
 def registrations_job(
     spark: SparkSession,
     source: Source | str,
@@ -96,7 +146,7 @@ def registrations_job(
         def count(changes: DataFrame, batch_id: int) -> None:
             metric.add(_registrations(changes), F.col("city"), F.lit(1), batch_id)
 
-        job.each_batch(count, Input(USER, source, kind="lines"))
+        job.each_batch(count, Input(USER, source, kind="lines"), in_order=True)
     return metric.updates.read().selectExpr("seq", "metric_key AS city", "bigint(value) AS registered", "metric_text")
 
 
@@ -122,7 +172,7 @@ def running_sales_job(
         def add(changes: DataFrame, batch_id: int) -> None:
             metric.add(inserts(changes), F.lit(TOTAL_SALES_KEY), F.col("total_price"), batch_id)
 
-        job.each_batch(add, Input(TRADE, source, kind="lines"))
+        job.each_batch(add, Input(TRADE, source, kind="lines"), in_order=True)
     return metric.updates.read().selectExpr("seq", "double(value) AS gmv", "metric_text")
 
 
@@ -147,6 +197,22 @@ class _RunningMetric:
         self._topic.publish(messages, self._producer, batch_id)
 
 
+def _window_messages(closed: DataFrame, trades: DataFrame, earlier: int) -> DataFrame:
+    """Closed windows as messages that go on from position ``earlier``.
+
+    Only a trade that moves the clock can close a window, and those trades are in time order. So merged with the
+    windows by time, the next one after a window is the one that closed it.
+    """
+    ahead = trades.where("high_water IS NULL OR ts > high_water").select("seq", (F.col("ts") * MILLIS - 1).alias("at"))
+    merged = Timeline(union_all([closed.withColumn("at", F.col("window_end")), ahead]), [], ["at"])
+    is_window = F.isnotnull("window_end")
+    rows = merged.scan(closed_seq=following(F.col("seq")), count=running_total(is_window.cast("int"))).rows
+    position = F.col("count") + earlier
+    text = metric_text(F.lit(RECENT_SALES), F.lit(RECENT_SALES_KEY), F.col("gmv")).alias("text")
+    numbers = [position.alias(name) for name in ("seq", "message_id", "position")]
+    return rows.where(is_window).select(*numbers, "window_end", "closed_seq", text)
+
+
 def _registrations(changes: DataFrame) -> DataFrame:
     return complete(inserts(changes), "city")
 

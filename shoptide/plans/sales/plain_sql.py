@@ -32,6 +32,16 @@ BUSINESS_METRICS_JOB = f"""
     FROM {NEW_TRADES} WHERE NOT late GROUP BY ten_seconds_end
 """
 
+SALES_WINDOW_PUBLISH_JOB = f"""
+    WITH trades AS MATERIALIZED {NEW_TRADES}, windows AS (
+        SELECT ten_seconds_end AS window_end, sum(total_price)::DOUBLE AS gmv FROM trades WHERE NOT late GROUP BY ALL
+    )
+    SELECT row_number() OVER (ORDER BY window_end) AS position, window_end,
+           (SELECT min(seq) FROM trades WHERE ts * 1000 > window_end) AS closed_seq,
+           gmv, '(lastTenSec_GMV,过去10s,' || gmv || ')' AS metric_text
+    FROM windows
+"""
+
 REGISTRATIONS_RUNNING_BY_CITY = f"""
     SELECT *, '(MAccRegisterUserCntPerCity,' || city || ',' || registered || '.0)' AS metric_text
     FROM (SELECT seq, city, count(*) OVER (PARTITION BY city ORDER BY seq) AS registered FROM {_NEW_USERS})
@@ -45,6 +55,20 @@ GMV_RUNNING_MESSAGES = f"""
 
 USER_TABLE_UPSERT = f"SELECT id, user_name, city, seq AS last_seq FROM {_survivors(USER_RECORDS)}"
 
+USER_HISTORY_JOB = f"""
+    WITH changes AS (
+        SELECT id, seq, user_name, city, if(change_type = 'DELETE', 'gone', to_json([user_name, city])::TEXT) AS state
+        FROM {USER_RECORDS} WHERE ok AND id IS NOT NULL AND change_type IN ('INSERT', 'UPDATE', 'DELETE')
+        QUALIFY row_number() OVER (PARTITION BY id, seq ORDER BY place DESC) = 1
+    ), spans AS (
+        SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS to_seq
+        FROM (FROM changes QUALIFY state <> lag(state, 1, 'gone') OVER (PARTITION BY id ORDER BY seq))
+    )
+    SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq)::INT AS version, user_name, city,
+           seq AS from_seq, to_seq
+    FROM spans WHERE state <> 'gone'
+"""
+
 TRADE_TABLE_UPSERT = f"""
     SELECT id, order_id, buy_count, p_id, total_price::DOUBLE AS total_price,
            make_timestamp(ts * 1000000) AS create_time, user_id, order_status, seq AS last_seq

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.plans.sales import analysis, jobs, replicas
+from shoptide.plans.sales import analysis, history, jobs, replicas
 from shoptide.session import scratch_locations
 from shoptide.sources import stored
 from shoptide.sources.feeds import TRADE_RECORDS
@@ -14,6 +14,11 @@ def business_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.business_metrics_job(spark, *sources, *scratch_locations(spark))
 
 
+def sales_window_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's messages after each ten seconds' sales were published once, in window order."""
+    return jobs.sales_windows_job(spark, stored.source(folder, "trade_changes"), *scratch_locations(spark), finish=True)
+
+
 def registrations_running_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """For every new user, how many users their city has registered so far."""
     return jobs.registrations_job(spark, stored.source(folder, "user_changes"), *scratch_locations(spark))
@@ -29,6 +34,11 @@ def user_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return replicas.user_table_job(spark, stored.source(folder, "user_changes"), *scratch_locations(spark))
 
 
+def user_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each user, with the span of change messages in which it was valid."""
+    return history.user_history_job(spark, stored.source(folder, "user_changes"), *scratch_locations(spark))
+
+
 def trade_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The typed trade table after all inserts, updates and deletes."""
     return replicas.trade_table_job(spark, stored.source(folder, "trade_changes"), *scratch_locations(spark))

@@ -7,15 +7,15 @@ so neither a resent batch nor one out of order brings back an old row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import HOUR, window_end
-from shoptide.operators.changes import added, as_changes
+from shoptide.functions.times import HOUR, MILLIS, window_end
+from shoptide.operators.changes import ADD, as_changes
 from shoptide.operators.ranking import first_per
-from shoptide.session import cached
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import TRADE_RECORDS, USER_RECORDS
 from shoptide.sources.readers import Source
 from shoptide.streaming.job import Input, Job
 from shoptide.streaming.state import add_to_totals
+from shoptide.streaming.windows import before_and_after
 
 USERS = Layout("users", "id string, user_name string, city string, last_seq bigint", key=("id",), version="last_seq")
 TRADES = Layout(
@@ -26,15 +26,14 @@ TRADES = Layout(
     version="last_seq",
 )
 BOOKINGS = Layout(
-    "bookings",
-    "id bigint, window_end bigint, order_status string, total_price decimal(14, 2), last_seq bigint",
-    key=("id",),
-    version="last_seq",
+    "bookings", "id bigint, last_seq bigint, live boolean, window_end bigint, order_status string, gmv decimal(14, 2)"
 )
 NET_SALES = Layout(
     "totals",
     "window_end bigint, order_status string, trades bigint, gmv decimal(28, 2)",
     key=("window_end", "order_status"),
+    time="window_end",
+    per_second=MILLIS,
 )
 
 
@@ -85,22 +84,25 @@ def net_sales_job(
     """Keep hourly sales by order status right in ``totals`` while trades are resent, repriced and deleted.
 
     A changed trade is taken out of the total in which it was booked and put into its new one. A total
-    that loses its last trade is removed.
+    that loses its last trade is removed. Spark's state holds each trade's bookings, at most one per batch, so a
+    batch reads only the trades and totals that it touches.
     """
-    with Job(spark, "net_sales", output, checkpoint, every, size=size) as job:
-        bookings, totals = job.state(BOOKINGS), job.table(NET_SALES)
 
-        def booked(log: DataFrame, sign: int) -> DataFrame:
-            amounts = {"trades": F.lit(sign), "gmv": F.col("total_price") * sign}
-            return added(bookings.last_changes(log)).withColumns(amounts).select(*totals.columns)
+    def bookings(records: DataFrame) -> list[DataFrame]:
+        group = {"window_end": window_end("ts", size), "order_status": F.coalesce("order_status", F.lit(""))}
+        return [last_changes(records).withColumns(group | {"live": F.col("op") == ADD, "gmv": F.col("total_price")})]
 
-        def rebook(records: DataFrame, batch_id: int) -> None:
-            group = {"window_end": window_end("ts", size), "order_status": F.coalesce("order_status", F.lit(""))}
-            bookings.write(last_changes(records).withColumns(group), batch_id)
-            touched = bookings.log(before=batch_id + 1).join(bookings.batch(batch_id), "id", "left_semi")
-            with cached(touched):
-                moves = booked(touched, 1).union(booked(touched.where(F.col("batch") < batch_id), -1))
-                add_to_totals(totals, moves, ["trades", "gmv"], batch_id, keep=F.col("trades") > 0)
+    def booked(trades: DataFrame, moment: str, sign: int) -> DataFrame:
+        last = F.array_max(F.transform(moment, lambda booking: booking.dropFields("batch_time")))
+        live = trades.select(F.inline(F.array(last))).where("live")
+        return live.withColumns({"trades": F.lit(sign), "gmv": F.col("gmv") * sign}).select(*totals.columns)
 
-        job.each_batch(rebook, Input(TRADE_RECORDS, source, kind="lines"))
+    def rebook(trades: DataFrame, batch_id: int) -> None:
+        moves = booked(trades, "after", 1).union(booked(trades, "before", -1))
+        add_to_totals(totals, moves, ["trades", "gmv"], batch_id, keep=F.col("trades") > 0)
+
+    with Job(spark, "net_sales", output, checkpoint, every, size=size) as job:
+        totals = job.table(NET_SALES)
+        (changes,) = job.staged(bookings, [BOOKINGS], Input(TRADE_RECORDS, source, kind="lines"))
+        job.each_update(before_and_after(changes, ["id"], changes.columns[1:]), rebook)
     return totals.read().withColumn("gmv", F.col("gmv").cast("double"))

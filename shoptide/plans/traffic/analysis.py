@@ -1,6 +1,6 @@
 """Views and visitors over stored behaviour."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.bitmaps import BITMAP_BITS, bitmap_position
@@ -50,6 +50,17 @@ def bitmap_undercount(behavior: DataFrame, size: int = HOUR, bits: int = BITMAP_
     return counts.withColumn("missed", F.col("exact_uv") - F.col("bitmap_uv"))
 
 
+def retention(behavior: DataFrame) -> DataFrame:
+    """For the visitors who first came on each shop day, how many have a view so many ``days_later``."""
+    days = views(behavior, "user_id").select("user_id", calendar_day("ts")).distinct()
+    days = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    returns = days.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later"))
+    returns = returns.agg(F.count("*").alias("visitors"))
+    size = F.max("visitors").over(Window.partitionBy("cohort_day"))
+    share = (F.col("visitors") / size).alias("retention")
+    return returns.select("cohort_day", "days_later", size.alias("cohort_size"), "visitors", share)
+
+
 def hourly_summaries(behavior: DataFrame) -> DataFrame:
     """Per category and hour, the views and a sketch of the visitors."""
     hours = views(behavior, "user_id", "category_id").groupBy("category_id", window_end("ts", HOUR))

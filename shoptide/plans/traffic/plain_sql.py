@@ -40,3 +40,30 @@ TRAFFIC_HOURLY_MERGE = f"""
            count(DISTINCT user_id) FILTER (behavior = 'buy') AS buyers
     FROM {_HOURLY} GROUP BY window_end
 """
+
+VISITOR_SESSIONS_JOB = """
+    SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_events,
+           count(*) FILTER (behavior = 'pv') AS pv, count(*) FILTER (behavior = 'cart') AS carts,
+           count(*) FILTER (behavior = 'buy') AS buys, count(DISTINCT item_id) AS n_items,
+           first(item_id ORDER BY ts, seq) AS entry_item_id
+    FROM (
+        SELECT *, count(*) FILTER (pause >= 1800) OVER (PARTITION BY user_id ORDER BY ts, seq) AS visit
+        FROM (
+            SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS pause
+            FROM behavior_log WHERE user_id IS NOT NULL AND ts IS NOT NULL
+        )
+    ) GROUP BY user_id, visit
+"""
+
+VISITOR_RETENTION = """
+    WITH days AS (
+        SELECT DISTINCT user_id, DATE '1970-01-01' + ((ts + 28800) // 86400)::INT AS day
+        FROM behavior_log WHERE behavior = 'pv' AND user_id IS NOT NULL AND ts IS NOT NULL
+    ), cohorts AS (
+        SELECT user_id, min(day) AS cohort_day, count(*) OVER (PARTITION BY min(day)) AS cohort_size
+        FROM days GROUP BY user_id
+    )
+    SELECT cohort_day, (day - cohort_day)::INT AS days_later, cohort_size, count(*) AS visitors,
+           visitors / cohort_size AS retention
+    FROM days JOIN cohorts USING (user_id) GROUP BY cohort_day, day, cohort_size
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.plans.traffic import analysis, jobs, warehouse
+from shoptide.plans.traffic import analysis, jobs, visits, warehouse
 from shoptide.session import scratch_folder, scratch_locations
 from shoptide.sources import stored
 
@@ -42,6 +42,16 @@ def bitmap_undercount_audit(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.bitmap_undercount(stored.records(spark, folder, "behavior_log"))
 
 
+def visitor_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits, which end after 30 idle minutes, with what happened in them."""
+    return visits.sessions_job(spark, stored.source(folder, "behavior_log"), *scratch_locations(spark))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors grouped by the day of their first view, and how many of each group come back on each later day."""
+    return analysis.retention(stored.records(spark, folder, "behavior_log"))
+
+
 def traffic_hourly_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly traffic table after the behaviour feed is merged into it in three deliveries."""
     behavior = stored.source(folder, "behavior_log")

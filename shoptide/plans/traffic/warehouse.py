@@ -9,19 +9,16 @@ from shoptide.plans.traffic.analysis import daily_visitors, hourly_summaries
 from shoptide.session import cached
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import BEHAVIOR
-from shoptide.sources.readers import Source, read_records
+from shoptide.sources.readers import Source, identified_records, read_raw, read_records
+from shoptide.streaming.ordering import in_range, plan_ranges
+from shoptide.streaming.state import add_to_totals
 
+_HOURLY = {"time": "window_end", "per_second": MILLIS}
 TRAFFIC = Layout(
-    "traffic",
-    "window_end bigint, pv bigint, carts bigint, buys bigint, uv bigint, buyers bigint, last_seq bigint",
-    key=("window_end",),
-)
-KNOWN_USERS = Layout(
-    "known_users",
-    "window_end bigint, behavior string, user_id bigint, first_seq bigint",
-    time="window_end",
-    per_second=MILLIS,
+    "traffic", "window_end bigint, pv bigint, carts bigint, buys bigint, uv bigint, buyers bigint", key=("window_end",)
 )
+LOADED = Layout("loaded", "window_end bigint, origin string, seq bigint, behavior string, user_id bigint", **_HOURLY)
+KNOWN_USERS = Layout("known_users", "window_end bigint, behavior string, user_id bigint", **_HOURLY)
 SUMMARIES = Layout(
     "summaries", "category_id int, window_end bigint, pv bigint, visitors binary", key=("category_id", "window_end")
 )
@@ -40,42 +37,40 @@ _FIGURES = {
 def merge_delivery(delivery: DataFrame, output: str) -> DataFrame:
     """Merge behaviour rows into the hourly ``traffic`` table in ``output``, and return the table.
 
-    Deliveries come in ascending ``seq``. The table remembers the last one it holds and skips rows up to
-    it, so a repeated or overlapping delivery is harmless. Only the hours that a delivery touches are
-    written. ``known_users`` keeps who has been counted in each hour.
+    A row is known by its ``seq``, together with its ``origin`` if it has one. ``loaded`` lists the rows taken, so
+    deliveries may repeat, overlap or come in any order, and ``known_users`` keeps who has been counted in each hour.
+    Only the hours that a delivery touches are read and written.
     """
-    spark = delivery.sparkSession
-    traffic, known = Table(spark, output, TRAFFIC), Table(spark, output, KNOWN_USERS)
-    batch_id = traffic.next_batch()
-    loaded = F.lit(traffic.log(batch_id).agg(F.max("last_seq")).first()[0] if batch_id else None).cast("bigint")
-    rows = delivery.where(F.isnotnull("ts") & (loaded.isNull() | (F.col("seq") > loaded)))
-
-    touched = Periods.of(rows, window_end("ts", HOUR) / MILLIS) if batch_id else Periods([])
-    # Users that an interrupted load noted but never counted lie beyond `loaded`, and are counted now.
-    counted = known.read(during=touched).where(F.col("first_seq") <= loaded)
-    counted = counted.select(*_PERSON, F.lit(True).alias("counted")).distinct()
-    is_new = F.isnotnull("user_id") & F.isnull("counted")
-    with cached(_tallies(rows).join(counted, _PERSON, "left").withColumn("is_new", is_new)) as tallies:
-        known.write(tallies.where("is_new"), known.next_batch())
-        gains = _gains(tallies)
-        hours = gains.unionByName(traffic.around(gains, batch_id, ["window_end"])).groupBy("window_end")
-        sums = [F.sum(name).alias(name) for name in _FIGURES]
-        traffic.upsert(hours.agg(*sums, F.max("last_seq").alias("last_seq")), batch_id)
-    return traffic.read().drop("last_seq")
+    traffic, loaded, known = (Table(delivery.sparkSession, output, each) for each in (TRAFFIC, LOADED, KNOWN_USERS))
+    rows = delivery if "origin" in delivery.columns else delivery.withColumn("origin", F.lit(""))
+    rows, deliveries = rows.where(F.isnotnull("ts")).select("*", window_end("ts", HOUR)), loaded.next_batch()
+    taken = loaded.read(deliveries, _hours(rows, deliveries))
+    loaded.write(rows.join(taken, ["window_end", "origin", "seq"], "left_anti"), deliveries)
+
+    # Once listed, a delivery is counted from that list, by the next load if this one is interrupted.
+    for batch_id in range(traffic.next_batch(), deliveries + 1):
+        rows = loaded.batch(batch_id)
+        counted = known.read(batch_id, _hours(rows, batch_id)).withColumn("counted", F.lit(True))
+        is_new = F.isnotnull("user_id") & F.isnull("counted")
+        with cached(_tallies(rows).join(counted, _PERSON, "left").withColumn("is_new", is_new)) as tallies:
+            known.write(tallies.where("is_new"), batch_id)
+            add_to_totals(traffic, _gains(tallies), list(_FIGURES), batch_id)
+    return traffic.read()
 
 
 def traffic_merge_job(spark: SparkSession, source: Source | str, output: str, *, deliveries: int = 1) -> DataFrame:
     """Bring the hourly traffic table up to date with a source of behaviour rows.
 
-    A long backlog can be loaded as several ``deliveries`` of about equal size. Each is committed by
-    itself, so an interrupted load goes on after the last one that it finished.
+    Lines of text are known by their file and place in it, and Kafka's messages by partition and offset, so loading
+    them again changes nothing. A long backlog can be loaded as several ``deliveries`` of about equal size, each of
+    which is committed by itself.
     """
-    behavior = read_records(spark, BEHAVIOR, source)
-    if deliveries > 1:
-        shares = [part / deliveries for part in range(1, deliveries)]
-        for cut in behavior.agg(F.percentile_approx("seq", shares, 100)).first()[0] or []:
-            merge_delivery(behavior.where(F.col("seq") <= cut), output)
-    return merge_delivery(behavior, output)
+    origin = Source.of(source)
+    behavior = identified_records(read_raw(spark, BEHAVIOR, origin), BEHAVIOR, origin)
+    ends = plan_ranges({BEHAVIOR.name: behavior}, deliveries, {})[0] if deliveries > 1 else {}
+    for part in range(deliveries):
+        merge_delivery(behavior.where(in_range(ends.get(BEHAVIOR.name, []), part)), output)
+    return Table(spark, output, TRAFFIC).read()
 
 
 def visitor_summary_job(spark: SparkSession, source: Source | str, output: str) -> DataFrame:
@@ -85,13 +80,16 @@ def visitor_summary_job(spark: SparkSession, source: Source | str, output: str)
     return daily_visitors(summaries.read())
 
 
+def _hours(rows: DataFrame, earlier_deliveries: int) -> Periods:
+    """The hours in which earlier deliveries may have something in common with these rows."""
+    return Periods.of(rows, F.col("window_end") / MILLIS) if earlier_deliveries else Periods([])
+
+
 def _tallies(rows: DataFrame) -> DataFrame:
     """The rows counted per hour, behaviour and user, as far as the traffic table tells these apart."""
     behavior = F.when(F.col("behavior").isin("pv", "cart", "buy"), F.col("behavior")).alias("behavior")
     user = F.when(F.col("behavior").isin("pv", "buy"), F.col("user_id")).alias("user_id")
-    return rows.groupBy(window_end("ts", HOUR), behavior, user).agg(
-        F.count("*").alias("events"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
-    )
+    return rows.groupBy("window_end", behavior, user).agg(F.count("*").alias("events"))
 
 
 def _gains(tallies: DataFrame) -> DataFrame:
@@ -99,4 +97,4 @@ def _gains(tallies: DataFrame) -> DataFrame:
         F.when(F.col("behavior") == behavior, F.col(amount).cast("bigint")).otherwise(0).alias(name)
         for name, (behavior, amount) in _FIGURES.items()
     ]
-    return tallies.select("window_end", *figures, "last_seq")
+    return tallies.select("window_end", *figures)

@@ -19,7 +19,8 @@ from shoptide.operators.frames import no_rows, union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import first_per
 
-# So that a long-running job opens few files, every so many batches are also stored together.
+# So that a long-running job opens few files, every so many batches are also stored together. In a table with a key
+# but no time, the largest of these folders is a snapshot that takes in the one before it.
 BATCHES_PER_FOLDER = (1024, 32, 1)
 
 _LAYOUT_NOTE = "_layout.json"
@@ -51,6 +52,7 @@ class Table:
         self._stored_schema = layout.schema + (", op string" if layout.key else "")
         self._stored_fields = StructType.fromDDL(self._stored_schema).fields
         self._folder_sizes = BATCHES_PER_FOLDER if layout.key or layout.time else (1,)
+        self._snapshot_size = BATCHES_PER_FOLDER[0] if layout.key and not layout.time else None
         self.columns = [field.name for field in self._stored_fields if field.name != "op"]
 
     @classmethod
@@ -65,8 +67,9 @@ class Table:
 
     def next_batch(self) -> int:
         """The number of batches written."""
-        count = 0
-        for size in self._folder_sizes:
+        largest = self._parent(self._folder_sizes[0]).names()
+        count = max((int(name.removeprefix("batch=")) + 1 for name in largest if name.startswith("batch=")), default=0)
+        for size in self._folder_sizes[1:]:
             while self._folder(size, last=count + size - 1).exists():
                 count += size
         return count
@@ -78,6 +81,8 @@ class Table:
         for size, part in reversed(list(zip(self._folder_sizes, self._folder_sizes[1:]))):
             if batch_id and batch_id % size == 0 and not self._folder(size, batch_id - 1).exists():
                 log = self._load(part, batch_id - size, batch_id)
+                if size == self._snapshot_size:
+                    log = log.unionByName(self._load(size, 0, batch_id - size))
                 merged = self.last_changes(log) if self.layout.key else log.repartitionByRange(self.layout.time)
                 self._store(merged, self._folder(size, batch_id - 1))
         folder = self._folder(1, batch_id)
@@ -168,6 +173,7 @@ class Table:
     def _load(self, size: int, start: int, stop: int) -> DataFrame:
         parent = self._parent(size).path
         folders = [f"{parent}/batch={last}" for last in range(start + size - 1, stop, size)]
+        folders = folders[-1:] if size == self._snapshot_size else folders
         schema = f"{self._stored_schema}, batch bigint, epoch_day bigint"
         if not folders:
             return no_rows(self.spark, schema)

@@ -2,35 +2,47 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.files import Location
 from shoptide.operators.frames import no_rows
+from shoptide.sinks.console import labelled, print_lines
 from shoptide.sinks.tables import Layout, Table
 
 _MESSAGE_SCHEMA = "seq bigint, topic string, key binary, value binary, headers array<struct<key:string, value:binary>>"
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
-        """Send one message without a key for each row of ``seq``, ``message_id`` and ``text``."""
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+        """Send one message without a key for each row of ``seq``, ``message_id`` and ``text``.
+
+        ``seq`` and any further columns become headers, so that a reader can restore the order of messages that many
+        tasks sent. With ``in_order`` a single task sends them by ``seq``, which is for a few rows per window or key.
+        """
 
     def read(self) -> DataFrame:
-        """The ``topic``, ``key`` and ``value`` of all messages that are kept, from the earliest on."""
+        """The ``topic``, ``key``, ``value`` and ``headers`` of all messages that are kept, from the earliest on."""
 
 
-def broker_records(messages: DataFrame, topic: str, producer: str) -> DataFrame:
-    """Messages in the columns that Kafka takes, with the text in UTF-8 and ``producer/message_id`` as a header."""
-    message_id = F.concat_ws("/", F.lit(producer), "message_id").cast("binary")
-    header = F.struct(F.lit("message_id").alias("key"), message_id.alias("value"))
-    return messages.select(
+def broker_records(messages: DataFrame, topic: str, producer: str, in_order: bool = False) -> DataFrame:
+    """Messages in the columns that Kafka takes: the text in UTF-8, and ``producer/message_id`` as the first header."""
+    values = {"message_id": F.concat_ws("/", F.lit(producer), "message_id")}
+    values |= {name: F.col(name).cast("string") for name in messages.columns if name not in ("message_id", "text")}
+    headers = [F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in values.items()]
+    records = messages.select(
         "seq",
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.col("text").cast("binary").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
+    return records.repartition(1).sortWithinPartitions("seq") if in_order else records
+
+
+def header(name: str) -> Column:
+    """The text of a header of the messages that a topic gives back."""
+    return F.try_element_at(F.map_from_entries("headers"), F.lit(name)).cast("string")
 
 
 class KafkaTopic:
@@ -40,12 +52,15 @@ class KafkaTopic:
         self.spark, self.name = spark, name
         self.options = {"kafka.bootstrap.servers": servers}
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
-        records = broker_records(messages, self.name, producer)
-        records.drop("seq").write.format("kafka").options(**self.options).save()
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+        records = broker_records(messages, self.name, producer, in_order).drop("seq")
+        if in_order:
+            # Kafka keeps an order only within a partition.
+            records = records.withColumn("partition", F.lit(0))
+        records.write.format("kafka").options(**self.options).save()
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("kafka").options(**self.options, subscribe=self.name).load()
+        return self.spark.read.format("kafka").options(**self.options, subscribe=self.name, includeHeaders=True).load()
 
 
 class FolderTopic:
@@ -55,9 +70,9 @@ class FolderTopic:
         self.spark, self.name = spark, name
         self.location = Location(spark, f"{broker}/{name}")
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
         table = Table(self.spark, self.location.path, Layout(producer, _MESSAGE_SCHEMA))
-        table.write(broker_records(messages, self.name, producer), batch_id)
+        table.write(broker_records(messages, self.name, producer, in_order), batch_id)
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -74,13 +89,13 @@ class FolderTopic:
 
 
 class ConsoleTopic:
-    """Shows the first messages of each batch under the topic's name, for watching a job by eye."""
+    """Prints every message in order, labelled with the topic's name. After a failure a batch is printed again."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
-        messages.orderBy("seq").select(F.col("text").alias(self.name)).show(truncate=False)
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+        print_lines(messages.orderBy("seq").select(labelled(F.lit(self.name), F.col("text"))))
 
     def read(self) -> DataFrame:
         return no_rows(self.spark, _MESSAGE_SCHEMA)

@@ -5,18 +5,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.files import Location
-from shoptide.session import shuffle_partitions
 from shoptide.sources.feeds import Feed
+from shoptide.sources.numbering import kafka_texts, number_lines
 
 KINDS = ("table", "lines", "mixed", "text", "topic", "kafka")
 
-_MOST_KAFKA_PARTITIONS = 2**16
-_SMALL_FILE_BYTES = 128 * 2**20
-_BYTES_WORTH_A_TASK = 200_000
 # By default a file stream overlooks files that are a week older than the newest one it has read.
 _ANY_FILE_AGE = "36500d"
 
@@ -51,45 +48,86 @@ class Source:
         return cls(kind or default_kind, location, dict(parse_qsl(options)))
 
 
-def read_feed(
-    spark: SparkSession, feed: Feed, source: Source, required: Sequence[str] = (), streaming: bool = False
-) -> DataFrame:
-    """Every row of a feed with its typed fields, and for a rejected row its ``reason`` and ``text``.
+def read_raw(spark: SparkSession, feed: Feed, source: Source, streaming: bool = False) -> DataFrame:
+    """A source's rows as they are stored. Those of Parquet files come with the ``part`` that holds them."""
+    if source.kind == "kafka":
+        reader = spark.readStream if streaming else spark.read
+        messages = reader.format("kafka").options(**kafka_options(source)).load()
+        return messages.select("topic", "partition", "offset", "timestamp", "value")
+    if source.kind == "text":
+        block = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+        lines = _files(spark, source, "text", "value string", streaming)
+        return lines.select(block.alias("block"), F.col("value").alias("text"))
+
+    part = F.struct("_metadata.file_path", "_metadata.file_size").alias("part")
+    if source.kind == "table":
+        return _files(spark, source, "parquet", feed.schema, streaming).select(*feed.columns, part)
+    if source.kind == "mixed":
+        lines = _files(spark, source, "parquet", "seq bigint, feed string, line string", streaming)
+        return lines.where(F.col("feed") == feed.name).select("seq", F.col("line").alias("text"), part)
+    name, data_type = ("value", "binary") if source.kind == "topic" else (feed.text_column, "string")
+    lines = _files(spark, source, "parquet", f"seq bigint, {name} {data_type}", streaming)
+    return lines.select("seq", F.col(name).cast("string").alias("text"), part)
+
+
+def with_seq(raw: DataFrame, source: Source, load: int = 0) -> DataFrame:
+    """Number the rows of ``read_raw`` if their source doesn't. Those of a later ``load`` get higher numbers."""
+    if source.kind == "text":
+        return number_lines(raw, load)
+    return kafka_texts(raw, load) if source.kind == "kafka" else raw
+
+
+def checked(rows: DataFrame, feed: Feed, required: Sequence[str] = ()) -> DataFrame:
+    """Numbered rows with their typed fields, and for a rejected row its ``reason``, ``text`` and text ``file``.
 
     A row is rejected if it is malformed or has a null in a ``required`` field.
     """
-    if source.kind == "table":
+    nothing = F.lit(None).cast("string")
+    if "text" not in rows.columns:
         as_json = F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "false"})
-        rows = _files(spark, source, "parquet", feed.schema, streaming)
-        rows = rows.withColumns({"reason": F.lit(None).cast("string"), "text": as_json})
+        rows = rows.withColumns({"reason": nothing, "text": as_json, "file": nothing})
+    elif "file" not in rows.columns:
+        rows = feed.decode(rows).withColumn("file", nothing)
     else:
-        rows = feed.decode(_spread(read_texts(spark, feed, source, streaming), source))
+        # A decoder hands on whatever `seq` holds.
+        rows = feed.decode(rows.withColumn("seq", F.struct("seq", "file")))
+        rows = rows.withColumns({"file": F.col("seq.file"), "seq": F.col("seq.seq")})
     reason = F.coalesce("reason", *[F.when(F.isnull(name), f"null {name}") for name in required])
-    return rows.select(*feed.columns, reason.alias("reason"), F.when(reason.isNotNull(), F.col("text")).alias("text"))
+    evidence = [F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("text", "file")]
+    return rows.select(*feed.columns, reason.alias("reason"), *evidence)
+
+
+def read_feed(spark: SparkSession, feed: Feed, source: Source, required: Sequence[str] = ()) -> DataFrame:
+    """Every row of a feed, all at once, as ``checked`` gives it."""
+    return checked(with_seq(read_raw(spark, feed, source), source), feed, required)
 
 
 def read_records(spark: SparkSession, feed: Feed, source: Source | str, default_kind: str = "table") -> DataFrame:
     """A feed's well-formed records, all at once."""
-    return read_feed(spark, feed, Source.of(source, default_kind)).where(F.isnull("reason")).drop("reason", "text")
+    return read_feed(spark, feed, Source.of(source, default_kind)).where(F.isnull("reason")).select(*feed.columns)
 
 
-def read_texts(spark: SparkSession, feed: Feed, source: Source, streaming: bool = False) -> DataFrame:
-    """A feed's raw records as ``seq`` and ``text``."""
-    if source.kind == "lines":
-        lines = _files(spark, source, "parquet", f"seq bigint, {feed.text_column} string", streaming)
-        return lines.select("seq", F.col(feed.text_column).alias("text"))
-    if source.kind == "mixed":
-        lines = _files(spark, source, "parquet", "seq bigint, feed string, line string", streaming)
-        return lines.where(F.col("feed") == feed.name).select("seq", F.col("line").alias("text"))
-    if source.kind == "topic":
-        messages = _files(spark, source, "parquet", "seq bigint, value binary", streaming)
-        return messages.select("seq", F.col("value").cast("string").alias("text"))
-    if source.kind == "kafka":
-        reader = spark.readStream if streaming else spark.read
-        return kafka_texts(reader.format("kafka").options(**kafka_options(source)).load())
-    if source.kind == "text" and not streaming:
-        return number_lines(read_file_lines(spark, source))
-    raise ValueError(f"a {source.kind} source has no numbered raw text to read")
+def read_texts(spark: SparkSession, feed: Feed, source: Source) -> DataFrame:
+    """A feed's raw records as ``seq`` and ``text``, all at once."""
+    if source.kind == "table":
+        raise ValueError("a table source has no raw text to read")
+    return with_seq(read_raw(spark, feed, source), source).select("seq", "text")
+
+
+def identified_records(raw: DataFrame, feed: Feed, source: Source) -> DataFrame:
+    """The well-formed records among rows of ``read_raw``, with an ``origin`` and ``seq`` that no later read changes.
+
+    These are a line's file and its number there, or a message's Kafka partition and its offset. Other sources bring
+    a ``seq`` that is unique in the whole feed, and have an empty origin.
+    """
+    if source.kind == "text":
+        rows = number_lines(raw, per_file=True).withColumnRenamed("file", "origin")
+    elif source.kind == "kafka":
+        rows = raw.selectExpr("concat_ws('/', topic, partition) AS origin", "offset AS seq", "string(value) AS text")
+    else:
+        return checked(raw, feed).where(F.isnull("reason")).select(F.lit("").alias("origin"), *feed.columns)
+    records = feed.decode(rows.withColumn("seq", F.struct("origin", "seq")))
+    return records.where(F.isnull("reason")).select("seq.*", *feed.fields)
 
 
 def kafka_options(source: Source) -> dict[str, str]:
@@ -99,41 +137,6 @@ def kafka_options(source: Source) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **source.options}
 
 
-def kafka_texts(messages: DataFrame) -> DataFrame:
-    """Kafka's rows as ``seq`` and ``text``. ``seq`` is unique and keeps the order within each partition."""
-    seq = F.col("offset") * _MOST_KAFKA_PARTITIONS + F.col("partition")
-    return messages.select(seq.alias("seq"), F.col("value").cast("string").alias("text"))
-
-
-def read_file_lines(spark: SparkSession, source: Source, streaming: bool = False) -> DataFrame:
-    """The lines of text files, each with the ``block`` of its file that it was read from."""
-    block = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    lines = _files(spark, source, "text", "value string", streaming)
-    return lines.select(block.alias("block"), F.col("value").alias("text"))
-
-
-def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Number the rows of ``read_file_lines`` from ``after + 1``: oldest file first, each in the order of its lines.
-
-    No task orders more than one block, whose size Spark limits, or the list of blocks.
-    """
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("count").over(earlier), F.lit(0)) + after
-    blocks = lines.groupBy("block").count().select("block", start.alias("start"))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("read_order"))
-    lines = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("place", place)
-    return lines.join(blocks, "block").select((F.col("start") + F.col("place")).alias("seq"), "text")
-
-
-def _spread(texts: DataFrame, source: Source) -> DataFrame:
-    """Share out the rows of a single small file, which one task would otherwise decode alone."""
-    spark = texts.sparkSession
-    if source.kind != "lines" or not (file := Location(spark, source.location)).is_file():
-        return texts
-    tasks = min(file.size() // _BYTES_WORTH_A_TASK, shuffle_partitions(spark))
-    return texts.repartition(tasks, "seq") if tasks > 1 and file.size() < _SMALL_FILE_BYTES else texts
-
-
 def _files(spark: SparkSession, source: Source, file_format: str, schema: str, streaming: bool) -> DataFrame:
     location = source.location
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if streaming else spark.read

@@ -3,22 +3,24 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.files import Location
-from shoptide.operators.frames import union_all
+from shoptide.operators.frames import no_rows, union_all
 from shoptide.session import cached, side_by_side, streaming_defaults
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import Feed
-from shoptide.sources.readers import Source, number_lines, read_feed, read_file_lines
+from shoptide.sources.readers import Source, checked, read_raw, with_seq
+from shoptide.streaming import ordering
 
-QUARANTINE = Layout("quarantine", "feed string, seq bigint, reason string, text string")
+QUARANTINE = Layout("quarantine", "feed string, seq bigint, reason string, text string, file string")
 
-_JOB_NOTE = "_job.json"
-_MOST_LINES_PER_BATCH = 10**12
+_JOB_NOTE, _END_NOTE = "_job.json", "_end.json"
 
 
 @dataclass(frozen=True)
@@ -35,20 +37,51 @@ class Input:
         return Source.of(self.source, self.kind)
 
 
+class BatchNotes:
+    """A small JSON value per batch, which is worked out once however often the batch is run."""
+
+    def __init__(self, job: "Job", name: str):
+        self._folder = Location(job.spark, f"{job.checkpoint}/notes/{name}")
+
+    def get(self, batch_id: int, default: Any = None) -> Any:
+        note = self._folder.read_note(f"{batch_id}.json") if batch_id >= 0 else None
+        return default if note is None else note["value"]
+
+    def record(self, batch_id: int, work_out: Callable[[], Any]) -> Any:
+        if not (self._folder / f"{batch_id}.json").exists():
+            self._folder.write_note(f"{batch_id}.json", {"value": work_out()})
+        return self.get(batch_id)
+
+
 class Job:
     """A block in which streaming queries are started, and at whose end they are waited for.
 
     By default the job works off what its sources hold and stops; run again with the same folders, it
-    takes up what has come since. With ``every``, such as ``"10 seconds"``, it keeps running.
+    takes up what has come since. With ``every``, such as ``"10 seconds"``, it keeps running. With ``finish``
+    the input is complete: the last batch settles all that still waits, and any further rows are refused.
     ``parameters`` are those that its state depends on, and may not change between runs.
     """
 
-    def __init__(self, spark: SparkSession, name: str, output: str, checkpoint: str, every: str | None, **parameters):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        output: str,
+        checkpoint: str,
+        every: str | None,
+        finish: bool = False,
+        **parameters,
+    ):
+        if every and finish:
+            raise ValueError("a job that keeps running has no end of its input to finish at")
         self.spark, self.name = spark, name
         self.output, self.checkpoint = str(output), str(checkpoint)
-        self._every = every
+        self._every, self._finish = every, finish
         self._queries: list[StreamingQuery] = []
+        # Only in a first run can no unfinished batch come ahead of the new rows.
+        self._takes_all_at_once = not Location(spark, f"{self.checkpoint}/{_JOB_NOTE}").exists()
         self.id = self._claim_folders({"job": name, "parameters": parameters})
+        self._end = Location(spark, self.checkpoint).read_note(_END_NOTE)
 
     def __enter__(self) -> "Job":
         return self
@@ -70,45 +103,120 @@ class Job:
         """A table that only the job itself reads, kept with its checkpoint."""
         return Table(self.spark, f"{self.checkpoint}/tables", layout)
 
-    def each_batch(self, handle: Callable[..., None], *inputs: Input) -> None:
+    def has_ended(self, batch_id: int) -> bool:
+        """Whether the input is complete once this batch is taken."""
+        return self._end is not None and batch_id >= self._end["last_batch"]
+
+    def each_batch(self, handle: Callable[..., None], *inputs: Input, in_order: bool = False) -> None:
         """Call ``handle(records, ..., batch_id)`` with each input's good records, and quarantine the others.
 
-        A batch that fails is handled again with the same records and number.
+        A batch that fails is handled again with the same records and number. If ``in_order``, every batch has
+        higher ``seq`` than those before it, and a delivery that makes this impossible fails the job.
         """
-        quarantine = self.table(QUARANTINE)
-
-        def split(rows: DataFrame, batch_id: int) -> None:
-            def set_aside() -> None:
-                quarantine.write(_rejected(rows), batch_id)
-
-            def go_on() -> None:
-                handle(*[_records(rows, each.feed) for each in inputs], batch_id)
-
-            # Typed Parquet is as quick to read again as a cache. Raw text is decoded once, by the first write.
-            if all(each.origin.kind == "table" for each in inputs):
-                side_by_side(self.spark, go_on, set_aside)
-            else:
-                with cached(rows):
-                    set_aside()
-                    go_on()
-
-        self._start("main", union_all(map(self._tagged, inputs)), split)
+        query = self._start_batches("main", handle, inputs, in_order)
+        nothing = [no_rows(self.spark, each.feed.schema) for each in inputs] if self._finish else []
+        self._end_after(query, lambda batch_id: handle(*nothing, batch_id), self.table(QUARANTINE).next_batch)
 
     def streams(self, *inputs: Input) -> list[DataFrame]:
         """Each input's good records as a stream for stateful operators. A query of its own quarantines the others."""
-        rows = [self._tagged(each) for each in inputs]
-        self._start("quarantine", _rejected(union_all(rows)), self.table(QUARANTINE).write)
-        return [_records(stream, each.feed) for stream, each in zip(rows, inputs)]
+        if any(each.origin.kind != "table" for each in inputs):
+            layouts = [Layout(f"decoded_{each.feed.name}", each.feed.schema) for each in inputs]
+            return self.staged(lambda *records: records, layouts, *inputs)
+        # Typed Parquet needs no decoding, and the stateful query reads only the columns that it uses.
+        rows = [checked(self._stream(each.feed, each.origin), each.feed, each.required) for each in inputs]
+        rejected = _rejected(union_all(_tagged(stream, each.feed) for stream, each in zip(rows, inputs)))
+        self._start("quarantine", rejected, self.table(QUARANTINE).write)
+        return [stream.where(F.isnull("reason")).select(*each.feed.columns) for stream, each in zip(rows, inputs)]
+
+    def staged(self, prepare: Callable, layouts: Sequence[Layout], *inputs: Input) -> list[DataFrame]:
+        """Like ``streams``, by way of tables in which a first query stores the frames of ``prepare(records, ...)``."""
+        tables = [self.state(layout) for layout in layouts]
+
+        def store(*arguments) -> None:
+            *records, batch_id = arguments
+            for table, rows in zip(tables, prepare(*records)):
+                table.write(rows, batch_id)
+
+        for table in tables:
+            table.location.make_folder()
+        query = self._start_batches("staging", store, inputs)
+        if not self._every:
+            query.awaitTermination()
+        return [table.stream() for table in tables]
 
-    def each_update(self, results: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
+    def each_update(self, results: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle(rows, batch_id)`` with the rows that each batch changes in a stateful stream."""
 
         def consume(rows: DataFrame, batch_id: int) -> None:
+            self._begin(batch_id, takes_the_rest=True)
             # Spark saves a partition's state only when it is read to its end, which a repeated batch may not need.
             with cached(rows, eager=True):
                 handle(rows, batch_id)
 
-        self._start("main", results, consume, mode)
+        def batches_done() -> int:
+            commits = Location(self.spark, f"{self.checkpoint}/main/commits").names()
+            return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
+        def settle(batch_id: int) -> None:
+            handle(no_rows(self.spark, results.schema.toNullable().toDDL()), batch_id)
+
+        self._end_after(self._start("main", results, consume, "update"), settle, batches_done)
+
+    def _start_batches(self, name: str, handle: Callable, inputs: Sequence[Input], in_order: bool = False):
+        plans, finished_parts = BatchNotes(self, "ranges"), BatchNotes(self, "done")
+
+        def take(rows: DataFrame, load: int) -> None:
+            raw = {each.feed.name: _untagged(rows, each.feed) for each in inputs}
+            numbered = {each.feed.name: with_seq(raw[each.feed.name], each.origin, load) for each in inputs}
+            if not in_order:
+                if name == "main":
+                    self._begin(load, takes_the_rest=True)
+                self._take_batch(handle, inputs, list(numbered.values()), load)
+                return
+
+            def plan_load() -> dict:
+                parts = max(ordering.parts_needed(raw[each.feed.name], each.origin) for each in inputs)
+                ends, last_seq = ordering.plan_ranges(numbered, parts, earlier["last_seq"])
+                return {"batches": earlier["batches"] + parts, "ends": ends, "last_seq": last_seq}
+
+            earlier = plans.get(load - 1, {"batches": 0, "last_seq": {}})
+            plan = plans.record(load, plan_load)
+            for part, batch_id in enumerate(range(earlier["batches"], plan["batches"])):
+                self._begin(batch_id, takes_the_rest=batch_id + 1 == plan["batches"])
+                ranges = {feed: ordering.in_range(plan["ends"].get(feed, []), part) for feed in numbered}
+                shares = [numbered[feed].where(ranges[feed]) for feed in numbered]
+                finished_parts.record(batch_id, partial(self._take_batch, handle, inputs, shares, batch_id))
+
+        def raw_rows(given: Input) -> DataFrame:
+            source = ordering.without_limits(given.origin) if in_order else given.origin
+            rows = self._stream(given.feed, source)
+            return _tagged(rows.drop("part") if source == given.origin else rows, given.feed)
+
+        return self._start(name, union_all(map(raw_rows, inputs)), take)
+
+    def _take_batch(self, handle: Callable, inputs: Sequence[Input], numbered: list[DataFrame], batch_id: int) -> None:
+        rows = union_all(
+            _tagged(checked(share, each.feed, each.required), each.feed) for share, each in zip(numbered, inputs)
+        )
+
+        def set_aside() -> None:
+            self.table(QUARANTINE).write(_rejected(rows), batch_id)
+
+        def go_on() -> None:
+            good = rows.where(F.isnull("reason"))
+            handle(*[_untagged(good, each.feed) for each in inputs], batch_id)
+
+        # Typed Parquet is as quick to read again as a cache. Raw text is decoded once, by the first write.
+        if all(each.origin.kind == "table" for each in inputs):
+            side_by_side(self.spark, go_on, set_aside)
+        else:
+            with cached(rows):
+                set_aside()
+                go_on()
+
+    def _stream(self, feed: Feed, source: Source) -> DataFrame:
+        self._takes_all_at_once &= not ordering.batch_limits(source)
+        return read_raw(self.spark, feed, source, streaming=True)
 
     def _start(self, name: str, stream: DataFrame, handle: Callable, mode: str = "append") -> StreamingQuery:
         writer = stream.writeStream.queryName(f"{self.id}_{name}").outputMode(mode).trigger(**trigger(self._every))
@@ -117,26 +225,26 @@ class Job:
         self._queries.append(query)
         return query
 
-    def _tagged(self, given: Input) -> DataFrame:
-        feed, source = given.feed, given.origin
-        if source.kind == "text":
-            source = self._land(feed, source)
-        rows = read_feed(self.spark, feed, source, given.required, streaming=True)
-        record = F.struct(*feed.columns).alias(feed.name)
-        return rows.select(F.lit(feed.name).alias("feed"), "seq", "reason", "text", record)
-
-    def _land(self, feed: Feed, source: Source) -> Source:
-        """Copy text files into a table of numbered lines, so that a line keeps its ``seq`` through restarts."""
-        landed = self.state(Layout(f"landed_{feed.name}", f"seq bigint, {feed.text_column} string"))
-        landed.location.make_folder()
-
-        def number(lines: DataFrame, batch_id: int) -> None:
-            landed.write(number_lines(lines, batch_id * _MOST_LINES_PER_BATCH).toDF(*landed.columns), batch_id)
-
-        query = self._start(f"land_{feed.name}", read_file_lines(self.spark, source, streaming=True), number)
-        if not self._every:
-            query.awaitTermination()
-        return Source("lines", landed.location.path, {"recursiveFileLookup": "true"})
+    def _begin(self, batch_id: int, takes_the_rest: bool) -> None:
+        """Refuse a batch of rows beyond the input's end, and mark one that is sure to be the last."""
+        if self._end is None and self._finish and self._takes_all_at_once and takes_the_rest:
+            self._note_end(last_batch=batch_id, batches_with_rows=batch_id + 1)
+        if self._end is not None and batch_id >= self._end["batches_with_rows"]:
+            raise ValueError(f"the input of {self.checkpoint} was declared finished, yet more of it has come")
+
+    def _end_after(self, query: StreamingQuery, settle: Callable[[int], None], batches_done: Callable[[], int]) -> None:
+        """If the job is to finish and no batch of rows knew that it was the last, add one without rows."""
+        if not self._finish:
+            return
+        query.awaitTermination()
+        if self._end is None:
+            self._note_end(last_batch=(done := batches_done()), batches_with_rows=done)
+        if self._end["last_batch"] == self._end["batches_with_rows"]:
+            settle(self._end["last_batch"])
+
+    def _note_end(self, **end: int) -> None:
+        Location(self.spark, self.checkpoint).write_note(_END_NOTE, end)
+        self._end = end
 
     def _claim_folders(self, identity: dict) -> str:
         """Tie the output to the checkpoint, since batch numbers only mean something between those two."""
@@ -161,9 +269,16 @@ def trigger(every: str | None) -> dict:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
-def _rejected(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("reason")).select("feed", "seq", "reason", "text")
+def _tagged(rows: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's rows in a shape that can be stacked with those of other feeds."""
+    shared = [name for name in ("seq", "reason", "text", "file") if "reason" in rows.columns]
+    own = feed.columns if shared else rows.columns
+    return rows.select(F.lit(feed.name).alias("feed"), *shared, F.struct(*own).alias(feed.name))
+
 
+def _untagged(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(F.col("feed") == feed.name).select(f"{feed.name}.*")
 
-def _records(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.where((F.col("feed") == feed.name) & F.isnull("reason")).select(f"{feed.name}.*")
+
+def _rejected(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("reason")).select("feed", "seq", "reason", "text", "file")

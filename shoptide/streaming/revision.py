@@ -5,15 +5,16 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.changes import as_changes, changes_between
+from shoptide.operators.changes import added, as_changes, changes_between
 from shoptide.operators.frames import union_all
 from shoptide.operators.periods import Periods
 from shoptide.operators.skew import Salting
 from shoptide.session import cached, side_by_side
 from shoptide.sinks.tables import Table
+from shoptide.streaming.deadlines import Deadline
 
 _MARGIN_GROWTH = 16
 
@@ -31,6 +32,8 @@ class Revision:
     can run on for any length of time. The rule must then give a row for everything that later results
     depend on. Where the new and the stored results agree for longer than the reach, they agree beyond
     that too, so the revised period is widened until they agree along its edges.
+
+    ``deadlines`` keep results such as timeouts out of their output until their time is up.
     """
 
     history: Table
@@ -39,6 +42,7 @@ class Revision:
     keys: Sequence[str]
     reach: int
     chained: bool = False
+    deadlines: Sequence[Deadline] = ()
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch of events."""
@@ -48,48 +52,72 @@ class Revision:
         if batch_id:
             self._revise(events, batch_id)
             return
-        changes = as_changes(self.rule(events))
-        with cached(changes, eager=True) if len(self.outputs) > 1 else nullcontext():
-            self._write(changes, batch_id)
+        changes = as_changes(self._judged(events, batch_id))
+        with cached(changes, eager=True) if len(self._tables) > 1 else nullcontext():
+            write_by_tag(changes, self._tables, batch_id)
 
     def results(self) -> DataFrame:
-        """The current rows of all outputs, after their ``tag``."""
-        return self._tagged(Table.read)
+        """The rows of all outputs after their ``tag``, as they would stand if the input ended now."""
+        tables = [*self.outputs.items(), *((deadline.tag, deadline.waiting) for deadline in self.deadlines)]
+        return union_all(_tagged(table.read(), tag) for tag, table in tables)
 
     @property
-    def _time(self) -> str:
-        return next(iter(self.outputs.values())).layout.time
+    def _tables(self) -> dict[str, Table]:
+        return dict(self.outputs) | {deadline.waiting.layout.name: deadline.waiting for deadline in self.deadlines}
+
+    def _judged(self, events: DataFrame, batch_id: int) -> DataFrame:
+        results = self.rule(events)
+        for deadline in self.deadlines:
+            results = deadline.hold_back(results, batch_id)
+        return results
 
     def _revise(self, events: DataFrame, batch_id: int) -> None:
-        keys, touched = events.select(*self.keys).distinct(), Periods.of(events)
-        margin = edge = self.reach + 1
-        while True:
-            margin *= _MARGIN_GROWTH if self.chained else 1
-            period = touched.widened(margin + edge)
-            earlier, stored = self._known(keys, period, batch_id)
-            with cached(events.unionByName(earlier)) as context:
-                revised = self.rule(context).where(period.cover(self._time)).select(*stored.columns)
-                with cached(changes_between(stored, revised), eager=True) as changes:
-                    if not self.chained or changes.where(~touched.widened(margin).cover(self._time)).isEmpty():
-                        self._write(changes, batch_id)
-                        return
-
-    def _tagged(self, read: Callable[[Table], DataFrame]) -> DataFrame:
-        return union_all(read(table).select(F.lit(tag).alias("tag"), "*") for tag, table in self.outputs.items())
-
-    def _known(self, keys: DataFrame, period: Periods, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The earlier events of ``keys`` that bear on a period, and their stored results in it."""
+        # The periods of the whole batch prune the files; each key's own span then prunes the rows.
+        touched = Periods.of(events)
+        spans = events.groupBy(*self.keys).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+        margin = (self.reach + 1) * _MARGIN_GROWTH if self.chained else 0
+        while not self._try_margin(events, spans, touched, margin, batch_id):
+            margin *= _MARGIN_GROWTH
+
+    def _try_margin(self, events: DataFrame, spans: DataFrame, touched: Periods, margin: int, batch_id: int) -> bool:
+        """Revise the results up to ``margin`` seconds from the events, unless the changes run on beyond that."""
+        time, width = next(iter(self.outputs.values())).layout.time, margin + self.reach + 1
+        period = touched.widened(width)
         earlier = self.history.read(batch_id, period.widened(self.reach))
-        salting = Salting(earlier, self.keys)
+        salting = Salting(earlier.unionByName(events), self.keys)
+
+        def near(rows: DataFrame, column: str, seconds: int) -> DataFrame:
+            return salting.join(rows, spans, "inner").where(_within(column, seconds))
+
+        stored = union_all(
+            _tagged(added(table.last_changes(near(table.log(batch_id, period), time, width))).drop("batch"), tag)
+            for tag, table in self._tables.items()
+        )
+        context = events.unionByName(near(earlier, "ts", width + self.reach).drop("_first", "_last"))
+        with cached(context):
+            revised = near(self._judged(context, batch_id).where(period.cover(time)), time, width)
+            with cached(changes_between(stored, revised.select(*stored.columns)), eager=True) as changes:
+                inside = touched.widened(margin).cover(time) & _within(time, margin)
+                if self.chained and not changes.where(~inside).isEmpty():
+                    return False
+                for deadline in self.deadlines:
+                    changes = deadline.release(changes, batch_id)
+                write_by_tag(changes, self._tables, batch_id)
+                return True
+
+
+def write_by_tag(rows: DataFrame, tables: Mapping[str, Table], batch_id: int) -> None:
+    """Write each row to the table of its ``tag``."""
+
+    def write(tag: str) -> None:
+        tables[tag].write(rows.where(F.col("tag") == tag), batch_id)
+
+    side_by_side(rows.sparkSession, *[partial(write, tag) for tag in tables])
 
-        def of_keys(rows: DataFrame) -> DataFrame:
-            return salting.join(rows, keys, "left_semi")
 
-        stored = self._tagged(lambda table: table.rows_of(of_keys(table.log(batch_id, period)), batch_id))
-        return of_keys(earlier), stored
+def _tagged(rows: DataFrame, tag: str) -> DataFrame:
+    return rows.select(F.lit(tag).alias("tag"), "*")
 
-    def _write(self, changes: DataFrame, batch_id: int) -> None:
-        def write(tag: str) -> None:
-            self.outputs[tag].write(changes.where(F.col("tag") == tag), batch_id)
 
-        side_by_side(changes.sparkSession, *[partial(write, tag) for tag in self.outputs])
+def _within(time: str, seconds: int) -> Column:
+    return F.col(time).between(F.col("_first") - seconds, F.col("_last") + seconds)

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from shoptide.files import Location
 from shoptide.operators.changes import as_changes
+from shoptide.operators.frames import union_all
+from shoptide.operators.periods import Periods
 from shoptide.operators.timeline import with_high_water
 from shoptide.sinks.tables import Layout, Table
-from shoptide.streaming.job import Job
+from shoptide.streaming.job import BatchNotes, Job
+
+# Later than any event, and still within 64 bits as milliseconds.
+END_OF_TIME = 2**50
 
 
 class Handover:
@@ -35,28 +40,61 @@ class Handover:
             self._written.pop(0).remove()
 
 
-class ArrivalClock:
-    """The largest event time that had arrived before each row, in order of batch and then ``seq``.
+class EventClock:
+    """The largest event time that a feed has brought, or of several feeds that of the slowest.
 
-    Spark's watermark moves only between batches, so which rows it calls late depends on how the
-    input was cut. This clock moves with every row, and doesn't.
+    It has no reading until each feed has brought a row, and jumps to the end of time when the input is finished.
     """
 
-    def __init__(self, job: Job):
-        self._readings = Location(job.spark, f"{job.checkpoint}/clock")
+    def __init__(self, job: Job, name: str = "clock"):
+        self._job, self._notes = job, BatchNotes(job, name)
+
+    def advance(self, batch_id: int, *feeds: DataFrame) -> None:
+        """Move the clock past a batch's events."""
+
+        def high_waters() -> list[int | None]:
+            times = union_all(rows.select(F.col("ts").alias(f"ts{number}")) for number, rows in enumerate(feeds))
+            earlier = self._notes.get(batch_id - 1, [None] * len(feeds))
+            newest = [F.greatest(F.max(ts), F.lit(old)) for ts, old in zip(times.columns, earlier)]
+            return list(times.agg(*newest).first())
+
+        if not self._job.has_ended(batch_id):
+            self._notes.record(batch_id, high_waters)
+
+    def at(self, batch_id: int) -> int | None:
+        """The time at the start of a batch, which is that at the end of the one before."""
+        if self._job.has_ended(batch_id - 1):
+            return END_OF_TIME
+        times = self._notes.get(batch_id - 1, [None])
+        return None if None in times else min(times)
 
     def reading(self, batch_id: int) -> Column:
-        """The largest event time in the batches before this one, or null."""
-        high_water = self._readings.read_note(f"{batch_id - 1}.json")["high_water"] if batch_id else None
-        return F.lit(high_water).cast("bigint")
+        """The time at the start of a batch as a column."""
+        return F.lit(self.at(batch_id)).cast("bigint")
+
+    def is_past(self, time: Column, batch_id: int) -> Column:
+        """Whether the clock has gone beyond a time by the start of a batch."""
+        now = self.at(batch_id)
+        return F.lit(False) if now is None else time < now
+
+    def swept(self, batch_id: int, lag: int = 0) -> Periods:
+        """The times that the clock, if it were ``lag`` seconds slow, would go beyond during a batch."""
+        start, stop = self.at(batch_id), self.at(batch_id + 1)
+        start = -END_OF_TIME if start is None else start
+        return Periods([] if stop in (None, start) else [(start - lag, stop - lag)])
+
+
+class ArrivalClock(EventClock):
+    """The largest event time that had arrived before each row, for a job that takes its batches in order.
+
+    Spark's watermark moves only between batches, so which rows it calls late depends on how the
+    input was cut. This clock moves with every row, and doesn't.
+    """
 
     def stamp(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Add ``high_water`` to a batch's events, and move the clock past them."""
-        start = self.reading(batch_id)
-        if not (self._readings / f"{batch_id}.json").exists():
-            end = events.agg(F.greatest(F.max("ts"), start).alias("high_water")).first()
-            self._readings.write_note(f"{batch_id}.json", end.asDict())
-        return with_high_water(events).withColumn("high_water", F.greatest("high_water", start))
+        self.advance(batch_id, events)
+        return with_high_water(events).withColumn("high_water", F.greatest("high_water", self.reading(batch_id)))
 
 
 def add_to_totals(

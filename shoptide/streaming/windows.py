@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.periods import Periods
 from shoptide.operators.sliding import Sliding
 from shoptide.sinks.tables import Layout
 from shoptide.streaming.job import Job
+from shoptide.streaming.state import END_OF_TIME, EventClock
 
 
 def with_event_time(events: DataFrame, max_lateness: int | None) -> DataFrame:
@@ -45,23 +47,63 @@ def first_sightings(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
 
 
+def before_and_after(events: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key that a batch touches, its distinct ``values`` as they were ``before`` and are ``after``. For update mode.
+
+    Spark's state keeps them, so a job learns what to retract without reading its history. A key should bring few
+    distinct values per batch.
+    """
+    entry = F.struct(F.unix_micros(F.current_timestamp()).alias("batch_time"), *values)
+    known = events.withColumn("_entry", entry).groupBy(*keys).agg(F.collect_set("_entry").alias("after"))
+    known = known.withColumn("_now", F.explode(F.array(F.array_max("after.batch_time"))))
+    before = F.filter("after", lambda old: old["batch_time"] < F.col("_now"))
+    return known.select(*keys, before.alias("before"), "after")
+
+
 class SlidingCounter:
-    """Counts per key in sliding windows that overlap too much to keep each one as state.
+    """Counts per key in sliding windows that overlap too much to keep each one as state, or to rewrite as they fill.
 
-    The state is one row per key, slide and batch. ``key_schema`` declares the key columns.
+    The state is one row per key, slide and batch. ``key_schema`` declares the key columns. A window closes when an
+    event at or after its end has come.
     """
 
     def __init__(self, job: Job, sliding: Sliding, key_schema: str):
-        self._sliding = sliding
+        self._sliding, self._clock = sliding, EventClock(job)
         self._spans = job.state(Layout("spans", f"{key_schema}, since bigint, until bigint, cnt bigint", time="since"))
         self._keys = self._spans.columns[:-3]
 
     def add(self, events: DataFrame, batch_id: int, weight: Column | int = 1) -> DataFrame:
-        """Count each event ``weight`` times, and give the new ``cnt``, even 0, of each key and window that changed."""
+        """Count each event ``weight`` times. Gives the ``cnt``, even 0, of the windows that this closes or corrects."""
         sliding, keys = self._sliding, self._keys
         self._spans.write(sliding.spans(events, keys, cnt=F.sum(F.lit(weight))), batch_id)
+        self._clock.advance(batch_id, events)
         fresh = self._spans.batch(batch_id)
-        earlier = self._spans.around(fresh, batch_id, keys, reach=sliding.size)
-        spans = fresh.withColumn("change", F.col("cnt")).unionByName(earlier.withColumn("change", F.lit(0)))
-        changed = sliding.stretches(spans, keys, ["cnt", "change"]).where(F.col("change") != 0)
-        return sliding.windows(changed.drop("change"))
+        was_open, is_open = self._first_open(batch_id), self._first_open(batch_id + 1)
+
+        recent = self._spans.read(batch_id, self._clock.swept(batch_id).widened(sliding.size))
+        closed = sliding.totals(_clipped(fresh.unionByName(recent), was_open, is_open), keys)
+        if batch_id == 0:
+            return closed
+        late = fresh.where(F.col("since") < was_open)
+        earlier = self._spans.around(late, batch_id, keys, reach=sliding.size)
+        spans = late.withColumn("change", F.col("cnt")).unionByName(earlier.withColumn("change", F.lit(0)))
+        stretches = sliding.stretches(_clipped(spans, -END_OF_TIME, was_open), keys, ["cnt", "change"])
+        return closed.unionByName(sliding.windows(stretches.where(F.col("change") != 0).drop("change")))
+
+    def open_windows(self) -> DataFrame:
+        """The counts so far of the windows that haven't closed."""
+        batches = self._spans.next_batch()
+        first_open = self._first_open(batches)
+        if first_open > END_OF_TIME:
+            return self._sliding.windows(self._spans.read(before=0))
+        recent = self._spans.read(batches, Periods([(first_open - self._sliding.size, END_OF_TIME)]))
+        return self._sliding.totals(_clipped(recent, first_open, END_OF_TIME), self._keys)
+
+    def _first_open(self, batch_id: int) -> int:
+        """The end of the oldest window that is open at the start of a batch."""
+        now, slide = self._clock.at(batch_id), self._sliding.slide
+        return -END_OF_TIME if now is None else now // slide * slide + slide
+
+
+def _clipped(spans: DataFrame, since: int, until: int) -> DataFrame:
+    return spans.withColumns({"since": F.greatest("since", F.lit(since)), "until": F.least("until", F.lit(until))})

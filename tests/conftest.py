@@ -5,6 +5,7 @@ import pytest
 
 from shoptide.session import local_session
 from tests import made_up
+from tests.support import Stage
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,11 @@ def fine_shares(spark):
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+@pytest.fixture
+def stage(spark, tmp_path):
+    return Stage(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -4,17 +4,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from shoptide.plans.ads import jobs as ads
+from shoptide.plans.alerts import board
 from shoptide.plans.ingest import jobs as ingest
 from shoptide.plans.items import jobs as items
 from shoptide.plans.journeys import jobs as journeys
 from shoptide.plans.logins import jobs as logins
+from shoptide.plans.logins.analysis import FAIL, SUCCESS
 from shoptide.plans.orders import jobs as orders
 from shoptide.plans.pages import jobs as pages
 from shoptide.plans.payments import jobs as payments
 from shoptide.plans.promotion import jobs as promotion
 from shoptide.plans.sales import jobs as sales
-from shoptide.plans.sales import replicas
+from shoptide.plans.sales import history, replicas
 from shoptide.plans.traffic import jobs as traffic
+from shoptide.plans.traffic import visits
 
 
 @dataclass(frozen=True)
@@ -22,13 +25,21 @@ class Case:
     job: Callable
     tables: list[str]
     needs_seq_order: bool = False
+    needs_finish: bool = False
+
+
+def login_guesses(spark, source, output, checkpoint, **options):
+    steps = {"fail": FAIL, "again": FAIL, "success": SUCCESS}
+    options |= {"strict": ["again"], "required": ["event_type"]}
+    attempts = journeys.final_pattern_job(spark, "login", source, output, checkpoint, ["user_id"], steps, 60, **options)
+    return attempts.select("seq", "user_id", "steps_matched", "outcome", "ended_ts")
 
 
 CASES = {
     "hot_items_job": Case(items.hot_items_job, ["behavior_messages"]),
     "hot_items_sql_job": Case(items.hot_items_sql_job, ["behavior_log"]),
     "hot_pages_job": Case(pages.hot_pages_job, ["access_log"], needs_seq_order=True),
-    "hot_pages_live_refresh": Case(pages.live_pages_job, ["access_log"], needs_seq_order=True),
+    "hot_pages_live_refresh": Case(pages.live_pages_job, ["access_log"], needs_seq_order=True, needs_finish=True),
     "late_page_requests": Case(pages.late_requests_job, ["access_log"], needs_seq_order=True),
     "page_views_job": Case(traffic.page_views_job, ["behavior_log"]),
     "unique_visitors_job": Case(traffic.unique_visitors_job, ["behavior_log"]),
@@ -51,5 +62,12 @@ CASES = {
     "trade_table_upsert": Case(replicas.trade_table_job, ["trade_changes"]),
     "net_gmv_stream": Case(replicas.net_sales_job, ["trade_changes"]),
     "cart_timeout_stream": Case(journeys.cart_timeout_job, ["behavior_log"]),
+    "deadline_board_job": Case(board.deadline_board_job, ["order_log", "receipt_log", "behavior_log"]),
+    "sales_window_publish_job": Case(
+        sales.sales_windows_job, ["trade_changes"], needs_seq_order=True, needs_finish=True
+    ),
+    "pattern_stream_job": Case(login_guesses, ["login_log"], needs_seq_order=True, needs_finish=True),
+    "visitor_sessions_job": Case(visits.sessions_job, ["behavior_log"]),
+    "user_history_job": Case(history.user_history_job, ["user_changes"], needs_seq_order=True),
     "behavior_dedup_stream": Case(ingest.deduplicate_job, ["behavior_log"]),
 }

@@ -14,6 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.sinks.tables import Table
+from shoptide.sinks.topics import FolderTopic
+
 _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
@@ -65,6 +68,33 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Stage:
+    """Folders in which a job is run again after each delivery."""
+
+    def __init__(self, spark, folder: Path):
+        self.spark, self.folder = spark, folder
+
+    def run(self, job, *deliveries, **parameters):
+        sources = [deliver(self.folder / f"in{n}", arrow_table(*delivery)) for n, delivery in enumerate(deliveries)]
+        return rows_of(job(self.spark, *sources, self.folder / "out", self.folder / "state", **parameters))
+
+    def table(self, name: str) -> Table:
+        return Table.open(self.spark, self.folder / "out" / name)
+
+    def messages(self, topic: str) -> list[str]:
+        messages = FolderTopic(self.spark, str(self.folder / "out"), topic).read()
+        return [value.decode() for _, value in rows_of(messages.select("seq", "value"))]
+
+    def changes(self, name: str, *columns: str) -> list[list[tuple]]:
+        """What each batch wrote to a keyed table, after checking that every retraction cancels a row that stood."""
+        table, standing = self.table(name), Counter()
+        for batch_id in range(table.next_batch()):
+            for *row, op in rows_of(table.batch(batch_id)):
+                standing[tuple(row)] += 1 if op == "+" else -1
+            assert set(standing.values()) <= {0, 1}
+        return [rows_of(table.batch(batch_id).select("op", *columns)) for batch_id in range(table.next_batch())]
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:

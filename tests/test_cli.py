@@ -5,6 +5,7 @@ import pkgutil
 import pytest
 
 from shoptide import cli, plans
+from shoptide.sinks.tables import Layout, Table
 
 
 @pytest.fixture
@@ -39,6 +40,13 @@ def test_a_pattern_of_ones_own_follows_late_events(run, tmp_path):
     assert "|broken|1|1|create||10|[1]|" in second and "|timeout|3|" in second and "matched" not in second
 
 
+def test_tables_are_printed_in_full_unless_a_preview_is_asked_for(run, spark, tmp_path):
+    Table(spark, str(tmp_path), Layout("things", "id bigint")).write(spark.range(100), 0)
+    table = "--table", tmp_path / "things"
+    assert sorted(run("follow", *table).splitlines()) == sorted(f"things>|{number}|" for number in range(100))
+    assert [len(run("show", *table, *more).splitlines()) for more in ([], ["--preview", 3])] == [101, 4]
+
+
 def test_a_query_saves_its_result(run, spark, crowded, tmp_path):
     run("query", "--name", "ad_fraud_impact", "--folder", crowded, "--save", tmp_path / "impact")
     assert "blacklisted_users" in spark.read.parquet(str(tmp_path / "impact")).columns

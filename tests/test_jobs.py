@@ -3,49 +3,29 @@
 import threading
 import time
 from collections import Counter
-from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptide.plans.ads.jobs import ad_clicks_job, billable_clicks_job
-from shoptide.plans.alerts.jobs import login_alerts_job, order_alerts_job, payment_alerts_job
 from shoptide.plans.ingest.jobs import ingest_job
-from shoptide.plans.items.jobs import hot_items_sql_job
+from shoptide.plans.items import plain_sql as item_sql
+from shoptide.plans.items.jobs import behavior_sql_job, hot_items_sql_job
 from shoptide.plans.logins.jobs import login_timer_job
-from shoptide.plans.pages.jobs import hot_pages_job, live_pages_job
+from shoptide.plans.pages.jobs import hot_pages_job, late_requests_job, live_pages_job
 from shoptide.plans.payments.jobs import reconcile_job
-from shoptide.plans.sales.jobs import business_metrics_job
+from shoptide.plans.promotion.jobs import market_channel_job
+from shoptide.plans.sales.history import user_history_job, users_as_of
+from shoptide.plans.sales.jobs import business_metrics_job, registrations_job, sales_windows_job
 from shoptide.plans.traffic.jobs import unique_visitors_job
-from shoptide.plans.traffic.warehouse import merge_delivery
+from shoptide.plans.traffic.visits import sessions_job
+from shoptide.plans.traffic.warehouse import merge_delivery, traffic_merge_job
 from shoptide.sinks.tables import Table
-from shoptide.sinks.topics import FolderTopic
-from shoptide.sources.feeds import AD_CLICK, BEHAVIOR, LOGIN, ORDER, RECEIPT
+from shoptide.sinks.topics import FolderTopic, header
+from shoptide.sources.feeds import AD_CLICK, BEHAVIOR, LOGIN, MARKET, ORDER, RECEIPT
 from shoptide.streaming.job import Job
 from tests.made_up import LINES, MESSAGES, MIDNIGHT, access_line, change_message, trade_record
-from tests.support import arrow_table, deliver, frame, rows_of
-
-
-class Stage:
-    """Folders in which a job is run again after each delivery."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.folder = spark, folder
-
-    def run(self, job, *deliveries, **parameters):
-        sources = [deliver(self.folder / f"in{n}", arrow_table(*delivery)) for n, delivery in enumerate(deliveries)]
-        return rows_of(job(self.spark, *sources, self.folder / "out", self.folder / "state", **parameters))
-
-    def table(self, name: str) -> Table:
-        return Table.open(self.spark, self.folder / "out" / name)
-
-    def messages(self, topic: str) -> list[str]:
-        messages = FolderTopic(self.spark, str(self.folder / "out"), topic).read()
-        return [value.decode() for _, value in rows_of(messages.select("seq", "value"))]
-
-
-@pytest.fixture
-def stage(spark, tmp_path):
-    return Stage(spark, tmp_path)
+from tests.support import arrow_table, assert_same, deliver, frame, rows_of, run_sql
 
 
 def test_a_checkpoint_belongs_to_one_job_output_and_set_of_parameters(spark, tmp_path):
@@ -134,6 +114,11 @@ def test_page_windows_are_released_after_their_grace(spark, tmp_path):
     rankings = hot_pages_job(spark, f"{source}?maxFilesPerTrigger=1", tmp_path / "out", tmp_path / "state", size=5)
 
     assert rows_of(rankings) == [(105_000, 1, "/old", 1), (1_005_000, 1, "/new", 1)]
+    reports = rows_of(Table.open(spark, tmp_path / "out/reports").read())
+    assert [report.splitlines()[:2] for _, report in reports] == [
+        ["窗口结束时间：1970-01-01 00:01:45.0", "NO1: \t页面URL = /old\t热门度 = 1"],
+        ["窗口结束时间：1970-01-01 00:16:45.0", "NO1: \t页面URL = /new\t热门度 = 1"],
+    ]
     late = Table.open(spark, tmp_path / "out/late_requests").read()
     assert rows_of(late.select("url", "ts", "watermark")) == [("/old", 101, 999)]
     tallies = spark.read.parquet(str(tmp_path / "state/tables/open_tallies"))
@@ -190,44 +175,11 @@ def test_losing_cached_partitions_in_mid_batch_counts_nobody_twice(spark, stage,
         assert stage.run(unique_visitors_job, (BEHAVIOR.schema, views)) == [(3_600_000, expected)]
 
 
-def test_an_order_alert_waits_for_its_deadline_and_stays(stage):
-    def run(*events):
-        return stage.run(order_alerts_job, (ORDER.schema, [(ts, order, kind, "", ts) for order, kind, ts in events]))
-
-    timeout = (1, 1000, None, 1, "order timeout")
-    stray_pay = (1, None, 1970, 1, "payed but not found create log")
-    assert run((1, "create", 1000), (2, "create", 1001), (2, "pay", 1900), (3, "create", 1960)) == []
-    assert run((3, "pay", 1961)) == [timeout]
-    assert run((1, "pay", 1970), (4, "create", 9000)) == [stray_pay, timeout]
-
-
-def test_a_burst_is_one_alert_across_restarts(stage):
-    def run(*times):
-        return stage.run(login_alerts_job, (LOGIN.schema, [(seq, 1, "ip", "fail", ts) for seq, ts in enumerate(times)]))
-
-    assert run(*range(100, 110), 109) == []
-    assert run(108, 109, *range(110, 120)) == []
-    assert run(200) == [(1, 100, 119, 23)]
-
-
-def test_payment_alerts_wait_until_both_feeds_move(stage):
-    pays = [(1, 1, "pay", "a", 1000), (2, 2, "pay", "b", 1000), (3, 3, "pay", "c", 5000)]
-    assert stage.run(payment_alerts_job, (ORDER.schema, pays), (RECEIPT.schema, [(1, "z", "card", 990)])) == []
-    receipts = [(2, "a", "card", 1005), (3, "b", "card", 1006), (4, "c", "card", 5000)]
-    assert stage.run(payment_alerts_job, (ORDER.schema, []), (RECEIPT.schema, receipts)) == []
-    both = (ORDER.schema, [(4, 4, "pay", "d", 5001)]), (RECEIPT.schema, [(5, "d", "card", 5001)])
-    assert stage.run(payment_alerts_job, *both) == [
-        ("unmatched-pay", "b", 1000, 1),
-        ("unmatched-receipt", "b", 1006, 1),
-        ("unmatched-receipt", "z", 990, 1),
-    ]
-
-
 def test_deliveries_can_be_repeated_and_interrupted(spark, tmp_path, monkeypatch):
     rows = [(1, 7, 1, 1, "pv", 10), (2, 7, 1, 1, None, 4000), (3, 7, 1, 1, "pv", 20), (4, 8, 1, 1, "buy", 30)]
     merge_delivery(frame(spark, BEHAVIOR.schema, rows[:2]), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "upsert", lambda *_: 1 / 0)
+        patch.setattr("shoptide.plans.traffic.warehouse.add_to_totals", lambda *_: 1 / 0)
         merge_delivery(frame(spark, BEHAVIOR.schema, rows[2:]), str(tmp_path))
     for _ in range(2):
         merged = merge_delivery(frame(spark, BEHAVIOR.schema, rows[1:]), str(tmp_path))
@@ -235,3 +187,97 @@ def test_deliveries_can_be_repeated_and_interrupted(spark, tmp_path, monkeypatch
     assert rows_of(merged) == [(3_600_000, 2, 0, 1, 1, 1), (7_200_000, 0, 0, 0, 0, 0)]
     traffic = Table.open(spark, tmp_path / "traffic")
     assert [[row[0] for row in rows_of(traffic.batch(number))] for number in (1, 2)] == [[3_600_000], []]
+
+
+def test_text_deliveries_are_known_by_their_files(spark, tmp_path):
+    def load(name):
+        return rows_of(traffic_merge_job(spark, f"text:{tmp_path}/in/{name}", str(tmp_path / "out")))
+
+    (tmp_path / "in").mkdir()
+    for name, users in [("a.csv", range(3)), ("b.csv", range(3, 7))]:
+        (tmp_path / "in" / name).write_text("".join(f"{user},1,1,pv,10\n" for user in users))
+    assert load("a.csv") == [(3_600_000, 3, 0, 0, 3, 0)]
+    assert load("b.csv") == load("a.csv") == load("") == [(3_600_000, 7, 0, 0, 7, 0)]
+
+
+def test_a_delivery_below_those_already_loaded_still_counts(spark, tmp_path):
+    for seq in (9, 2):
+        merged = merge_delivery(frame(spark, BEHAVIOR.schema, [(seq, seq, 1, 1, "pv", 10)]), str(tmp_path))
+    assert rows_of(merged) == [(3_600_000, 2, 0, 0, 2, 0)]
+
+
+def test_a_job_that_depends_on_the_order_refuses_an_older_delivery(stage):
+    stage.run(late_requests_job, (LINES, [(5, access_line(100, "/"))]))
+    with pytest.raises(StreamingQueryException, match="seq 4 was delivered after 5"):
+        stage.run(late_requests_job, (LINES, [(4, access_line(100, "/")), (6, access_line(100, "/"))]))
+
+
+def test_metric_messages_are_numbered_in_window_order(spark, stage):
+    trades = [(n, change_message("INSERT", trade_record(n, "1", MIDNIGHT + 10 * n))) for n in range(150)]
+    for part in (trades[:100], trades[100:]):
+        stage.run(business_metrics_job, (MESSAGES, []), (MESSAGES, part))
+    messages = FolderTopic(spark, str(stage.folder / "out"), "metrics").read()
+    sent = rows_of(messages.select(*[header(name).cast("bigint").alias(name) for name in ("seq", "window_end")]))
+    assert len(dict(sent)) == len(sent) == 152
+    assert [end for _, end in sent if end] == [(MIDNIGHT + 10 * n + 10) * 1000 for n in range(150)]
+
+
+def test_each_registration_is_published_and_a_broken_message_set_aside(stage):
+    changes = [(seq, change_message("INSERT", {"city": city})) for seq, city in enumerate("aba")]
+    stage.run(registrations_job, (MESSAGES, [*changes, (3, "{")]))
+    assert stage.messages("metrics") == [f"(MAccRegisterUserCntPerCity,{end})" for end in ("a,1.0", "b,1.0", "a,2.0")]
+    assert rows_of(stage.table("quarantine").read()) == [("user", 3, "unreadable message", "{", None)]
+
+
+def test_a_sales_window_is_published_once_when_it_closes_or_the_input_ends(stage):
+    def run(*trades, **options):
+        messages = [(seq, change_message("INSERT", trade_record(seq, "1.5", ts))) for seq, ts in trades]
+        return [row[:4] for row in stage.run(sales_windows_job, (MESSAGES, messages), **options)]
+
+    assert run((1, 101), (2, 110)) == []
+    assert run((3, 109), (4, 111), (5, 109)) == [(1, 110_000, 4, 3.0)]
+    assert run(finish=True) == [(1, 110_000, 4, 3.0), (2, 120_000, None, 3.0)]
+    with pytest.raises(StreamingQueryException, match="declared finished"):
+        run((6, 200))
+
+
+def test_a_sliding_window_is_written_only_when_it_closes_or_is_corrected(stage):
+    def run(ts, **options):
+        event = MARKET.schema, [(None, "d", "view", "ad", ts * 1000)]
+        counts = stage.run(market_channel_job, event, size=20, **options)
+        return [row[-1] for row in counts]
+
+    assert run(1) == [1, 1, 1, 1]
+    assert run(10) == [1, 1, 2, 2, 1, 1]
+    assert run(9) == [1, 2, 3, 3, 2, 1]
+    assert run(14, finish=True) == [1, 2, 4, 4, 3, 2]
+    counts = stage.table("counts")
+    written = [rows_of(counts.batch(batch_id).selectExpr("end_ms div 1000", "cnt")) for batch_id in range(5)]
+    assert written == [[], [(5, 1), (10, 1)], [(10, 2)], [], [(15, 4), (20, 4), (25, 3), (30, 2)]]
+
+
+def test_a_late_event_joins_two_sessions(stage):
+    def run(*events):
+        return stage.run(sessions_job, (BEHAVIOR.schema, [(ts, 1, item, 1, kind, ts) for ts, item, kind in events]))
+
+    assert run((100, 7, "pv"), (1900, 7, "buy")) == [(1, 100, 100, 1, 1, 0, 0, 1, 7), (1, 1900, 1900, 1, 0, 0, 1, 1, 7)]
+    assert run((101, None, None), (99, 8, "cart")) == [(1, 99, 1900, 4, 1, 1, 1, 2, 8)]
+    assert stage.changes("sessions", "start_ts")[1] == [("+", 99), ("-", 100), ("-", 1900)]
+
+
+def test_users_can_be_looked_up_as_of_any_message(spark, stage):
+    changes = [("INSERT", "a"), ("UPDATE", "a"), ("UPDATE", "b"), ("DELETE", "b"), ("INSERT", "b")]
+    messages = [(seq, change_message(kind, {"id": "1", "city": city})) for seq, (kind, city) in enumerate(changes)]
+    stage.run(user_history_job, (MESSAGES, messages[:4]))
+    versions = stage.run(user_history_job, (MESSAGES, messages[4:]))
+    assert versions == [("1", 1, None, "a", 0, 2), ("1", 2, None, "b", 2, 3), ("1", 3, None, "b", 4, None)]
+    cities = [[row.city for row in users_as_of(spark, stage.folder / "out", seq).collect()] for seq in range(-1, 5)]
+    assert cities == [[], ["a"], ["a"], ["b"], [], ["b"]]
+
+
+def test_the_ranking_statement_and_ones_own_run_on_a_plain_view(spark, crowded):
+    sources = [crowded / "behavior_log.parquet"]
+    assert_same(behavior_sql_job(spark, sources, view="plain"), run_sql(crowded, item_sql.HOT_ITEMS_SQL_JOB))
+    counts = "SELECT count(*) AS n, count(ts) AS timed FROM "
+    own = behavior_sql_job(spark, sources, statement=counts + "plain", view="plain")
+    assert_same(own, run_sql(crowded, counts + "behavior_log"))

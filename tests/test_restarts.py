@@ -30,10 +30,10 @@ def power():
     def unreliable(writer, handle):
         def handle_and_fail(rows, batch_id):
             handle(rows, batch_id)
-            if rows.columns != ["feed", "seq", "reason", "text"]:
+            if rows.columns != ["feed", "seq", "reason", "text", "file"]:
                 raise RuntimeError("the power went out")
 
-        return for_each_batch(writer, handle_and_fail if switch.fails else handle)
+        return for_each_batch(writer, handle_and_fail if getattr(switch, "fails", False) else handle)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataStreamWriter, "foreachBatch", unreliable)
@@ -52,7 +52,8 @@ def restarted(request, spark, crowded, power, tmp_path_factory):
         def run_after_delivery(number: int, crash: bool = False):
             power.fails = crash
             sources = [deliver(folder / table, deliveries[number]) for table, deliveries in parts.items()]
-            return case.job(spark, *sources, str(folder / "output"), str(folder / "checkpoint"))
+            ending = {"finish": True} if case.needs_finish and number == 2 else {}
+            return case.job(spark, *sources, str(folder / "output"), str(folder / "checkpoint"), **ending)
 
         run_after_delivery(0)
         with pytest.raises(StreamingQueryException, match="the power went out"):
@@ -72,3 +73,29 @@ def restarted(request, spark, crowded, power, tmp_path_factory):
 @pytest.mark.parametrize("name", CASES)
 def test_three_deliveries_and_a_crash(restarted, name):
     restarted[name].result()
+
+
+@pytest.fixture(scope="module")
+def from_a_backlog(request, spark, crowded, tmp_path_factory):
+    root = tmp_path_factory.mktemp("backlogs")
+
+    def check(name):
+        case, folder = CASES[name], root / name
+        for table in case.tables:
+            rows = pq.read_table(crowded / f"{table}.parquet").sort_by("seq")
+            for start in (1, 0):
+                deliver(folder / table, rows[start::2])
+        sources = [f"{folder / table}?maxFilesPerTrigger=1" for table in case.tables]
+        ending = {"finish": True} if case.needs_finish else {}
+        result = case.job(spark, *sources, str(folder / "output"), str(folder / "checkpoint"), **ending)
+
+        assert_same(result, run_sql(crowded, plain_sql(stored_queries()[name])))
+        assert tables.Table.open(spark, folder / "output" / "quarantine").next_batch() == 2
+
+    with checked_ahead(request, check) as checks:
+        yield checks
+
+
+@pytest.mark.parametrize("name", [name for name, case in CASES.items() if case.needs_seq_order])
+def test_files_of_alternate_rows_are_committed_in_ranges_of_seq(from_a_backlog, name):
+    from_a_backlog[name].result()

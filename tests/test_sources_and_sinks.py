@@ -3,15 +3,20 @@
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shoptide.plans.ingest.jobs import ingest_job, publish_job, strict_validation_job
+from shoptide.plans.ingest.landing import landing_job
 from shoptide.plans.items.jobs import hot_items_job
 from shoptide.plans.logins.jobs import login_immediate_job
+from shoptide.plans.orders.jobs import print_orders_job
 from shoptide.plans.sales.jobs import business_metrics_job
+from shoptide.plans.traffic.warehouse import merge_delivery
 from shoptide.sinks.tables import Table
 from shoptide.sinks.topics import broker_records, open_topic
-from shoptide.sources import feeds
-from shoptide.sources.readers import Source, kafka_options, kafka_texts, read_texts
+from shoptide.sources import feeds, numbering
+from shoptide.sources.numbering import kafka_texts
+from shoptide.sources.readers import Source, identified_records, kafka_options, read_texts
 from tests.made_up import LINES
 from tests.support import arrow_table, deliver, frame, rows_of
 
@@ -38,22 +43,72 @@ def test_kafka_is_read_from_the_earliest_message(spark):
     with pytest.raises(ValueError):
         kafka_options(Source("kafka", "hotitems"))
 
-    messages = frame(spark, "partition int, offset bigint, value string", [(0, 1, "c"), (1, 0, "ü"), (0, 0, "a")])
-    texts = rows_of(kafka_texts(messages.withColumn("value", messages.value.cast("binary"))))
-    assert [text for _, text in texts] == ["a", "ü", "c"] and len(dict(texts)) == 3
 
+def kafka_rows(spark, rows):
+    messages = frame(spark, "partition int, offset bigint, millis bigint, value string", rows)
+    typed = "timestamp_millis(millis) AS timestamp", "binary(value)"
+    return messages.selectExpr("'t' AS topic", "partition", "offset", *typed)
 
-def test_messages_have_no_key_and_carry_their_id(spark):
+
+def test_kafka_partitions_with_unequal_offsets_make_no_row_late(spark):
+    messages = kafka_rows(spark, [(n % 2, n // 2 + 100 * (n % 2), n, str(n)) for n in range(1, 1001)])
+    assert rows_of(kafka_texts(messages)) == [(n, str(n)) for n in range(1, 1001)]
+
+
+def test_a_kafka_partition_keeps_its_order_when_timestamps_fall_back(spark):
+    messages = kafka_rows(spark, [(0, 0, 20, "a"), (0, 1, 5, "c"), (1, 0, 10, "ü")])
+    assert [text for _, text in rows_of(kafka_texts(messages))] == ["ü", "a", "c"]
+
+
+def test_a_lagging_kafka_partition_loses_no_traffic(spark, tmp_path):
+    ahead, lagging = (0, 500, 1, "1,1,1,pv,10"), (1, 3, 2, "2,1,1,pv,10")
+    for messages in ([ahead], [ahead, lagging]):
+        records = identified_records(kafka_rows(spark, messages), feeds.BEHAVIOR, Source("kafka", "broker/t"))
+        traffic = merge_delivery(records, str(tmp_path))
+    assert rows_of(traffic) == [(3_600_000, 2, 0, 0, 2, 0)]
+
+
+def test_a_batch_too_large_to_number_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_LOAD", 3)
+    (tmp_path / "a.csv").write_text("a\nb\nc\n")
+    lines = read_texts(spark, feeds.LOGIN, Source("text", str(tmp_path)))
+    for texts in (lines, kafka_texts(kafka_rows(spark, [(2**16 + n, 0, 0, "") for n in range(3)]))):
+        with pytest.raises(PySparkException, match="can't number 3 rows"):
+            texts.collect()
+
+
+def test_messages_have_no_key_and_carry_their_id_and_place(spark):
     messages = frame(spark, "seq bigint, message_id bigint, text string", [(1, 7, "热")])
     record = broker_records(messages, "t", "job").first()
     assert (record.topic, record.key, bytes(record.value)) == ("t", None, "热".encode())
-    assert [(header.key, bytes(header.value)) for header in record.headers] == [("message_id", b"job/7")]
+    assert [(header.key, bytes(header.value)) for header in record.headers] == [("message_id", b"job/7"), ("seq", b"1")]
 
 
-def test_the_console_sink_labels_its_messages(spark, capsys):
-    messages = frame(spark, "seq bigint, text string", [(1, "(a,b,1.0)")])
+def test_the_console_sink_prints_every_message_under_its_label(spark, capsys):
+    messages = frame(spark, "seq bigint, text string", [(seq, f"(a,b,{seq}.0)") for seq in reversed(range(100))])
     open_topic(spark, "console", None, "metrics").publish(messages, "producer", 0)
-    assert {"metrics", "(a,b,1.0)"} <= set(capsys.readouterr().out.replace("|", " ").split())
+    assert capsys.readouterr().out.splitlines() == [f"metrics> (a,b,{seq}.0)" for seq in range(100)]
+
+
+def test_order_outcomes_are_printed_under_their_labels(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("007,create,,10\n7,pay,t,909\n8,create,,10\n8,create,,10\n8,pay\n")
+    print_orders_job(spark, f"text:{tmp_path}/a.csv", str(tmp_path / "out"), paid_label="ok", timeout_label="gone")
+    timeout = "gone> OrderResult(8,timeout : +910000)"
+    assert sorted(capsys.readouterr().out.splitlines()) == [timeout, timeout, "ok> OrderResult(7,payed successfully)"]
+    assert Table.open(spark, tmp_path / "out/quarantine").read().first()[:4] == ("order", 5, "too few fields", "8,pay")
+
+
+def test_each_landed_file_is_loaded_once_even_if_another_is_equal(spark, tmp_path):
+    (tmp_path / "in/login").mkdir(parents=True)
+    for name in ("a.csv", "b.csv", "b.csv"):
+        (tmp_path / "in/login" / name).write_text("07,ip,fail,1\n\n7,ip,fail,2\n")
+        totals = landing_job(spark, tmp_path / "in", tmp_path / "out", tmp_path / "state", feeds=["login", "order"])
+    assert rows_of(totals) == [("login", 0, 2, 0), ("login", 3_600_000, 4, 1)]
+    quarantine = Table.open(spark, tmp_path / "out/quarantine").read()
+    assert rows_of(quarantine.selectExpr("right(file, 5)", "text", "reason")) == [
+        ("a.csv", "", "too few fields"),
+        ("b.csv", "", "too few fields"),
+    ]
 
 
 @pytest.mark.parametrize(("sink", "complaint"), [("hbase", "unknown sink 'hbase'"), ("kafka", "needs a destination")])
@@ -88,7 +143,8 @@ def test_csv_files_are_ingested_once_and_feed_the_next_job(spark, tmp_path):
         (False, None, None, None, None),
         (True, 1, "", "fail", 101),
     ]
-    assert rows_of(Table.open(spark, output / "quarantine").read()) == [("login", 2, "bad user_id", "user,ip,type,ts")]
+    heading = ("login", 2, "bad user_id", "user,ip,type,ts", f"file:{landing}/a.csv")
+    assert rows_of(Table.open(spark, output / "quarantine").read()) == [heading]
     warnings = login_immediate_job(spark, output / "records", tmp_path / "warnings", tmp_path / "warning_state")
     assert [row[1:] for row in rows_of(warnings)] == [(1, 100, 101, "login fail 2 times in 2s")]
 
@@ -103,7 +159,8 @@ def test_published_lines_reach_the_ranking_and_its_report(spark, tmp_path):
     ranking = hot_items_job(spark, f"topic:{tmp_path}/broker/hotitems", output, tmp_path / "state", size=60, slide=60)
     assert rows_of(ranking) == [(60_000, 1, 7, 2), (60_000, 2, 8, 1)]
     assert "NO.2:\t商品ID = 8\t热度 = 1\n" in Table.open(spark, output / "reports").read().first().report
-    assert rows_of(Table.open(spark, output / "quarantine").read()) == [("behavior", 5, "too few fields", "nonsense")]
+    quarantine = Table.open(spark, output / "quarantine").read()
+    assert rows_of(quarantine) == [("behavior", 5, "too few fields", "nonsense", None)]
 
 
 def test_strict_validation_goes_on_once_the_record_is_mended(spark, tmp_path):

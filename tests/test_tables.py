@@ -57,3 +57,14 @@ def test_merged_batches_read_the_same_from_fewer_files(spark, tmp_path, monkeypa
     assert rows_of(table.read()) == [(2, 6), (3, 1)]
     assert rows_of(table.read(before=4)) == [(2, 5), (3, 1)]
     assert len(table.read().inputFiles()) == 3
+
+
+def test_a_replica_is_read_from_one_snapshot_and_the_changes_since(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLDER", (2, 1))
+    table = Table(spark, str(tmp_path), Layout("things", SCHEMA, key=("id",)))
+    for batch_id in range(9):
+        table.upsert(frame(spark, SCHEMA, [(min(batch_id, 2), batch_id)]), batch_id)
+
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 8)]
+    folders = {file.split("/things/")[1].rpartition("/")[0] for file in table.read().inputFiles()}
+    assert folders == {"_merged_2/batch=7", "batch=8"}
