@@ -29,16 +29,50 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def packed(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
-    """The runs of ``values`` between ``offsets`` as byte strings, without a copy."""
-    values = np.ascontiguousarray(values)
-    bounds = (np.asarray(offsets) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values.view("u1"))])
+def packed(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """The runs of bytes between ``offsets`` as an array of strings, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def unpacked(strings: pa.Array, kind: np.dtype = np.dtype("u1")) -> tuple[np.ndarray, np.ndarray]:
-    """The values in an array of texts or byte strings without nulls, and the offsets of each string's run."""
+def unpacked(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an array of texts or byte strings without nulls, and the offsets of each string's run."""
+    strings = strings.cast(pa.binary())
     _, bounds, content = strings.buffers()
     bounds = np.frombuffer(bounds, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
-    values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
-    return values, (bounds - bounds[0]) // values.itemsize
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def encoded(values: np.ndarray, offsets: np.ndarray, ascending: bool = False) -> pa.Array:
+    """Runs of non-negative integers as byte strings, seven bits to a byte. ``ascending`` runs store only their gaps."""
+    values = values.astype(np.int64)
+    if ascending:
+        heads = values[offsets[:-1]]
+        values = np.diff(values, prepend=0)
+        values[offsets[:-1]] = heads
+    widths = np.ones(len(values), np.int8)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << shift
+    starts = offsets_of(widths)
+    data, place = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        data[place] = values
+        longer = np.flatnonzero(values > 127)
+        data[place[longer]] |= 128
+        values, place = values[longer] >> 7, place[longer] + 1
+    return packed(data, starts[offsets])
+
+
+def decoded(strings: pa.Array, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The integers that ``encoded`` was given, and the offsets of their runs."""
+    data, bounds = unpacked(strings)
+    ends = np.flatnonzero(data < 128)
+    values, offsets, widths = data[ends].astype(np.int64), np.searchsorted(ends, bounds), np.diff(ends, prepend=-1)
+    longer, back = np.flatnonzero(widths > 1), 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
+        longer, back = longer[widths[longer] > back + 1], back + 1
+    if ascending:
+        sums = offsets_of(values)
+        values = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+    return values, offsets

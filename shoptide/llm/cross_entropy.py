@@ -6,7 +6,7 @@ target, and what is merely easy to predict, such as boilerplate, cancels out.
 
 Every bigram of both corpora is counted exactly, and the counts stay on the cluster, hashed into parts. A slice of
 documents asks each part once for the bigrams that it holds, so a frequent bigram costs one entry per slice and is no
-hot key. Counts, questions and answers travel as packed arrays.
+hot key. Counts, questions and answers travel as arrays of variable-length integers.
 """
 
 from collections.abc import Iterator
@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import offsets_of, packed, run_heads, unpacked
+from shoptide.llm.arrays import decoded, encoded, offsets_of, run_heads
 from shoptide.llm.words import AT_PUNCTUATION, Words
-from shoptide.llm.workers import arrow_schema, map_batches, map_slices, readable
+from shoptide.llm.workers import arrow_schema, map_batches, map_slices, readable, slices
 from shoptide.session import cut_lineage, shuffle_partitions
 
 # Token 0 is the boundary before and after a text, and token 1 is every word outside the vocabulary.
@@ -35,7 +35,7 @@ _MERGE_AT = 1 << 21
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 
-_KEY, _COUNT = np.dtype("<u4"), np.dtype("<i8")
+_MODELS = ("target", "background")
 _TABLE = "part int, bigrams binary, target binary, background binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
@@ -67,7 +67,7 @@ class MatchedModels:
                 for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"]):
                     bigrams, _ = _tally(_bigrams(np.frombuffer(tokens.as_buffer(), "<u2")))
                     part, bounds = _by_part(bigrams, parts)
-                    yield [np.full(len(part), block), part, packed(bigrams, bounds)]
+                    yield [np.full(len(part), block), part, encoded(bigrams, bounds, ascending=True)]
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             tokens = np.frombuffer(block["tokens"][0].as_buffer(), "<u2")
@@ -75,8 +75,8 @@ class MatchedModels:
             answers = answers.sort_by("part").combine_chunks()
             starts = np.flatnonzero(tokens == _BOUNDARY)
             losses = []
-            for margin, name in zip(margins.value, ("target", "background")):
-                loss = _losses(bigrams, unpacked(answers[name].chunk(0), np.dtype("<f4"))[0], margin, discount)
+            for margin, name in zip(margins.value, _MODELS):
+                loss = _losses(bigrams, decoded(answers[name].chunk(0))[0], margin, discount)
                 losses.append(np.add.reduceat(loss[place], starts[:-1]) / np.diff(starts))
             return pa.table([block["ids"][0].values, np.diff(starts), *losses, losses[0] - losses[1]], schema=schema)
 
@@ -95,10 +95,10 @@ class MatchedModels:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             margins = np.zeros((2, 2, _TOKENS))
-            for batch in batches:
-                first, _ = _tokens_of(unpacked(batch["bigrams"], _KEY)[0])
-                for model, name in enumerate(("target", "background")):
-                    counts = unpacked(batch[name], _COUNT)[0]
+            for batch in (whole[row : row + 1] for whole in batches for row in range(len(whole))):
+                first, _ = _tokens_of(decoded(batch["bigrams"], ascending=True)[0])
+                for model, name in enumerate(_MODELS):
+                    counts = decoded(batch[name])[0]
                     margins[:, model] += [np.bincount(first, counts, _TOKENS), np.bincount(first, counts > 0, _TOKENS)]
             yield [np.flatnonzero(margins), margins[margins != 0]]
 
@@ -129,24 +129,28 @@ def fit_matched_models(
     def count_words(batch: pa.RecordBatch) -> list:
         return list(_tally(Words(batch["text"], AT_PUNCTUATION).hashes().view(np.int64)))
 
-    words = map_slices(target, count_words, "word long, n long", _SLICE_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    words = map_slices(target, count_words, "word long, n long", _SLICE_BYTES)
+    words = words.groupBy("word").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= least_count).orderBy(F.desc("n"), "word").limit(vocabulary_size)
     vocabulary = spark.sparkContext.broadcast(pd.Index(words.toArrow()["word"].to_numpy()))
 
     def count_bigrams(batch: pa.RecordBatch) -> list:
         bigrams, counts = _tally(_bigrams(_tokens(batch["text"], vocabulary.value)))
         part, bounds = _by_part(bigrams, parts)
-        return [part, packed(bigrams, bounds), packed(counts.astype(_KEY), bounds)]
+        return [part, encoded(bigrams, bounds, ascending=True), encoded(counts, bounds)]
 
     def merge(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            (bigrams, bounds), (counts, _) = unpacked(batch["bigrams"], _KEY), unpacked(batch["counts"], _KEY)
+        for batch in _in_slices(batches):
+            (bigrams, bounds), (counts, _) = decoded(batch["bigrams"], ascending=True), decoded(batch["counts"])
             in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(bounds))
             held.append((bigrams, counts * in_target, counts * ~in_target))
             if sum(len(bigrams) for bigrams, _, _ in held[1:]) > max(_MERGE_AT, len(held[0][0])):
                 held = [_summed(held)]
-        yield pa.record_batch([[part[0].as_py()], *([column.tobytes()] for column in _summed(held))], schema)
+        bigrams, *counts = _summed(held)
+        whole = offsets_of([len(bigrams)])
+        columns = encoded(bigrams, whole, ascending=True), *(encoded(column, whole) for column in counts)
+        yield pa.record_batch([[part[0].as_py()], *columns], schema)
 
     in_target, in_background = (
         map_slices(corpus, count_bigrams, "part int, bigrams binary, counts binary", _SLICE_BYTES).withColumn(
@@ -168,11 +172,11 @@ def _tokens(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
 
 
 def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    return (tokens[:-1].astype(_KEY) << 16 | tokens[1:]) * np.uint32(_SHUFFLE)
+    return (tokens[:-1].astype(np.uint32) << 16 | tokens[1:]) * np.uint32(_SHUFFLE)
 
 
 def _tokens_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod((bigrams * np.uint32(_UNSHUFFLE)).astype(np.int64), _TOKENS)
+    return np.divmod((bigrams.astype(np.uint32) * np.uint32(_UNSHUFFLE)).astype(np.int64), _TOKENS)
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,24 +194,28 @@ def _summed(held: list[tuple]) -> tuple[np.ndarray, ...]:
     bigrams, *counts = map(np.concatenate, zip(*held))
     order = np.argsort(bigrams, kind="stable")
     heads = np.flatnonzero(run_heads(bigrams[order]))
-    return bigrams[order[heads]], *(np.add.reduceat(column[order], heads, dtype=_COUNT) for column in counts)
+    return bigrams[order[heads]], *(np.add.reduceat(column[order], heads) for column in counts)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in slices(batch["bigrams"]))
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Look up the bigrams asked of one part, whose counts, if it has any, are in the first row."""
-    known, columns = np.zeros(1, _KEY), np.zeros((2, 1), "<f4")
-    for batch in batches:
+    known, *columns = np.zeros((3, 1), np.int64)
+    for batch in _in_slices(batches):
         if batch["block"].null_count:
-            known = unpacked(batch["bigrams"][:1], _KEY)[0].copy()
-            columns = [unpacked(batch[name][:1], _COUNT)[0].astype("<f4") for name in ("target", "background")]
-            batch = batch[1:]
-        asked, bounds = unpacked(batch["bigrams"], _KEY)
+            known = decoded(batch["bigrams"][:1], ascending=True)[0]
+            columns, batch = [decoded(batch[name][:1])[0] for name in _MODELS], batch[1:]
+        asked, bounds = decoded(batch["bigrams"], ascending=True)
         place = np.searchsorted(known[:-1], asked)
-        yield [batch["block"], batch["part"], *(packed(counts[place] * (known[place] == asked), bounds) for counts in columns)]
+        found = known[place] == asked
+        yield [batch["block"], batch["part"], *(encoded(counts[place] * found, bounds) for counts in columns)]
 
 
 def _losses(bigrams: np.ndarray, counts: np.ndarray, margin: np.ndarray, discount: float) -> np.ndarray:
     """Minus the log of each bigram's second token's probability after its first."""
     (first, second), (opened, variety, unigram) = _tokens_of(bigrams), margin
-    discounted = np.maximum(counts.astype(float) - discount, 0) + discount * variety[first] * unigram[second]
+    discounted = np.maximum(counts - discount, 0) + discount * variety[first] * unigram[second]
     return -np.log2(np.where(opened[first] > 0, discounted / np.maximum(opened[first], 1), unigram[second]))
