@@ -51,6 +51,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    classes: str | None = None
 
 
 def parse(html: str) -> list[Node]:
@@ -95,7 +96,8 @@ class _Builder(HTMLParser):
             if tag in _BLOCKS:
                 self.end_run()
                 element.block = len(self.nodes)
-                self.nodes.append(Node(outer.block, tag, is_furniture=self._is_furniture(tag, attributes)))
+                is_furniture = self._is_furniture(tag, attributes)
+                self.nodes.append(Node(outer.block, tag, is_furniture=is_furniture, classes=attributes.get("class")))
         self._depths[tag].append(len(self._open))
         self._open.append(element)
 
@@ -121,7 +123,7 @@ class _Builder(HTMLParser):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         marks = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORDS.findall(names))) | _FURNITURE & {tag}
         # An article's own header holds its title.
-        return bool(marks - {"header"} if self._depths["article"] else marks)
+        return bool(marks - {"header"} if self._innermost(("article", "main")) else marks)
 
     def _close_implied_by(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:

@@ -9,6 +9,7 @@ menu, advert, comment or the like counts as link text and is never returned, sin
 """
 
 import math
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from shoptide.llm.workers import with_text_fields
 _WITHIN_TEXT = HEADINGS | frozenset("blockquote dd dl figure li ol p pre section table tbody tr ul".split())
 # The share of the peak's density sum that a separate part of the content must have.
 _LEAST_RIVAL = 0.5
+# How much more the text under the title counts, so that a short article holds its own against a long discussion.
+_TITLE_WEIGHT = 4
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -41,22 +44,7 @@ def main_text(html: str) -> str:
     nodes = parse(html)
     _count_subtrees(nodes)
     densities = [composite_density(node, nodes[0]) for node in nodes]
-    sums = _density_sums(nodes, densities)
-
-    # Per node, the node with the greatest density sum in its subtree.
-    peaks = list(range(len(nodes)))
-    for number in range(len(nodes) - 1, 0, -1):
-        parent = nodes[number].parent
-        peaks[parent] = min(peaks[parent], peaks[number], key=lambda peak: (-sums[peak], peak))
-    path = _path_to_body(nodes, peaks[0])
-    threshold = min(densities[number] for number in path)
-
-    containers, reached = _containers(nodes), [True] * len(nodes)
-    chosen = {containers[peaks[0]]}
-    for number, node in enumerate(nodes[1:], 1):
-        reached[number] = reached[node.parent] and densities[number] >= threshold
-        if reached[number] and sums[peaks[number]] > _LEAST_RIVAL * sums[peaks[0]]:
-            chosen.add(containers[peaks[number]])
+    chosen = _content_roots(nodes, densities)
     chosen.update(_title_before(nodes, min(chosen)))
 
     kept = [0 in chosen] * len(nodes)
@@ -75,6 +63,30 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(rarity, math.log(expected_links + math.e))
 
 
+def _content_roots(nodes: list[Node], densities: list[float]) -> set[int]:
+    """The subtree with the greatest density sum, and others of its style that the threshold lets the search reach."""
+    sums, containers = _density_sums(nodes, densities), _containers(nodes)
+    titled = _under_title(nodes, sums)
+    peak = max(range(len(nodes)), key=lambda number: sums[number] * (_TITLE_WEIGHT if number == titled else 1))
+    threshold = min(densities[number] for number in _path_to_body(nodes, peak))
+
+    chosen, reached = {containers[peak]}, [True] * len(nodes)
+    style = nodes[peak].tag, nodes[peak].classes
+    for number, node in enumerate(nodes[1:], 1):
+        reached[number] = reached[node.parent] and densities[number] >= threshold
+        if reached[number] and sums[number] > _LEAST_RIVAL * sums[peak] and (node.tag, node.classes) == style:
+            chosen.add(containers[number])
+    # An element around the peak owes its sum to the peak, and is no further part.
+    return chosen.difference(_path_to_body(nodes, containers[peak])[1:])
+
+
+def _under_title(nodes: list[Node], sums: list[float]) -> int | None:
+    """The node among whose children is the first text after the page's title, if there is one."""
+    runs = [number for number, node in enumerate(nodes) if node.text and node.link_chars < node.chars]
+    after = next((later for run, later in pairwise(runs) if nodes[nodes[run].parent].tag == "h1"), None)
+    return after and next((number for number in _path_to_body(nodes, after) if sums[number]), None)
+
+
 def _count_subtrees(nodes: list[Node]) -> None:
     """Pass the mark of furniture down, and make each node's counts those of its subtree."""
     plain, has_title = [node.chars - node.link_chars for node in nodes], [node.tag in ("h1", "main") for node in nodes]
@@ -83,7 +95,8 @@ def _count_subtrees(nodes: list[Node]) -> None:
         has_title[nodes[number].parent] |= has_title[number]
     for number, node in enumerate(nodes[1:], 1):
         # A wrapper of the whole page may be a form, or have a class such as "with-sidebar".
-        is_wrapper = has_title[number] and 2 * plain[number] > plain[0] and node.tag not in ("header", "nav")
+        holds_most = 2 * plain[number] > plain[0] and node.tag not in ("header", "nav")
+        is_wrapper = has_title[number] and (holds_most or node.tag == "article")
         node.is_furniture = nodes[node.parent].is_furniture or node.is_furniture and not is_wrapper
         if node.is_furniture:
             node.link_chars = node.chars

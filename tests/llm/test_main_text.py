@@ -4,6 +4,7 @@ import html
 import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,7 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<tr><td>Imprint</table>",
     "title_apart": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1><div>{PARAGRAPHS}</div></div>{NOTICE}",
     "wrapped": f'<form><div class="page with-sidebar"><div>{STORY}</div><div class=sidebar>{NOTICE}</div></div></form>',
+    "discussed": f'<div class="k3">{STORY}</div><div class="q7">{f"<p>{prose(30, 60)}</p>" * 8}</div>',
     "bare": f"<div>{LINKS}</div>{STORY}<div>{LINKS}</div>",
     "split": "<div><h1>{}</h1><p>{}<p>{}</div>{links}<div><p>{}<p>{}</div>".format(*BLOCKS, links=LINKS),
     "sections": f"<article><header><h1>{BLOCKS[0]}</h1></header><div>{PARAGRAPHS}</div><footer>Tags</footer></article>",
@@ -84,12 +86,19 @@ def test_odd_pages(spark):
     assert with_main_text(rows.limit(0)).count() == 0
 
 
-def test_the_stored_pages_give_what_their_article_element_holds(spark, data_dir):
-    def article(page):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, lines))
+def article(page):
+    blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
+    lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, lines))
+
+
+def test_density_alone_finds_the_stored_articles_when_all_layout_is_unnamed(data_dir):
+    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet")["html"].to_pylist()
+    unnamed = [re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(plain) == article(page) for plain, page in zip(unnamed, pages)) > 0.97 * len(pages)
 
+
+def test_the_stored_pages_give_what_their_article_element_holds(spark, data_dir):
     pages = rows_of(table(spark, data_dir / "sf0.1", "pages"))
     expected = [(page, url, text := article(markup), len(text)) for page, url, markup in pages]
     assert rows_of(queries.page_texts(spark, data_dir / "sf0.1")) == expected
