@@ -50,7 +50,7 @@ class Mixture:
         ``taken`` adds up to exactly its rounded ``target``, so one of its documents may be taken in part.
         """
         size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
-        sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
+        sized = cut_lineage(self._keyed(docs, size))
         return self._cut(sized).select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self, docs: DataFrame, exact: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ class Mixture:
         The document in which a budget ends is kept whole if at least half of it fits. If ``exact``, its text
         stops after the last word that fits instead.
         """
-        taken = self._cut(docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row")))
+        taken = self._cut(self._keyed(docs, word_count(), F.struct("*").alias("row")))
         epochs = F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))
         copies = taken.where("taken > 0").withColumn("spent", F.explode(epochs))
         words = F.least("size", F.col("taken") - F.col("spent"))
@@ -69,8 +69,14 @@ class Mixture:
         text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, 1, words.cast("int")), ""))
         return copies.select(F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row")).select("row.*")
 
-    def _cut(self, sized: DataFrame) -> DataFrame:
-        keyed = sized.withColumns({"group": F.struct("source"), "draw": F.xxhash64(F.lit(self.seed), "doc_id")})
+    def _keyed(self, docs: DataFrame, size: Column, *more: Column) -> DataFrame:
+        # Rows without an id would all draw the same key, and meet in one task.
+        stand_in = F.when(F.isnull("doc_id"), F.col("text") if "text" in docs.columns else size)
+        draw = F.xxhash64(F.lit(self.seed), "doc_id", stand_in)
+        return docs.select("doc_id", "source", size.alias("size"), draw.alias("draw"), *more)
+
+    def _cut(self, keyed: DataFrame) -> DataFrame:
+        keyed = keyed.withColumn("group", F.struct("source"))
         sums = PrefixSums(keyed, ["group"], F.col("size"), ties=["doc_id", "size"])
         rows = sums.rows("before", facts=self._budgets(sums.totals()))
         in_last_epoch = F.greatest(F.least("size", F.col("remainder") - F.col("before")), F.lit(0))

@@ -11,7 +11,7 @@ from shoptide.llm.language import fit_languages
 from shoptide.llm.main_text import with_main_text
 from shoptide.llm.sharding import shard_documents
 from shoptide.llm.simhash import near_duplicates
-from shoptide.llm.token_counts import with_token_counts
+from shoptide.llm.token_counts import token_counts
 from shoptide.llm.top_k import top_inner_products
 from shoptide.llm.vocabulary import read_pieces, tokenizer_file
 from shoptide.operators.frames import broadcast_if_few
@@ -92,15 +92,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.mixture(docs).plan(docs)
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a model's context."""
-    counted = with_token_counts(table(spark, folder, "documents"), tokenizer_file(corpus.TOKENIZER))
-    return counted.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > corpus.CONTEXT_TOKENS).alias("over_limit"),
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    docs = table(spark, folder, "documents").select("doc_id", n_bytes, "text")
+    counted = token_counts(docs, tokenizer_file(corpus.TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > corpus.CONTEXT_TOKENS)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

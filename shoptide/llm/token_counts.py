@@ -4,51 +4,60 @@ A state stands for the end of the text whose tokens can still change. A transiti
 number of tokens that thereby become final. Texts are cut into chunks of equal length, which all run side by side. As
 a chunk doesn't know the state that it starts in, it yields a map from every possible one to the state that it leaves
 and the tokens that it emits. A parallel prefix scan then composes these maps.
+
+The same holds one level up: a text too long for one task is cut into parts that are spread over the cluster, and
+Spark composes the parts' maps.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import offsets_of
 from shoptide.llm.transducer import END, Transducer
 from shoptide.llm.vocabulary import read_merge_rules
-from shoptide.llm.workers import with_text_fields
+from shoptide.llm.workers import map_slices, with_text_fields
+from shoptide.session import cut_lineage, shuffle_partitions
 
 _SLICE_BYTES = 4 << 20
 # How many unfinished characters a chunk is at first prepared to inherit, and how soon its runs have usually met.
 _USUAL_REACH = 24
+_PART = "struct<context string, text string>"
 
 
-def with_token_counts(docs: DataFrame, model_path: str, chunk: int = 500) -> DataFrame:
-    """Add ``n_tokens``: how many tokens SentencePiece makes of ``text`` with the given model, without begin and end.
+def token_counts(docs: DataFrame, model_path: str, chunk: int = 500, chunks_per_part: int = 2000) -> DataFrame:
+    """Replace ``text`` with ``n_tokens``: the tokens that SentencePiece makes of it, without begin and end marks.
 
     Null and empty texts have 0 tokens, texts of any length are counted whole, and strings such as ``<s>`` are
-    ordinary text. Each row is counted on its own, so repeated rows, null ids and empty tables need no care.
-    ``chunk``, in characters, changes no result. The model file is read where the application runs.
+    ordinary text. Each row is counted on its own, so repeated rows, null ids and empty tables need no care. The
+    sizes of chunks, in characters, and of parts change no result. The model file is read where the application runs.
     """
     # A worker keeps its copy from task to task, and with it the transitions that it has compiled.
     transducer = docs.sparkSession.sparkContext.broadcast(Transducer(read_merge_rules(model_path)))
+    size = chunk * chunks_per_part
 
-    def count(texts: pa.Array) -> list:
-        return [count_tokens(transducer.value, texts.to_pylist(), chunk)]
+    def count_or_cut(values: pa.Array) -> list:
+        texts = [text or "" for text in values.to_pylist()]
+        counts = count_tokens(transducer.value, [text if len(text) <= size else "" for text in texts], chunk)
+        return [counts, [_parts(transducer.value, text, size) if len(text) > size else None for text in texts]]
 
-    return with_text_fields(docs, "text", count, "n_tokens long", _SLICE_BYTES)
+    rows = docs.select("text", F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text").alias("row"))
+    rows = with_text_fields(rows, "text", count_or_cut, f"n_tokens long, parts array<{_PART}>", _SLICE_BYTES)
+    rows = cut_lineage(rows.drop("text").withColumn("serial", F.monotonically_increasing_id()))
+    in_parts = _count_parts(rows.where("parts IS NOT NULL"), transducer, chunk)
+    counted = rows.where("parts IS NULL").select("row", "n_tokens").union(in_parts)
+    return counted.select(F.col("row").withField("n_tokens", F.col("n_tokens")).alias("row")).select("row.*")
 
 
-def count_tokens(transducer: Transducer, texts: list[str | None], chunk: int) -> np.ndarray:
+def count_tokens(transducer: Transducer, texts: list[str], chunk: int) -> np.ndarray:
     """Each text's number of tokens. The texts form one stream, in which end marks fill up each one's last chunk."""
-    transducer.trim()
     texts = [transducer.normalized(text) for text in texts]
     chunks = [len(text) // chunk + 1 for text in texts]
-    padded = b"".join(text.ljust(count * chunk, END).encode("utf-32-le") for text, count in zip(texts, chunks))
-    stream, reach = np.frombuffer(padded, "<i4"), _USUAL_REACH
-    exits, emitted = state_maps(transducer, stream, chunk, reach)
-    while exits.max() > reach:
-        reach *= 2
-        exits, emitted = state_maps(transducer, stream, chunk, reach)
-    so_far = np.concatenate([[0], compose_prefixes(exits, emitted)[:, 0]])
-    return np.diff(so_far[offsets_of(chunks)])
+    padded = [text.ljust(count * chunk, END) for text, count in zip(texts, chunks)]
+    _, emitted = compose_prefixes(*_closed_state_maps(transducer, padded, chunk, _USUAL_REACH))
+    return np.diff(np.concatenate([[0], emitted[:, 0]])[offsets_of(chunks)])
 
 
 def state_maps(transducer: Transducer, stream: np.ndarray, chunk: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +87,55 @@ def state_maps(transducer: Transducer, stream: np.ndarray, chunk: int, reach: in
     return exits, emitted
 
 
-def compose_prefixes(exits: np.ndarray, emitted: np.ndarray) -> np.ndarray:
-    """The tokens emitted up to the end of each chunk, by the state that enters the first (Hillis and Steele's scan)."""
+def compose_prefixes(exits: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state maps from the start of the first chunk to the end of each, by Hillis and Steele's scan."""
     exits, emitted, span = exits.copy(), emitted.copy(), 1
     while span < len(exits):
         middle = exits[:-span]
         emitted[span:] = emitted[:-span] + np.take_along_axis(emitted[span:], middle, axis=1)
         exits[span:] = np.take_along_axis(exits[span:], middle, axis=1)
         span *= 2
-    return emitted
+    return exits, emitted
+
+
+def _closed_state_maps(transducer: Transducer, pieces: list[str], chunk: int, reach: int) -> tuple[np.ndarray, ...]:
+    """State maps for the pieces end to end, which reach so far that every chunk's exits are entries of the next."""
+    transducer.trim()
+    stream = np.frombuffer(b"".join(piece.encode("utf-32-le") for piece in pieces), "<i4")
+    exits, emitted = state_maps(transducer, stream, chunk, reach)
+    return (exits, emitted) if exits.max() <= reach else _closed_state_maps(transducer, pieces, chunk, 2 * reach)
+
+
+def _parts(transducer: Transducer, text: str, size: int) -> list[tuple[str, str]]:
+    """A text with its end mark in parts, each after the characters before it that may still be unfinished."""
+    text = transducer.normalized(text) + END
+    return [(transducer.context(text, start), text[start : start + size]) for start in range(0, len(text), size)]
+
+
+def _count_parts(rows: DataFrame, transducer: Broadcast, chunk: int) -> DataFrame:
+    """Each ``row`` with its ``n_tokens``, from the state maps that any tasks work out for its ``parts``."""
+
+    def state_map(context: str, text: str) -> tuple[np.ndarray, np.ndarray]:
+        lead, own = (-(-len(piece) // chunk) for piece in (context, text))
+        pieces = [context.rjust(lead * chunk, END), text.ljust(own * chunk, END)]
+        maps = _closed_state_maps(transducer.value, pieces, chunk, max(len(context), _USUAL_REACH))
+        return tuple(composed[-1] for composed in compose_prefixes(*(each[lead:] for each in maps)))
+
+    def map_parts(batch: pa.RecordBatch) -> list:
+        exits, emitted = zip(*map(state_map, batch["context"].to_pylist(), batch["text"].to_pylist()))
+        return [batch["serial"], batch["pos"], list(exits), list(emitted)]
+
+    def advance(run: Column, part: Column) -> Column:
+        state = run["state"].cast("int")
+        return F.struct(part["exits"][state].alias("state"), (run["total"] + part["emitted"][state]).alias("total"))
+
+    parts = rows.select("serial", F.posexplode("parts")).select("serial", "pos", "col.*")
+    parts = parts.repartition(shuffle_partitions(rows.sparkSession), "serial", "pos")
+    maps = map_slices(parts, map_parts, "serial long, pos int, exits array<long>, emitted array<long>")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "exits", "emitted")))
+    total = F.aggregate(in_order, F.expr("struct(0L AS state, 0L AS total)"), advance)["total"]
+    totals = maps.groupBy("serial").agg(total.alias("n_tokens"))
+    return rows.select("serial", "row").join(totals, "serial").drop("serial")
 
 
 def _run(

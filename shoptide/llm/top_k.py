@@ -10,6 +10,7 @@ is broadcast or collected, so both sets may be of any size.
 
 import math
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from shoptide.session import cut_lineage, shuffle_partitions
 # The shares of each list that have been read when the bounds are compared.
 _DEPTHS = (1 / 64, 1 / 4, 7 / 8, 63 / 64, 1)
 _QUERIES_AT_ONCE = 64
-_FIELDS = "query_id long, vec_id long, score long, exact string"
+# Queries need no sorted lists, so a block can hold many more of them, and each candidate is copied less often.
+_QUERIES_PER_CANDIDATE = 16
+_FIELDS = "query_id long, vec_id long, score long, rough double"
 
 
 def top_inner_products(
@@ -37,14 +40,14 @@ def top_inner_products(
 
     Rows take no part if their id or vector is null, or if a component is null or not finite. An id that repeats takes
     part once, with its greatest vector. Shorter vectors count as filled up with zeros. A score beyond 64 bits is
-    ranked exactly but given as null. If either table is empty, so is the result.
+    ranked as a double and given as null. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark, schema = queries.sparkSession, arrow_schema(_FIELDS)
     ship_library(spark)
     queries, candidates = _usable(queries, scale), _usable(candidates, scale)
-    rows, columns = (max(-(-side.count() // block), 1) for side in (queries, candidates))
+    rows, columns = queries.count() // (_QUERIES_PER_CANDIDATE * block) + 1, candidates.count() // block + 1
 
     def tiles(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         placed = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
@@ -58,7 +61,7 @@ def top_inner_products(
 
     asking, offered = tiles(queries, "row", rows, "column", columns), tiles(candidates, "column", columns, "row", rows)
     found = asking.cogroup(offered).applyInArrow(search, _FIELDS)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("exact"), F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("rough"), F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -120,17 +123,10 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> list:
     others = query_ids != vec_ids
     scores = [int(score) for score in scores[others]]
     fitting = [score if -(2**63) <= score < 2**63 else None for score in scores]
-    return [query_ids[others], vec_ids[others], fitting, [_sortable(score) for score in scores]]
+    return [query_ids[others], vec_ids[others], fitting, [float(Decimal(score)) for score in scores]]
 
 
 def _integers(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
     matrix[expand(pc.list_value_length(vectors).to_numpy())] = np.floor(pc.list_flatten(vectors).to_numpy())
     return matrix
-
-
-def _sortable(score: int) -> str:
-    """A text that orders the scores beyond 64 bits, and is the same for all that lie between them."""
-    if -(2**63) <= score < 2**63:
-        return "1"
-    return f"{2 * (score > 0)}{score % 16**540:0540x}"

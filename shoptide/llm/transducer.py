@@ -19,7 +19,7 @@ from shoptide.llm.vocabulary import SPACE_MARK, MergeRules
 END = SPACE_MARK
 
 _MOST_TRANSITIONS = 1_000_000
-_CHARACTER_BITS, _COUNT_BITS, _LENGTH_BITS = 21, 16, 12
+_CHARACTER_BITS, _COUNT_BITS, _LENGTH_BITS = 21, 16, 9
 _FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,12 +29,20 @@ class Transducer:
     def __init__(self, rules: MergeRules):
         self._scores, self._lead = rules.scores, " " if rules.leading_space else ""
         self._openings = {piece[:length] for piece in rules.scores for length in range(len(piece))} | {""}
+        self._joints = {left + right for piece in rules.scores for left, right in pairwise(piece)}
         self._start_afresh()
 
-    def normalized(self, text: str | None) -> str:
+    def normalized(self, text: str) -> str:
         """The characters that the transducer reads for a text."""
         return self._lead + text.replace(SPACE_MARK, " ") if text else ""
 
+    def context(self, text: str, place: int) -> str:
+        """The characters that can be unfinished at a place: those since the last two that no piece joins."""
+        start = max(place - 1, 0)
+        while start > max(place - (1 << _LENGTH_BITS), 0) and text[start - 1 : start + 1] in self._joints:
+            start -= 1
+        return text[start:place]
+
     def trim(self) -> None:
         """Forget the compiled transitions if they have become too many. All states but 0 lose their meaning."""
         if self._table.size > _MOST_TRANSITIONS:
@@ -76,6 +84,8 @@ class Transducer:
         final = boundaries.pop()
 
         rest = text[final:]
+        if len(rest) >> _LENGTH_BITS:
+            raise ValueError(f"these merge rules leave over {len(rest) - 1} characters undecided")
         number = self._numbers.setdefault(rest, len(self._texts))
         if number == len(self._texts):
             self._texts.append(rest)

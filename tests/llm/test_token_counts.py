@@ -9,7 +9,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from shoptide.llm import queries, transducer
 from shoptide.llm.corpus import TOKENIZER, table
-from shoptide.llm.token_counts import compose_prefixes, count_tokens, with_token_counts
+from shoptide.llm.token_counts import compose_prefixes, count_tokens, token_counts
 from shoptide.llm.transducer import Transducer
 from shoptide.llm.vocabulary import MergeRules, read_merge_rules, read_pieces, tokenizer_file
 from tests.llm.made_up import ODD_ROWS, carried, documents
@@ -58,7 +58,7 @@ def test_the_scan_equals_following_the_maps_one_by_one():
         for chunk in range(37):
             state, total = exits[chunk, state], total + emitted[chunk, state]
             expected.append(total)
-        assert compose_prefixes(exits, emitted)[:, entry].tolist() == expected
+        assert compose_prefixes(exits, emitted)[1][:, entry].tolist() == expected
 
 
 def test_a_model_that_rewrites_its_input_is_refused(tmp_path):
@@ -71,12 +71,20 @@ def test_a_model_that_rewrites_its_input_is_refused(tmp_path):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
-    counted = with_token_counts(documents(spark, rows), MODEL)
+    counted = token_counts(documents(spark, rows), MODEL)
     expected = zip([row[0] for row in rows], library_counts([row[1] for row in rows]) if rows else [])
     assert rows_of(counted.select("doc_id", "n_tokens")) == in_order(expected) and carried(counted, "n_tokens")
 
 
+def test_long_texts_are_counted_in_parts_that_are_cut_anywhere(spark):
+    dice, pieces = random.Random(1), read_pieces(MODEL)
+    texts = ["".join(dice.choices(pieces, k=count)) for count in range(40)]
+    texts += [unit * times for unit in (" ", "-", "a", "ha") for times in (20, 21, 41, 42, 333)]
+    counted = token_counts(documents(spark, list(enumerate(texts)) * 2), MODEL, chunk=7, chunks_per_part=3)
+    assert rows_of(counted.select("doc_id", "n_tokens")) == in_order(list(enumerate(library_counts(texts))) * 2)
+
+
 def test_the_stored_corpus(spark, data_dir):
     ids, texts = zip(*rows_of(table(spark, data_dir / "sf0.001", "documents").select("doc_id", "text")))
     expected = [(doc, len(text.encode()), n, n > 4096) for doc, text, n in zip(ids, texts, library_counts(texts))]
-    assert rows_of(queries.token_counts(spark, data_dir / "sf0.001")) == expected
+    assert rows_of(queries.document_lengths(spark, data_dir / "sf0.001")) == expected

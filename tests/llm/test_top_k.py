@@ -24,7 +24,7 @@ def plain_search(rows, k):
             yield query, rank, vec, -score if abs(score) < 2**63 else None
 
 
-@pytest.mark.parametrize(("spread", "block"), [(1, 16), (200, 4096)], ids=["ties", "one_block"])
+@pytest.mark.parametrize(("spread", "block"), [(1, 5), (1, 16), (200, 4096)], ids=["tiles", "ties", "one_block"])
 def test_equals_scoring_every_pair(spark, spread, block):
     rows = list(enumerate((np.random.default_rng(0).integers(-spread, spread + 1, (90, 3)) / 256).tolist()))
     table = vectors(spark, rows)
