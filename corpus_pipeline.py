@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 as Parquet to the session's shared folder and read again, so that no lost executor makes an earlier stage run twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.llm import corpus
 from shoptide.llm.decontamination import drop_contaminated
-from shoptide.llm.sharding import shard_documents
+from shoptide.llm.sharding import shard_documents, write_shards
 from shoptide.llm.simhash import drop_near_duplicates
-from shoptide.session import scratch_folder
+from shoptide.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the corpus, with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), arguments.folder), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
