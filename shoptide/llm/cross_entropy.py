@@ -16,10 +16,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import decoded, encoded, offsets_of, run_heads
+from shoptide.llm.arrays import decoded, encoded, expand, offsets_of, run_heads
 from shoptide.llm.words import AT_PUNCTUATION, Words
 from shoptide.llm.workers import arrow_schema, map_batches, map_slices, readable, slices
 from shoptide.session import cut_lineage, shuffle_partitions
@@ -37,6 +37,7 @@ _UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
 
 _MODELS = ("target", "background")
 _TABLE = "part int, bigrams binary, target binary, background binary"
+_BLOCK = "ids array<long>, target array<boolean>, background array<boolean>, tokens binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -48,19 +49,29 @@ class MatchedModels:
     counts: DataFrame
     parts: int
 
-    def score(self, docs: DataFrame, discount: float = 0.75) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        in_target: Column | bool = False,
+        in_background: Column | bool = False,
+        discount: float = 0.75,
+    ) -> DataFrame:
         """One row per document: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
         Losses are in bits per token, over all words of the text and its end, and ``score`` is their difference. Both
         models are smoothed by absolute ``discount`` towards add-one unigrams. A null or empty text is its end alone.
         Repeated rows and rows without an id are each scored. An empty input gives no rows.
+
+        A model predicts the documents that it was counted from far better than others like them. ``in_target`` and
+        ``in_background`` say which those are; each is then scored as if it alone had been left out of that model.
         """
         spark, vocabulary, parts, schema = docs.sparkSession, self.vocabulary, self.parts, arrow_schema(_SCORES)
         margins = spark.sparkContext.broadcast(self._margins())
 
         def tokenize(batch: pa.RecordBatch) -> list:
             tokens = _tokens(batch["text"], vocabulary.value)
-            return [pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), [tokens.tobytes()]]
+            lists = (pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("doc_id", *_MODELS))
+            return [*lists, [tokens.tobytes()]]
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
@@ -71,19 +82,17 @@ class MatchedModels:
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             tokens = np.frombuffer(block["tokens"][0].as_buffer(), "<u2")
-            bigrams, place = np.unique(_bigrams(tokens), return_inverse=True)
-            answers = answers.sort_by("part").combine_chunks()
-            starts = np.flatnonzero(tokens == _BOUNDARY)
-            losses = []
+            texts, answers, losses = _Texts(tokens), answers.sort_by("part").combine_chunks(), []
             for margin, name in zip(margins.value, _MODELS):
-                loss = _losses(bigrams, decoded(answers[name].chunk(0))[0], margin, discount)
-                losses.append(np.add.reduceat(loss[place], starts[:-1]) / np.diff(starts))
-            return pa.table([block["ids"][0].values, np.diff(starts), *losses, losses[0] - losses[1]], schema=schema)
+                left_out = block[name][0].values.to_numpy(zero_copy_only=False)
+                losses.append(texts.losses(decoded(answers[name].chunk(0))[0], *margin, left_out, discount))
+            return pa.table([block["ids"][0].values, texts.lengths, *losses, losses[0] - losses[1]], schema=schema)
 
-        texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
-        blocks = map_slices(texts, tokenize, "ids array<long>, tokens binary", _SLICE_BYTES)
+        flags = (F.lit(flag).eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), _MODELS))
+        texts = docs.select(F.col("doc_id").cast("long"), *flags, readable("text"))
+        blocks = map_slices(texts, tokenize, _BLOCK, _SLICE_BYTES)
         blocks = cut_lineage(blocks.withColumn("block", F.monotonically_increasing_id()))
-        questions = map_batches(blocks.drop("ids"), ask, "block long, part int, bigrams binary")
+        questions = map_batches(blocks.select("block", "tokens"), ask, "block long, part int, bigrams binary")
         # A part's row of counts has no block, and so sorts before the questions to that part.
         meeting = self.counts.unionByName(questions, allowMissingColumns=True)
         meeting = meeting.repartitionById(parts, "part").sortWithinPartitions("part", "block")
@@ -91,7 +100,7 @@ class MatchedModels:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
 
     def _margins(self) -> np.ndarray:
-        """Per model and token: how often it occurs, how many different tokens follow it, and its probability."""
+        """Per model and token: how often it occurs, and how many different tokens follow it."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             margins = np.zeros((2, 2, _TOKENS))
@@ -99,15 +108,14 @@ class MatchedModels:
                 first, _ = _tokens_of(decoded(batch["bigrams"], ascending=True)[0])
                 for model, name in enumerate(_MODELS):
                     counts = decoded(batch[name])[0]
-                    margins[:, model] += [np.bincount(first, counts, _TOKENS), np.bincount(first, counts > 0, _TOKENS)]
+                    margins[model] += [np.bincount(first, counts, _TOKENS), np.bincount(first, counts > 0, _TOKENS)]
             yield [np.flatnonzero(margins), margins[margins != 0]]
 
         # Every task gives a row for nearly every token, so each takes several parts.
         sums = map_batches(self.counts.coalesce(-(-self.parts // 8)), add_up, "cell long, total double")
         cells = sums.groupBy("cell").sum("total").toArrow()
-        occurs, variety = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 4 * _TOKENS).reshape(2, 2, _TOKENS)
-        unigram = (occurs + 1) / (occurs.sum(axis=1, keepdims=True) + _FIRST_WORD + len(self.vocabulary.value))
-        return np.stack([occurs, variety, unigram], axis=1)
+        margins = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 4 * _TOKENS).reshape(2, 2, _TOKENS)
+        return margins[:, :, : _FIRST_WORD + len(self.vocabulary.value)]
 
 
 def fit_matched_models(
@@ -214,8 +222,32 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [batch["block"], batch["part"], *(encoded(counts[place] * found, bounds) for counts in columns)]
 
 
-def _losses(bigrams: np.ndarray, counts: np.ndarray, margin: np.ndarray, discount: float) -> np.ndarray:
-    """Minus the log of each bigram's second token's probability after its first."""
-    (first, second), (opened, variety, unigram) = _tokens_of(bigrams), margin
-    discounted = np.maximum(counts - discount, 0) + discount * variety[first] * unigram[second]
-    return -np.log2(np.where(opened[first] > 0, discounted / np.maximum(opened[first], 1), unigram[second]))
+class _Texts:
+    """The texts in a run of tokens, as each one's distinct bigrams with their counts in it."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.lengths = np.diff(np.flatnonzero(tokens == _BOUNDARY))
+        pairs, self._own = _tally(_bigrams(tokens).astype(np.int64) << 31 | expand(self.lengths)[0])
+        bigrams, self._text = np.divmod(pairs, 1 << 31)
+        self._bigram = np.cumsum(run_heads(bigrams)) - 1
+        self._first, self._second = _tokens_of(bigrams)
+
+        # Within a text, every token opens as many bigrams as it closes.
+        self._opener, openers = pd.factorize(self._text * _TOKENS + self._first)
+        occurs = np.bincount(self._opener, self._own)
+        self._own_first = occurs[self._opener]
+        self._own_second = occurs[pd.Index(openers).get_indexer(self._text * _TOKENS + self._second)]
+
+    def losses(
+        self, counts: np.ndarray, occurs: np.ndarray, variety: np.ndarray, left_out: np.ndarray, discount: float
+    ) -> np.ndarray:
+        """Each text's bits per token under a model, whose ``counts`` are given for the distinct bigrams in order."""
+        out = left_out[self._text]
+        everything = np.maximum(occurs.sum() - left_out * self.lengths, 0) + len(occurs)
+        unigram = (np.maximum(occurs[self._second] - out * self._own_second, 0) + 1) / everything[self._text]
+
+        count, opened = counts[self._bigram] - out * self._own, occurs[self._first] - out * self._own_first
+        followers = variety[self._first] - np.bincount(self._opener, out & (count == 0))[self._opener]
+        discounted = np.maximum(count - discount, 0) + discount * np.maximum(followers, 1) * unigram
+        chance = np.where(opened > 0, discounted / np.maximum(opened, 1), unigram)
+        return np.bincount(self._text, -np.log2(chance) * self._own) / self.lengths

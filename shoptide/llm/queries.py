@@ -60,10 +60,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's cross-entropy under the documents labelled as good, minus that under the whole corpus."""
-    docs = table(spark, folder, "documents")
-    good = broadcast_if_few(table(spark, folder, "labels").where("quality = 1").select("doc_id"))
-    return fit_matched_models(docs.join(good, "doc_id", "semi"), docs).score(docs)
+    """Each document's cross-entropy under the other documents labelled as good, minus that under all the others."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    good = broadcast_if_few(labels.where("quality = 1").select("doc_id", "quality").distinct())
+    models = fit_matched_models(docs.join(good, "doc_id"), docs)
+    return models.score(docs.join(good, "doc_id", "left"), in_target=F.col("quality") == 1, in_background=True)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

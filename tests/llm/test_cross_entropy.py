@@ -20,14 +20,14 @@ def words_of(row):
     return re.findall(rb"[a-z0-9\x80-\xff]+", (row[1] or "").encode().lower())
 
 
-def plain_scores(target, background, rows):
+def plain_scores(target, background, rows, left_out=None):
     vocabulary = {word for word, n in Counter(word for row in target for word in words_of(row)).items() if n >= 2}
 
     def bigrams(row):
         return list(pairwise(["edge", *(word if word in vocabulary else "other" for word in words_of(row)), "edge"]))
 
     def model(corpus):
-        counts = Counter(bigram for row in corpus for bigram in bigrams(row))
+        counts = Counter(bigram for row in corpus if row is not left_out for bigram in bigrams(row))
         occurs, variety = Counter(first for first, _ in counts.elements()), Counter(first for first, _ in counts)
         everything = counts.total() + len(vocabulary) + 2
 
@@ -57,6 +57,15 @@ def test_losses_equal_those_of_plain_bigram_models(spark, target, background, ro
     assert rows_of(models.score(documents(spark, rows))) == expected
 
 
+def test_a_counted_document_scores_as_under_models_fitted_without_it(spark):
+    target, corpus = TARGET[:12] + ODD_ROWS[:2], TARGET[:12] + ODD_ROWS[:2] + BACKGROUND[:12]
+    docs = documents(spark, corpus)
+    in_target = docs.doc_id.isin([row[0] for row in target])
+    scored = fit_matched_models(docs.where(in_target), docs).score(docs, in_target, in_background=True)
+    expected = in_order(plain_scores(target, corpus, [row], left_out=row)[0] for row in corpus)
+    assert rows_of(scored) == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_bigrams_asked_of_parts_that_hold_none(spark, fine_shares):
     target = [(1, "a a")]
     scored = fit_matched_models(documents(spark, target), documents(spark, target)).score(documents(spark, TARGET))
