@@ -160,13 +160,12 @@ def fit_matched_models(
         columns = encoded(bigrams, whole, ascending=True), *(encoded(column, whole) for column in counts)
         yield pa.record_batch([[part[0].as_py()], *columns], schema)
 
-    in_target, in_background = (
-        map_slices(corpus, count_bigrams, "part int, bigrams binary, counts binary", _SLICE_BYTES).withColumn(
-            "in_target", F.lit(corpus is target)
-        )
-        for corpus in (target, background)
-    )
-    counts = in_target.union(in_background).repartitionById(parts, "part").groupBy("part").applyInArrow(merge, _TABLE)
+    def tallies(corpus: DataFrame, in_target: bool) -> DataFrame:
+        rows = map_slices(corpus, count_bigrams, "part int, bigrams binary, counts binary", _SLICE_BYTES)
+        return rows.withColumn("in_target", F.lit(in_target))
+
+    both = tallies(target, True).union(tallies(background, False))
+    counts = both.repartitionById(parts, "part").groupBy("part").applyInArrow(merge, _TABLE)
     return MatchedModels(vocabulary, cut_lineage(counts), parts)
 
 
