@@ -75,10 +75,11 @@ class Sliding:
         start, stop = F.greatest("since", "_block"), F.least("until", F.col("_block") + length)
         parts = parts.withColumns({"since": start, "until": stop})
 
-        own = Window.partitionBy(item, "_block")
+        in_order = Window.partitionBy(item, "_block").orderBy("since")
+        own = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         throughout = F.when(F.col("until") - F.col("since") == length, F.col(certain)).otherwise(0)
         bounds = {"_least": F.sum(throughout).over(own), "_most": F.sum("cnt").over(own)}
-        parts = cut_lineage(parts.withColumns(bounds | {"_part": F.row_number().over(own.orderBy(item))}))
+        parts = cut_lineage(parts.withColumns(bounds | {"_part": F.row_number().over(in_order)}))
         rivals = parts.where("_part = 1 AND _least > 1").select("_block", "_least")
         leaders = top_n(rivals, ["_block"], [F.desc("_least")], n)
         bars = cut_lineage(leaders.where(F.col("row_num") == n).select("_block", F.col("_least").alias("_bar")))

@@ -1,6 +1,7 @@
 """Jobs that keep the hot-item ranking current, or answer it and other questions in SQL."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shoptide.streaming.job import Input, Job
 from shoptide.streaming.rankings import RankingTables, ranking_layout
 from shoptide.streaming.windows import in_windows, with_window_end
 
-VIEWS_PER_SLIDE = Layout("views", "item_id bigint, ts bigint, views bigint", time="ts")
+VIEWS_PER_SLIDE = Layout("views", "item_id bigint, ts bigint, views bigint")
 
 
 def hot_items_job(
@@ -50,9 +51,10 @@ def hot_items_job(
             counts = contenders.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
             tables.replace(most_counted(counts, "item_id", top), standing, batch_id)
 
-        (behavior,) = job.streams(Input(BEHAVIOR, source, ["item_id", "ts"], kind="lines"))
-        groups = in_windows(views(behavior), size, slide, max_lateness).groupBy("window", "item_id")
-        job.each_update(with_window_end(groups.agg(F.count("*").alias("cnt"))), rank)
+        messages = Input(BEHAVIOR, source, ["item_id", "ts"], kind="lines")
+        (tallies,) = job.staged(lambda behavior: [_views_per_slide(behavior, slide)], [VIEWS_PER_SLIDE], messages)
+        groups = in_windows(tallies, size, slide, max_lateness).groupBy("window", "item_id")
+        job.each_update(with_window_end(groups.agg(F.sum("views").alias("cnt"))), rank)
     return tables.rankings.read()
 
 
@@ -74,12 +76,11 @@ def hot_items_sql_job(
     """
     windows = Sliding(size, slide)
     with Job(spark, "hot_items_sql", output, checkpoint, every, size=size, slide=slide, top=top) as job:
-        tallies, rankings = job.state(VIEWS_PER_SLIDE), job.table(ranking_layout("item_id bigint"))
+        tallies, rankings = job.state(replace(VIEWS_PER_SLIDE, time="ts")), job.table(ranking_layout("item_id bigint"))
         view = f"item_views_of_{job.id}"
 
         def rank(behavior: DataFrame, batch_id: int) -> None:
-            slides = views(behavior).groupBy("item_id", floor_to("ts", slide).alias("ts"))
-            tallies.write(slides.agg(F.count("*").alias("views")), batch_id)
+            tallies.write(_views_per_slide(behavior, slide), batch_id)
             fresh = tallies.batch(batch_id)
             touched = Periods.of(fresh).widened(size)
             standing = rankings.read(batch_id, touched)
@@ -114,3 +115,8 @@ def behavior_sql_job(
     rows = union_all(read_records(spark, BEHAVIOR, source).drop("seq") for source in sources)
     rows.createOrReplaceTempView(view)
     return analysis.hot_items_by_sql(spark, view, Sliding(size, slide), top, statement or analysis.RANKING_SQL)
+
+
+def _views_per_slide(behavior: DataFrame, slide: int) -> DataFrame:
+    slides = views(behavior).groupBy("item_id", floor_to("ts", slide))
+    return slides.agg(F.max("ts").alias("ts"), F.count("*").alias("views"))

@@ -86,8 +86,8 @@ def order_status_job(
         def first(kind: str) -> Column:
             return F.array_min(F.filter(moment, lambda event: event["event_type"] == kind)["ts"]).alias(f"{kind}_ts")
 
-        known = orders.where(F.size(moment) > 0).select("order_id", first("create"), first("pay"))
         since = F.coalesce("create_ts", "pay_ts").alias("since_ts")
+        known = orders.select("order_id", first("create"), first("pay")).where(since.isNotNull())
         return known.select("order_id", analysis.tag(limit), analysis.verdict(limit), since)
 
     with Job(spark, "order_status", output, checkpoint, every, finish, limit=limit) as job:
@@ -102,7 +102,7 @@ def order_status_job(
             write_by_tag(changes, tables, batch_id)
 
         (events,) = job.streams(Input(ORDER, source, REQUIRED))
-        job.each_update(before_and_after(analysis.creates_and_pays(events), ["order_id"], ["event_type", "ts"]), file)
+        job.each_update(before_and_after(events, ["order_id"], ["event_type", "ts"]), file)
     unpaid = union_all([tables[TIMEOUT_TAG].read(), tables["waiting"].read()]).withColumn("tag", F.lit(TIMEOUT_TAG))
     return tables[PAID_TAG].read().union(unpaid).drop("since_ts")
 

@@ -29,6 +29,8 @@ _SESSION_SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Every sort and aggregation takes at least one page, which by default is tens of megabytes to clear.
+    "spark.buffer.pageSize": "2m",
     # On a local disk the default way of committing a checkpoint file starts several processes.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -167,7 +167,8 @@ class Table:
             rows = rows.withColumn("epoch_day", F.floor(F.col(self.layout.time) / (DAY * self.layout.per_second)))
             writer = rows.sortWithinPartitions("epoch_day", self.layout.time).write.partitionBy("epoch_day")
         draft = self.location.draft()
-        writer.parquet(draft.path)
+        # The rename says that the batch is complete, so it needs no marker file.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft.path)
         draft.publish_as(folder)
 
     def _load(self, size: int, start: int, stop: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.files import Location
-from shoptide.operators.frames import no_rows, union_all
+from shoptide.operators.frames import complete, no_rows, union_all
 from shoptide.session import cached, side_by_side, streaming_defaults
 from shoptide.sinks.tables import Layout, Table
 from shoptide.sources.feeds import Feed
@@ -122,11 +123,15 @@ class Job:
         if any(each.origin.kind != "table" for each in inputs):
             layouts = [Layout(f"decoded_{each.feed.name}", each.feed.schema) for each in inputs]
             return self.staged(lambda *records: records, layouts, *inputs)
-        # Typed Parquet needs no decoding, and the stateful query reads only the columns that it uses.
-        rows = [checked(self._stream(each.feed, each.origin), each.feed, each.required) for each in inputs]
-        rejected = _rejected(union_all(_tagged(stream, each.feed) for stream, each in zip(rows, inputs)))
-        self._start("quarantine", rejected, self.table(QUARANTINE).write)
-        return [stream.where(F.isnull("reason")).select(*each.feed.columns) for stream, each in zip(rows, inputs)]
+        # Typed Parquet needs no decoding. One query skips the columns it doesn't use, the other what holds no null.
+        good, rejected = [], []
+        for each in inputs:
+            rows = self._stream(each.feed, each.origin).select(*each.feed.columns)
+            has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in each.required)])
+            good.append(complete(rows, *each.required))
+            rejected.append(_tagged(checked(rows.where(has_null), each.feed, each.required), each.feed))
+        self._start("quarantine", _rejected(union_all(rejected)), self.table(QUARANTINE).write)
+        return good
 
     def staged(self, prepare: Callable, layouts: Sequence[Layout], *inputs: Input) -> list[DataFrame]:
         """Like ``streams``, by way of tables in which a first query stores the frames of ``prepare(records, ...)``."""
@@ -162,30 +167,20 @@ class Job:
 
         self._end_after(self._start("main", results, consume, "update"), settle, batches_done)
 
-    def _start_batches(self, name: str, handle: Callable, inputs: Sequence[Input], in_order: bool = False):
-        plans, finished_parts = BatchNotes(self, "ranges"), BatchNotes(self, "done")
-
+    def _start_batches(
+        self, name: str, handle: Callable, inputs: Sequence[Input], in_order: bool = False
+    ) -> StreamingQuery:
         def take(rows: DataFrame, load: int) -> None:
-            raw = {each.feed.name: _untagged(rows, each.feed) for each in inputs}
-            numbered = {each.feed.name: with_seq(raw[each.feed.name], each.origin, load) for each in inputs}
-            if not in_order:
+            # Numbering takes several passes, for which the broker shouldn't have to send its messages again.
+            with cached(rows) if any(each.origin.kind == "kafka" for each in inputs) else nullcontext():
+                raw = [_untagged(rows, each.feed) for each in inputs]
+                numbered = [with_seq(share, each.origin, load) for share, each in zip(raw, inputs)]
+                if in_order:
+                    self._take_in_ranges(handle, inputs, raw, numbered, load)
+                    return
                 if name == "main":
                     self._begin(load, takes_the_rest=True)
-                self._take_batch(handle, inputs, list(numbered.values()), load)
-                return
-
-            def plan_load() -> dict:
-                parts = max(ordering.parts_needed(raw[each.feed.name], each.origin) for each in inputs)
-                ends, last_seq = ordering.plan_ranges(numbered, parts, earlier["last_seq"])
-                return {"batches": earlier["batches"] + parts, "ends": ends, "last_seq": last_seq}
-
-            earlier = plans.get(load - 1, {"batches": 0, "last_seq": {}})
-            plan = plans.record(load, plan_load)
-            for part, batch_id in enumerate(range(earlier["batches"], plan["batches"])):
-                self._begin(batch_id, takes_the_rest=batch_id + 1 == plan["batches"])
-                ranges = {feed: ordering.in_range(plan["ends"].get(feed, []), part) for feed in numbered}
-                shares = [numbered[feed].where(ranges[feed]) for feed in numbered]
-                finished_parts.record(batch_id, partial(self._take_batch, handle, inputs, shares, batch_id))
+                self._take_batch(handle, inputs, numbered, load)
 
         def raw_rows(given: Input) -> DataFrame:
             source = ordering.without_limits(given.origin) if in_order else given.origin
@@ -194,6 +189,25 @@ class Job:
 
         return self._start(name, union_all(map(raw_rows, inputs)), take)
 
+    def _take_in_ranges(
+        self, handle: Callable, inputs: Sequence[Input], raw: list[DataFrame], numbered: list[DataFrame], load: int
+    ) -> None:
+        """Handle what Spark has read as one or more batches of ascending ``seq``. Those done before are skipped."""
+        plans, done = BatchNotes(self, "ranges"), BatchNotes(self, "done")
+        feeds = {each.feed.name: rows for each, rows in zip(inputs, numbered)}
+        earlier = plans.get(load - 1, {"batches": 0, "last_seq": {}})
+
+        def plan_load() -> dict:
+            parts = max(ordering.parts_needed(rows, each.origin) for rows, each in zip(raw, inputs))
+            ends, last_seq = ordering.plan_ranges(feeds, parts, earlier["last_seq"])
+            return {"batches": earlier["batches"] + parts, "ends": ends, "last_seq": last_seq}
+
+        plan = plans.record(load, plan_load)
+        for part, batch_id in enumerate(range(earlier["batches"], plan["batches"])):
+            self._begin(batch_id, takes_the_rest=batch_id + 1 == plan["batches"])
+            shares = [rows.where(ordering.in_range(plan["ends"].get(feed, []), part)) for feed, rows in feeds.items()]
+            done.record(batch_id, partial(self._take_batch, handle, inputs, shares, batch_id))
+
     def _take_batch(self, handle: Callable, inputs: Sequence[Input], numbered: list[DataFrame], batch_id: int) -> None:
         rows = union_all(
             _tagged(checked(share, each.feed, each.required), each.feed) for share, each in zip(numbered, inputs)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from shoptide.plans.ads import jobs as ads
 from shoptide.plans.alerts import board
 from shoptide.plans.ingest import jobs as ingest
+from shoptide.plans.ingest.plain_sql import ACCESS_LINES, BEHAVIOR_LINES, TRADE_RECORDS, USER_RECORDS
 from shoptide.plans.items import jobs as items
 from shoptide.plans.journeys import jobs as journeys
 from shoptide.plans.logins import jobs as logins
@@ -71,3 +72,43 @@ CASES = {
     "user_history_job": Case(history.user_history_job, ["user_changes"], needs_seq_order=True),
     "behavior_dedup_stream": Case(ingest.deduplicate_job, ["behavior_log"]),
 }
+
+
+def _lacking(table: str, *columns: str) -> str:
+    return f"SELECT seq FROM {table} WHERE {' OR '.join(f'{name} IS NULL' for name in columns)}"
+
+
+def _malformed(decoded: str, condition: str = "NOT ok") -> str:
+    return f"SELECT seq FROM {decoded} WHERE {condition}"
+
+
+_LOGINS = _lacking("login_log", "user_id", "event_type", "ts")
+_ORDERS = _lacking("order_log", "order_id", "event_type", "ts")
+_PAYMENTS = [f"{_ORDERS} OR tx_id IS NULL", _lacking("receipt_log", "tx_id", "pay_channel", "ts")]
+_VISITS = _lacking("behavior_log", "user_id", "behavior", "ts")
+_CLICKS = _lacking("ad_click_log", "user_id", "ad_id", "ts")
+_FIRST_USERS, _FIRST_TRADES = (_malformed(each, "place = 0 AND NOT ok") for each in (USER_RECORDS, TRADE_RECORDS))
+
+# The rows that each job must quarantine, in DuckDB SQL.
+QUARANTINED = {
+    "hot_items_job": [_malformed(BEHAVIOR_LINES)],
+    "hot_items_sql_job": [_lacking("behavior_log", "item_id", "behavior", "ts")],
+    **dict.fromkeys(["hot_pages_job", "hot_pages_live_refresh", "late_page_requests"], [_malformed(ACCESS_LINES)]),
+    "page_views_job": [_lacking("behavior_log", "behavior", "ts")],
+    **dict.fromkeys(["unique_visitors_job", "unique_visitors_bitmap_job"], [_VISITS]),
+    **dict.fromkeys(["ad_clicks_job", "ad_blacklist_warnings"], [_CLICKS]),
+    "market_channel_job": [_lacking("(SELECT *, NULL::BIGINT seq FROM market_events)", "behavior", "channel", "ts_ms")],
+    **dict.fromkeys(["login_fail_timer_job", "login_fail_immediate_job"], [_LOGINS]),
+    **dict.fromkeys(["login_fail_pattern_job", "pattern_stream_job"], [_LOGINS]),
+    **dict.fromkeys(["order_timeout_job", "order_status_job"], [_ORDERS]),
+    **dict.fromkeys(["payment_reconcile_job", "payment_interval_join_job", "late_receipt_ledger"], _PAYMENTS),
+    "business_metrics_job": [_FIRST_USERS, _FIRST_TRADES],
+    "registrations_running_by_city": [_FIRST_USERS],
+    **dict.fromkeys(["gmv_running_messages", "sales_window_publish_job"], [_FIRST_TRADES]),
+    **dict.fromkeys(["user_table_upsert", "user_history_job"], [_malformed(USER_RECORDS, "id IS NULL")]),
+    **dict.fromkeys(["trade_table_upsert", "net_gmv_stream"], [_malformed(TRADE_RECORDS)]),
+    "cart_timeout_stream": [f"{_VISITS} OR item_id IS NULL"],
+    "deadline_board_job": [_lacking(table, "ts") for table in CASES["deadline_board_job"].tables],
+    "visitor_sessions_job": [_lacking("behavior_log", "user_id", "ts")],
+    "behavior_dedup_stream": [_lacking("behavior_log", "ts")],
+}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptide.cli import stored_queries
 from shoptide.sinks import tables
-from tests.streaming_cases import CASES
+from tests.streaming_cases import CASES, QUARANTINED
 from tests.support import assert_same, checked_ahead, deliver, plain_sql, run_sql
 
 
@@ -64,6 +64,9 @@ def restarted(request, spark, crowded, power, tmp_path_factory):
         assert expected.num_rows
         assert_same(result, expected)
 
+        quarantine = tables.Table.open(spark, folder / "output" / "quarantine").read().where("reason IS NOT NULL")
+        assert_same(quarantine.select("seq"), run_sql(crowded, " UNION ALL ".join(QUARANTINED[name])))
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "BATCHES_PER_FOLDER", (2, 1))
         with checked_ahead(request, check) as checks:
