@@ -48,8 +48,10 @@ class Source:
         return cls(kind or default_kind, location, dict(parse_qsl(options)))
 
 
-def read_raw(spark: SparkSession, feed: Feed, source: Source, streaming: bool = False) -> DataFrame:
-    """A source's rows as they are stored. Those of Parquet files come with the ``part`` that holds them."""
+def read_raw(
+    spark: SparkSession, feed: Feed, source: Source, streaming: bool = False, parts: bool = False
+) -> DataFrame:
+    """A source's rows as they are stored. With ``parts``, those of Parquet files name the ``part`` that holds them."""
     if source.kind == "kafka":
         reader = spark.readStream if streaming else spark.read
         messages = reader.format("kafka").options(**kafka_options(source)).load()
@@ -59,15 +61,15 @@ def read_raw(spark: SparkSession, feed: Feed, source: Source, streaming: bool =
         lines = _files(spark, source, "text", "value string", streaming)
         return lines.select(block.alias("block"), F.col("value").alias("text"))
 
-    part = F.struct("_metadata.file_path", "_metadata.file_size").alias("part")
+    part = [F.struct("_metadata.file_path", "_metadata.file_size").alias("part")] if parts else []
     if source.kind == "table":
-        return _files(spark, source, "parquet", feed.schema, streaming).select(*feed.columns, part)
+        return _files(spark, source, "parquet", feed.schema, streaming).select(*feed.columns, *part)
     if source.kind == "mixed":
         lines = _files(spark, source, "parquet", "seq bigint, feed string, line string", streaming)
-        return lines.where(F.col("feed") == feed.name).select("seq", F.col("line").alias("text"), part)
+        return lines.where(F.col("feed") == feed.name).select("seq", F.col("line").alias("text"), *part)
     name, data_type = ("value", "binary") if source.kind == "topic" else (feed.text_column, "string")
     lines = _files(spark, source, "parquet", f"seq bigint, {name} {data_type}", streaming)
-    return lines.select("seq", F.col(name).cast("string").alias("text"), part)
+    return lines.select("seq", F.col(name).cast("string").alias("text"), *part)
 
 
 def with_seq(raw: DataFrame, source: Source, load: int = 0) -> DataFrame:

@@ -126,7 +126,7 @@ class Job:
         # Typed Parquet needs no decoding. One query skips the columns it doesn't use, the other what holds no null.
         good, rejected = [], []
         for each in inputs:
-            rows = self._stream(each.feed, each.origin).select(*each.feed.columns)
+            rows = self._stream(each.feed, each.origin)
             has_null = " OR ".join(["false", *(f"`{name}` IS NULL" for name in each.required)])
             good.append(complete(rows, *each.required))
             rejected.append(_tagged(checked(rows.where(has_null), each.feed, each.required), each.feed))
@@ -184,8 +184,7 @@ class Job:
 
         def raw_rows(given: Input) -> DataFrame:
             source = ordering.without_limits(given.origin) if in_order else given.origin
-            rows = self._stream(given.feed, source)
-            return _tagged(rows.drop("part") if source == given.origin else rows, given.feed)
+            return _tagged(self._stream(given.feed, source, parts=source != given.origin), given.feed)
 
         return self._start(name, union_all(map(raw_rows, inputs)), take)
 
@@ -228,9 +227,9 @@ class Job:
                 set_aside()
                 go_on()
 
-    def _stream(self, feed: Feed, source: Source) -> DataFrame:
+    def _stream(self, feed: Feed, source: Source, parts: bool = False) -> DataFrame:
         self._takes_all_at_once &= not ordering.batch_limits(source)
-        return read_raw(self.spark, feed, source, streaming=True)
+        return read_raw(self.spark, feed, source, streaming=True, parts=parts)
 
     def _start(self, name: str, stream: DataFrame, handle: Callable, mode: str = "append") -> StreamingQuery:
         writer = stream.writeStream.queryName(f"{self.id}_{name}").outputMode(mode).trigger(**trigger(self._every))
