@@ -1,32 +1,38 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom, 2013).
 
-Documents start in random shards of equal size. In each round every linked document finds the shard that holds most
+Documents start in random shards of equal size. In each iteration every linked document finds the shard that holds most
 of its neighbours, and quotas decide how many may move: two shards can always swap equally many, and beyond that a
 shard admits only as many as it has room for. Documents without links don't care where they lie, so they give up
 their places and fill the room that is left at the end. All of it is DataFrame code.
 """
 
+import json
+import math
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptide.llm.prefix_sums import PrefixSums, numbered
 from shoptide.operators.skew import Salting, lookup
 from shoptide.session import cut_lineage
 
+# Quotas take one number per pair of shards, which this bounds. A shard may be written as any number of files.
+MOST_SHARDS = 1024
+
 
 def shard_documents(
     docs: DataFrame,
     shards: int,
     linked_by: Sequence[str] = ("text",),
     links: DataFrame | None = None,
-    rounds: int = 10,
+    iterations: int = 10,
 ) -> DataFrame:
     """Add to every row its ``shard``, from 0 to ``shards - 1``, and its ``slot`` there, from 0 without gaps.
 
-    The shards' numbers of rows are at most one apart, even if that splits a large group. Slots are in random order.
+    The shards' numbers of rows are at most one apart, even if that splits a large group. Slots are in mixed order.
     Rows are linked if they have the same value in one of the ``linked_by`` columns, or if ``links`` holds their ids
     as ``doc_id`` and ``other_id``. Null values and unknown ids link nothing; empty texts are equal like any others.
 
@@ -34,24 +40,23 @@ def shard_documents(
     its rows. Ties are broken by hashes, so the result doesn't depend on partitioning. An empty input gives no rows.
     Whole rows are stored once and shuffled once; pass only ids and link columns to get just the placement.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if not 1 <= shards <= MOST_SHARDS:
+        raise ValueError(f"there must be from 1 to {MOST_SHARDS} shards")
     keys = F.array(*[F.unhex(F.md5(F.col(name).cast("string"))) for name in linked_by]).cast("array<binary>")
     stored = cut_lineage(
         docs.select(F.monotonically_increasing_id().alias("serial"), keys.alias("keys"), F.struct("*").alias("row"))
     )
     drawn = stored.select("serial", "keys", "row.doc_id", F.xxhash64("row.doc_id", "keys").alias("draw"))
-    nodes = cut_lineage(numbered(drawn, [], "node", ties=["doc_id", "keys", "serial"]))
+    nodes, seen = numbered(drawn, [], "node", ties=["doc_id", "keys", "serial"]), Observation()
+    nodes = cut_lineage(nodes.observe(seen, (F.max("node") + 1).alias("total")))
 
     edges = _links_by_key(nodes)
     if links is not None:
         edges = edges.union(_links_by_id(nodes, links))
-    total = nodes.count()
-    capacity = [len(range(shard, total, shards)) for shard in range(shards)]
-    labels, room = _propagate(edges, capacity, rounds)
+    capacity = [len(range(shard, seen.get["total"] or 0, shards)) for shard in range(shards)]
+    labels, room = _propagate(edges, capacity, iterations)
 
-    placed = _fill(nodes.select("serial", "node").join(labels, "node", "left"), room)
-    slotted = numbered(placed.withColumn("draw", F.xxhash64("node", "shard")), ["shard"], "slot")
+    slotted = _fill(nodes.select("serial", "node").join(labels, "node", "left"), capacity, room)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return stored.join(slotted, "serial").select(row.alias("row")).select("row.*")
 
@@ -75,41 +80,47 @@ def _links_by_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(starts, first_rows.toDF("other_id", "other"), ["other_id"]).select("node", "other")
 
 
-def _propagate(links: DataFrame, capacity: list[int], rounds: int) -> tuple[DataFrame, list[int]]:
-    """The linked nodes' shards in the round that cut the fewest links, and the room that this leaves in each shard."""
-    both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-    edges = cut_lineage(links.where("node != other").select(F.inline(both_ways)).distinct())
+def _propagate(links: DataFrame, capacity: list[int], iterations: int) -> tuple[DataFrame, list[int]]:
+    """The linked nodes' shards when the fewest links were cut, and the room that this leaves in each shard.
+
+    It stops early when the quotas admit no move, or when two iterations in a row cut no fewer links.
+    """
+    # Each node is also its own neighbour, so that one join tells it its own shard along with those of the others.
+    ends = links.where("node != other").select(F.array("node", "other").alias("ends"))
+    edges = ends.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("other"))
+    edges = cut_lineage(edges.distinct())
     hubs = Salting(edges, ["other"])
-    labels = edges.select("node", (F.col("node") % len(capacity)).cast("int").alias("shard")).distinct()
-
-    best, fewest_cut, best_round = None, float("inf"), 0
-    for turn in range(rounds + 1):
-        wishes = cut_lineage(_wishes(hubs.join(edges, labels.toDF("other", "shard"), "inner"), labels))
-        by_shard = wishes.groupBy("shard").agg(
-            F.count("*").alias("load"), F.sum("cut").alias("cut"), F.max("gain").alias("gain")
-        )
-        room, cut, gain = list(capacity), 0, 0
-        for shard in by_shard.collect():
-            room[shard.shard] -= shard.load
-            cut, gain = cut + shard.cut, max(gain, shard.gain)
+    labels = edges.where("node = other").select("node", (F.col("node") % len(capacity)).cast("int").alias("shard"))
+
+    best, fewest_cut, idle, direction = None, math.inf, 0, 1
+    for turn in range(iterations + 1):
+        wishes = cut_lineage(_wishes(hubs.join(edges, labels.toDF("other", "shard"), "inner")))
+        flows = wishes.groupBy("shard", "target", "direction").agg(F.count("*"), F.sum("cut"))
+        room, cut, wanted = list(capacity), 0, {-1: Counter(), 0: Counter(), 1: Counter()}
+        for shard, target, way, nodes, own_cut in flows.collect():
+            room[shard] -= nodes
+            wanted[way][shard, target], cut = nodes, cut + own_cut
+        idle += 1
         if cut < fewest_cut:
-            best, fewest_cut, best_round = (wishes.select("node", "shard"), room), cut, turn
-        if not gain or turn in (rounds, best_round + 2):
+            best, fewest_cut, idle = (wishes.select("node", "shard"), room), cut, 0
+
+        # Two neighbours that moved towards each other would merely trade places, so the two directions take turns.
+        quotas = {way: _quotas(wanted[way], room) for way in (-1, 1)}
+        direction = -direction if quotas[-direction] else direction
+        if turn == iterations or idle == 2 or not quotas[direction]:
             break
-        # Two neighbours that moved towards each other would merely trade places, so they take turns.
-        follows = F.col("anchor") > F.col("node") if turn % 2 else F.col("anchor") < F.col("node")
-        labels = _move(wishes, follows & (F.col("gain") > 0), room, turn)
+        labels = _move(wishes, direction, wanted[direction], quotas[direction], len(capacity), turn)
     return best
 
 
-def _wishes(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
+def _wishes(neighbours: DataFrame) -> DataFrame:
     """Per node: its ``shard``, its ``cut`` links, and the ``target`` shard that would ``gain`` it the most of them.
 
-    ``anchor`` is its first neighbour in the target.
+    ``direction`` is -1 or 1 as its first neighbour there has a lower or a higher number, and 0 if it would stay.
     """
-    votes = neighbours.unionByName(labels, allowMissingColumns=True).groupBy("node", "shard")
-    votes = votes.agg(
-        F.count("other").alias("votes"), F.min("other").alias("anchor"), F.bool_or(F.isnull("other")).alias("home")
+    other = F.nullif("other", "node")
+    votes = neighbours.groupBy("node", "shard").agg(
+        F.count(other).alias("votes"), F.min(other).alias("anchor"), F.bool_or(other.isNull()).alias("home")
     )
     choices = votes.groupBy("node").agg(
         F.max(F.when(F.col("home"), F.col("shard"))).alias("shard"),
@@ -121,43 +132,61 @@ def _wishes(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
         "node",
         "shard",
         "degree - kept AS cut",
-        "best.shard AS target",
         "best.votes - kept AS gain",
-        "-best.earliness AS anchor",
+        "if(best.votes > kept, best.shard, shard) AS target",
+        "if(best.votes > kept, if(-best.earliness < node, -1, 1), 0) AS direction",
     )
 
 
-def _move(wishes: DataFrame, willing: Column, room: list[int], turn: int) -> DataFrame:
-    """Each node's next shard. Between two shards, the willing nodes with the highest gains fill the quota."""
-    movers = wishes.where(willing).withColumns({"loss": -F.col("gain"), "draw": F.xxhash64("node", F.lit(turn))})
-    queues = PrefixSums(movers, ["shard", "target"], F.lit(1), lead=["loss"])
-    queued = queues.rows("ahead", facts=_quotas(queues.totals(), room))
-    moved = queued.selectExpr("node", "if(ahead < quota, target, shard) AS shard")
-    return wishes.where(~willing).select("node", "shard").union(cut_lineage(moved))
-
-
-def _quotas(flows: DataFrame, room: list[int]) -> DataFrame:
-    """How many of the ``total`` may go from ``shard`` to ``target``, such that no shard exceeds its capacity."""
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    flows = flows.withColumn("swapped", F.when(F.count("*").over(pair) == 2, F.min("total").over(pair)).otherwise(0))
-    surplus = F.col("total") - F.col("swapped")
-    claimed = F.sum(surplus).over(Window.partitionBy("target").orderBy("shard")) - surplus
-    admitted = F.greatest(F.least(surplus, F.get(_numbers(room), "target") - claimed), F.lit(0))
-    return flows.select("shard", "target", (F.col("swapped") + admitted).alias("quota"))
-
-
-def _fill(nodes: DataFrame, room: list[int]) -> DataFrame:
-    """Line up the nodes that have no shard yet, and give each shard as many of them as it has room for."""
-    nodes = cut_lineage(nodes)
-    free = numbered(nodes.where("shard IS NULL").withColumn("draw", F.xxhash64("node")), [], "place")
+def _quotas(wanted: Counter, room: list[int]) -> Counter:
+    """How many nodes may go from each shard to each target, such that no shard exceeds its capacity."""
+    quotas = Counter({(shard, target): min(nodes, wanted[target, shard]) for (shard, target), nodes in wanted.items()})
+    room = list(room)
+    # Those who leave a shard make room in it, which the second pass gives away.
+    for shard, target in sorted(wanted) * 2:
+        admitted = min(wanted[shard, target] - quotas[shard, target], room[target])
+        quotas[shard, target] += admitted
+        room[target] -= admitted
+        room[shard] += admitted
+    return +quotas
+
+
+def _move(wishes: DataFrame, direction: int, wanted: Counter, quotas: Counter, shards: int, turn: int) -> DataFrame:
+    """Each node's next shard. Where more want to go than a quota admits, those with the highest gains fill it."""
+
+    def of_pair(numbers: Counter) -> Column:
+        table = [numbers[shard, target] for shard in range(shards) for target in range(shards)]
+        return F.get(_numbers(table), F.col("shard") * shards + F.col("target"))
+
+    contested = Counter({pair: quota for pair, quota in quotas.items() if quota < wanted[pair]})
+    may_go = (F.col("direction") == direction) & (of_pair(quotas) > 0)
+    must_queue = may_go & (of_pair(contested) > 0)
+    rows = wishes.where(~must_queue).withColumn("goes", may_go)
+    if contested:
+        order = {"loss": -F.col("gain"), "draw": F.xxhash64("node", F.lit(turn))}
+        queuing = wishes.where(must_queue).withColumns(order)
+        queued = PrefixSums(queuing, ["shard", "target"], F.lit(1), lead=["loss"]).rows("ahead")
+        rows = rows.union(queued.withColumn("goes", F.col("ahead") < of_pair(contested)).select(*rows.columns))
+    return rows.selectExpr("node", "if(goes, target, shard) AS shard")
+
+
+def _fill(nodes: DataFrame, capacity: list[int], room: list[int]) -> DataFrame:
+    """Line up the nodes that have no shard yet, give each shard as many as it has room for, and hand out the slots."""
+    lined = cut_lineage(nodes.withColumns({"line": F.coalesce("shard", F.lit(-1)), "draw": F.xxhash64("node")}))
+    rows = numbered(lined, ["line"], "place").withColumn("filled", F.lit(0))
     starts = _numbers([0, *accumulate(room[:-1])])
-    free = free.withColumn("shard", F.lit(0))
     for bit in reversed(range(len(room).bit_length())):
-        further = F.col("shard") + (1 << bit)
+        further = F.col("filled") + (1 << bit)
         reached = F.get(starts, further) <= F.col("place")
-        free = free.withColumn("shard", F.when(reached, further).otherwise(F.col("shard")))
-    return nodes.where("shard IS NOT NULL").unionByName(cut_lineage(free.select(*nodes.columns)))
+        rows = rows.withColumn("filled", F.when(reached, further).otherwise(F.col("filled")))
+    rows = rows.withColumn("shard", F.coalesce("shard", "filled"))
+
+    # Linked nodes count up from 0 and the others down from -1. A stride that is coprime to the size then mixes them.
+    index = F.when(F.col("line") < 0, F.get(starts, "shard") - F.col("place") - 1).otherwise(F.col("place"))
+    strides = [next(step for step in count(int(0.618 * size)) if math.gcd(step, size) == 1) for size in capacity]
+    slot = F.pmod(index.cast("decimal(19)") * F.get(_numbers(strides), "shard"), F.get(_numbers(capacity), "shard"))
+    return rows.select("serial", "shard", slot.cast("long").alias("slot"))
 
 
 def _numbers(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

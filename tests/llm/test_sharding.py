@@ -21,7 +21,7 @@ def test_communities_come_together_by_swaps_when_no_shard_has_room(spark):
     links = [(doc, dice.randrange(doc % 4, 200, 4)) for doc in range(200) for _ in range(8)] + [(1, None), (2, 999)]
     docs = documents(spark, [(doc, str(doc)) for doc in range(200)])
     given = frame(spark, "doc_id bigint, other_id bigint", links)
-    placed = shard_documents(docs, 4, linked_by=[], links=given, rounds=8)
+    placed = shard_documents(docs, 4, linked_by=[], links=given, iterations=8)
     place = {doc: (shard, slot) for doc, shard, slot in rows_of(placed.select("doc_id", "shard", "slot"))}
 
     assert_even_and_gapless(place.values(), 4)
@@ -31,7 +31,7 @@ def test_communities_come_together_by_swaps_when_no_shard_has_room(spark):
 
 def test_a_group_larger_than_a_shard_fills_one_and_odd_rows_each_get_a_slot(spark, tmp_path):
     rows = [*ODD_ROWS, *((doc, "a third of all" if doc % 3 == 0 else f"text {doc}") for doc in range(300))]
-    placed = shard_documents(documents(spark, rows), 5, rounds=2)
+    placed = shard_documents(documents(spark, rows), 5, iterations=2)
     found = rows_of(placed.select("doc_id", "text", "shard", "slot"))
 
     assert [row[:2] for row in found] == in_order(row[:2] for row in rows) and carried(placed, "shard", "slot")
@@ -45,7 +45,7 @@ def test_a_group_larger_than_a_shard_fills_one_and_odd_rows_each_get_a_slot(spar
 
 def test_the_partitioning_of_the_input_changes_nothing(spark):
     rows = [(doc % 50, f"text {doc % 50 // 2}") for doc in range(60)]
-    first, second = (shard_documents(documents(spark, rows, partitions), 3, rounds=1) for partitions in (1, 5))
+    first, second = (shard_documents(documents(spark, rows, partitions), 3, iterations=1) for partitions in (1, 5))
     assert rows_of(first) == rows_of(second)
 
 
