@@ -60,7 +60,8 @@ class MatchedModels:
 
         Losses are in bits per token, over all words of the text and its end, and ``score`` is their difference. Both
         models are smoothed by absolute ``discount`` towards add-one unigrams. A null or empty text is its end alone.
-        Repeated rows and rows without an id are each scored. An empty input gives no rows.
+        Repeated rows and rows without an id are each scored. An empty input gives no rows. Other columns are
+        left out, whatever their names.
 
         A model predicts the documents that it was counted from far better than others like them. ``in_target`` and
         ``in_background`` say which those are; each is then scored as if it alone had been left out of that model.

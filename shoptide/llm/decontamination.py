@@ -40,7 +40,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
     Null and empty texts have no words and match nothing. Texts of any length are read whole. Repeated rows and rows
     without an id each get their own result. An item is listed once however often it repeats; one without an id still
-    hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows.
+    hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows. Other columns of
+    either table are ignored.
     """
     scanned, hits = _search(docs.select("doc_id", "text"), benchmark, window, gram)
     found = hits.groupBy("serial").agg(
@@ -54,7 +55,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
-    """The rows of ``docs`` in which ``benchmark_overlap`` hits no word."""
+    """The rows of ``docs`` in which ``benchmark_overlap`` hits no word, with all their columns as they were."""
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
     _, hits = _search(docs.select(digest, "text"), benchmark, window, gram)
     contaminated = broadcast_if_few(cut_lineage(hits.select("digest").distinct()))

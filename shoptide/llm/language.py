@@ -40,11 +40,11 @@ class LanguageModels:
     log_probabilities: np.ndarray
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability ``lang_score``.
+        """Add ``lang_pred``, the likeliest language of all of ``text``, and its probability ``lang_score``.
 
         A text that is null or has no letter gives ``und`` with score 0, and so does every text if no language was
         learned. A tie goes to the first language by code point. Rows are scored one by one, so repeats, null ids and
-        empty tables need no care.
+        empty tables need no care. Other columns pass through, except ones with the two new names.
         """
         models = docs.sparkSession.sparkContext.broadcast(self)
         fields = "lang_pred string, lang_score double"

@@ -30,7 +30,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     Null and empty pages, and pages without an article, give an empty text. Pages of any size and depth are read whole,
     and broken markup is mended much as a browser would. Of equal peaks the first counts. Rows are handled one by one,
-    so repeats, nulls in other columns and empty tables need no care.
+    so repeats, nulls in other columns and empty tables need no care. All columns pass through but an old ``text``.
     """
 
     def extract(pages: pa.Array) -> list:

@@ -35,7 +35,8 @@ class Mixture:
 
     The order within a source follows from ``seed`` and ``doc_id`` alone, so reruns agree under any partitioning.
     Repeated rows and rows without an id each count as a document. Null and empty texts have size 0 and are never
-    taken. An empty input gives an empty mix.
+    taken. A text longer than its source's budget is cut like any other. An empty input gives an empty mix. Other
+    columns, whatever their names, are left out of the plan and kept in the mix.
     """
 
     weights: DataFrame

@@ -38,6 +38,8 @@ def shard_documents(
 
     Repeated rows and rows without an id each get a slot of their own, and a link to a repeated id leads to one of
     its rows. Ties are broken by hashes, so the result doesn't depend on partitioning. An empty input gives no rows.
+    Texts of any length are compared by digest. Other columns pass through, except ones named ``shard`` or ``slot``.
+
     Whole rows are stored once and shuffled once; pass only ids and link columns to get just the placement.
     """
     if not 1 <= shards <= MOST_SHARDS:

@@ -34,7 +34,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Null and empty texts have
     fingerprint 0 and link like any other. Repeated rows are repeated in the result. A null id is no candidate for
-    ``component_id``, which is null only if all ids of the component are. An empty input gives no rows.
+    ``component_id``, which is null only if all ids of the component are. An empty input gives no rows. Texts of
+    any length are read whole, and other columns are left out.
     """
     prints = cut_lineage(with_fingerprints(docs, shingle).select("doc_id", "fingerprint"))
     classes = _classes(prints, F.col("doc_id"), radius)
@@ -43,7 +44,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Keep one row of each component of ``near_duplicates``: that with the least id, and just once if it repeats."""
+    """Keep one row of each component of ``near_duplicates``: that with the least id, and just once if it repeats.
+
+    The row keeps all its columns, whatever their names. Rows without an id come last, and ties go by the text's hash.
+    """
     identity = F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", F.xxhash64("text").alias("content"))
     prints = with_fingerprints(docs.select(identity.alias("identity"), "text"), shingle)
     kept = _classes(prints, F.col("identity"), radius).where("first = own_first").selectExpr("first AS identity")

@@ -33,6 +33,7 @@ def token_counts(docs: DataFrame, model_path: str, chunk: int = 500, chunks_per_
     Null and empty texts have 0 tokens, texts of any length are counted whole, and strings such as ``<s>`` are
     ordinary text. Each row is counted on its own, so repeated rows, null ids and empty tables need no care. The
     sizes of chunks, in characters, and of parts change no result. The model file is read where the application runs.
+    Other columns pass through, except an old ``n_tokens``.
     """
     # A worker keeps its copy from task to task, and with it the transitions that it has compiled.
     transducer = docs.sparkSession.sparkContext.broadcast(Transducer(read_merge_rules(model_path)))

@@ -40,7 +40,7 @@ def top_inner_products(
 
     Rows take no part if their id or vector is null, or if a component is null or not finite. An id that repeats takes
     part once, with its greatest vector. Shorter vectors count as filled up with zeros. A score beyond 64 bits is
-    ranked as a double and given as null. If either table is empty, so is the result.
+    ranked as a double and given as null. If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -44,6 +44,7 @@ class ToxicityModel:
 
         Only ``text`` counts, and all of it however long. Null and empty texts get the score of a text without cues,
         which is below one half. Rows are scored one by one, so repeats, null ids and empty tables need no care.
+        Other columns pass through, except ones with the two new names.
         """
 
         def judge(texts: pa.Array) -> list:
@@ -62,7 +63,7 @@ class ToxicityModel:
         return with_text_fields(docs, "text", judge, _FIELDS)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows of ``docs`` that score below the threshold."""
+        """The rows of ``docs`` that score below the threshold, with all their columns as they were."""
         scored = self.score(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col("toxicity") < threshold).select("row.*")
 
