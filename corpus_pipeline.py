@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus's folder. Its result is written
 as Parquet to the session's shared folder and read again, so that no lost executor makes an earlier stage run twice.
+
+All stages read texts of any length whole, take nulls in any column, hand on further columns whatever their names, and
+give no rows for an empty table.
 """
 
 import argparse
