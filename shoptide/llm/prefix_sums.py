@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shoptide.session import cut_lineage, shuffle_partitions
 
 _RANGES_PER_TASK = 4
+# In a small table a range can exceed a task's share by chance. Up to this many rows, it is not worth splitting.
+_LEAST_SHARE = 256
 
 
 class PrefixSums:
@@ -16,15 +18,31 @@ class PrefixSums:
     ``draw`` is a 64-bit hash. Being uniform, its leading bits cut each group into ranges of equal size with no need
     for a sample. Rows are sorted within their range, and only the ranges' totals are summed per group. The columns
     of ``groups`` and ``lead`` must not be null; wrap one that may be in a struct. The rows are read twice.
+
+    A row that repeats often enough to crowd its range is split over further ranges, which changes no sum. Rows that
+    are equal in all of the order come in any order, or in that of ``serial``, a column that numbers them as stored.
     """
 
     def __init__(
-        self, rows: DataFrame, groups: Sequence[str], amount: Column, lead: Sequence[str] = (), ties: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        groups: Sequence[str],
+        amount: Column,
+        lead: Sequence[str] = (),
+        ties: Sequence[str] = (),
+        serial: str | None = None,
     ):
-        bits = (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
-        self._groups, self._order, self._ties = list(groups), [*lead, "_range"], list(ties)
+        tasks = shuffle_partitions(rows.sparkSession)
+        bits = (_RANGES_PER_TASK * tasks).bit_length()
+        self._groups, self._order = list(groups), [*lead, "_range"]
+        self._order_in_range = ["draw", *ties, serial] if serial else ["draw", *ties]
         self._rows = rows.withColumns({"_range": F.shiftright("draw", 64 - bits), "_amount": amount.cast("long")})
-        self._ranges = cut_lineage(self._rows.groupBy(*groups, *self._order).agg(F.sum("_amount").alias("_amount")))
+        self._ranges, self.largest_range, count = self._sum_ranges()
+
+        share = max(count // tasks, _LEAST_SHARE)
+        if self.largest_range > share:
+            self._rows = _split_repeats(self._rows, ties, share // 2)
+            self._ranges, self.largest_range, _ = self._sum_ranges()
 
     def totals(self) -> DataFrame:
         """Each group with its ``total`` amount."""
@@ -39,13 +57,36 @@ class PrefixSums:
         starts = self._ranges.select(*place, _sum_before(self._groups, self._order).alias("_start"))
         if facts is not None:
             starts = starts.join(facts, self._groups, "left")
-        before = F.col("_start") + _sum_before(place, ["draw", *self._ties])
+        before = F.col("_start") + _sum_before(place, self._order_in_range)
         return self._rows.join(starts, place).withColumn(name, before).drop("_range", "_amount", "_start")
 
+    def _sum_ranges(self) -> tuple[DataFrame, int, int]:
+        """The amount in each range, and the numbers of rows in the largest range and in all."""
+        ranges, seen = self._rows.groupBy(*self._groups, *self._order), Observation()
+        ranges = ranges.agg(F.sum("_amount").alias("_amount"), F.count("*").alias("_count"))
+        ranges = cut_lineage(ranges.observe(seen, F.max("_count").alias("largest"), F.sum("_count").alias("all")))
+        return ranges, seen.get["largest"] or 0, seen.get["all"] or 0
 
-def numbered(rows: DataFrame, groups: Sequence[str], name: str, ties: Sequence[str] = ()) -> DataFrame:
+
+def numbered(
+    rows: DataFrame, groups: Sequence[str], name: str, ties: Sequence[str] = (), serial: str | None = None
+) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in the order of their column ``draw``."""
-    return PrefixSums(rows, groups, F.lit(1), ties=ties).rows(name)
+    return PrefixSums(rows, groups, F.lit(1), ties=ties, serial=serial).rows(name)
+
+
+def _split_repeats(rows: DataFrame, ties: Sequence[str], most: int) -> DataFrame:
+    """Give the rows of a draw that occurs over ``most`` times a range for each value of ``ties`` and each partition.
+
+    With ``most`` at half a task's share, at most two draws per task are collected. The rows are stored, since their
+    partitions need not be the same when they are read again.
+    """
+    repeated = rows.groupBy("draw").count().where(F.col("count") > most)
+    draws = F.lit([row.draw for row in repeated.collect()]).cast("array<bigint>")
+    passed = F.size(F.filter(draws, lambda draw: draw < F.col("draw")))
+    # This is null, and so sorts first, for the other rows since the repeated draw before.
+    part = F.when(F.array_contains(draws, F.col("draw")), F.struct(*ties, F.spark_partition_id()))
+    return cut_lineage(rows.withColumn("_range", F.struct("_range", passed, part)))
 
 
 def _sum_before(partition: Sequence[str], order: Sequence[str]) -> Column:

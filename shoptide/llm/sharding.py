@@ -49,7 +49,7 @@ def shard_documents(
         docs.select(F.monotonically_increasing_id().alias("serial"), keys.alias("keys"), F.struct("*").alias("row"))
     )
     drawn = stored.select("serial", "keys", "row.doc_id", F.xxhash64("row.doc_id", "keys").alias("draw"))
-    nodes, seen = numbered(drawn, [], "node", ties=["doc_id", "keys", "serial"]), Observation()
+    nodes, seen = numbered(drawn, [], "node", ties=["doc_id", "keys"], serial="serial"), Observation()
     nodes = cut_lineage(nodes.observe(seen, (F.max("node") + 1).alias("total")))
 
     edges = _links_by_key(nodes)

@@ -52,6 +52,12 @@ def test_each_source_is_cut_at_its_budget(spark, rows):
     assert_follows_the_weights(mixture(docs).plan(docs), rows)
 
 
+def test_a_source_is_cut_at_its_budget_when_most_of_it_is_one_repeated_row(spark, fine_shares):
+    rows = ROWS + [(None, "the same again", "en", "big")] * 900
+    docs = documents(spark, rows)
+    assert_follows_the_weights(mixture(docs).plan(docs), rows)
+
+
 def test_the_cut_equals_reading_the_source_in_the_order_of_its_keys(spark, fine_shares):
     docs, weights = documents(spark, ROWS, 7), frame(spark, "source string, weight int", [("big", 1), ("small", 0)])
     keyed = rows_of(docs.where("source = 'big'").select(F.xxhash64(F.lit(5), "doc_id"), "doc_id", F.length("text")))

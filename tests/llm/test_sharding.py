@@ -43,6 +43,13 @@ def test_a_group_larger_than_a_shard_fills_one_and_odd_rows_each_get_a_slot(spar
     assert [row.slot for row in spark.read.parquet(str(file)).collect()] == list(range(50, 62))
 
 
+def test_rows_of_nothing_but_nulls_each_get_a_slot_when_they_are_most_of_the_table(spark):
+    rows = [(doc, f"text {doc}") for doc in range(100)] + [(None, None)] * 400
+    places = rows_of(shard_documents(documents(spark, rows), 3).select("shard", "slot"))
+    assert len(places) == len(rows)
+    assert_even_and_gapless(places, 3)
+
+
 def test_the_partitioning_of_the_input_changes_nothing(spark):
     rows = [(doc % 50, f"text {doc % 50 // 2}") for doc in range(60)]
     first, second = (shard_documents(documents(spark, rows, partitions), 3, iterations=1) for partitions in (1, 5))
