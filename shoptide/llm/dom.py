@@ -3,7 +3,9 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # HTML elements by what they mean for the text.
 _BLOCKS = frozenset(
@@ -28,13 +30,16 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
 }
 
-# Words in a class, id or ARIA role by which sites commonly name what surrounds an article.
+# Words in a class, id, role or custom tag by which sites commonly name an article, and what surrounds it.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog foot footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe
-    topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond share
+    sidebar signup social sponsor sponsored subscribe topbar widget""".split()
 )
+# What follows these in a name, as in "has-comments" or "tag-cookies", doesn't say what the element is.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -64,6 +69,19 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def _names(tag: str, attributes: dict) -> frozenset[str]:
+    """The words by which the markup says what an element is. A label counts if it is a single word."""
+    names = [attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")]
+    label = attributes.get("aria-label") or ""
+    return _words_of(" ".join([*names, label if label.isalpha() else "", tag if "-" in tag else ""]))
+
+
+@lru_cache(maxsize=1024)
+def _words_of(names: str) -> frozenset[str]:
+    split = (map(str.lower, _NAME_WORDS.findall(name)) for name in names.split())
+    return frozenset(word for words in split for word in takewhile(lambda word: word not in _QUALIFIERS, words))
+
+
 @dataclass(slots=True)
 class _Open:
     """An open element, with the block that takes its text and what it inherits to its content."""
@@ -72,13 +90,14 @@ class _Open:
     block: int
     is_link: bool = False
     is_unseen: bool = False
+    in_article: bool = False
 
 
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes, self._open = [Node(-1, "body")], [_Open("body", 0)]
-        self._depths = defaultdict(list)
+        self._depths, self._last_run = defaultdict(list), 0
         self._run, self._link_chars, self._links = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -92,12 +111,14 @@ class _Builder(HTMLParser):
         is_link = outer.is_link or tag == "a" and "href" in attributes
         element = _Open(tag, outer.block, is_link, outer.is_unseen or hidden or tag in _UNSEEN)
         if not element.is_unseen:
-            self._links += tag == "a" and is_link
-            if tag in _BLOCKS:
+            names = _names(tag, attributes)
+            element.in_article = outer.in_article or tag in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
+            is_furniture = self._is_furniture(element, names)
+            if tag in _BLOCKS or is_furniture and self._is_between_texts():
                 self.end_run()
                 element.block = len(self.nodes)
-                is_furniture = self._is_furniture(tag, attributes)
                 self.nodes.append(Node(outer.block, tag, is_furniture=is_furniture, classes=attributes.get("class")))
+            self._links += tag == "a" and is_link
         self._depths[tag].append(len(self._open))
         self._open.append(element)
 
@@ -106,7 +127,7 @@ class _Builder(HTMLParser):
             self._close(self._depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if not self._open[-1].is_unseen and (self._run or not data.isspace()):
             self._run.append(data)
             if self._open[-1].is_link:
                 self._link_chars += len(data.strip())
@@ -114,16 +135,26 @@ class _Builder(HTMLParser):
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
             counts = len(text), min(self._link_chars, len(text)), self._links, self._links
+            self._last_run = len(self.nodes)
             self.nodes.append(Node(self._open[-1].block, "", text, False, *counts))
         self._run, self._link_chars, self._links = [], 0, 0
 
-    def _is_furniture(self, tag: str, attributes: dict) -> bool:
-        if not attributes and tag not in _FURNITURE or tag in HEADINGS or tag == "main":
+    def _is_furniture(self, element: _Open, names: frozenset[str]) -> bool:
+        if element.tag in HEADINGS or element.tag == "main":
             return False
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        marks = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORDS.findall(names))) | _FURNITURE & {tag}
+        # By the HTML standard, an article within another is a comment on it or otherwise related to it.
+        if element.tag == "article" and 0 < self._open[self._innermost(("article",))].block < self._last_run:
+            return True
+        marks = names & _FURNITURE_NAMES | _FURNITURE & {element.tag}
         # An article's own header holds its title.
-        return bool(marks - {"header"} if self._innermost(("article", "main")) else marks)
+        return bool(marks - {"header"} if element.in_article else marks)
+
+    def _is_between_texts(self) -> bool:
+        """Whether an inline element here would stand on its own, rather than in a sentence or a listing."""
+        block = self.nodes[self._open[-1].block]
+        if block.tag not in ("article", "body", "div", "main", "section") or self._innermost(("code", "pre")):
+            return False
+        return not self._run
 
     def _close_implied_by(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:

@@ -4,17 +4,19 @@ A node's density is its characters per tag, weighted down by its share of link t
 the total density of its children, which peaks at the element that holds an article's paragraphs. The least density on
 the path from the body to that peak is the threshold that any further part of the content must reach.
 
-Formatting such as ``<b>`` is no node here, so it can't dilute a paragraph. What the markup itself declares to be a
-menu, advert, comment or the like counts as link text and is never returned, since prose there is as dense as any.
+Formatting such as ``<b>`` is no node here, and a block within a mere wrapper is no further tag, so neither can dilute a
+paragraph. What ``furniture`` finds to be a menu, advert, comment or the like counts as link text and is never returned.
 """
 
 import math
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptide.llm.dom import HEADINGS, Node, parse
+from shoptide.llm.furniture import settle_furniture
 from shoptide.llm.workers import with_text_fields
 
 # Elements that structure a text rather than lay out a page. A peak within one belongs to the block around it.
@@ -42,6 +44,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse(html)
+    settle_furniture(nodes)
     _count_subtrees(nodes)
     densities = [composite_density(node, nodes[0]) for node in nodes]
     chosen = _content_roots(nodes, densities)
@@ -84,27 +87,17 @@ def _under_title(nodes: list[Node], sums: list[float]) -> int | None:
     """The node among whose children is the first text after the page's title, if there is one."""
     runs = [number for number, node in enumerate(nodes) if node.text and node.link_chars < node.chars]
     after = next((later for run, later in pairwise(runs) if nodes[nodes[run].parent].tag == "h1"), None)
-    return after and next((number for number in _path_to_body(nodes, after) if sums[number]), None)
+    return after and next((at for at in _path_to_body(nodes, after) if sums[at] and nodes[at].tags), None)
 
 
 def _count_subtrees(nodes: list[Node]) -> None:
-    """Pass the mark of furniture down, and make each node's counts those of its subtree."""
-    plain, has_title = [node.chars - node.link_chars for node in nodes], [node.tag in ("h1", "main") for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        plain[nodes[number].parent] += plain[number]
-        has_title[nodes[number].parent] |= has_title[number]
-    for number, node in enumerate(nodes[1:], 1):
-        # A wrapper of the whole page may be a form, or have a class such as "with-sidebar".
-        holds_most = 2 * plain[number] > plain[0] and node.tag not in ("header", "nav")
-        is_wrapper = has_title[number] and (holds_most or node.tag == "article")
-        node.is_furniture = nodes[node.parent].is_furniture or node.is_furniture and not is_wrapper
-        if node.is_furniture:
-            node.link_chars = node.chars
+    """Make each node's counts those of its subtree."""
+    children = Counter(node.parent for node in nodes)
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]
         parent.chars += node.chars
         parent.link_chars += node.link_chars
-        parent.tags += node.tags + bool(node.tag)
+        parent.tags += node.tags + (bool(node.tag) and children[node.parent] > 1)
         parent.link_tags += node.link_tags
 
 

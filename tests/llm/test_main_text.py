@@ -23,6 +23,8 @@ STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 TALK = "".join(f'<div><div><a href="/u">reader</a> wrote</div><p>{prose(n, 25)}</p></div>' for n in range(10, 14))
 NOTICE = f"<div>{prose(20, 30)}</div>"
+LESSER_STORY = f"<h2>{BLOCKS[0]}</h2>{PARAGRAPHS}"
+LONG_TALK = "".join(f"<div><b>reader {n}</b><p>{prose(n, 120)}</p><p>{prose(-n, 150)}</p></div>" for n in range(10, 16))
 
 LAYOUTS = {
     "semantic": f"<header>{NOTICE}</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{NOTICE}</aside>",
@@ -36,6 +38,20 @@ LAYOUTS = {
     "bare": f"<div>{LINKS}</div>{STORY}<div>{LINKS}</div>",
     "split": "<div><h1>{}</h1><p>{}<p>{}</div>{links}<div><p>{}<p>{}</div>".format(*BLOCKS, links=LINKS),
     "sections": f"<article><header><h1>{BLOCKS[0]}</h1></header><div>{PARAGRAPHS}</div><footer>Tags</footer></article>",
+    "page_as_form": f"<form><div>{LINKS}</div><div>{LESSER_STORY}</div></form>",
+    "qualified_names": f'<nav>{LINKS}</nav><div class="has-comments tag-social">{LESSER_STORY}</div>',
+    "outweighed_wrapper": f'<div class="content-sidebar-wrap"><div>{STORY}</div></div><div id=comments>{LONG_TALK}',
+    "wrapper_of_main": f'<div class="sidebar-left"><main>{LESSER_STORY}</main><aside>{NOTICE}</aside></div>',
+    "named_header": f'<div><div class="post-header"><h1>{BLOCKS[0]}</h1></div><div>{PARAGRAPHS}</div></div>',
+    "two_headers": f"<header><h1>Site</h1></header><div class=entry><header><h1>{BLOCKS[0]}</h1></header>{PARAGRAPHS}",
+    "articles_as_replies": f"<article>{STORY}<section>{f'<article>{NOTICE}</article>' * 4}</section></article>",
+    "article_as_wrapper": f"{NOTICE}<article><article>{LESSER_STORY}</article></article>",
+    "announced_comments": f"<div>{STORY}<h3>Comments (2)</h3>{NOTICE}<h4>A reader</h4>{NOTICE}</div>",
+    "long_unnamed_thread": f"<div>{LINKS}</div><div>{LESSER_STORY}</div><div>{LONG_TALK}</div>",
+    "thread_in_article": f"<div><section>{STORY}</section><section>{TALK}</section></div>{NOTICE}",
+    "inline_adverts": f'<article>{STORY} <span class="advert">Buy</span> <a class=share href="/s">Share</a></article>',
+    "other_names": f'<div>{STORY}<cookie-notice>{NOTICE}</cookie-notice><div aria-label="Advertisement">Buy</div>',
+    "wrapped_paragraphs": f"<div>{STORY.replace('<p>', '<div><div><p>').replace('</p>', '</div></div>')}</div>{NOTICE}",
 }
 
 
@@ -62,6 +78,25 @@ def test_small_pages(markup, text):
     assert main_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ('<pre><span class="comment"># why</span> x = 1</pre>', ["# why x = 1"]),
+        ('<p><a class="related" href="/">Earlier</a> we said so.</p>', ["Earlier we said so."]),
+        (f"<div>{'<div><div>Next step</div><p>Stir well.</p></div>' * 3}</div>", ["Next step", "Stir well."] * 3),
+        ("<h2>Comments</h2><p>First!</p><h2>Comments on the law</h2><p>Many.</p>", ["Comments on the law", "Many."]),
+    ],
+    ids=["listing", "link", "steps", "next_heading"],
+)
+def test_what_only_resembles_furniture_stays(markup, lines):
+    assert main_text(f"<div>{LINKS}</div><div>{STORY}{markup}</div>").split("\n") == BLOCKS + lines
+
+
+def test_a_discussion_without_an_article_is_the_main_text():
+    lines = main_text(f"<div>{LINKS}</div><h1>A question</h1><div>{LONG_TALK}</div>").split("\n")
+    assert lines[:3] == ["A question", "reader 10", prose(10, 120)] and len(lines) == 19
+
+
 def test_density_follows_the_formula_and_falls_with_links():
     body, node = Node(-1, "body", chars=1000, link_chars=200), Node(0, "div", "", False, 100, 20, 4, 2)
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2) / math.log(math.log(100 / 80 * 20 + 200 / 1000 * 100 + math.e))
