@@ -20,7 +20,7 @@ from shoptide.llm.words import AT_PUNCTUATION, FNV_PRIME, Words
 from shoptide.llm.workers import with_text_fields
 from shoptide.operators.frames import broadcast_if_few
 from shoptide.operators.skew import salted_join
-from shoptide.session import cut_lineage
+from shoptide.session import cut_lineage, shuffle_partitions
 
 _FILTER_CELLS = 1 << 20
 # A fingerprint's low bits pick a 64-bit cell of the filter, and its six bits at each of these shifts a bit in it.
@@ -56,10 +56,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 6) -> DataFrame:
     """The rows of ``docs`` in which ``benchmark_overlap`` hits no word, with all their columns as they were."""
+    # Copies share a digest. The salt keeps a large group of them from meeting in one task when the join shuffles.
+    salt = F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(docs.sparkSession))).alias("salt")
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
-    _, hits = _search(docs.select(digest, "text"), benchmark, window, gram)
-    contaminated = broadcast_if_few(cut_lineage(hits.select("digest").distinct()))
-    return docs.select(digest, F.struct("*").alias("row")).join(contaminated, "digest", "anti").select("row.*")
+    _, hits = _search(docs.select(digest, salt, "text"), benchmark, window, gram)
+    contaminated = broadcast_if_few(cut_lineage(hits.select("digest", "salt").distinct()))
+    rows = docs.select(digest, salt, F.struct("*").alias("row"))
+    return rows.join(contaminated, ["digest", "salt"], "anti").select("row.*")
 
 
 def winnow(hashes: np.ndarray, owners: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -61,6 +61,12 @@ def test_odd_rows_and_items(spark):
     assert [doc for doc, in rows_of(kept.select("doc_id"))] == [-9007, 9001, 9002, 9003, 9005] and carried(kept)
 
 
+def test_all_copies_of_a_text_share_its_fate(spark, fine_shares):
+    rows = [(doc or None, prose(doc % 3, 30)) for doc in range(150)]
+    kept = drop_contaminated(documents(spark, rows), frame(spark, ITEMS, [(1, prose(0, 12))]))
+    assert rows_of(kept.select("doc_id")) == [(doc,) for doc in range(150) if doc % 3]
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])], ids=["documents", "benchmark"])
 def test_an_empty_table(spark, rows, items):
     assert_as_plain(spark, rows, items, 10, 6)
