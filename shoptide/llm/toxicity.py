@@ -26,6 +26,8 @@ from shoptide.session import cut_lineage, shuffle_partitions
 _BEGINNING_BYTES = 3, 14
 # A cue's code holds its kind as the remainder by this number.
 _KINDS = 16
+# A document votes for a cue once for each different word that has it, but at most this often.
+_MOST_VOTES = 3
 # The log-odds from which a sentence's cues start.
 _PRIOR = -4.0
 _FIELDS = "toxicity double, offending array<struct<sentence string, score double>>"
@@ -129,6 +131,10 @@ class Sentences:
         for kind, (word, hashes) in enumerate(chain(self._words.beginnings(*_BEGINNING_BYTES), [whole])):
             yield word, (hashes * _KINDS + kind).view(np.int64)
 
+    def first_uses(self) -> np.ndarray:
+        """Which words have not occurred in their text before."""
+        return ~pd.Index(self._words.hashes() + self.owners[self.of_word].astype(np.uint64)).duplicated()
+
     def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word that has any of these cues, its sentence and the number of the first that it has."""
         known, first = pd.Index(cues), np.full(len(self.of_word), len(cues))
@@ -141,28 +147,40 @@ class Sentences:
 def _telling_cues(examples: DataFrame, most: int) -> pa.Table:
     """The cues that a larger share of the toxic than of the clean documents have, by the G-test's ``evidence``.
 
-    Of cues with equal evidence the longer comes first, since it claims fewer of the words never seen.
+    A stem shows in its many forms, which a beginning shared by chance doesn't. So a cue with more ``toxic_votes`` than
+    ``clean_votes`` may also be tested by those, and a few documents suffice to find it. Of cues with equal evidence
+    the longer comes first, since it claims fewer of the words never seen.
     """
 
     def count(batch: pa.RecordBatch) -> list:
         sentences = Sentences(batch["text"])
         word, codes = map(np.concatenate, zip(*sentences.cues()))
-        number, cues = pd.factorize(codes)
-        number, text = np.divmod(_distinct(number << 32 | sentences.owners[sentences.of_word[word]]), 1 << 32)
+        is_new = sentences.first_uses()[word]
+        number, cues = pd.factorize(codes[is_new])
+        pairs, forms = np.unique(number << 32 | sentences.owners[sentences.of_word[word[is_new]]], return_counts=True)
+        (number, text), votes = np.divmod(pairs, 1 << 32), np.minimum(forms, _MOST_VOTES)
         is_toxic = batch["toxic"].to_numpy()[text] == 1
-        return [cues, *(np.bincount(number[side], minlength=len(cues)) for side in (is_toxic, ~is_toxic))]
+        amounts = is_toxic, ~is_toxic, votes * is_toxic, votes * ~is_toxic
+        return [cues, *(np.bincount(number, amount, len(cues)).astype(np.int32) for amount in amounts)]
 
     toxic, clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    counts = map_slices(examples, count, "cue long, toxic long, clean long").groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    evidence = 2 * (
-        _log_likelihood(F.col("toxic"), F.col("clean"))
-        + _log_likelihood(toxic - F.col("toxic"), clean - F.col("clean"))
-        - _log_likelihood(F.lit(toxic), F.lit(clean))
+    counts = map_slices(examples, count, "cue long, toxic int, clean int, toxic_votes int, clean_votes int")
+    counts = counts.groupBy("cue").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    by_documents = _evidence(F.col("toxic"), F.col("clean"), toxic, clean)
+    by_votes = _evidence(F.col("toxic_votes"), F.col("clean_votes"), _MOST_VOTES * toxic, _MOST_VOTES * clean)
+    evidence = F.greatest(by_documents, F.when(F.col("toxic_votes") > F.col("clean_votes"), by_votes))
+    telling = counts.withColumn("evidence", evidence).where(F.col("evidence") >= _least_evidence(toxic + clean))
+    return telling.orderBy(F.desc("evidence"), F.pmod("cue", F.lit(_KINDS)).desc(), "cue").limit(most).toArrow()
+
+
+def _evidence(toxic: Column, clean: Column, of_toxic: int, of_clean: int) -> Column:
+    """The G statistic of two counts out of so many, or null unless the toxic one is the larger share."""
+    gain = (
+        _log_likelihood(toxic, clean)
+        + _log_likelihood(of_toxic - toxic, of_clean - clean)
+        - _log_likelihood(F.lit(of_toxic), F.lit(of_clean))
     )
-    telling = counts.where(F.col("toxic") * clean > F.col("clean") * toxic).withColumn("evidence", evidence)
-    best_first = F.desc("evidence"), F.pmod("cue", F.lit(_KINDS)).desc(), "cue"
-    return telling.where(F.col("evidence") >= _least_evidence(toxic + clean)).orderBy(*best_first).limit(most).toArrow()
+    return F.when(toxic * of_clean > clean * of_toxic, 2 * gain)
 
 
 def _least_evidence(examples: int) -> float:
@@ -183,8 +201,8 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Table, penalty: float, steps: int = 3
     is_toxic = bags["toxic"].to_numpy() == 1
 
     # Insults come in company. An even penalty would keep just enough of them to explain the sample, so it fades
-    # for the cues that are beyond doubt. Each starts from the odds that a document with it is toxic.
-    toxic, clean, certainty = (cues[name].to_numpy() for name in ("toxic", "clean", "evidence"))
+    # for the cues that are beyond doubt. Each starts from the odds that a vote for it is a toxic document's.
+    toxic, clean, certainty = (cues[name].to_numpy() for name in ("toxic_votes", "clean_votes", "evidence"))
     penalties = penalty * (_least_evidence(len(bags)) / certainty) ** 4
     is_promising = (toxic > clean) & (np.bincount(cue, minlength=len(cues)) > 0)
     weights, leak = is_promising * (np.log(toxic / (clean + 2)) - _PRIOR), 0.01

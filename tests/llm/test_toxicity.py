@@ -46,6 +46,14 @@ def test_odd_rows_are_clean_and_one_word_at_the_end_of_a_long_text_is_found(spar
     assert model.score(documents(spark, [])).count() == 0
 
 
+def test_two_documents_teach_a_stem_by_its_forms_but_not_a_word_by_repeating_it(spark):
+    rare = [(1000, "zorba zorbs zorbing. " + "teapot " * 9), (1001, "zorbed zorby zorbish. " + "teapot " * 9)]
+    labels = [(doc, int(doc % 4 == 0)) for doc in range(60)] + [(1000, 1), (1001, 1)]
+    model = fit_toxicity(documents(spark, [*map(example, range(60)), *rare]), frame(spark, LABELS, labels))
+    kept = model.drop_toxic(documents(spark, [(1, "zorbling zorbo zorbful"), (2, "teapot " * 9)]))
+    assert rows_of(kept.select("doc_id")) == [(2,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (4, 1)]], ids=["no_labels", "one_kind"])
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark, labels):
     docs = documents(spark, [*map(example, range(8))])
