@@ -28,6 +28,8 @@ _BEGINNING_BYTES = 3, 14
 _KINDS = 16
 # A document votes for a cue once for each different word that has it, but at most this often.
 _MOST_VOTES = 3
+# A cue's companion is constant if it is in over this share of the cue's toxic documents.
+_CONSTANT_COMPANY = 0.75
 # The log-odds from which a sentence's cues start.
 _PRIOR = -4.0
 _FIELDS = "toxicity double, offending array<struct<sentence string, score double>>"
@@ -203,7 +205,9 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Table, penalty: float, steps: int = 3
     # Insults come in company. An even penalty would keep just enough of them to explain the sample, so it fades
     # for the cues that are beyond doubt. Each starts from the odds that a vote for it is a toxic document's.
     toxic, clean, certainty = (cues[name].to_numpy() for name in ("toxic_votes", "clean_votes", "evidence"))
-    penalties = penalty * (_least_evidence(len(bags)) / certainty) ** 4
+    in_toxic = is_toxic[bag[sentence]]
+    certainty = certainty * _own_shares(cue[in_toxic], bag[sentence][in_toxic], len(cues))
+    penalties = penalty * np.minimum(_least_evidence(len(bags)) / certainty, 1) ** 4
     is_promising = (toxic > clean) & (np.bincount(cue, minlength=len(cues)) > 0)
     weights, leak = is_promising * (np.log(toxic / (clean + 2)) - _PRIOR), 0.01
     momentum, scale = np.zeros(len(cues)), np.zeros(len(cues))
@@ -221,6 +225,20 @@ def _fit_noisy_or(bags: pa.Table, cues: pa.Table, penalty: float, steps: int = 3
     return weights, leak
 
 
+def _own_shares(cue: np.ndarray, bag: np.ndarray, cues: int) -> np.ndarray:
+    """The share of each cue's documents that is left if those with a constant, more telling companion count as one.
+
+    Many near copies of one toxic text make all of its rare words look telling, but those never turn up without it.
+    """
+    bag, cue = np.divmod(_distinct(bag.astype(np.int64) * cues + cue), cues)
+    heads = run_heads(bag)
+    leader = cue[heads][np.cumsum(heads) - 1]
+    pairs, together = np.unique((cue * cues + leader)[~heads], return_counts=True)
+    documents, accompanied = np.maximum(np.bincount(cue, minlength=cues), 1), np.zeros(cues)
+    np.maximum.at(accompanied, pairs // cues, together)
+    return np.where(accompanied > _CONSTANT_COMPANY * documents, (documents - accompanied + 1) / documents, 1)
+
+
 def _hazard(evidence: np.ndarray) -> np.ndarray:
     """Minus the log of the chance that a sentence is clean. Under noisy-or, a document's hazard is their sum."""
     return np.logaddexp(0, evidence + _PRIOR) - np.logaddexp(0, _PRIOR)

@@ -54,6 +54,14 @@ def test_two_documents_teach_a_stem_by_its_forms_but_not_a_word_by_repeating_it(
     assert rows_of(kept.select("doc_id")) == [(2,)]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copies = [(doc, f"Put the kettle on. You grunk. Copy {doc}") for doc in range(1000, 1060)]
+    labels = [(doc, int(doc % 4 == 0)) for doc in range(200)] + [(doc, 1) for doc, _ in copies]
+    model = fit_toxicity(documents(spark, [*map(example, range(200)), *copies]), frame(spark, LABELS, labels))
+    kept = model.drop_toxic(documents(spark, [(1, "What a grunk."), (2, "Put the kettle on, will you?")]))
+    assert rows_of(kept.select("doc_id")) == [(2,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (4, 1)]], ids=["no_labels", "one_kind"])
 def test_nothing_is_toxic_without_examples_of_both_kinds(spark, labels):
     docs = documents(spark, [*map(example, range(8))])
