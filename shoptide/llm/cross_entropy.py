@@ -15,39 +15,61 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import decoded, encoded, expand, offsets_of, run_heads
-from shoptide.llm.words import AT_PUNCTUATION, Words
-from shoptide.llm.workers import arrow_schema, map_batches, map_slices, readable, slices
-from shoptide.session import cut_lineage, shuffle_partitions
-
-# Token 0 is the boundary before and after a text, and token 1 is every word outside the vocabulary.
-_BOUNDARY, _FIRST_WORD, _TOKENS = 0, 2, 1 << 16
-MOST_WORDS = _TOKENS - _FIRST_WORD
-# Of the 2^32 possible bigrams, each of this many parts can hold only about a million.
-_MOST_PARTS = 4096
-_SLICE_BYTES = 4 << 20
+from shoptide.llm.lexicon import BOUNDARY, Lexicon, fit_lexicon, meet
+from shoptide.llm.workers import arrow_schema, map_batches, slices
+from shoptide.session import cut_lineage
+
 _MERGE_AT = 1 << 21
-# Multiplying by an odd number permutes the bigrams, so that equal ranges of the products are equally full.
-_SHUFFLE = 0x9E3779B1
-_UNSHUFFLE = pow(_SHUFFLE, -1, 1 << 32)
+_SCATTER = 0x9E3779B1
 
 _MODELS = ("target", "background")
 _TABLE = "part int, bigrams binary, target binary, background binary"
-_BLOCK = "ids array<long>, target array<boolean>, background array<boolean>, tokens binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
+class _Keys:
+    """A different integer for each pair of tokens, such that sorted keys run through the parts in turn.
+
+    A model's margins are kept like bigrams, under three first tokens that no text has.
+    """
+
+    def __init__(self, tokens: int, parts: int):
+        self.tokens, self.parts, self._width = tokens, parts, -(-tokens // parts)
+        self._span = (tokens + 3) * self._width
+        if self._span * parts >= 1 << 63:
+            raise OverflowError(f"the pairs of {tokens} tokens do not fit 64-bit keys")
+
+    def of(self, first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
+        # Both tokens choose the part, so that the bigrams of a frequent word are spread as well.
+        part = ((first * _SCATTER >> 16) + second) % self.parts
+        return part * self._span + first * self._width + second // self.parts
+
+    def margins(self, tokens: np.ndarray) -> np.ndarray:
+        """The keys of how often each token occurs, then of how many different ones follow it, then of the total."""
+        seconds = tokens, tokens, np.array([BOUNDARY])
+        return np.concatenate([self.of(self.tokens + margin, second) for margin, second in enumerate(seconds)])
+
+    def first(self, keys: np.ndarray) -> np.ndarray:
+        return keys % self._span // self._width
+
+    def by_part(self, keys: np.ndarray, *counts: np.ndarray) -> list:
+        """The parts that hold some of these sorted keys, and each one's encoded run of keys and of their counts."""
+        part, sizes = _tally((keys // self._span).astype(np.int32))
+        bounds = offsets_of(sizes)
+        return [part, encoded(keys, bounds, ascending=True), *(encoded(column, bounds) for column in counts)]
+
+
 @dataclass(frozen=True)
 class MatchedModels:
-    """The words' hashes in token order, and the table of both models' bigram counts, one row for each of ``parts``."""
+    """The shared vocabulary, and the table of both models' bigram counts, one row for each part of the ``keys``."""
 
-    vocabulary: Broadcast
+    vocabulary: Lexicon
     counts: DataFrame
-    parts: int
+    keys: _Keys
 
     def score(
         self,
@@ -66,135 +88,107 @@ class MatchedModels:
         A model predicts the documents that it was counted from far better than others like them. ``in_target`` and
         ``in_background`` say which those are; each is then scored as if it alone had been left out of that model.
         """
-        spark, vocabulary, parts, schema = docs.sparkSession, self.vocabulary, self.parts, arrow_schema(_SCORES)
-        margins = spark.sparkContext.broadcast(self._margins())
+        return self._score_blocks(self.vocabulary.tokenize(_flagged(docs, in_target, in_background)), discount)
 
-        def tokenize(batch: pa.RecordBatch) -> list:
-            tokens = _tokens(batch["text"], vocabulary.value)
-            lists = (pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("doc_id", *_MODELS))
-            return [*lists, [tokens.tobytes()]]
+    def _score_blocks(self, blocks: DataFrame, discount: float) -> DataFrame:
+        keys, schema = self.keys, arrow_schema(_SCORES)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for batch in batches:
-                for block, tokens in zip(batch["block"].to_pylist(), batch["tokens"]):
-                    bigrams, _ = _tally(_bigrams(np.frombuffer(tokens.as_buffer(), "<u2")))
-                    part, bounds = _by_part(bigrams, parts)
-                    yield [np.full(len(part), block), part, encoded(bigrams, bounds, ascending=True)]
+            for block in _in_rows(batches):
+                tokens, _ = decoded(block["tokens"])
+                needed = pd.unique(keys.of(tokens[:-1], tokens[1:])), keys.margins(pd.unique(tokens))
+                part, asked = keys.by_part(np.sort(np.concatenate(needed)))
+                yield [np.full(len(part), block["block"][0].as_py()), part, asked]
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = np.frombuffer(block["tokens"][0].as_buffer(), "<u2")
-            texts, answers, losses = _Texts(tokens), answers.sort_by("part").combine_chunks(), []
-            for margin, name in zip(margins.value, _MODELS):
+            tokens, _ = decoded(block["tokens"].combine_chunks())
+            texts, answers, losses = _Texts(tokens, keys), answers.sort_by("part").combine_chunks(), []
+            for name in _MODELS:
                 left_out = block[name][0].values.to_numpy(zero_copy_only=False)
-                losses.append(texts.losses(decoded(answers[name].chunk(0))[0], *margin, left_out, discount))
-            return pa.table([block["ids"][0].values, texts.lengths, *losses, losses[0] - losses[1]], schema=schema)
+                losses.append(texts.losses(decoded(answers[name].chunk(0))[0], left_out, discount))
+            return pa.table([block["doc_id"][0].values, texts.lengths, *losses, losses[0] - losses[1]], schema=schema)
 
-        flags = (F.lit(flag).eqNullSafe(True).alias(name) for flag, name in zip((in_target, in_background), _MODELS))
-        texts = docs.select(F.col("doc_id").cast("long"), *flags, readable("text"))
-        blocks = map_slices(texts, tokenize, _BLOCK, _SLICE_BYTES)
-        blocks = cut_lineage(blocks.withColumn("block", F.monotonically_increasing_id()))
         questions = map_batches(blocks.select("block", "tokens"), ask, "block long, part int, bigrams binary")
-        # A part's row of counts has no block, and so sorts before the questions to that part.
-        meeting = self.counts.unionByName(questions, allowMissingColumns=True)
-        meeting = meeting.repartitionById(parts, "part").sortWithinPartitions("part", "block")
+        meeting = meet(self.counts.union(self._margins()), questions, keys.parts)
         answers = map_batches(meeting, _answer, "block long, part int, target binary, background binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
 
-    def _margins(self) -> np.ndarray:
-        """Per model and token: how often it occurs, and how many different tokens follow it."""
+    def _margins(self) -> DataFrame:
+        """What the bigrams of each part add to the margins, as further rows of counts."""
+        keys = self.keys
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            margins = np.zeros((2, 2, _TOKENS))
-            for batch in (whole[row : row + 1] for whole in batches for row in range(len(whole))):
-                first, _ = _tokens_of(decoded(batch["bigrams"], ascending=True)[0])
-                for model, name in enumerate(_MODELS):
-                    counts = decoded(batch[name])[0]
-                    margins[model] += [np.bincount(first, counts, _TOKENS), np.bincount(first, counts > 0, _TOKENS)]
-            yield [np.flatnonzero(margins), margins[margins != 0]]
-
-        # Every task gives a row for nearly every token, so each takes several parts.
-        sums = map_batches(self.counts.coalesce(-(-self.parts // 8)), add_up, "cell long, total double")
-        cells = sums.groupBy("cell").sum("total").toArrow()
-        margins = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), 4 * _TOKENS).reshape(2, 2, _TOKENS)
-        return margins[:, :, : _FIRST_WORD + len(self.vocabulary.value)]
-
-
-def fit_matched_models(
-    target: DataFrame, background: DataFrame, vocabulary_size: int = MOST_WORDS, least_count: int = 2
-) -> MatchedModels:
+            for bigrams, *counts in map(_counts_in, _in_rows(batches)):
+                first = keys.first(bigrams)
+                heads = np.flatnonzero(run_heads(first))
+                sums = (np.r_[np.add.reduceat(n, heads), np.add.reduceat(np.sign(n), heads), n.sum()] for n in counts)
+                yield keys.by_part(*_summed([(keys.margins(first[heads]), *sums)]))
+
+        return map_batches(self.counts, add_up, _TABLE)
+
+
+def fit_matched_models(target: DataFrame, background: DataFrame, *, least_count: int = 2) -> MatchedModels:
     """Count the bigrams of every ``text`` in both corpora.
 
     Words are runs of ASCII letters and digits and of any other characters than ASCII, with A to Z lower-cased. The
-    vocabulary is the target's ``vocabulary_size`` most frequent words that occur ``least_count`` times or more, with
-    ties broken by hash; all other words are one token. Repeated rows count each time, a null text counts as an empty
-    one, and an empty corpus gives the uniform model.
+    vocabulary is every word that occurs ``least_count`` times or more in the target; all other words are one token.
+    Repeated rows count each time, a null text counts as an empty one, and an empty corpus gives the uniform model.
     """
-    if not 0 <= vocabulary_size <= MOST_WORDS:
-        raise ValueError(f"the vocabulary can hold {MOST_WORDS} words at most")
-    spark, schema = target.sparkSession, arrow_schema(_TABLE)
-    parts = min(shuffle_partitions(spark), _MOST_PARTS)
-    target, background = target.select(readable("text")), background.select(readable("text"))
-
-    def count_words(batch: pa.RecordBatch) -> list:
-        return list(_tally(Words(batch["text"], AT_PUNCTUATION).hashes().view(np.int64)))
-
-    words = map_slices(target, count_words, "word long, n long", _SLICE_BYTES)
-    words = words.groupBy("word").agg(F.sum("n").alias("n"))
-    words = words.where(F.col("n") >= least_count).orderBy(F.desc("n"), "word").limit(vocabulary_size)
-    vocabulary = spark.sparkContext.broadcast(pd.Index(words.toArrow()["word"].to_numpy()))
-
-    def count_bigrams(batch: pa.RecordBatch) -> list:
-        bigrams, counts = _tally(_bigrams(_tokens(batch["text"], vocabulary.value)))
-        part, bounds = _by_part(bigrams, parts)
-        return [part, encoded(bigrams, bounds, ascending=True), encoded(counts, bounds)]
-
-    def merge(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in _in_slices(batches):
-            (bigrams, bounds), (counts, _) = decoded(batch["bigrams"], ascending=True), decoded(batch["counts"])
-            in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            held.append((bigrams, counts * in_target, counts * ~in_target))
-            if sum(len(bigrams) for bigrams, _, _ in held[1:]) > max(_MERGE_AT, len(held[0][0])):
-                held = [_summed(held)]
-        bigrams, *counts = _summed(held)
-        whole = offsets_of([len(bigrams)])
-        columns = encoded(bigrams, whole, ascending=True), *(encoded(column, whole) for column in counts)
-        yield pa.record_batch([[part[0].as_py()], *columns], schema)
 
-    def tallies(corpus: DataFrame, in_target: bool) -> DataFrame:
-        rows = map_slices(corpus, count_bigrams, "part int, bigrams binary, counts binary", _SLICE_BYTES)
-        return rows.withColumn("in_target", F.lit(in_target))
+    def texts(corpus: DataFrame, model: str) -> DataFrame:
+        return corpus.select(F.col("text").cast("string"), *(F.lit(name == model).alias(name) for name in _MODELS))
 
-    both = tallies(target, True).union(tallies(background, False))
-    counts = both.repartitionById(parts, "part").groupBy("part").applyInArrow(merge, _TABLE)
-    return MatchedModels(vocabulary, cut_lineage(counts), parts)
+    vocabulary = fit_lexicon(target, least_count)
+    return _counted(vocabulary, vocabulary.tokenize(texts(target, "target").union(texts(background, "background"))))
 
 
-def _tokens(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
-    """The texts' tokens, with one boundary before the first text and one after each."""
-    words = Words(texts, AT_PUNCTUATION)
-    tokens = np.full(len(words.lengths) + len(texts) + 1, _BOUNDARY, "<u2")
-    numbers = vocabulary.get_indexer(words.hashes().view(np.int64))
-    tokens[np.arange(len(numbers)) + words.owners() + 1] = numbers + _FIRST_WORD
-    return tokens
+def score_corpus(docs: DataFrame, in_target: Column, *, least_count: int = 2, discount: float = 0.75) -> DataFrame:
+    """Score a corpus that is its own background, with each document's own counts left out.
+
+    The rows are those of ``fit_matched_models(docs.where(in_target), docs).score(docs, in_target, True)``, but every
+    text is turned into tokens only once.
+    """
+    vocabulary = fit_lexicon(docs.where(in_target), least_count)
+    blocks = vocabulary.tokenize(_flagged(docs, in_target, True))
+    return _counted(vocabulary, blocks)._score_blocks(blocks, discount)
 
 
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    return (tokens[:-1].astype(np.uint32) << 16 | tokens[1:]) * np.uint32(_SHUFFLE)
+def _flagged(docs: DataFrame, *members: Column | bool) -> DataFrame:
+    flags = (F.lit(flag).eqNullSafe(True).alias(name) for flag, name in zip(members, _MODELS))
+    return docs.select(F.col("doc_id").cast("long"), *flags, "text")
 
 
-def _tokens_of(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod((bigrams.astype(np.uint32) * np.uint32(_UNSHUFFLE)).astype(np.int64), _TOKENS)
+def _counted(vocabulary: Lexicon, blocks: DataFrame) -> MatchedModels:
+    """The models of the texts that the blocks flag as ``target`` and as ``background``."""
+    keys, schema = _Keys(vocabulary.tokens, vocabulary.parts), arrow_schema(_TABLE)
+
+    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in _in_rows(batches):
+            tokens, _ = decoded(block["tokens"])
+            lengths = np.diff(np.flatnonzero(tokens == BOUNDARY))
+            bigrams, places = np.unique(keys.of(tokens[:-1], tokens[1:]), return_inverse=True)
+            flags = (block[name][0].values.to_numpy(zero_copy_only=False) for name in _MODELS)
+            yield keys.by_part(bigrams, *(np.bincount(places, np.repeat(flag, lengths)) for flag in flags))
+
+    def merge(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in _in_slices(batches):
+            held.append(_counts_in(batch))
+            if sum(len(bigrams) for bigrams, _, _ in held[1:]) > max(_MERGE_AT, len(held[0][0])):
+                held = [_summed(held)]
+        yield pa.record_batch(keys.by_part(*_summed(held)), schema)
+
+    tallies = map_batches(blocks.select("tokens", *_MODELS), count_bigrams, _TABLE)
+    counts = tallies.repartitionById(keys.parts, "part").groupBy("part").applyInArrow(merge, _TABLE)
+    return MatchedModels(vocabulary, cut_lineage(counts), keys)
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
-def _by_part(bigrams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The parts that hold some of these sorted bigrams, and the offsets of each one's run."""
-    part, sizes = _tally((bigrams.astype(np.int64) * parts >> 32).astype(np.int32))
-    return part, offsets_of(sizes)
+def _counts_in(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return decoded(batch["bigrams"], ascending=True)[0], *(decoded(batch[name])[0] for name in _MODELS)
 
 
 def _summed(held: list[tuple]) -> tuple[np.ndarray, ...]:
@@ -209,13 +203,21 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["bigrams"]))
 
 
+def _in_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Look up the bigrams asked of one part, whose counts, if it has any, are in the first row."""
-    known, *columns = np.zeros((3, 1), np.int64)
+    """Look up the bigrams and margins asked of one part, whose counts, if it has any, are in the first rows."""
+    held, (known, *columns) = [], np.zeros((3, 1), np.int64)
     for batch in _in_slices(batches):
-        if batch["block"].null_count:
-            known = decoded(batch["bigrams"][:1], ascending=True)[0]
-            columns, batch = [decoded(batch[name][:1])[0] for name in _MODELS], batch[1:]
+        if stored := batch["block"].null_count:
+            held.append(_counts_in(batch[:stored]))
+            batch = batch[stored:]
+        if not len(batch):
+            continue
+        if held:
+            held, (known, *columns) = [], _summed(held)
         asked, bounds = decoded(batch["bigrams"], ascending=True)
         place = np.searchsorted(known[:-1], asked)
         found = known[place] == asked
@@ -225,25 +227,34 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 class _Texts:
     """The texts in a run of tokens, as each one's distinct bigrams with their counts in it."""
 
-    def __init__(self, tokens: np.ndarray):
-        self.lengths = np.diff(np.flatnonzero(tokens == _BOUNDARY))
-        pairs, self._own = _tally(_bigrams(tokens).astype(np.int64) << 31 | expand(self.lengths)[0])
-        bigrams, self._text = np.divmod(pairs, 1 << 31)
-        self._bigram = np.cumsum(run_heads(bigrams)) - 1
-        self._first, self._second = _tokens_of(bigrams)
+    def __init__(self, tokens: np.ndarray, keys: _Keys):
+        self.lengths, self._all_tokens = np.diff(np.flatnonzero(tokens == BOUNDARY)), keys.tokens
+        # Tokens and bigrams are numbered anew, so that no array is as long as the vocabulary.
+        token, distinct = pd.factorize(tokens)
+        size = len(distinct)
+        bigram, bigrams = pd.factorize(token[:-1] * size + token[1:])
+        first, second = np.divmod(bigrams, size)
+        self._asked = np.argsort(np.concatenate([keys.of(distinct[first], distinct[second]), keys.margins(distinct)]))
+        self._sections = np.cumsum([len(bigrams), size, size])
+
+        pairs, self._own = _tally(bigram << 31 | expand(self.lengths)[0])
+        self._bigram, self._text = np.divmod(pairs, 1 << 31)
+        self._first, self._second = first[self._bigram], second[self._bigram]
 
         # Within a text, every token opens as many bigrams as it closes.
-        self._opener, openers = pd.factorize(self._text * _TOKENS + self._first)
+        self._opener, openers = pd.factorize(self._text * size + self._first)
         occurs = np.bincount(self._opener, self._own)
         self._own_first = occurs[self._opener]
-        self._own_second = occurs[pd.Index(openers).get_indexer(self._text * _TOKENS + self._second)]
+        self._own_second = occurs[pd.Index(openers).get_indexer(self._text * size + self._second)]
+
+    def losses(self, answers: np.ndarray, left_out: np.ndarray, discount: float) -> np.ndarray:
+        """Each text's bits per token under a model, whose ``answers`` are given in the order of the keys asked."""
+        values = np.empty_like(answers)
+        values[self._asked] = answers
+        counts, occurs, variety, total = np.split(values, self._sections)
 
-    def losses(
-        self, counts: np.ndarray, occurs: np.ndarray, variety: np.ndarray, left_out: np.ndarray, discount: float
-    ) -> np.ndarray:
-        """Each text's bits per token under a model, whose ``counts`` are given for the distinct bigrams in order."""
         out = left_out[self._text]
-        everything = np.maximum(occurs.sum() - left_out * self.lengths, 0) + len(occurs)
+        everything = np.maximum(total - left_out * self.lengths, 0) + self._all_tokens
         unigram = (np.maximum(occurs[self._second] - out * self._own_second, 0) + 1) / everything[self._text]
 
         count, opened = counts[self._bigram] - out * self._own, occurs[self._first] - out * self._own_first

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm import corpus
 from shoptide.llm.corpus import table
-from shoptide.llm.cross_entropy import fit_matched_models
+from shoptide.llm.cross_entropy import score_corpus
 from shoptide.llm.decontamination import benchmark_overlap
 from shoptide.llm.language import fit_languages
 from shoptide.llm.main_text import with_main_text
@@ -63,8 +63,7 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cross-entropy under the other documents labelled as good, minus that under all the others."""
     docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     good = broadcast_if_few(labels.where("quality = 1").select("doc_id", "quality").distinct())
-    models = fit_matched_models(docs.join(good, "doc_id"), docs)
-    return models.score(docs.join(good, "doc_id", "left"), in_target=F.col("quality") == 1, in_background=True)
+    return score_corpus(docs.join(good, "doc_id", "left"), in_target=F.col("quality") == 1)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

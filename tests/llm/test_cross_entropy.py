@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shoptide.llm import cross_entropy, queries
+from shoptide.llm import lexicon, queries
 from shoptide.llm.arrays import decoded, encoded, offsets_of
 from shoptide.llm.corpus import in_fold, table
-from shoptide.llm.cross_entropy import fit_matched_models
+from shoptide.llm.cross_entropy import fit_matched_models, score_corpus
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
 
@@ -78,9 +78,23 @@ def test_runs_of_integers_survive_their_encoding(runs, ascending):
     assert all(map(np.array_equal, decoded(encoded(values, offsets, ascending), ascending), (values, offsets)))
 
 
-def test_a_vocabulary_beyond_sixteen_bits_is_refused(spark):
-    with pytest.raises(ValueError):
-        fit_matched_models(documents(spark, []), documents(spark, []), cross_entropy.MOST_WORDS + 1)
+def test_a_vocabulary_beyond_sixteen_bits_keeps_every_word(spark):
+    words = [f"w{number}" for number in np.random.default_rng(0).permutation(140_000) % 70_000]
+    target = [(start, " ".join([*words[start : start + 7000], f"once{start}"])) for start in range(0, 140_000, 7000)]
+    background, rows = target[::3] + BACKGROUND, target[:4] + BACKGROUND[:4] + ODD_ROWS[:7]
+    models = fit_matched_models(documents(spark, target), documents(spark, background))
+    expected = [pytest.approx(row, abs=1e-9) for row in plain_scores(target, background, rows)]
+    assert rows_of(models.score(documents(spark, rows))) == expected
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 10, 1000])
+def test_a_corpus_scores_the_same_whichever_words_are_broadcast(spark, fine_shares, monkeypatch, broadcast_words):
+    monkeypatch.setattr(lexicon, "_BROADCAST_WORDS", broadcast_words)
+    target, corpus = TARGET[:12] + ODD_ROWS[:2], TARGET[:12] + ODD_ROWS[:2] + BACKGROUND[:12]
+    docs = documents(spark, corpus).repartition(len(corpus), "doc_id")
+    expected = in_order(plain_scores(target, corpus, [row], left_out=row)[0] for row in corpus)
+    scored = score_corpus(docs, docs.doc_id.isin([row[0] for row in target]))
+    assert rows_of(scored) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
 def test_held_out_documents_of_the_targets_language_score_lowest(spark, data_dir):
