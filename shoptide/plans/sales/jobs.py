@@ -52,9 +52,9 @@ def business_metrics_job(
 ) -> DataFrame:
     """From user and trade change messages to registrations per city, total sales, and sales per ten seconds.
 
-    Each batch publishes the values that it changed, the windows in their order, with the headers ``seq`` and
-    ``window_end``. The ten-second metric leaves out trades that come after their window is past. Writes ``values``
-    and ``quarantine``, and returns the latest values.
+    Each batch publishes the values that it changed, with the headers ``seq`` and ``window_end``: the windows in their
+    order from one task, the cities and the total from parallel tasks. The ten-second metric leaves out trades that
+    come after their window is past. Writes ``values`` and ``quarantine``, and returns the latest values.
     """
     metrics = open_topic(spark, sink, destination, topic, default_folder=output)
     with Job(spark, "business_metrics", output, checkpoint, every) as job:
@@ -75,7 +75,7 @@ def business_metrics_job(
                 F.concat_ws("/", F.lit(batch_id), *METRIC_VALUES.key).alias("message_id"),
                 metric_text(F.col("metric"), F.col("metric_key"), F.col("value")).alias("text"),
             )
-            metrics.publish(messages, job.id, batch_id, in_order=True)
+            metrics.publish(messages, job.id, batch_id, in_order=F.col("text").startswith(f"({RECENT_SALES},"))
 
         job.each_batch(update, Input(USER, users, kind="lines"), Input(TRADE, trades, kind="lines"), in_order=True)
     return values.read().withColumn("value", F.col("value").cast("double"))

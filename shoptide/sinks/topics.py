@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.files import Location
-from shoptide.operators.frames import no_rows
+from shoptide.operators.frames import no_rows, union_all
 from shoptide.sinks.console import labelled, print_lines
 from shoptide.sinks.tables import Layout, Table
 
@@ -14,11 +14,12 @@ _MESSAGE_SCHEMA = "seq bigint, topic string, key binary, value binary, headers a
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: Column | bool = False) -> None:
         """Send one message without a key for each row of ``seq``, ``message_id`` and ``text``.
 
         ``seq`` and any further columns become headers, so that a reader can restore the order of messages that many
         tasks sent. With ``in_order`` a single task sends them by ``seq``, which is for a few rows per window or key.
+        If it is a condition, only the messages that meet it go through that task.
         """
 
     def read(self) -> DataFrame:
@@ -40,6 +41,16 @@ def broker_records(messages: DataFrame, topic: str, producer: str, in_order: boo
     return records.repartition(1).sortWithinPartitions("seq") if in_order else records
 
 
+def routed_records(messages: DataFrame, topic: str, producer: str, in_order: Column | bool = False) -> DataFrame:
+    """``broker_records`` with a ``partition``: 0 for those ``in_order``, else null, which leaves it to Kafka."""
+    if isinstance(in_order, Column):
+        chosen = in_order.eqNullSafe(True)
+        return union_all([routed_records(messages.where(chosen == way), topic, producer, way) for way in (False, True)])
+    # Kafka keeps an order only within a partition.
+    partition = F.lit(0 if in_order else None).cast("int")
+    return broker_records(messages, topic, producer, in_order).withColumn("partition", partition)
+
+
 def header(name: str) -> Column:
     """The text of a header of the messages that a topic gives back."""
     return F.try_element_at(F.map_from_entries("headers"), F.lit(name)).cast("string")
@@ -52,11 +63,8 @@ class KafkaTopic:
         self.spark, self.name = spark, name
         self.options = {"kafka.bootstrap.servers": servers}
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
-        records = broker_records(messages, self.name, producer, in_order).drop("seq")
-        if in_order:
-            # Kafka keeps an order only within a partition.
-            records = records.withColumn("partition", F.lit(0))
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: Column | bool = False) -> None:
+        records = routed_records(messages, self.name, producer, in_order).drop("seq")
         records.write.format("kafka").options(**self.options).save()
 
     def read(self) -> DataFrame:
@@ -70,9 +78,9 @@ class FolderTopic:
         self.spark, self.name = spark, name
         self.location = Location(spark, f"{broker}/{name}")
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: Column | bool = False) -> None:
         table = Table(self.spark, self.location.path, Layout(producer, _MESSAGE_SCHEMA))
-        table.write(broker_records(messages, self.name, producer, in_order), batch_id)
+        table.write(routed_records(messages, self.name, producer, in_order), batch_id)
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -94,7 +102,7 @@ class ConsoleTopic:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
 
-    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: bool = False) -> None:
+    def publish(self, messages: DataFrame, producer: str, batch_id: int, in_order: Column | bool = False) -> None:
         print_lines(messages.orderBy("seq").select(labelled(F.lit(self.name), F.col("text"))))
 
     def read(self) -> DataFrame:

@@ -222,6 +222,24 @@ def test_metric_messages_are_numbered_in_window_order(spark, stage):
     assert [end for _, end in sent if end] == [(MIDNIGHT + 10 * n + 10) * 1000 for n in range(150)]
 
 
+def test_only_the_window_messages_share_one_ordered_task(spark, stage, fine_shares):
+    users = [(n, change_message("INSERT", {"city": f"city {n}"})) for n in range(400)]
+    trades = [(n, change_message("INSERT", trade_record(n, "1", MIDNIGHT + 10 * n))) for n in range(50)]
+    # Spark would otherwise give so few rows to one task of its own accord.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stage.run(business_metrics_job, (MESSAGES, users), (MESSAGES, trades))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    messages = FolderTopic(spark, str(stage.folder / "out"), "metrics").read()
+    window_end = header("window_end").cast("bigint").alias("window_end")
+    sent = rows_of(messages.select("_metadata.file_path", "_metadata.row_index", "seq", window_end))
+    assert len({seq for _, _, seq, _ in sent}) == len(sent) == 451
+    assert len({file for file, _, _, end in sent if not end}) > 1
+    assert len({file for file, _, _, end in sent if end}) == 1
+    assert [end for *_, end in sent if end] == [(MIDNIGHT + 10 * n + 10) * 1000 for n in range(50)]
+
+
 def test_each_registration_is_published_and_a_broken_message_set_aside(stage):
     changes = [(seq, change_message("INSERT", {"city": city})) for seq, city in enumerate("aba")]
     stage.run(registrations_job, (MESSAGES, [*changes, (3, "{")]))

@@ -13,7 +13,7 @@ from shoptide.plans.orders.jobs import print_orders_job
 from shoptide.plans.sales.jobs import business_metrics_job
 from shoptide.plans.traffic.warehouse import merge_delivery
 from shoptide.sinks.tables import Table
-from shoptide.sinks.topics import broker_records, open_topic
+from shoptide.sinks.topics import broker_records, open_topic, routed_records
 from shoptide.sources import feeds, numbering
 from shoptide.sources.numbering import kafka_texts
 from shoptide.sources.readers import Source, identified_records, kafka_options, read_texts
@@ -84,6 +84,12 @@ def test_messages_have_no_key_and_carry_their_id_and_place(spark):
     assert [(header.key, bytes(header.value)) for header in record.headers] == [("message_id", b"job/7"), ("seq", b"1")]
 
 
+def test_only_ordered_messages_are_bound_to_the_first_partition(spark):
+    messages = frame(spark, "seq bigint, message_id bigint, text string", [(1, 1, "a"), (2, 2, "b"), (3, 3, None)])
+    records = routed_records(messages, "t", "job", in_order=messages.text == "b")
+    assert rows_of(records.select("seq", "partition")) == [(1, None), (2, 0), (3, None)]
+
+
 def test_the_console_sink_prints_every_message_under_its_label(spark, capsys):
     messages = frame(spark, "seq bigint, text string", [(seq, f"(a,b,{seq}.0)") for seq in reversed(range(100))])
     open_topic(spark, "console", None, "metrics").publish(messages, "producer", 0)
