@@ -10,7 +10,7 @@ hot key. Counts, questions and answers travel as arrays of variable-length integ
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import decoded, encoded, expand, offsets_of, run_heads
-from shoptide.llm.lexicon import BOUNDARY, Lexicon, fit_lexicon, meet
+from shoptide.llm.lexicon import BOUNDARY, Blocks, Lexicon, fit_lexicon, meet
 from shoptide.llm.workers import arrow_schema, map_batches, slices
 from shoptide.session import cut_lineage
 
@@ -65,7 +65,10 @@ class _Keys:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """The shared vocabulary, and the table of both models' bigram counts, one row for each part of the ``keys``."""
+    """The shared vocabulary, and the table of both models' counts.
+
+    That has one row of bigrams for each part of the ``keys``, and further rows for what those add to the margins.
+    """
 
     vocabulary: Lexicon
     counts: DataFrame
@@ -90,41 +93,24 @@ class MatchedModels:
         """
         return self._score_blocks(self.vocabulary.tokenize(_flagged(docs, in_target, in_background)), discount)
 
-    def _score_blocks(self, blocks: DataFrame, discount: float) -> DataFrame:
-        keys, schema = self.keys, arrow_schema(_SCORES)
+    def _score_blocks(self, blocks: Blocks, discount: float) -> DataFrame:
+        keys = self.keys
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for block in _in_rows(batches):
-                tokens, _ = decoded(block["tokens"])
-                needed = pd.unique(keys.of(tokens[:-1], tokens[1:])), keys.margins(pd.unique(tokens))
-                part, asked = keys.by_part(np.sort(np.concatenate(needed)))
-                yield [np.full(len(part), block["block"][0].as_py()), part, asked]
+        def ask(block: pa.RecordBatch, tokens: np.ndarray) -> list:
+            needed = pd.unique(keys.of(tokens[:-1], tokens[1:])), keys.margins(pd.unique(tokens))
+            part, asked = keys.by_part(np.sort(np.concatenate(needed)))
+            return [np.full(len(part), block["block"][0].as_py()), part, asked]
 
-        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens, _ = decoded(block["tokens"].combine_chunks())
-            texts, answers, losses = _Texts(tokens, keys), answers.sort_by("part").combine_chunks(), []
+        def finish(block: pa.RecordBatch, tokens: np.ndarray, answers: pa.Table) -> list:
+            texts, losses = _Texts(tokens, keys), []
             for name in _MODELS:
                 left_out = block[name][0].values.to_numpy(zero_copy_only=False)
-                losses.append(texts.losses(decoded(answers[name].chunk(0))[0], left_out, discount))
-            return pa.table([block["doc_id"][0].values, texts.lengths, *losses, losses[0] - losses[1]], schema=schema)
+                losses.append(texts.losses(decoded(answers[name].combine_chunks())[0], left_out, discount))
+            return [block["doc_id"][0].values, texts.lengths, *losses, losses[0] - losses[1]]
 
-        questions = map_batches(blocks.select("block", "tokens"), ask, "block long, part int, bigrams binary")
-        meeting = meet(self.counts.union(self._margins()), questions, keys.parts)
+        meeting = meet(self.counts, blocks.map(ask, "block long, part int, bigrams binary"), keys.parts)
         answers = map_batches(meeting, _answer, "block long, part int, target binary, background binary")
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, _SCORES)
-
-    def _margins(self) -> DataFrame:
-        """What the bigrams of each part add to the margins, as further rows of counts."""
-        keys = self.keys
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            for bigrams, *counts in map(_counts_in, _in_rows(batches)):
-                first = keys.first(bigrams)
-                heads = np.flatnonzero(run_heads(first))
-                sums = (np.r_[np.add.reduceat(n, heads), np.add.reduceat(np.sign(n), heads), n.sum()] for n in counts)
-                yield keys.by_part(*_summed([(keys.margins(first[heads]), *sums)]))
-
-        return map_batches(self.counts, add_up, _TABLE)
+        return blocks.map_answered(answers, finish, _SCORES)
 
 
 def fit_matched_models(target: DataFrame, background: DataFrame, *, least_count: int = 2) -> MatchedModels:
@@ -139,14 +125,15 @@ def fit_matched_models(target: DataFrame, background: DataFrame, *, least_count:
         return corpus.select(F.col("text").cast("string"), *(F.lit(name == model).alias(name) for name in _MODELS))
 
     vocabulary = fit_lexicon(target, least_count)
-    return _counted(vocabulary, vocabulary.tokenize(texts(target, "target").union(texts(background, "background"))))
+    models = _counted(vocabulary, vocabulary.tokenize(texts(target, "target").union(texts(background, "background"))))
+    return replace(models, counts=cut_lineage(models.counts))
 
 
 def score_corpus(docs: DataFrame, in_target: Column, *, least_count: int = 2, discount: float = 0.75) -> DataFrame:
     """Score a corpus that is its own background, with each document's own counts left out.
 
     The rows are those of ``fit_matched_models(docs.where(in_target), docs).score(docs, in_target, True)``, but every
-    text is turned into tokens only once.
+    text is turned into tokens only once, and counting and scoring are one query that shuffles those tokens once.
     """
     vocabulary = fit_lexicon(docs.where(in_target), least_count)
     blocks = vocabulary.tokenize(_flagged(docs, in_target, True))
@@ -158,17 +145,21 @@ def _flagged(docs: DataFrame, *members: Column | bool) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), *flags, "text")
 
 
-def _counted(vocabulary: Lexicon, blocks: DataFrame) -> MatchedModels:
+def _counted(vocabulary: Lexicon, blocks: Blocks) -> MatchedModels:
     """The models of the texts that the blocks flag as ``target`` and as ``background``."""
     keys, schema = _Keys(vocabulary.tokens, vocabulary.parts), arrow_schema(_TABLE)
 
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in _in_rows(batches):
-            tokens, _ = decoded(block["tokens"])
-            lengths = np.diff(np.flatnonzero(tokens == BOUNDARY))
-            bigrams, places = np.unique(keys.of(tokens[:-1], tokens[1:]), return_inverse=True)
-            flags = (block[name][0].values.to_numpy(zero_copy_only=False) for name in _MODELS)
-            yield keys.by_part(bigrams, *(np.bincount(places, np.repeat(flag, lengths)) for flag in flags))
+    def count_bigrams(block: pa.RecordBatch, tokens: np.ndarray) -> list:
+        lengths = np.diff(np.flatnonzero(tokens == BOUNDARY))
+        bigrams, places = np.unique(keys.of(tokens[:-1], tokens[1:]), return_inverse=True)
+        flags = (block[name][0].values.to_numpy(zero_copy_only=False) for name in _MODELS)
+        return keys.by_part(bigrams, *(np.bincount(places, np.repeat(flag, lengths)) for flag in flags))
+
+    def margins(bigrams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        first = keys.first(bigrams)
+        heads = np.flatnonzero(run_heads(first))
+        sums = (np.r_[np.add.reduceat(n, heads), np.add.reduceat(np.sign(n), heads), n.sum()] for n in counts)
+        return _summed([(keys.margins(first[heads]), *sums)])
 
     def merge(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -176,11 +167,13 @@ def _counted(vocabulary: Lexicon, blocks: DataFrame) -> MatchedModels:
             held.append(_counts_in(batch))
             if sum(len(bigrams) for bigrams, _, _ in held[1:]) > max(_MERGE_AT, len(held[0][0])):
                 held = [_summed(held)]
-        yield pa.record_batch(keys.by_part(*_summed(held)), schema)
+        merged = _summed(held)
+        yield pa.record_batch(keys.by_part(*merged), schema)
+        yield pa.record_batch(keys.by_part(*margins(*merged)), schema)
 
-    tallies = map_batches(blocks.select("tokens", *_MODELS), count_bigrams, _TABLE)
+    tallies = blocks.map(count_bigrams, _TABLE)
     counts = tallies.repartitionById(keys.parts, "part").groupBy("part").applyInArrow(merge, _TABLE)
-    return MatchedModels(vocabulary, cut_lineage(counts), keys)
+    return MatchedModels(vocabulary, counts, keys)
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,10 +196,6 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in slices(batch["bigrams"]))
 
 
-def _in_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-
-
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Look up the bigrams and margins asked of one part, whose counts, if it has any, are in the first rows."""
     held, (known, *columns) = [], np.zeros((3, 1), np.int64)

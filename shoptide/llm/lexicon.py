@@ -4,7 +4,7 @@ The most frequent words are broadcast. All others stay on the cluster, hashed in
 each part once for the words that the broadcast lacks. Which way a word takes changes only its token's number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import decoded, encoded, offsets_of
 from shoptide.llm.words import AT_PUNCTUATION, Words
-from shoptide.llm.workers import map_batches, map_slices, readable
+from shoptide.llm.workers import arrow_schema, map_batches, map_slices, readable
 from shoptide.session import cut_lineage, shuffle_partitions
 
 # Token 0 is the boundary before and after a text, and token 1 is every word outside the lexicon.
@@ -24,6 +24,50 @@ BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _BROADCAST_WORDS = (1 << 16) - _FIRST_WORD
 _SLICE_BYTES = 4 << 20
 
+_WithAnswers = Callable[[pa.RecordBatch, np.ndarray, pa.Table], list]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Slices of texts as tokens, with a boundary before a slice's first text and one after each.
+
+    ``drafts`` has one row per ``block``, whose tokens from ``first_rare`` on are numbered within it. ``found`` has the
+    lexicon's numbers for those, unless it has no rare words. The two are put together anew for each use instead of
+    being stored once more, so that all uses within a query share one shuffle of the drafts.
+    """
+
+    drafts: DataFrame
+    found: DataFrame | None
+    first_rare: int
+
+    def map(self, compute: Callable[[pa.RecordBatch, np.ndarray], list], fields: str) -> DataFrame:
+        """Turn each block's row and tokens into any number of rows, given as one array per field."""
+        if self.found is not None:
+            return self._map_with(self.found, lambda block, tokens, _: compute(block, tokens), fields)
+
+        def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return (compute(block, decoded(block["tokens"])[0]) for block in _in_rows(batches))
+
+        return map_batches(self.drafts, by_block, fields)
+
+    def map_answered(self, answers: DataFrame, compute: _WithAnswers, fields: str) -> DataFrame:
+        """Like ``map``, but ``compute`` also gets the ``answers`` to its ``block``, in the order of their ``part``."""
+        if self.found is not None:
+            return self._map_with(self.found.unionByName(answers, allowMissingColumns=True), compute, fields)
+        return self._map_with(answers.withColumn("found", F.lit(None).cast("binary")), compute, fields)
+
+    def _map_with(self, replies: DataFrame, compute: _WithAnswers, fields: str) -> DataFrame:
+        first_rare, schema = self.first_rare, arrow_schema(fields)
+
+        def fill_in(draft: pa.Table, received: pa.Table) -> pa.Table:
+            (block,), received = draft.to_batches(), received.sort_by("part")
+            found, _ = decoded(received["found"].drop_null().combine_chunks())
+            tokens = np.concatenate([np.arange(first_rare), found])[decoded(block["tokens"])[0]]
+            return pa.table(compute(block, tokens, received.filter(received["found"].is_null())), schema=schema)
+
+        # Every use takes all columns of the drafts, as Spark shares a shuffle only between equal plans.
+        return self.drafts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(fill_in, fields)
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -44,11 +88,8 @@ class Lexicon:
     def parts(self) -> int:
         return len(self.starts) - 1
 
-    def tokenize(self, texts: DataFrame) -> DataFrame:
-        """One row per slice of ``texts``: a number ``block``, its ``tokens``, and an array for each further column.
-
-        The tokens are ``encoded`` as one run, with a boundary before the first text and one after each.
-        """
+    def tokenize(self, texts: DataFrame) -> Blocks:
+        """One block per slice of ``texts``, whose row has an array for each column other than ``text``."""
         frequent, starts, parts = self.frequent, self.starts, self.parts
         carried = {name: kind for name, kind in texts.dtypes if name != "text"}
         fields = ", ".join([*(f"{name} array<{kind}>" for name, kind in carried.items()), "tokens binary"])
@@ -82,23 +123,14 @@ class Lexicon:
                 bounds = offsets_of(batch["words"].value_lengths().to_numpy())
                 yield [batch["block"], batch["part"], encoded(np.where(places < 0, _UNKNOWN, start + places), bounds)]
 
-        def fill_in(block: pa.Table, answers: pa.Table) -> pa.Table:
-            if not len(answers):
-                return block
-            found, _ = decoded(answers.sort_by("part")["found"].combine_chunks())
-            tokens = np.concatenate([np.arange(starts[0]), found])[decoded(block["tokens"].combine_chunks())[0]]
-            return block.set_column(block.schema.get_field_index("tokens"), "tokens", _one_run(tokens))
-
         texts = texts.select(*carried, readable("text"))
         drafts = map_slices(texts, draft, f"{fields}, words array<long>", _SLICE_BYTES)
         drafts = cut_lineage(drafts.withColumn("block", F.monotonically_increasing_id()))
-        blocks = drafts.drop("words")
         if not has_rare:
-            return blocks
+            return Blocks(drafts.drop("words"), None, starts[0])
         questions = map_batches(drafts.select("block", "words"), ask, "block long, part int, words array<long>")
-        answers = map_batches(meet(self.rare, questions, parts), answer, "block long, part int, found binary")
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return cut_lineage(together.applyInArrow(fill_in, f"{fields}, block long"))
+        found = map_batches(meet(self.rare, questions, parts), answer, "block long, part int, found binary")
+        return Blocks(drafts.drop("words"), found, starts[0])
 
 
 def fit_lexicon(corpus: DataFrame, least_count: int) -> Lexicon:
@@ -137,6 +169,10 @@ def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (((hashes >> 32) + (1 << 31)) * parts >> 32).astype(np.int32)
 
 
+def _in_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 

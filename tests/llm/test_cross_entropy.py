@@ -1,7 +1,11 @@
 import math
+import os
 import re
 from collections import Counter
+from contextlib import suppress
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,6 +16,7 @@ from shoptide.llm import lexicon, queries
 from shoptide.llm.arrays import decoded, encoded, offsets_of
 from shoptide.llm.corpus import in_fold, table
 from shoptide.llm.cross_entropy import fit_matched_models, score_corpus
+from shoptide.session import shared_folder
 from tests.llm.made_up import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
 
@@ -97,6 +102,29 @@ def test_a_corpus_scores_the_same_whichever_words_are_broadcast(spark, fine_shar
     assert rows_of(scored) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
+def working_files(spark):
+    """The size of each of the session's checkpoint and shuffle files."""
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    folders, sizes = [urlparse(shared_folder(spark)).path, *local], {}
+    for path in (Path(parent, name) for folder in folders for parent, _, names in os.walk(folder) for name in names):
+        # Spark may be clearing away the files of earlier tests.
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+@pytest.mark.parametrize("broadcast_words", [10, 1000])
+def test_scoring_a_corpus_writes_its_tokens_to_disk_only_twice(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(lexicon, "_BROADCAST_WORDS", broadcast_words)
+    # With a hundred words, a token takes one byte and the bigram counts take little room beside the tokens.
+    docs = documents(spark, [(doc, prose(doc, 10_000, 100)) for doc in range(100)]).checkpoint()
+    earlier = working_files(spark)
+    scored = score_corpus(docs, docs.doc_id < 30)
+    tokens = sum(row.n_tokens for row in scored.collect())
+    written = sum(size for path, size in working_files(spark).items() if path not in earlier)
+    assert tokens == 100 * 10_001 and tokens < written < 2.75 * tokens
+
+
 def test_held_out_documents_of_the_targets_language_score_lowest(spark, data_dir):
     docs = table(spark, data_dir / "sf0.01", "documents")
     known, unseen = docs.where(~in_fold(0, 2)), docs.where(in_fold(0, 2))
