behavior_view_sql: rank items before expanding them to windows

Symptom: The SQL hot-item ranking held a row for every item and window in its tasks, and spilled to disk on large inputs.
Evidence: On 4.7 million input rows, 2.4 million five-minute counts became 25.1 million rows to aggregate, shuffle and sort, with up to 419 MB in one task.
Fix: Take a running sum per item, keep the best items of each stretch of windows with a constant count, and expand only those. hot_items_sql_job shares the statement.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 374 s, shuffle 2.89 -> 0.73 GB, spill 1.97 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 1242 -> 503 MB; at 6 GB of input CPU 5560 -> 1173 s, shuffle 17.91 -> 4.40 GB, spill 13.15 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 114 -> 14 s, peak JVM execution memory of a task 2147 -> 839 MB; with hot keys, at 1 GB of input CPU 968 -> 362 s, shuffle 2.53 -> 0.64 GB, spill 1.71 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 1174 -> 436 MB.

@@ -19,22 +19,32 @@ TOP = 5
 # An entry of the ranking report: the rank, "item id" and "heat".
 REPORT_LINE = "NO.%s:\t商品ID = %s\t热度 = %s\n"
 
+# An item's count changes only where the views of a slide enter or leave the window, so a running sum gives the
+# stretches of window ends, [since, until), over which it is constant. Items with the same stretch keep their order in
+# all its windows. Only the best of them can be ranked there, and only those are expanded to one row per window.
 _RANKING = """
-    SELECT item_id, window_end, cnt, row_num
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-        FROM (
-            SELECT item_id, end_second * 1000 AS window_end, sum(views) AS cnt
-            FROM (
-                SELECT item_id, ts - pmod(ts, :slide) AS slide_start, {views} AS views
-                FROM IDENTIFIER(:view)
-                WHERE {counted} AND item_id IS NOT NULL AND ts IS NOT NULL
-                GROUP BY item_id, slide_start
-            )
-            LATERAL VIEW explode(sequence(slide_start + :slide, slide_start + :size, :slide)) AS end_second
-            GROUP BY item_id, end_second
-        )
+    WITH slides AS (
+        SELECT item_id, ts - pmod(ts, :slide) + :slide AS first_end, {views} AS views
+        FROM IDENTIFIER(:view)
+        WHERE {counted} AND item_id IS NOT NULL AND ts IS NOT NULL
+        GROUP BY item_id, first_end
+    ), stretches AS (
+        SELECT item_id, since, lead(since) OVER in_order AS until, sum(gain) OVER in_order AS cnt
+        FROM slides
+        LATERAL VIEW stack(2, first_end, views, first_end + :size, -views) AS since, gain
+        WINDOW in_order AS (PARTITION BY item_id ORDER BY since)
+    ), contenders AS (
+        SELECT *, row_number() OVER (PARTITION BY since, until ORDER BY cnt DESC, item_id) AS place
+        FROM stretches
+        WHERE cnt > 0 AND since < until
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY end_second ORDER BY cnt DESC, item_id) AS row_num
+        FROM contenders
+        LATERAL VIEW explode(sequence(since, until - :slide, :slide)) AS end_second
+        WHERE place <= :top
     )
+    SELECT item_id, end_second * 1000 AS window_end, cnt, row_num
+    FROM ranked
     WHERE row_num <= :top
 """
 # The ranking as one statement over a plain view of behaviour rows, with the filter, the windows and the count in it.

@@ -4,7 +4,7 @@ import importlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.sinks.tables import Table
@@ -34,6 +35,19 @@ def checked_ahead(request, check: Callable[[str], None]) -> Iterator[dict[str, F
             pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, Spark's counters for each stage that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+    stages, first = [], context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        # A long session soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stages.append(context.statusStore().lastStageAttempt(stage_id))
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = pa.schema([(name, _TYPES[kind]) for name, kind in (field.split() for field in schema.split(","))])
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from shoptide.operators.periods import Periods
 from shoptide.operators.ranking import most_counted, ranking_history, top_n
 from shoptide.operators.sliding import Sliding
-from shoptide.plans.items.analysis import reports
-from tests.support import frame, in_order, rows_of
+from shoptide.plans.items.analysis import hot_items_by_sql, reports
+from tests.support import frame, in_order, rows_of, stages_run
 
 
 @pytest.mark.parametrize(("size", "slide"), [(7, 7), (60, 5), (2500, 1)])
@@ -43,6 +43,36 @@ def test_contenders_rank_like_all_items_and_are_far_fewer(spark):
     assert pruned.count() < everything.count() / 3
 
 
+@pytest.mark.parametrize(("size", "slide", "top"), [(7, 7, 1), (60, 5, 3), (300, 1, 40)])
+def test_the_ranking_statement_equals_a_count_per_window(spark, size, slide, top):
+    dice = random.Random(size)
+    items, behaviors = [None, *range(-3, 30)], ["pv", "pv", "pv", "PV", "", None]
+    events = [(dice.choice(items), dice.choice(behaviors), dice.randrange(-100, 200)) for _ in range(900)]
+    events += [*events[:200], (1, "pv", None), (2, "pv", 2100), (2, "pv", 2100 + size), (2, "pv", 2100 + 3 * size)]
+    counts = defaultdict(Counter)
+    for item, behavior, ts in events:
+        if behavior == "pv" and None not in (item, ts):
+            for end in range(ts // slide * slide + slide, ts + size + 1, slide):
+                counts[end * 1000][item] += 1
+    expected = [
+        (item, end, cnt, place)
+        for end, views in counts.items()
+        for place, (item, cnt) in enumerate(sorted(views.items(), key=lambda entry: (-entry[1], entry[0]))[:top], 1)
+    ]
+
+    for rows, ranking in ((events, expected), ([], [])):
+        frame(spark, "item_id bigint, behavior string, ts bigint", rows).createOrReplaceTempView("odd_views")
+        assert rows_of(hot_items_by_sql(spark, "odd_views", Sliding(size, slide), top)) == in_order(ranking)
+
+
+def test_the_ranking_statement_does_not_shuffle_a_row_per_item_and_window(spark):
+    views = [(item, "pv", item % 3000) for item in range(20_000)]
+    frame(spark, "item_id bigint, behavior string, ts bigint", views).createOrReplaceTempView("long_tail")
+    with stages_run(spark) as stages:
+        assert len(rows_of(hot_items_by_sql(spark, "long_tail"))) == 21 * 5
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 2 * len(views)
+
+
 def test_a_ranking_longer_than_spark_prunes_by_itself(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS parity", "id")
     expected = [(number % 2, number, (8999 - number) // 2 + 1) for number in range(6600, 9000)]
