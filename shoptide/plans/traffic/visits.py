@@ -7,7 +7,7 @@ from shoptide.functions.times import MINUTE, floor_to
 from shoptide.operators.periods import Periods
 from shoptide.operators.sessions import widen_to_sessions
 from shoptide.operators.skew import Salting
-from shoptide.session import cached
+from shoptide.session import cached, cut_lineage
 from shoptide.sinks.tables import Layout
 from shoptide.sources.feeds import BEHAVIOR
 from shoptide.sources.readers import Source
@@ -76,7 +76,8 @@ def merged_parts(events: DataFrame, known: DataFrame, idle: int = IDLE) -> DataF
         *[F.count_if(F.col("behavior") == behavior).alias(name) for name, behavior in _COUNTED.items()],
         F.min(F.struct("ts", "seq")).alias("first"),
     )
-    rows = new.drop("stretch").unionByName(known).withColumn("seq", F.col("first.seq"))
+    # Finding the sessions takes several passes, which shouldn't each read and sum the events again.
+    rows = cut_lineage(new.drop("stretch")).unionByName(known).withColumn("seq", F.col("first.seq"))
     joined = widen_to_sessions(rows, ["user_id"], idle, ties=["seq"])
     return joined.groupBy("user_id", "start_ts", "end_ts", "item_id").agg(*_sums(), F.min("first").alias("first"))
 

@@ -25,7 +25,7 @@ from shoptide.sinks.topics import FolderTopic, header
 from shoptide.sources.feeds import AD_CLICK, BEHAVIOR, LOGIN, MARKET, ORDER, RECEIPT
 from shoptide.streaming.job import Job
 from tests.made_up import LINES, MESSAGES, MIDNIGHT, access_line, change_message, trade_record
-from tests.support import arrow_table, assert_same, deliver, frame, rows_of, run_sql
+from tests.support import arrow_table, assert_same, deliver, frame, rows_of, run_sql, stages_run
 
 
 def test_a_checkpoint_belongs_to_one_job_output_and_set_of_parameters(spark, tmp_path):
@@ -283,6 +283,26 @@ def test_a_late_event_joins_two_sessions(stage):
     assert stage.changes("sessions", "start_ts")[1] == [("+", 99), ("-", 100), ("-", 1900)]
 
 
+@pytest.mark.parametrize("users", [1, 500])
+def test_events_are_read_once_for_their_sessions_and_once_for_the_quarantine(spark, stage, users):
+    events = [(seq, seq % users, seq, 1, "pv", seq // 2) for seq in range(3000)]
+    with stages_run(spark) as stages:
+        assert len(stage.run(sessions_job, (BEHAVIOR.schema, events))) == users
+    assert [each.inputRecords() for each in stages].count(len(events)) == 2
+
+
+def test_sessions_of_repeated_rows_nulls_and_empty_deliveries(stage):
+    def run(*events):
+        return stage.run(sessions_job, (BEHAVIOR.schema, events))
+
+    view, blank = (2, 1, 7, 1, "pv", -5), (1, 1, None, None, None, -5)
+    assert run() == []
+    assert run(view, view, blank, (3, None, 7, 1, "pv", 0)) == [(1, -5, -5, 3, 2, 0, 0, 1, None)]
+    assert run((4, 1, 7, 1, "pv", None)) == [(1, -5, -5, 3, 2, 0, 0, 1, None)]
+    assert run((2, 1, 8, 1, "", 1794)) == [(1, -5, 1794, 4, 2, 0, 0, 2, None)]
+    assert rows_of(stage.table("quarantine").read().select("seq", "reason")) == [(3, "null user_id"), (4, "null ts")]
+
+
 def test_users_can_be_looked_up_as_of_any_message(spark, stage):
     changes = [("INSERT", "a"), ("UPDATE", "a"), ("UPDATE", "b"), ("DELETE", "b"), ("INSERT", "b")]
     messages = [(seq, change_message(kind, {"id": "1", "city": city})) for seq, (kind, city) in enumerate(changes)]
