text_landing_job: number and decode all text feeds together

Symptom: Loading six text feeds read every landed file twelve times.
Evidence: 34,653,736 rows were read in 117 stages for 1,927,951 lines. Spark can't push a feed's filter into a stream's batch, so both numbering passes of each feed scanned the files of all.
Fix: Count the blocks of all feeds in one pass, then number and decode the lines where they lie in a second. Every line keeps its seq; the list of blocks goes to spark.checkpoint.dir.
Effect: at 1 GB of input CPU 791 -> 743 s, shuffle 0.80 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 20.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 51 MB; at 6 GB of input CPU 2376 -> 1893 s, shuffle 4.89 -> 0.63 GB, spill 1.10 -> 0.00 GB, read 184.40 -> 123.26 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 802 -> 718 s, shuffle 0.80 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 20.53 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 51 MB.

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.operators.frames import broadcast_if_few
 from shoptide.operators.timeline import Timeline, highest_before, with_position
+from shoptide.session import cut_lineage
 
 ROWS_PER_LOAD = 10**12
+MOST_BROADCAST_BLOCKS = 100_000
 
 
 def seq_in_load(position: Column, load: int) -> Column:
@@ -17,15 +20,25 @@ def seq_in_load(position: Column, load: int) -> Column:
 def number_lines(lines: DataFrame, load: int = 0, per_file: bool = False) -> DataFrame:
     """``seq``, ``text`` and ``file`` for lines that know their file's ``block``: oldest file first, each in order.
 
-    No task orders more than one block, whose size Spark limits, or the list of blocks.
+    Lines that name their ``feed`` keep it and are numbered per feed. No task orders more than one block, whose size
+    Spark limits, or the list of blocks. Lines need no ordering at all if they bring a ``read_order`` that counts up
+    by one through each block and is the same in every pass.
     """
-    among = Window.partitionBy(*["block.file_path"] if per_file else []).orderBy("block")
-    start = F.sum("count").over(among) - F.col("count")
-    blocks = lines.groupBy("block").count().select("block", start.alias("start"))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("read_order"))
-    lines = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("place", place)
+    feed = ["feed"] if "feed" in lines.columns else []
+    block = [*feed, "block"]
+    among = Window.partitionBy(*feed, *["block.file_path"] if per_file else []).orderBy("block")
+    start = (F.sum("count").over(among) - F.col("count")).alias("start")
+    if "read_order" in lines.columns:
+        blocks = lines.groupBy(*block).agg(F.count("*").alias("count"), F.min("read_order").alias("first"))
+        blocks = broadcast_if_few(cut_lineage(blocks.select(*block, "first", start)), MOST_BROADCAST_BLOCKS)
+        lines = lines.join(blocks, block).withColumn("place", F.col("read_order") - F.col("first") + 1)
+    else:
+        blocks = lines.groupBy(*block).count().select(*block, start)
+        place = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
+        lines = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn("place", place)
+        lines = lines.join(blocks, block)
     seq = seq_in_load(F.col("start") + F.col("place"), load)
-    return lines.join(blocks, "block").select(seq, "text", F.col("block.file_path").alias("file"))
+    return lines.select(*feed, seq, "text", F.col("block.file_path").alias("file"))
 
 
 def kafka_texts(messages: DataFrame, load: int = 0) -> DataFrame:

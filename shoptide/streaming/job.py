@@ -173,14 +173,15 @@ class Job:
         def take(rows: DataFrame, load: int) -> None:
             # Numbering takes several passes, for which the broker shouldn't have to send its messages again.
             with cached(rows) if any(each.origin.kind == "kafka" for each in inputs) else nullcontext():
-                raw = [_untagged(rows, each.feed) for each in inputs]
-                numbered = [with_seq(share, each.origin, load) for share, each in zip(raw, inputs)]
                 if in_order:
-                    self._take_in_ranges(handle, inputs, raw, numbered, load)
+                    self._take_in_ranges(handle, inputs, rows, load)
                     return
                 if name == "main":
                     self._begin(load, takes_the_rest=True)
-                self._take_batch(handle, inputs, numbered, load)
+                if len(inputs) > 1 and all(each.origin.kind == "text" for each in inputs):
+                    self._take_batch(handle, inputs, _checked_together(inputs, rows, load), load)
+                else:
+                    self._take_batch(handle, inputs, _checked_apart(inputs, _numbered(inputs, rows, load)), load)
 
         def raw_rows(given: Input) -> DataFrame:
             source = ordering.without_limits(given.origin) if in_order else given.origin
@@ -188,16 +189,14 @@ class Job:
 
         return self._start(name, union_all(map(raw_rows, inputs)), take)
 
-    def _take_in_ranges(
-        self, handle: Callable, inputs: Sequence[Input], raw: list[DataFrame], numbered: list[DataFrame], load: int
-    ) -> None:
+    def _take_in_ranges(self, handle: Callable, inputs: Sequence[Input], batch: DataFrame, load: int) -> None:
         """Handle what Spark has read as one or more batches of ascending ``seq``. Those done before are skipped."""
         plans, done = BatchNotes(self, "ranges"), BatchNotes(self, "done")
-        feeds = {each.feed.name: rows for each, rows in zip(inputs, numbered)}
+        feeds = {each.feed.name: rows for each, rows in zip(inputs, _numbered(inputs, batch, load))}
         earlier = plans.get(load - 1, {"batches": 0, "last_seq": {}})
 
         def plan_load() -> dict:
-            parts = max(ordering.parts_needed(rows, each.origin) for rows, each in zip(raw, inputs))
+            parts = max(ordering.parts_needed(_untagged(batch, each.feed), each.origin) for each in inputs)
             ends, last_seq = ordering.plan_ranges(feeds, parts, earlier["last_seq"])
             return {"batches": earlier["batches"] + parts, "ends": ends, "last_seq": last_seq}
 
@@ -205,13 +204,9 @@ class Job:
         for part, batch_id in enumerate(range(earlier["batches"], plan["batches"])):
             self._begin(batch_id, takes_the_rest=batch_id + 1 == plan["batches"])
             shares = [rows.where(ordering.in_range(plan["ends"].get(feed, []), part)) for feed, rows in feeds.items()]
-            done.record(batch_id, partial(self._take_batch, handle, inputs, shares, batch_id))
-
-    def _take_batch(self, handle: Callable, inputs: Sequence[Input], numbered: list[DataFrame], batch_id: int) -> None:
-        rows = union_all(
-            _tagged(checked(share, each.feed, each.required), each.feed) for share, each in zip(numbered, inputs)
-        )
+            done.record(batch_id, partial(self._take_batch, handle, inputs, _checked_apart(inputs, shares), batch_id))
 
+    def _take_batch(self, handle: Callable, inputs: Sequence[Input], rows: DataFrame, batch_id: int) -> None:
         def set_aside() -> None:
             self.table(QUARANTINE).write(_rejected(rows), batch_id)
 
@@ -282,6 +277,38 @@ def trigger(every: str | None) -> dict:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
+def _numbered(inputs: Sequence[Input], batch: DataFrame, load: int) -> list[DataFrame]:
+    """Each input's share of a batch, with its ``seq``."""
+    return [with_seq(_untagged(batch, each.feed), each.origin, load) for each in inputs]
+
+
+def _checked_apart(inputs: Sequence[Input], numbered: Sequence[DataFrame]) -> DataFrame:
+    """Each input's numbered rows, checked and stacked."""
+    return union_all(
+        _tagged(checked(share, each.feed, each.required), each.feed) for share, each in zip(numbered, inputs)
+    )
+
+
+def _checked_together(inputs: Sequence[Input], batch: DataFrame, load: int) -> DataFrame:
+    """The same for a batch of text files, which is numbered and decoded without being taken apart.
+
+    Spark can't push a filter into a stream's batch, so each pass over one feed would read the files of all.
+    """
+    lines = batch.select("feed", F.coalesce(*[each.feed.name for each in inputs]).alias("line"))
+    # The partitions of a batch are fixed, so these ids are the same in every pass.
+    lines = lines.select("feed", "line.*", F.monotonically_increasing_id().alias("read_order"))
+    rows = with_seq(lines, inputs[0].origin, load)
+    reasons = [f"{each.feed.name}_reason" for each in inputs]
+    for each, reason in zip(inputs, reasons):
+        # A decoder gets only its own feed's texts, and hands on whatever `seq` holds.
+        if_own = partial(F.when, F.col("seq.feed") == each.feed.name)
+        texts = rows.select(F.struct("*").alias("seq")).withColumn("text", if_own(F.col("seq.text")))
+        record = if_own(F.struct("seq.seq", *each.feed.fields)).alias(each.feed.name)
+        rows = checked(texts, each.feed, each.required).select("seq.*", record, if_own(F.col("reason")).alias(reason))
+    rows = rows.withColumn("reason", F.coalesce(*reasons)).drop(*reasons)
+    return rows.withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("text", "file")})
+
+
 def _tagged(rows: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows in a shape that can be stacked with those of other feeds."""
     shared = [name for name in ("seq", "reason", "text", "file") if "reason" in rows.columns]

@@ -16,9 +16,10 @@ from shoptide.sinks.tables import Table
 from shoptide.sinks.topics import broker_records, open_topic, routed_records
 from shoptide.sources import feeds, numbering
 from shoptide.sources.numbering import kafka_texts
-from shoptide.sources.readers import Source, identified_records, kafka_options, read_texts
-from tests.made_up import LINES
-from tests.support import arrow_table, deliver, frame, rows_of
+from shoptide.sources.readers import Source, identified_records, kafka_options, read_feed, read_texts
+from shoptide.streaming.job import QUARANTINE, Input, Job
+from tests.made_up import LINES, MIDNIGHT, access_line, change_message
+from tests.support import arrow_table, deliver, frame, rows_of, stages_run
 
 
 @pytest.mark.parametrize(
@@ -117,6 +118,59 @@ def test_each_landed_file_is_loaded_once_even_if_another_is_equal(spark, tmp_pat
     ]
 
 
+def test_landed_lines_are_read_twice_however_many_feeds_there_are_and_never_shuffled(spark, tmp_path):
+    lines = {"login": "7,ip,fail,1", "order": "7,create,,1", "receipt": "t,card,1"}
+    for feed, line in lines.items():
+        (tmp_path / "in" / feed).mkdir(parents=True)
+        (tmp_path / "in" / feed / "a.csv").write_text(f"{line}\n" * 500)
+    with stages_run(spark) as stages:
+        totals = landing_job(spark, tmp_path / "in", tmp_path / "out", tmp_path / "state", feeds=list(lines))
+    assert rows_of(totals) == [(feed, 3_600_000, 500, 1) for feed in lines]
+    assert [stage.inputRecords() for stage in stages if stage.inputRecords() >= 500] == [1500, 1500]
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= len(lines)
+
+
+def test_a_delivery_of_empty_files_stores_nothing_and_the_next_is_numbered_after_it(spark, tmp_path):
+    def land(name, text):
+        (tmp_path / "in/order" / name).write_text(text)
+        return rows_of(landing_job(spark, tmp_path / "in", tmp_path / "out", tmp_path / "state"))
+
+    (tmp_path / "in/order").mkdir(parents=True)
+    assert land("a.csv", "") == []
+    assert land("b.csv", "\n7,create,,1") == [("order", 0, 1, 0), ("order", 3_600_000, 1, 1)]
+    stored = Table.open(spark, tmp_path / "out/order").read()
+    assert rows_of(stored) == [(numbering.ROWS_PER_LOAD + 2, 7, "create", "", 1)]
+
+
+def test_text_feeds_in_one_batch_are_numbered_and_checked_as_each_is_alone(spark, tmp_path):
+    users = [change_message("INSERT", {"id": "1"}, {"city": "a"}, {"id": "2"}), "{"]
+    lines = ["7,ip,fail,1", "7,ip,fail,1", "", ",,,", "t,热,5", access_line(MIDNIGHT, "/"), *users]
+    for age, (name, copies) in enumerate({"x/b": 20, "x/a": 1, "x/empty": 0, "x/c": 1, "y/a": 9}.items(), 1):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines * copies), encoding="utf-8")
+        os.utime(tmp_path / name, (age, age))
+    x, y = (Source("text", str(tmp_path / folder)) for folder in "xy")
+    inputs = [Input(feeds.LOGIN, x), Input(feeds.USER_RECORDS, y, ["id"]), Input(feeds.ACCESS, x)]
+    handed = []
+
+    # Some files are cut into several blocks, and others share a task.
+    sizes = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    for key, value in sizes.items():
+        spark.conf.set(key, value)
+    try:
+        with Job(spark, "texts", tmp_path / "out", tmp_path / "state", None) as job:
+            job.each_batch(lambda *batch: handed.extend(map(rows_of, batch[:-1])), *inputs)
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+
+    for each, records in zip(inputs, handed, strict=True):
+        alone = read_feed(spark, each.feed, each.origin, each.required)
+        assert records and records == rows_of(alone.where("reason IS NULL").select(*each.feed.columns))
+        rejected = job.table(QUARANTINE).read().where(f"feed = '{each.feed.name}'").drop("feed")
+        assert rows_of(rejected) == rows_of(alone.where("reason IS NOT NULL").select(*rejected.columns))
+
+
 @pytest.mark.parametrize(("sink", "complaint"), [("hbase", "unknown sink 'hbase'"), ("kafka", "needs a destination")])
 def test_an_unusable_sink_is_refused_before_anything_is_written(spark, tmp_path, sink, complaint):
     with pytest.raises(ValueError, match=complaint):
